@@ -1,0 +1,39 @@
+"""What the jobs return, stated independently in DuckDB's SQL over the same tables.
+
+``NAME.sql`` defines the rows called NAME. A first line ``-- uses: a, b`` names the other
+definitions that it reads. The tests compare the Spark jobs with these statements.
+"""
+
+from importlib.resources import files
+
+_USES = "-- uses:"
+
+
+def names() -> list[str]:
+    """All definitions, shared building blocks included."""
+    listed = [entry.name for entry in files(__name__).iterdir()]
+    return sorted(name.removesuffix(".sql") for name in listed if name.endswith(".sql"))
+
+
+def statement(name: str) -> str:
+    """One runnable statement for a definition, with all that it uses in a ``WITH`` clause."""
+    return with_definitions(f"SELECT * FROM {name}", [name])
+
+
+def with_definitions(query: str, uses: list[str]) -> str:
+    """Put the named definitions, and those that they use, in front of a query."""
+    texts: dict[str, str] = {}
+
+    def add(name: str) -> None:
+        if name in texts:
+            return
+        text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+        if text.startswith(_USES):
+            for used in text.splitlines()[0].removeprefix(_USES).split(","):
+                add(used.strip())
+        texts[name] = text
+
+    for name in uses:
+        add(name)
+    clauses = ",\n".join(f"{name} AS (\n{text})" for name, text in texts.items())
+    return f"WITH {clauses}\n{query}"

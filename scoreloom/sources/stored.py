@@ -1,0 +1,122 @@
+"""Partitioned Parquet tables that are updated a few partitions at a time.
+
+This is Spark's dynamic partition overwrite with one precaution. Each partition has two folders,
+``copy=0/part=P`` and ``copy=1/part=P``. An update overwrites the idle ones and then records in a
+journal which are live. So a job that stops half-way leaves the table as it was, a partition can
+become empty, and the table never takes more than twice its size.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from scoreloom.sources.files import Journal
+
+# From the table's number of buckets to the name of a row's partition.
+Partitioner = Callable[[int], Column]
+
+# Matches are numbered roughly in order of play. Keeping 2^6 neighbours together lets the
+# downloads of one evening touch few buckets.
+_NEIGHBOUR_BITS = 6
+
+
+def by_hash(key: Column | str) -> Partitioner:
+    """Spread the values of a key evenly over the table's buckets."""
+    return lambda buckets: F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
+
+
+def by_match() -> Partitioner:
+    """Spread matches over the table's buckets in short runs of neighbouring ids."""
+    return by_hash(F.shiftright("match_id", _NEIGHBOUR_BITS))
+
+
+def by_week() -> Partitioner:
+    """One partition per tag. Tags are typed by hand, so the folder takes a safe form of them."""
+    legible = F.regexp_extract("tag", r"[A-Za-z0-9]{0,16}", 0)
+    return lambda buckets: F.concat_ws("-", legible, F.hex(F.xxhash64("tag")))
+
+
+class StoredTable:
+    """A table at a path, with a declared schema. It is empty until it is first written.
+
+    Written rows are fitted to the schema by name: missing columns are null, others are left out.
+    The number of buckets is fixed by the first write, by default at one per core.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partitioner: Partitioner,
+        buckets: int | None = None,
+    ):
+        self._spark = spark
+        self._path = path
+        self._empty = spark.createDataFrame([], schema).limit(0)
+        self._journal = Journal(spark, f"{path}/_journal")
+        recorded = self._journal.latest().get("buckets")
+        self.buckets = recorded or buckets or spark.sparkContext.defaultParallelism
+        self._partition = partitioner(self.buckets)
+
+    def read(self, partitions: list[str] | None = None) -> DataFrame:
+        """The rows of all or some partitions. They stay readable through the next update."""
+        live = self._live_copies()
+        wanted = live.keys() if partitions is None else live.keys() & set(partitions)
+        paths = [f"{self._path}/copy={live[part]}/part={part}" for part in sorted(wanted)]
+        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that the rows belong in; at most one name per bucket or week."""
+        names = rows.select(self._partition.alias("part")).distinct()
+        return [row.part for row in names.collect()]
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the table already holds the update from this batch of its stream."""
+        applied = self._journal.latest().get("batch_id")
+        return applied is not None and applied >= batch_id
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self._commit(rows, list(self._live_copies()))
+
+    def replace_partitions(
+        self, partitions: list[str], rows: DataFrame, batch_id: int | None = None
+    ) -> None:
+        """Make the rows the whole content of the partitions, leaving all others unwritten."""
+        if partitions:
+            self._commit(rows, partitions, batch_id)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Delete the rows that agree with a row of ``keys``, and insert ``rows`` in their place.
+
+        The key columns must decide the partition, and every new row must have one of the keys.
+        """
+        partitions = self.partitions_of(keys)
+        kept = self.read(partitions).join(keys, keys.columns, "left_anti")
+        self.replace_partitions(partitions, kept.unionByName(rows.select(kept.columns)))
+
+    def _live_copies(self) -> dict[str, int]:
+        return self._journal.latest().get("live", {})
+
+    def _commit(self, rows: DataFrame, replaced: list[str], batch_id: int | None = None) -> None:
+        live = self._live_copies()
+        in_first_copy = {part for part, copy in live.items() if copy == 0}
+        written = Observation()
+        (
+            self._empty.unionByName(rows, allowMissingColumns=True)
+            .select(*self._empty.columns, self._partition.alias("part"))
+            .hint("rebalance", "part")
+            .withColumn("copy", F.col("part").isin(in_first_copy).cast("int"))
+            .observe(written, F.concat_ws(" ", F.collect_set("part")).alias("parts"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("copy", "part")
+            .parquet(self._path)
+        )
+        untouched = {part: live[part] for part in live.keys() - set(replaced)}
+        rewritten = {part: int(part in in_first_copy) for part in written.get["parts"].split()}
+        self._journal.record(
+            {"buckets": self.buckets, "batch_id": batch_id, "live": untouched | rewritten}
+        )
