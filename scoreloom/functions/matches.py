@@ -1,5 +1,7 @@
 """Rules about one match: its label, start, scoring week and whether it has been played."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +42,17 @@ def utc_time(epoch_millis: Column | str) -> Column:
     return F.try_add(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), elapsed)
 
 
+def utc_literal(time: datetime) -> Column:
+    """A naive datetime as a zone-less time. ``F.lit`` would read it in the machine's zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
+def hour_start(time: str) -> Column:
+    """The start of a zone-less time's hour. ``date_trunc`` would go through the session's zone."""
+    parts = [part(time) for part in (F.year, F.month, F.day, F.hour)]
+    return F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
+
+
 def has_proper_tag() -> Column:
     """Whether a calendar row's ``tag`` spells its ``stage`` and ``week``, as in ``S1W2``."""
     spelt = F.concat(

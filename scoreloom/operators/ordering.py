@@ -57,17 +57,17 @@ class OrderedRows:
         earlier_rows = earlier.partitionBy(*self.group, "_slice").orderBy(
             F.desc("_is_seed"), *map(direction, self.order)
         )
-        valued = self.sliced.withColumns({"_value": value, "_is_seed": F.lit(False)})
-        totals = valued.groupBy(*self.group, "_slice").agg(aggregate("_value").alias("_value"))
+        valued = self.sliced.withColumns({"_term": value, "_is_seed": F.lit(False)})
+        totals = valued.groupBy(*self.group, "_slice").agg(aggregate("_term").alias("_term"))
         seeds = totals.withColumns(
-            {"_value": aggregate("_value").over(earlier_slices), "_is_seed": F.lit(True)}
+            {"_term": aggregate("_term").over(earlier_slices), "_is_seed": F.lit(True)}
         )
         accumulated = (
-            valued.unionByName(seeds.where(F.col("_value").isNotNull()), allowMissingColumns=True)
-            .withColumn(name, aggregate("_value").over(earlier_rows))
+            valued.unionByName(seeds.where(F.col("_term").isNotNull()), allowMissingColumns=True)
+            .withColumn(name, aggregate("_term").over(earlier_rows))
             .where(~F.col("_is_seed"))
         )
-        return replace(self, sliced=accumulated.drop("_value", "_is_seed"))
+        return replace(self, sliced=accumulated.drop("_term", "_is_seed"))
 
 
 def with_place(rows: DataFrame, score: Column, group: Sequence[str] = ()) -> DataFrame:

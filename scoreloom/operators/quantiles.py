@@ -25,7 +25,8 @@ def exact_quantiles(
     )
     if not measured["groups"]:
         return _in_one_task(values, key, levels)
-    accuracy = max(1, min(_SKETCH_ACCURACY, small_group // 2))
+    # A bracket must be a few ranks wide even for the smallest of the large groups.
+    accuracy = max(2, min(_SKETCH_ACCURACY, small_group // 2))
     return _in_one_task(values.join(large, key, "left_anti"), key, levels).unionByName(
         _across_tasks(values.join(large, key), key, levels, accuracy)
     )

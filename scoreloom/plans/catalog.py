@@ -5,9 +5,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from scoreloom.plans import auditing, competition, fantasy, ingestion, maintenance, reports, scoring
+from scoreloom.plans import (
+    auditing,
+    competition,
+    fantasy,
+    ingestion,
+    maintenance,
+    modelling,
+    reports,
+    scoring,
+)
 
-_MODULES = [reports, scoring, ingestion, maintenance, auditing, fantasy, competition]
+_MODULES = [reports, scoring, ingestion, maintenance, auditing, fantasy, competition, modelling]
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

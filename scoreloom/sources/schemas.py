@@ -59,6 +59,7 @@ TABLES = {
 # Narrower readings of map_stats. Spark cannot prune fields this deep in nested lists by itself,
 # and whatever is read is also shuffled when the current documents are picked.
 MAP_READINGS = f"{DELIVERY}, {_MAP_READINGS}"
+MAP_STAMPS = f"{DELIVERY}, esports_match_id bigint, game_number int"
 MAP_PLAYERS = f"{DELIVERY}, {_map_document('esports_player_id bigint')}"
 MAP_HEROES = f"{DELIVERY}, {_map_document('heroes array<struct<name string>>')}"
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.sources.files import Journal
+from scoreloom.sources.tables import empty_table
 
 # From the table's number of buckets to the name of a row's partition.
 Partitioner = Callable[[int], Column]
@@ -54,11 +55,16 @@ class StoredTable:
     ):
         self._spark = spark
         self._path = path
-        self._empty = spark.createDataFrame([], schema).limit(0)
+        self._empty = empty_table(spark, schema)
         self._journal = Journal(spark, f"{path}/_journal")
         recorded = self._journal.latest().get("buckets")
-        self.buckets = recorded or buckets or spark.sparkContext.defaultParallelism
-        self._partition = partitioner(self.buckets)
+        self._buckets = recorded or buckets or spark.sparkContext.defaultParallelism
+        self._partitioner = partitioner
+        self._partition = partitioner(self._buckets)
+
+    def companion(self, path: str, schema: str) -> "StoredTable":
+        """Another table with the same partitions, so that each can be derived from its twin."""
+        return StoredTable(self._spark, path, schema, self._partitioner, self._buckets)
 
     def read(self, partitions: list[str] | None = None) -> DataFrame:
         """The rows of all or some partitions. They stay readable through the next update."""
@@ -118,5 +124,5 @@ class StoredTable:
         untouched = {part: live[part] for part in live.keys() - set(replaced)}
         rewritten = {part: int(part in in_first_copy) for part in written.get["parts"].split()}
         self._journal.record(
-            {"buckets": self.buckets, "batch_id": batch_id, "live": untouched | rewritten}
+            {"buckets": self._buckets, "batch_id": batch_id, "live": untouched | rewritten}
         )

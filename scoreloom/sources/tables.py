@@ -13,7 +13,7 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # An empty field is null. Naming a noncharacter as the null text keeps a quoted "" a string.
-_NO_NULL_TEXT = "￿"
+_NO_NULL_TEXT = "\uffff"
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
@@ -21,6 +21,11 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
     return spark.read.schema(schema or schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows. The limit lets the optimizer see that, and drop work that needs it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read headed CSV by position, keeping padding, doubled quotes and quoted line breaks."""
     reader = spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue=_NO_NULL_TEXT)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -44,3 +46,12 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a block. Lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

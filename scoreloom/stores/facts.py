@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.functions.matches import utc_literal
 from scoreloom.league import League
 from scoreloom.operators.facts import FACT_KEY
 from scoreloom.sources.schemas import STATS
@@ -59,7 +60,7 @@ class FactStore:
 
 
 def _matches_fetched_since(league: League, since: datetime) -> DataFrame:
-    is_new = F.col("fetched_at") >= F.lit(since.isoformat()).cast("timestamp_ntz")
+    is_new = F.col("fetched_at") >= utc_literal(since)
     details, maps = [
         league.table(table).where(is_new).select(F.col(column).alias("match_id"))
         for table, column in _MATCH_COLUMNS.items()

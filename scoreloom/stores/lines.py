@@ -1,6 +1,6 @@
 """The scored lines of every map's current document."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.scoring import STANDARD, Weights
@@ -8,7 +8,7 @@ from scoreloom.operators import maps
 from scoreloom.operators.maps import MAP_KEY
 from scoreloom.sources import schemas
 from scoreloom.sources.stored import StoredTable, by_match
-from scoreloom.sources.workspace import materialize
+from scoreloom.sources.workspace import cached
 
 _SCHEMA = (
     "match_id bigint, game int, player_id bigint, hero string, eliminations double, "
@@ -24,42 +24,45 @@ class LineStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, weights: Weights = STANDARD):
-        self._table = StoredTable(spark, path, _SCHEMA, by_match())
+        self.table = StoredTable(spark, path, _SCHEMA, by_match())
         self._weights = weights
-        self.buckets = self._table.buckets
 
     def start(self, deliveries: DataFrame) -> None:
         """Replace the table with the lines of the given downloads, as of origin ``stored``."""
-        self._table.overwrite(self._rows(maps.current_documents(deliveries), "stored"))
+        self.table.overwrite(self._rows(maps.current_documents(deliveries), "stored"))
 
     def merge(self, deliveries: DataFrame) -> list[str]:
         """Replace each map for which there is a newer download, and name the partitions touched.
 
         A merged download beats a starting one of the same instant.
         """
-        offered = materialize(maps.current_documents(deliveries))
-        partitions = self._table.partitions_of(offered)
-        stored = self._table.read(partitions)
-
-        def recency(is_merged):
-            return F.struct("fetched_at", is_merged.alias("is_merged"), "fetch_id")
-
-        held = stored.where(F.col("player_id").isNull()).select(
-            *MAP_KEY, recency(F.col("origin") == "merged").alias("held")
-        )
-        newer = offered.join(held, MAP_KEY, "left").where(
-            F.col("held").isNull() | (recency(F.lit(True)) > F.col("held"))
-        )
-        kept = stored.join(newer.select(MAP_KEY), MAP_KEY, "left_anti")
-        self._table.replace_partitions(partitions, kept.unionByName(self._rows(newer, "merged")))
+        with cached(maps.current_documents(deliveries)) as offered:
+            partitions = self.table.partitions_of(offered)
+            held = self.maps(partitions).select(
+                *MAP_KEY, _recency(F.col("origin") == "merged").alias("held")
+            )
+            newer = offered.join(held, MAP_KEY, "left").where(
+                F.col("held").isNull() | (_recency(F.lit(True)) > F.col("held"))
+            )
+            kept = self.table.read(partitions).join(newer.select(MAP_KEY), MAP_KEY, "left_anti")
+            self.table.replace_partitions(partitions, kept.unionByName(self._rows(newer, "merged")))
         return partitions
 
+    def maps(self, partitions: list[str] | None = None) -> DataFrame:
+        """The maps of all or some partitions, each with the download that it is stored from."""
+        stamps = self.table.read(partitions).where(F.col("player_id").isNull())
+        return stamps.select(*MAP_KEY, *schemas.DELIVERY_ORDER, "origin")
+
     def read(self, partitions: list[str] | None = None) -> DataFrame:
         """The lines of all or some partitions, each with its ``origin``."""
-        rows = self._table.read(partitions)
+        rows = self.table.read(partitions)
         return rows.where(F.col("player_id").isNotNull()).drop(*schemas.DELIVERY_ORDER)
 
     def _rows(self, documents: DataFrame, origin: str) -> DataFrame:
         stamps = documents.select(*MAP_KEY, *schemas.DELIVERY_ORDER)
         lines = maps.hero_lines(documents, weights=self._weights)
         return lines.unionByName(stamps, allowMissingColumns=True).withColumn("origin", F.lit(origin))
+
+
+def _recency(is_merged: Column) -> Column:
+    return F.struct("fetched_at", is_merged.alias("is_merged"), "fetch_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.operators.selection import latest
 from scoreloom.sources.stored import StoredTable, by_hash
-from scoreloom.sources.workspace import materialize
+from scoreloom.sources.workspace import cached
 
 _SCHEMA = "player string, fantasy_team string, upload_id bigint"
 
@@ -27,10 +27,9 @@ class RosterStore:
         The moves of one call may be in any order, but must not be older than an earlier call's.
         """
         valid = moves.where(F.col("action") != "invalid")
-        deciding = materialize(latest(valid, ["player"], ["uploaded_at", "upload_id", "line_no"]))
-        self._table.replace_keys(
-            deciding.select("player"), deciding.where(F.col("action") == "assign")
-        )
+        with cached(latest(valid, ["player"], ["uploaded_at", "upload_id", "line_no"])) as deciding:
+            assigned = deciding.where(F.col("action") == "assign")
+            self._table.replace_keys(deciding.select("player"), assigned)
 
     def read(self) -> DataFrame:
         """The rosters as they are now."""

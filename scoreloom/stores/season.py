@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scoreloom.operators.selection import latest
 from scoreloom.sources import schemas
 from scoreloom.sources.stored import StoredTable, by_hash
-from scoreloom.sources.workspace import materialize
+from scoreloom.sources.workspace import cached
 
 _RECORD_ORDER = [*schemas.DELIVERY_ORDER, "pos"]
 _SCHEMA = f"{schemas.TABLES['season_stats']}, change string, {schemas.DELIVERY}, pos int"
@@ -24,16 +24,19 @@ class SeasonStore:
 
     def upsert(self, records: DataFrame) -> None:
         """Let each player's newest record replace their whole row, unless that row is newer."""
-        offered = materialize(latest(records.dropna(subset="player_id"), ["player_id"], _RECORD_ORDER))
-        partitions = self._table.partitions_of(offered)
-        stored = self._table.read(partitions)
         from_the_start = F.col("change").isin("kept", "replaced")
-        updates = offered.join(stored.select("player_id", "change"), "player_id", "left").withColumn(
-            "change", F.when(from_the_start, "replaced").otherwise("inserted")
-        )
-        merged = latest(stored.unionByName(updates), ["player_id"], _RECORD_ORDER)
-        self._table.replace_partitions(partitions, merged)
+        change = F.when(from_the_start, "replaced").otherwise("inserted")
+        with cached(_newest(records.dropna(subset="player_id"))) as offered:
+            partitions = self._table.partitions_of(offered)
+            stored = self._table.read(partitions)
+            updates = offered.join(stored.select("player_id", "change"), "player_id", "left")
+            merged = _newest(stored.unionByName(updates.withColumn("change", change)))
+            self._table.replace_partitions(partitions, merged)
 
     def read(self) -> DataFrame:
         """The figures. ``change`` is ``kept``, ``replaced`` or ``inserted``."""
         return self._table.read().drop(*_RECORD_ORDER)
+
+
+def _newest(records: DataFrame) -> DataFrame:
+    return latest(records, ["player_id"], _RECORD_ORDER)

@@ -44,6 +44,12 @@ def empty_dir(spark, tmp_path_factory):
     return write_season(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["season_dir", "awkward_dir", "empty_dir"])
+def any_dir(request):
+    """In turn: a realistic season, a season of awkward rows, and tables without rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

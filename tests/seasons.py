@@ -288,7 +288,7 @@ class _AwkwardSeason:
         sheet = self._random.choice(["calendar", "draft", "rosters", "rosters"])
         numbers = ["1", "1", "2", " 1 ", "+1", "-2", "1.0", "x", "3000000000", "9" * 20]
         columns = [numbers] * 3 + [self.TAGS] if sheet == "calendar" else [self.NAMES, self.OWNERS]
-        lines = ["﻿header,line"]
+        lines = ["\ufeffheader,line"]
         for _ in range(self._random.randrange(6)):
             fields = [field(self._one(values) or "") for values in [*columns, ["a, note", ""]]]
             lines.append(",".join(fields[: self._random.choice([0, 1, 5, 5, 5, len(columns)])]))
