@@ -35,9 +35,14 @@ def is_one_json_object(text: Column) -> Column:
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, array, object or null."""
     first = F.left(F.coalesce(F.to_json(value), F.lit("null")), F.lit(1))
-    kinds = {'"': "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean", "n": "null"}
-    by_first = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    return F.coalesce(F.try_element_at(by_first, first), F.lit("number"))
+    return (
+        F.when(first == '"', "string")
+        .when(first == "[", "array")
+        .when(first == "{", "object")
+        .when(first == "n", "null")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
 
 
 def parse_csv_line(line: Column | str, fields: list[str]) -> Column:

@@ -17,7 +17,7 @@ Source = Callable[[str, str], DataFrame]
 
 @dataclass(frozen=True)
 class League:
-    """A season under one set of scoring weights. Every property is a lazy DataFrame."""
+    """A season under one set of scoring weights. Everything here is a lazy DataFrame."""
 
     source: Source
     weights: Weights = STANDARD
@@ -129,15 +129,14 @@ class League:
         """The downloaded maps of played matches, with the given columns of the schedule."""
         return matches.counting_maps(self.map_deliveries(), self.schedule, *labels)
 
-    @cached_property
-    def labelled_facts(self) -> DataFrame:
-        """The facts with their match's ``contest`` label."""
-        return self._facts("contest")
-
     @cached_property
     def facts(self) -> DataFrame:
         """The lines of played matches, with the player's name and team and the scoring week."""
-        return self._facts()
+        return facts.scored_facts(self.lines, self.counting_maps("tag"), self.directory)
+
+    def appearances(self, *line_fields: str) -> DataFrame:
+        """The facts folded to one row per player and match, keeping the given fields of each."""
+        return facts.appearances(self.lines, self.schedule, self.directory, *line_fields)
 
     @cached_property
     def match_totals(self) -> DataFrame:
@@ -148,7 +147,3 @@ class League:
     def weekly_scores(self) -> DataFrame:
         """Each player's fantasy score per week."""
         return facts.weekly_scores(self.match_totals)
-
-    def _facts(self, *labels: str) -> DataFrame:
-        scored = facts.scored_facts(self.lines, self.counting_maps("tag", *labels), self.directory)
-        return scored.select(*facts.FACT_COLUMNS, *labels)

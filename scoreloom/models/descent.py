@@ -41,7 +41,8 @@ def minimise(
         if measured["error"] <= tolerance:
             return state.select(*unknowns.columns, "value")
         length = measured["along"] / measured["across"] if measured["along"] > 0 else 1.0
-        move = F.greatest(F.least(-length * gradient / curvature, F.lit(max_move)), F.lit(-max_move))
+        downhill = -length * gradient / curvature
+        move = F.greatest(F.least(downhill, F.lit(max_move)), F.lit(-max_move))
         trial = state.select(
             *unknowns.columns,
             (F.col("value") + move).alias("value"),

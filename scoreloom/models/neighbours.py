@@ -22,11 +22,13 @@ _SEED = 1
 
 
 def nearest_neighbours(points: DataFrame, size: int, dimensions: int, count: int) -> DataFrame:
-    """``count`` neighbours of each of ``size`` rows (``id``, standardised ``point``), or all others.
+    """``count`` neighbours of each row, or all other rows if there are fewer.
 
-    Returns ``id``, ``place`` from 1, ``neighbour_id`` and the exact Euclidean ``distance``.
+    ``points`` has ``size`` rows of ``id`` and a standardised ``point``. The result has ``id``,
+    ``place`` from 1, ``neighbour_id`` and the exact Euclidean ``distance``.
     """
-    on_curves = points.select("*", F.posexplode(_curve_keys(size, dimensions)).alias("curve", "key"))
+    keys = _curve_keys(size, dimensions)
+    on_curves = points.select("*", F.posexplode(keys).alias("curve", "key"))
     ordered = OrderedRows.of(on_curves, ["curve"], ["key", "id"]).before("earlier", F.sum, F.lit(1))
     # The last block takes in the remainder, so that none is too small to fill every place.
     last_block = max(size // BLOCK_SIZE - 1, 0)

@@ -45,10 +45,11 @@ def play_styles(season_stats: DataFrame, styles: int = 6) -> DataFrame:
     # The model's centres lag one step behind its assignments, so take the members' true means.
     axes = range(len(RATES))
     profile, centre = F.col("profile"), F.col("centre")
-    centres = styled.groupBy("style").agg(F.array(*[F.avg(profile[i]) for i in axes]).alias("centre"))
+    means = F.array(*[F.avg(profile[i]) for i in axes])
+    one_row_per_style = styled.groupBy("style").agg(means.alias("centre"))
     distance = F.sqrt(sum((profile[i] - centre[i]) ** 2 for i in axes))
-    one_row_per_style = F.broadcast(centres)
-    return styled.join(one_row_per_style, "style").select("player_id", "style", distance.alias("distance"))
+    centred = styled.join(F.broadcast(one_row_per_style), "style")
+    return centred.select("player_id", "style", distance.alias("distance"))
 
 
 def predicted_roles(season_stats: DataFrame, held_out: Column) -> DataFrame:

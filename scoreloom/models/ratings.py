@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.models.descent import minimise
+from scoreloom.operators.joins import skew_join
 from scoreloom.sources.tables import empty_table
 from scoreloom.sources.workspace import materialize, materialize_measured
 
@@ -38,8 +39,7 @@ def team_strengths(team_results: DataFrame, prior_draws: int = 4) -> DataFrame:
         gradient = F.sum(expected) - F.col("result_points") + prior_draws * (prior - 0.5)
         prior_curvature = prior_draws * prior * (1 - prior)
         return (
-            pairings.join(rivals, "opponent")
-            .join(trial, "team_name")
+            skew_join(skew_join(pairings, rivals, "opponent"), trial, "team_name")
             .groupBy(*trial.columns)
             .agg(
                 gradient.alias("gradient"),
@@ -89,7 +89,7 @@ def adjusted_points(opposed_points: DataFrame, penalty: float = 20.0) -> DataFra
     """
     cells, measured = materialize_measured(
         opposed_points.groupBy("player_id", "opponent").agg(
-            F.count("*").alias("maps"), F.sum("points").alias("points")
+            F.sum("maps").alias("maps"), F.sum("points").alias("points")
         ),
         mean=F.coalesce(F.sum("points") / F.sum("maps"), F.lit(0.0)),
     )
@@ -99,7 +99,7 @@ def adjusted_points(opposed_points: DataFrame, penalty: float = 20.0) -> DataFra
     def players_given(opponents: DataFrame) -> DataFrame:
         unexplained = F.col("points") - maps * (mean + F.col("value"))
         return (
-            cells.join(opponents, "opponent")
+            skew_join(cells, opponents, "opponent")
             .groupBy("player_id")
             .agg(
                 F.sum(maps).alias("maps"),
@@ -112,7 +112,7 @@ def adjusted_points(opposed_points: DataFrame, penalty: float = 20.0) -> DataFra
         levels = players_given(trial).select("player_id", "adjusted_points")
         excess = F.sum(maps * F.col("adjusted_points") - F.col("points"))
         return (
-            cells.join(levels, "player_id")
+            skew_join(cells, levels, "player_id")
             .groupBy("opponent")
             .agg(excess.alias("excess"), weight.alias("curvature"))
             .join(trial, "opponent")
@@ -135,9 +135,9 @@ def _play_week(pairings: DataFrame, latest_rows: DataFrame) -> DataFrame:
     own, rival = F.col("rating_before"), F.col("rival")
     expected = F.col("meetings") / (1 + F.pow(10.0, (rival - own) / ELO_SCALE))
     change = ELO_STAKE * F.sum(F.col("scored") - expected) / F.sum("meetings")
+    opposed = skew_join(pairings, ratings.toDF("opponent", "rival"), "opponent", "left")
     return (
-        pairings.join(ratings.toDF("opponent", "rival"), "opponent", "left")
-        .join(ratings.toDF("team_name", "rating_before"), "team_name", "left")
+        skew_join(opposed, ratings.toDF("team_name", "rating_before"), "team_name", "left")
         .fillna(ELO_START, subset=["rating_before", "rival"])
         .groupBy("team_name", "week_start", own)
         .agg(F.sum("meetings").alias("matches"), (own + change).alias("rating_after"))

@@ -7,6 +7,7 @@ players of each role. A swap within one role can't help both sides, so all swaps
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.operators.joins import skew_join
 from scoreloom.operators.ordering import OrderedRows
 from scoreloom.operators.owners import SLOTS_PER_ROLE
 from scoreloom.operators.selection import first_rows
@@ -61,8 +62,9 @@ def _squads(scores: DataFrame, ownership: DataFrame, roles: DataFrame) -> DataFr
     """Each owner's players with a line-up role, their expected points and number of owners."""
     expected = scores.groupBy("name").agg(F.avg("points").alias("points"))
     claims = ownership.groupBy("name").agg(F.count("*").alias("owners"))
-    players = expected.where(F.col("points") > 0).join(roles, "name").join(claims, "name")
-    return materialize(ownership.join(players.where(F.col("role").isin(LINEUP_ROLES)), "name"))
+    fielded = roles.where(F.col("role").isin(LINEUP_ROLES))
+    players = expected.where(F.col("points") > 0).join(fielded, "name").join(claims, "name")
+    return materialize(skew_join(ownership, players, "name"))
 
 
 def _offers(squads: DataFrame) -> DataFrame:
@@ -77,18 +79,18 @@ def _offers(squads: DataFrame) -> DataFrame:
         points = [F.zeroifnull(F.max(F.when(holds, F.col("points")))) for holds in held]
         return F.map_from_arrays(F.lit(LINEUP_ROLES), F.array(*points))
 
+    reserve = SLOTS_PER_ROLE + 1
     depth_charts = (
-        first_rows(squads, ["fantasy_team", "role"], [F.desc("points")], SLOTS_PER_ROLE + 1, "depth")
+        first_rows(squads, ["fantasy_team", "role"], [F.desc("points")], reserve, "depth")
         .groupBy("fantasy_team")
         .agg(
             points_at(SLOTS_PER_ROLE).alias("weakest_starter"),
-            points_at(SLOTS_PER_ROLE + 1).alias("first_reserve"),
+            points_at(reserve).alias("first_reserve"),
         )
     )
     loss = F.greatest(F.col("points") - F.col("first_reserve")[F.col("role")], F.lit(0.0))
     return (
-        squads.where(F.col("owners") == 1)
-        .join(depth_charts, "fantasy_team")
+        skew_join(squads.where(F.col("owners") == 1), depth_charts, "fantasy_team")
         .withColumn("wanted", F.explode(F.array_remove(F.lit(LINEUP_ROLES), F.col("role"))))
         .withColumn("cost", loss + F.col("weakest_starter")[F.col("wanted")])
         .select("fantasy_team", "name", "role", "wanted", "points", "cost")

@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.sources.workspace import materialize, materialize_measured
@@ -33,16 +33,20 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    one, other = F.col("one"), F.col("other")
-    lower = F.when(F.xxhash64(F.lit(seed), one) < F.xxhash64(F.lit(seed), other), one)
-    ends = links.select(F.explode(F.array(one, other)).alias("node"), lower.otherwise(other).alias("end"))
-    return ends.groupBy("node").agg(F.min_by("end", F.xxhash64(F.lit(seed), "end")).alias("leader"))
+    def lot(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    lower = F.when(lot("one") < lot("other"), F.col("one")).otherwise(F.col("other"))
+    ends = links.select(F.explode(F.array("one", "other")).alias("node"), lower.alias("lower"))
+    return ends.groupBy("node").agg(F.min_by("lower", lot("lower")).alias("leader"))
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    merged = links.join(leaders.toDF("one", "first"), "one").join(leaders.toDF("other", "second"), "other")
+    ends = ["first", "second"]
     return (
-        merged.where(F.col("first") != F.col("second"))
-        .select(F.least("first", "second").alias("one"), F.greatest("first", "second").alias("other"))
+        links.join(leaders.toDF("one", "first"), "one")
+        .join(leaders.toDF("other", "second"), "other")
+        .where(F.col("first") != F.col("second"))
+        .select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
         .distinct()
     )

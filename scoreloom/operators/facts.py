@@ -1,14 +1,20 @@
-"""The fact table, and the match and week scores of the fantasy game that are summed from it."""
+"""The fact table, and the match and week scores of the fantasy game that are summed from it.
+
+Whatever needs neither a line's game nor its hero works on appearances as well as on facts.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.operators.maps import LINE_KEY, MAP_KEY, on_maps
+from scoreloom.operators.joins import skew_join
+from scoreloom.operators.maps import on_maps
+from scoreloom.operators.matches import is_counting_map, played_matches
 from scoreloom.operators.selection import top_scoring
 from scoreloom.sources.schemas import STATS
 
 FACT_KEY = ["player_id", "match_id", "game", "hero", "tag", "team_id", "team_name", "abbrev"]
 FACT_COLUMNS = [*FACT_KEY, "name", *STATS, "points"]
+LINE_FIELDS = ["game", "hero", *STATS, "points"]
 MEASURES = ["eliminations", "damage", "healing", "points"]
 PLAYER_WEEK = ["name", "tag"]
 
@@ -18,7 +24,36 @@ def scored_facts(lines: DataFrame, counting_maps: DataFrame, directory: DataFram
 
     The team comes from the directory, not from the side that the player was on.
     """
-    return on_maps(lines, counting_maps).join(directory, "player_id")
+    return skew_join(on_maps(lines, counting_maps), directory, "player_id").select(FACT_COLUMNS)
+
+
+def appearances(
+    lines: DataFrame, schedule: DataFrame, directory: DataFrame, *line_fields: str
+) -> DataFrame:
+    """The facts folded to one row per player, match, tag and membership.
+
+    A row has the match's ``contest``, the summed measures and the set of ``games`` played. That
+    leaves several times fewer rows to join and count. Any ``line_fields`` are kept in the list
+    ``lines``, of which a player has a handful per match.
+    """
+    folds = [F.sum(measure).alias(measure) for measure in MEASURES]
+    folds.append(F.collect_set("game").alias("games"))
+    if line_fields:
+        folds.append(F.collect_list(F.struct(*line_fields)).alias("lines"))
+    # Only current documents have lines, so even a much-fetched match is small by now.
+    folded = (
+        lines.repartition("match_id")
+        .join(played_matches(schedule, "tag", "contest").hint("shuffle_hash"), "match_id")
+        .where(is_counting_map())
+        .groupBy("match_id", "player_id", "tag", "contest")
+        .agg(*folds)
+    )
+    return skew_join(folded, directory, "player_id")
+
+
+def unfold(appearances: DataFrame) -> DataFrame:
+    """Appearances as facts again, with any columns that have been joined to them."""
+    return appearances.drop("games", *MEASURES).select("*", F.inline("lines")).drop("lines")
 
 
 def reportable(facts: DataFrame) -> DataFrame:
@@ -62,12 +97,13 @@ def main_heroes(facts: DataFrame) -> DataFrame:
     return top_scoring(hero_points(facts), PLAYER_WEEK).withColumnRenamed("hero", "main")
 
 
-def map_points_by_opponent(facts: DataFrame, team_results: DataFrame) -> DataFrame:
-    """Points per player, map and opponent, where the player's team is a side of the result.
+def points_by_opponent(appearances: DataFrame, team_results: DataFrame) -> DataFrame:
+    """Maps and points per player, match and opponent, where the player's team is a side.
 
-    A line counts once per opponent, however many tags or listings repeat it in the facts.
+    An appearance counts once per opponent, however many tags or listings repeat it.
     """
-    lines = facts.groupBy(*LINE_KEY, "team_name").agg(F.max("points").alias("points"))
-    by_map = lines.groupBy(*MAP_KEY, "player_id", "team_name").agg(F.sum("points").alias("points"))
+    once = appearances.groupBy("match_id", "team_name", "player_id").agg(
+        F.max(F.size("games")).alias("maps"), F.max("points").alias("points")
+    )
     opposed = team_results.select("match_id", "team_name", "opponent")
-    return by_map.join(opposed, ["match_id", "team_name"]).drop("team_name")
+    return once.join(opposed, ["match_id", "team_name"]).drop("team_name")

@@ -63,13 +63,15 @@ def share_trend(weekly_shares: DataFrame) -> DataFrame:
     )
 
 
-def rescore(facts: DataFrame, schemes: dict[str, Weights]) -> DataFrame:
+def rescore(
+    tagged_lines: DataFrame, directory: DataFrame, schemes: dict[str, Weights]
+) -> DataFrame:
     """Season totals and places under each scheme, and the places gained on the first scheme.
 
-    Points are linear in the stats, so the facts are summed per match once for all schemes.
+    Points are linear in the stats, so the lines are summed per match once for all schemes. Teams
+    play no part, so the directory only says at the end who counts.
     """
-    lines = facts.select(*maps.LINE_KEY, "tag", *STATS).distinct()
-    per_match = lines.groupBy("player_id", "tag", "match_id").agg(
+    per_match = tagged_lines.groupBy("player_id", "tag", "match_id").agg(
         *[F.sum(stat).alias(stat) for stat in STATS]
     )
     best = [
@@ -82,9 +84,11 @@ def rescore(facts: DataFrame, schemes: dict[str, Weights]) -> DataFrame:
         .select("player_id", F.inline("best"))
         .groupBy("scheme", "player_id")
         .agg(zero_below(F.sum("points"), 1e-4).alias("points"))
+        .join(directory, "player_id", "left_semi")
+        .select("scheme", "player_id", "points")
     )
     baseline = F.max(F.when(F.col("scheme") == next(iter(schemes)), F.col("place")))
-    return with_place(seasons, comparable("points"), ["scheme"]).withColumn(
+    return with_place(seasons, comparable("points"), "scheme").withColumn(
         "places_gained", baseline.over(Window.partitionBy("player_id")) - F.col("place")
     )
 

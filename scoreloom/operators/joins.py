@@ -1,4 +1,4 @@
-"""A join for keys that are frequent on both sides."""
+"""Joins that hold up when one key has a large share of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,20 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 1000
 
 
+def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows that may crowd on one key, so that adaptive execution can split the crowd.
+
+    Spark splits a crowded partition only if both sides come straight from a shuffle and no later
+    step relies on the join's partitioning. An aggregate or another join by the same key, on either
+    end, would prevent that. Passing the key through an expression hides that it is the same key.
+    """
+
+    def detached(frame: DataFrame) -> DataFrame:
+        return frame.withColumn(key, F.greatest(key, key))
+
+    return detached(detached(rows).join(detached(lookup), key, how))
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
@@ -22,10 +36,10 @@ def salted_join(
         .where(F.col("_salts") > 1)
     )
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = right.join(crowded, key, "left").select(
+    dealt = skew_join(right, crowded, key, "left").select(
         *right.columns, F.pmod(F.xxhash64(*right.columns), salts).alias("_salt")
     )
-    copied = left.join(crowded, key, "left").select(
+    copied = skew_join(left, crowded, key, "left").select(
         *left.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     return copied.join(dealt.hint("shuffle_hash"), [key, "_salt"]).drop("_salt")

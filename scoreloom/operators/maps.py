@@ -46,11 +46,12 @@ def readings(documents: DataFrame, *carried: str) -> DataFrame:
     """One row per stat entry of the documents, led by their ``carried`` columns."""
     keys = [*carried, *MAP_KEY]
     player_id = F.col("player.esports_player_id").alias("player_id")
+    hero = F.col("pick.name").alias("hero")
     return (
         documents.select(*keys, F.explode("teams").alias("side"))
         .select(*keys, F.explode("side.players").alias("player"))
         .select(*keys, player_id, F.explode("player.heroes").alias("pick"))
-        .select(*keys, "player_id", F.col("pick.name").alias("hero"), F.explode("pick.stats").alias("entry"))
+        .select(*keys, "player_id", hero, F.explode("pick.stats").alias("entry"))
         .where(F.col("entry").isNotNull())
         .select(*keys, "player_id", "hero", F.col("entry.name").alias("stat"), "entry.value")
     )

@@ -1,6 +1,6 @@
 """Matches: the schedule, the maps that count, fixtures, scores and results."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.matches import contest_label, games_played, utc_time
@@ -55,8 +55,18 @@ def game_counts(schedule: DataFrame) -> DataFrame:
 
 def expected_maps(schedule: DataFrame) -> DataFrame:
     """The maps 1 to ``games`` of every played match."""
-    played = game_counts(schedule).where(F.col("games") > 0)
-    return played.select("match_id", F.explode(F.sequence(F.lit(1), "games")).alias("game"), "games")
+    game = F.explode(F.sequence(F.lit(1), "games"))
+    return played_matches(schedule).select("match_id", game.alias("game"), "games")
+
+
+def played_matches(schedule: DataFrame, *labels: str) -> DataFrame:
+    """The played matches with their ``games``, once per value of the schedule's ``labels``."""
+    return schedule.where(F.col("games") > 0).select("match_id", "games", *labels).distinct()
+
+
+def is_counting_map() -> Column:
+    """Whether a row's ``game`` is one of its match's maps 1 to ``games``."""
+    return F.col("game").between(1, F.col("games"))
 
 
 def counting_maps(maps: DataFrame, schedule: DataFrame, *labels: str) -> DataFrame:
@@ -65,14 +75,9 @@ def counting_maps(maps: DataFrame, schedule: DataFrame, *labels: str) -> DataFra
     Settling this on the keys alone leaves a join by map, which the large tables are already
     partitioned for.
     """
-    played = schedule.where(F.col("games") > 0).select("match_id", "games", *labels).distinct()
-    return (
-        maps.select("match_id", "game")
-        .distinct()
-        .join(played, "match_id")
-        .where(F.col("game").between(1, F.col("games")))
-        .drop("games")
-    )
+    keys = maps.select("match_id", "game").distinct()
+    scheduled = keys.join(played_matches(schedule, *labels), "match_id")
+    return scheduled.where(is_counting_map()).drop("games")
 
 
 def opponents(matches: DataFrame) -> DataFrame:

@@ -60,8 +60,8 @@ def owner_changes(draft_picks: DataFrame, rosters: DataFrame) -> DataFrame:
         .when(drafted == rostered, "kept")
         .otherwise("traded")
     )
-    both = owners(draft_picks, "draft_owners").join(owners(rosters, "roster_owners"), "name", "full")
-    return both.select(
+    before, after = owners(draft_picks, "draft_owners"), owners(rosters, "roster_owners")
+    return before.join(after, "name", "full").select(
         F.col("name").alias("player"),
         F.coalesce(drafted, F.array()).alias("draft_owners"),
         F.coalesce(rostered, F.array()).alias("roster_owners"),

@@ -12,11 +12,14 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.sources.workspace import materialize
+from scoreloom.operators.joins import skew_join
+from scoreloom.sources.workspace import materialize, materialize_measured
 
 # An aggregate that can be applied again to its own partial results: F.sum, F.min or F.max.
 Combinable = Callable[[Column | str], Column]
 
+_RANK_KEY = ["_field", "_score"]
+
 
 @dataclass(frozen=True)
 class OrderedRows:
@@ -25,12 +28,16 @@ class OrderedRows:
     sliced: DataFrame
     group: Sequence[str]
     order: Sequence[str]
+    slices: int
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Self:
         """Slice the rows. The cuts come from a sample, so they are stored to hold them still."""
-        ranged = rows.repartitionByRange(*group, *order)
-        return cls(materialize(ranged.withColumn("_slice", F.spark_partition_id())), group, order)
+        sliced, measured = materialize_measured(
+            rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()),
+            slices=F.zeroifnull(F.max("_slice")) + 1,
+        )
+        return cls(sliced, group, order, measured["slices"])
 
     def before(self, name: str, aggregate: Combinable, value: Column) -> Self:
         """Add the aggregate of ``value`` over the group's earlier rows; null for the first."""
@@ -64,37 +71,38 @@ class OrderedRows:
         )
         accumulated = (
             valued.unionByName(seeds.where(F.col("_term").isNotNull()), allowMissingColumns=True)
+            .repartitionById(self.slices, "_slice")
             .withColumn(name, aggregate("_term").over(earlier_rows))
             .where(~F.col("_is_seed"))
         )
         return replace(self, sliced=accumulated.drop("_term", "_is_seed"))
 
 
-def with_place(rows: DataFrame, score: Column, group: Sequence[str] = ()) -> DataFrame:
-    """Add ``place``: 1 plus the number of the group's rows with a higher score.
+def with_place(rows: DataFrame, score: Column, group: str | None = None) -> DataFrame:
+    """Add ``place``: 1 plus the number of rows, in the group if one is named, that score higher.
 
     Null is the lowest score. A struct ranks by its fields in turn.
     """
-    return with_standing(rows, score, group).drop("tied", "field_size")
+    scored, places = _rank(rows, score, group)
+    return scored.join(places.drop("tied"), _RANK_KEY, "left").drop(*_RANK_KEY)
+
+
+def with_standing(rows: DataFrame, score: Column, group: str | None = None) -> DataFrame:
+    """Add ``place``, the rows ``tied`` on it, itself included, and the group's ``field_size``."""
+    scored, places = _rank(rows, score, group)
+    sizes = scored.groupBy("_field").agg(F.count("*").alias("field_size"))
+    return scored.join(skew_join(places, sizes, "_field"), _RANK_KEY, "left").drop(*_RANK_KEY)
 
 
-def with_standing(rows: DataFrame, score: Column, group: Sequence[str] = ()) -> DataFrame:
-    """Add ``place``, the rows ``tied`` on it, itself included, and the group's ``field_size``.
+def _rank(rows: DataFrame, score: Column, group: str | None) -> tuple[DataFrame, DataFrame]:
+    """The rows with their rank key, and the place of each key.
 
     Only distinct scores are ordered, so a score that very many rows share takes up one row.
     """
-    # Structs compare nulls as equal, and give the whole table a group where none is named.
-    keys = {
-        "_field": F.struct(F.lit(True).alias("_all"), *group),
-        "_score": F.struct(score.alias("value")),
-    }
-    scored = materialize(rows.withColumns(keys))
-    counts = scored.groupBy(*keys).agg(F.count("*").alias("tied"))
-    ordered = OrderedRows.of(counts, ["_field"], ["_score"])
-    sizes = ordered.rows.groupBy("_field").agg(F.sum("tied").alias("field_size"))
-    places = (
-        ordered.after("_higher", F.sum, F.col("tied"))
-        .rows.withColumn("place", F.coalesce("_higher", F.lit(0)) + 1)
-        .join(sizes, "_field", "left")
-    )
-    return scored.join(places, list(keys), "left").drop("_higher", *keys)
+    # In a struct, a null group or score joins like any other.
+    field = F.struct((F.col(group) if group else F.lit(0)).alias("value"))
+    keyed = rows.withColumns({"_field": field, "_score": F.struct(score.alias("value"))})
+    scored = materialize(keyed)
+    counts = scored.groupBy(*_RANK_KEY).agg(F.count("*").alias("tied"))
+    ordered = OrderedRows.of(counts, ["_field"], ["_score"]).after("higher", F.sum, F.col("tied"))
+    return scored, ordered.rows.withColumn("place", F.zeroifnull("higher") + 1).drop("higher")

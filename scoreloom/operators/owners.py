@@ -36,7 +36,7 @@ def standings(weekly_totals: DataFrame) -> DataFrame:
     scores = weekly_totals.select("fantasy_team", "tag", "points")
     lost, drawn = F.col("place") - 1, F.col("tied") - 1
     seasons = (
-        with_standing(scores, comparable("points"), ["tag"])
+        with_standing(scores, comparable("points"), "tag")
         .groupBy("fantasy_team")
         .agg(
             F.count("*").alias("weeks"),
@@ -55,7 +55,8 @@ def best_lineups(
     """The highest-scoring players of each owner, week and role."""
     owned = scores.join(ownership.join(roles, "name"), "name")
     group = ["fantasy_team", "tag", "role"]
-    return first_rows(owned, group, best_first(), slots, "slot").select(*group, "slot", "name", "points")
+    starters = first_rows(owned, group, _best_first(), slots, "slot")
+    return starters.select(*group, "slot", "name", "points")
 
 
 def top_free_agents(
@@ -63,15 +64,10 @@ def top_free_agents(
 ) -> DataFrame:
     """The highest-scoring unowned players of each week and role."""
     free = scores.join(roles.join(ownership, "name", "left_anti"), "name")
-    top = first_rows(free, ["tag", "role"], best_first(), count, "place")
+    top = first_rows(free, ["tag", "role"], _best_first(), count, "place")
     return top.select("tag", "role", "place", "name", "points")
 
 
-def best_first() -> list[Column]:
-    """The order of players by ``points``, with ties settled by ``name``."""
-    return [comparable("points").desc(), F.asc("name")]
-
-
 def ownership_periods(moves: DataFrame) -> DataFrame:
     """Who owned each player from ``valid_from`` until, exclusively, ``valid_to``."""
     changes = (
@@ -112,6 +108,10 @@ def points_as_of(totals: DataFrame, fixtures: DataFrame, moves: DataFrame) -> Da
     )
 
 
+def _best_first() -> list[Column]:
+    return [comparable("points").desc(), F.asc("name")]
+
+
 def _decisions(moves: DataFrame) -> DataFrame:
     """Each player's owner after each instant at which lines about them were uploaded."""
     named = moves.where(F.col("player").isNotNull())

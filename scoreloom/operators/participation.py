@@ -1,47 +1,43 @@
 """Playing time, counted in the matches and maps that have facts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.operators.facts import upper_named
 
 
-def player_counts(facts: DataFrame) -> DataFrame:
+def player_counts(appearances: DataFrame) -> DataFrame:
     """Matches and maps per upper-cased name."""
-    return _counts(upper_named(facts), "name", "matches_played", "maps_played")
+    return _counts(upper_named(appearances), "name", "matches_played", "maps_played")
 
 
-def team_counts(facts: DataFrame, team: str = "team_name") -> DataFrame:
+def team_counts(appearances: DataFrame, team: str = "team_name") -> DataFrame:
     """Matches and maps per team, known by ``team_name`` or by ``abbrev``."""
-    return _counts(facts, team, "matches_played_team", "maps_played_team")
+    return _counts(appearances, team, "matches_played_team", "maps_played_team")
 
 
-def match_shares(facts: DataFrame) -> DataFrame:
+def match_shares(appearances: DataFrame) -> DataFrame:
     """Per upper-cased name, team, tag and match: the player's maps, the team's, and their ratio."""
-    team_match = ["team_name", "tag", "match_id"]
-    fielded = upper_named(facts.where(F.col("team_name").isNotNull()))
-    team_maps = fielded.groupBy(*team_match).agg(F.count_distinct("game").alias("total_maps"))
-    own_maps = (
-        fielded.where(F.col("name").isNotNull())
-        .groupBy("name", *team_match)
-        .agg(F.count_distinct("game").alias("played_maps"))
-    )
-    return own_maps.join(team_maps, team_match).select(
-        "name",
-        *team_match,
-        "played_maps",
-        "total_maps",
-        (F.col("played_maps") / F.col("total_maps")).alias("percent_play"),
+    team_match = ["match_id", "team_name", "tag"]
+    team_maps = _distinct_games(F.collect_set("games").over(Window.partitionBy(*team_match)))
+    return (
+        upper_named(appearances.where(F.col("team_name").isNotNull()))
+        .withColumn("total_maps", team_maps)
+        .where(F.col("name").isNotNull())
+        .groupBy(*team_match, "name", "total_maps")
+        .agg(_distinct_games(F.collect_set("games")).alias("played_maps"))
+        .select("name", "team_name", "tag", "match_id", "played_maps", "total_maps")
+        .withColumn("percent_play", F.col("played_maps") / F.col("total_maps"))
     )
 
 
-def weekly_shares(facts: DataFrame) -> DataFrame:
+def weekly_shares(appearances: DataFrame) -> DataFrame:
     """Maps per player, team and week. ``percent_play`` is the mean of the per-match ratios.
 
     Matches that the player sat out altogether count nowhere.
     """
     return (
-        match_shares(facts)
+        match_shares(appearances)
         .groupBy("name", "team_name", "tag")
         .agg(
             F.sum("played_maps").alias("played_maps"),
@@ -72,12 +68,16 @@ def facts_beside_workloads(facts: DataFrame) -> DataFrame:
     return lines.join(workloads, "player_id")
 
 
-def _counts(facts: DataFrame, key: str, matches: str, maps: str) -> DataFrame:
+def _counts(appearances: DataFrame, key: str, matches: str, maps: str) -> DataFrame:
     return (
-        facts.where(F.col(key).isNotNull())
+        appearances.where(F.col(key).isNotNull())
+        .groupBy("match_id", key)
+        .agg(_distinct_games(F.collect_set("games")).alias("maps"))
         .groupBy(key)
-        .agg(
-            F.count_distinct("match_id").alias(matches),
-            F.count_distinct("match_id", "game").alias(maps),
-        )
+        .agg(F.count("*").alias(matches), F.sum("maps").alias(maps))
     )
+
+
+def _distinct_games(game_lists: Column) -> Column:
+    """How many different games there are in the lists of some players of one match."""
+    return F.size(F.array_distinct(F.flatten(game_lists))).cast("bigint")

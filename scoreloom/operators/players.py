@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions import scoring
 from scoreloom.functions.scoring import STANDARD, Weights, comparable, zero_below
+from scoreloom.operators.joins import skew_join
 from scoreloom.operators.ordering import with_place, with_standing
 
 # What the reports show for a missing owner, and for any other missing text.
@@ -91,15 +92,15 @@ def replacement_value(
         scoring.season_points(weights).alias("total_points"),
     )
     owned_names = ownership.select("name", F.lit(True).alias("owned")).distinct()
-    pool = players.dropna().distinct().join(owned_names, "name", "left").fillna({"owned": False})
+    pool = skew_join(players.dropna().distinct(), owned_names, "name", "left").fillna(False)
+    ranked = with_standing(pool, comparable("total_points"), "role")
     best_free = (
         pool.where(~F.col("owned"))
         .groupBy("role")
         .agg(F.max("total_points").alias("replacement_points"))
     )
-    ranked = with_standing(pool, comparable("total_points"), ["role"])
     at_most_as_good = F.col("field_size") - F.col("place") + 1
-    return ranked.join(best_free, "role", "left").select(
+    return skew_join(ranked, best_free, "role", "left").select(
         "player_id",
         "role",
         "owned",

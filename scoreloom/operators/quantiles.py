@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.operators.joins import skew_join
 from scoreloom.operators.ordering import OrderedRows
-from scoreloom.sources.workspace import materialize_measured
+from scoreloom.sources.workspace import materialize, materialize_measured
 
 # Spark's own exact percentile holds a group's values in one task. It gets no more than this many.
 SMALL_GROUP = 100_000
@@ -27,8 +28,8 @@ def exact_quantiles(
         return _in_one_task(values, key, levels)
     # A bracket must be a few ranks wide even for the smallest of the large groups.
     accuracy = max(2, min(_SKETCH_ACCURACY, small_group // 2))
-    return _in_one_task(values.join(large, key, "left_anti"), key, levels).unionByName(
-        _across_tasks(values.join(large, key), key, levels, accuracy)
+    return _in_one_task(skew_join(values, large, key, "left_anti"), key, levels).unionByName(
+        _across_tasks(skew_join(values, large, key), key, levels, accuracy)
     )
 
 
@@ -49,11 +50,14 @@ def _across_tasks(
     edges = [min(max(q + side * margin, 0.0), 1.0) for q in levels.values() for side in (-1, 1)]
     edge = F.percentile_approx("_value", edges, accuracy)
     brackets = [
-        F.struct(F.lit(q).alias("_level"), edge[2 * i].alias("_low"), edge[2 * i + 1].alias("_high"))
+        F.struct(
+            F.lit(q).alias("_level"), edge[2 * i].alias("_low"), edge[2 * i + 1].alias("_high")
+        )
         for i, q in enumerate(levels.values())
     ]
+    bracketed = materialize(values.groupBy(key).agg(F.array(*brackets).alias("_brackets")))
     counts = (
-        values.join(values.groupBy(key).agg(F.array(*brackets).alias("_brackets")), key)
+        skew_join(values, bracketed, key)
         .select(key, "_size", "_value", F.inline("_brackets"))
         .withColumn("_value", F.least(F.greatest("_value", "_low"), "_high"))
         .groupBy(key, "_size", "_level", "_value")

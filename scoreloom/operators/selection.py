@@ -14,8 +14,8 @@ def first_rows(
     rows: DataFrame, group: list[str], order: list[Column | str], count: int, number: str
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``number``."""
-    numbered = rows.withColumn(number, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return numbered.where(F.col(number) <= count)
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    return rows.withColumn(number, F.row_number().over(in_order)).where(F.col(number) <= count)
 
 
 def latest(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.components import connected_components
+from scoreloom.operators.joins import skew_join
 from scoreloom.sources.workspace import materialize
 
 
@@ -19,7 +20,7 @@ def teammate_groups(sides: DataFrame) -> DataFrame:
         F.min("player_id").alias("group_id"), F.count("*").alias("group_size")
     )
     return (
-        members.join(groups, "component")
+        skew_join(members, groups, "component")
         .join(_teammate_counts(lineups), "player_id")
         .drop("component")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.scoring import comparable
+from scoreloom.operators.joins import skew_join
 from scoreloom.operators.ordering import OrderedRows, with_place
 
 _DRILL_DOWN = ["team_name", "tag", "hero"]
@@ -41,13 +42,13 @@ def points_allowed(opposed_points: DataFrame, season_stats: DataFrame) -> DataFr
     """The points that each team concedes per match to each role; place 1 concedes the most."""
     roles = season_stats.select("player_id", "role").distinct()
     conceded = (
-        opposed_points.join(roles, "player_id", "left")
+        skew_join(opposed_points, roles, "player_id", "left")
         .fillna({"role": "unknown"})
         .groupBy("opponent", "role")
         .agg(F.count_distinct("match_id").alias("matches"), F.sum("points").alias("points"))
         .withColumn("points_per_match", F.col("points") / F.col("matches"))
     )
-    return with_place(conceded, comparable("points_per_match"), ["role"])
+    return with_place(conceded, comparable("points_per_match"), "role")
 
 
 def points_rollup(facts: DataFrame) -> DataFrame:

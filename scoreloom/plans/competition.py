@@ -33,7 +33,7 @@ def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 def points_allowed_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Soft match-ups: the fantasy points that each team concedes per match to each role."""
     league = League.from_tables(spark, data_dir)
-    opposed = facts.map_points_by_opponent(league.facts, league.team_results)
+    opposed = facts.points_by_opponent(league.appearances(), league.team_results)
     return teams.points_allowed(opposed, league.table("season_stats"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.functions.scoring import Weights
 from scoreloom.league import League
-from scoreloom.operators import form, owners, participation, players
+from scoreloom.operators import form, maps, owners, participation, players
 
 
 def owner_weekly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,14 +54,17 @@ def player_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def play_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is gaining or losing playing time."""
-    return form.share_trend(participation.weekly_shares(League.from_tables(spark, data_dir).facts))
+    shares = participation.weekly_shares(League.from_tables(spark, data_dir).appearances())
+    return form.share_trend(shares)
 
 
 def rescore_with_weights(
     spark: SparkSession, data_dir: str, schemes: dict[str, Weights] | None = None
 ) -> DataFrame:
     """Season totals and places under other scoring weights, compared with the first scheme."""
-    return form.rescore(League.from_tables(spark, data_dir).facts, schemes or form.SCHEMES)
+    league = League.from_tables(spark, data_dir)
+    tagged_lines = maps.on_maps(league.lines, league.counting_maps("tag"))
+    return form.rescore(tagged_lines, league.directory, schemes or form.SCHEMES)
 
 
 def upcoming_player_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ def team_weekly_elo(spark: SparkSession, data_dir: str) -> DataFrame:
 def opponent_adjusted_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's points per map against an average opponent, without the luck of the draw."""
     league = League.from_tables(spark, data_dir)
-    return ratings.adjusted_points(facts.map_points_by_opponent(league.facts, league.team_results))
+    opposed = facts.points_by_opponent(league.appearances(), league.team_results)
+    return ratings.adjusted_points(opposed)
 
 
 def predict_match_winner(

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.league import League
-from scoreloom.operators import players
-from scoreloom.plans.publishing import league_reports
+from scoreloom.operators import players, reports
+from scoreloom.operators.facts import LINE_FIELDS
 from scoreloom.sources.tables import save_csv
+from scoreloom.sources.workspace import materialize
 
 DEFAULT_OWNER = "Velvet Otters"
 
@@ -19,24 +20,36 @@ def report_fantasy_weekly(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write each player's best match of each week, with role, owner, playing time and main."""
-    return _write_report("report_fantasy_weekly", spark, data_dir, output)
+    league = League.from_tables(spark, data_dir)
+    played = materialize(league.appearances("hero", "points"))
+    context = reports.week_context(played, league.table("season_stats"), league.table("rosters"))
+    return save_csv(reports.fantasy_weekly(played, context), output)
 
 
 def report_fantasy_season(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write each player's weekly best matches summed, with role, owner and playing time."""
-    return _write_report("report_fantasy_season", spark, data_dir, output)
+    league = League.from_tables(spark, data_dir)
+    played = materialize(league.appearances())
+    report = reports.fantasy_season(played, league.table("season_stats"), league.table("rosters"))
+    return save_csv(report, output)
 
 
 def report_full_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every scored player, map and hero, with role, owner, playing time and main."""
-    return _write_report("report_full_stats", spark, data_dir, output)
+    league = League.from_tables(spark, data_dir)
+    played = materialize(league.appearances(*LINE_FIELDS))
+    context = reports.week_context(played, league.table("season_stats"), league.table("rosters"))
+    return save_csv(reports.full_stats(played, context), output)
 
 
 def report_season_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the provider's season rates and value, with counted playing time and roster owner."""
-    return _write_report("report_season_rates", spark, data_dir, output)
+    league = League.from_tables(spark, data_dir)
+    played = league.appearances().select("name", "team_name", "abbrev", "match_id", "games")
+    report = reports.season_rates(materialize(played), league.season_values, league.table("rosters"))
+    return save_csv(report, output)
 
 
 def available_players(spark: SparkSession, data_dir: str, owner: str = DEFAULT_OWNER) -> DataFrame:
@@ -47,8 +60,3 @@ def available_players(spark: SparkSession, data_dir: str, owner: str = DEFAULT_O
 def player_leaderboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all players in order of season fantasy value."""
     return save_csv(players.leaderboard(League.from_tables(spark, data_dir).season_values), output)
-
-
-def _write_report(name: str, spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
-    compose = league_reports(League.from_tables(spark, data_dir))[name]
-    return save_csv(compose(), output)

@@ -62,22 +62,22 @@ def weekly_main_hero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_play_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the team's maps that each player played in each match."""
-    return participation.match_shares(League.from_tables(spark, data_dir).facts)
+    return participation.match_shares(League.from_tables(spark, data_dir).appearances())
 
 
 def weekly_play_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the team's maps that each player played in each week."""
-    return participation.weekly_shares(League.from_tables(spark, data_dir).facts)
+    return participation.weekly_shares(League.from_tables(spark, data_dir).appearances())
 
 
 def player_participation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many matches and maps each player played over the season."""
-    return participation.player_counts(League.from_tables(spark, data_dir).facts)
+    return participation.player_counts(League.from_tables(spark, data_dir).appearances())
 
 
 def team_participation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many matches and maps each team played over the season."""
-    return participation.team_counts(League.from_tables(spark, data_dir).facts)
+    return participation.team_counts(League.from_tables(spark, data_dir).appearances())
 
 
 def weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:

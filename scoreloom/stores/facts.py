@@ -88,9 +88,5 @@ def _week_summary(after: DataFrame, changes: DataFrame) -> DataFrame:
         F.count("*").alias("rows_after"), F.sum("points").alias("points_after")
     )
     rows_before = F.col("rows_after") - F.col("inserted") + F.col("deleted")
-    return (
-        totals.join(changes, "tag", "full")
-        .fillna(0)
-        .withColumn("rows_before", rows_before)
-        .select("tag", "rows_before", "rows_after", "inserted", "deleted", "updated", "points_after")
-    )
+    counts = [rows_before.alias("rows_before"), "rows_after", "inserted", "deleted", "updated"]
+    return totals.join(changes, "tag", "full").fillna(0).select("tag", *counts, "points_after")

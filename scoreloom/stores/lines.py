@@ -12,7 +12,8 @@ from scoreloom.sources.workspace import cached
 
 _SCHEMA = (
     "match_id bigint, game int, player_id bigint, hero string, eliminations double, "
-    f"damage double, healing double, deaths double, points double, origin string, {schemas.DELIVERY}"
+    "damage double, healing double, deaths double, points double, origin string, "
+    f"{schemas.DELIVERY}"
 )
 
 
@@ -61,7 +62,8 @@ class LineStore:
     def _rows(self, documents: DataFrame, origin: str) -> DataFrame:
         stamps = documents.select(*MAP_KEY, *schemas.DELIVERY_ORDER)
         lines = maps.hero_lines(documents, weights=self._weights)
-        return lines.unionByName(stamps, allowMissingColumns=True).withColumn("origin", F.lit(origin))
+        rows = lines.unionByName(stamps, allowMissingColumns=True)
+        return rows.withColumn("origin", F.lit(origin))
 
 
 def _recency(is_merged: Column) -> Column:

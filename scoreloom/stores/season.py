@@ -13,7 +13,7 @@ _SCHEMA = f"{schemas.TABLES['season_stats']}, change string, {schemas.DELIVERY},
 
 
 class SeasonStore:
-    """Season figures, each with the download that it came from and its ``change`` since the start."""
+    """Season figures, each row with its download and its ``change`` since the start."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path, _SCHEMA, by_hash("player_id"))

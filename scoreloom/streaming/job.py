@@ -52,6 +52,7 @@ class LiveJob(ABC):
         """Start on the Parquet files that arrive in the inbox's folder of each input table."""
         reader = self._spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         streams = [
-            reader.schema(schema).parquet(f"{inbox}/{table}") for table, schema in self.inputs.items()
+            reader.schema(schema).parquet(f"{inbox}/{table}")
+            for table, schema in self.inputs.items()
         ]
         return self.start(*streams, every=every)

@@ -42,7 +42,8 @@ class FeedRouter(LiveJob):
         with cached(batch.dropDuplicates(["fetch_id"])) as arrived:
             partitions = self._ledger.partitions_of(arrived)
             earlier = self._ledger.read(partitions).where(F.col("batch") < batch_id)
-            new = arrived.join(earlier, "fetch_id", "left_anti").withColumn("batch", F.lit(batch_id))
+            unseen = arrived.join(earlier, "fetch_id", "left_anti")
+            new = unseen.withColumn("batch", F.lit(batch_id))
             # Each batch has its own folder in each table, which a repeat overwrites.
             (
                 responses.with_verdict(new)

@@ -206,7 +206,8 @@ class _AwkwardSeason:
             return {"name": self._one(self.HEROES), "stats": self._some(stat, [0, 1, 2, 5])}
 
         def entry():
-            return {"esports_player_id": self._one(range(17)), "heroes": self._some(hero, [0, 1, 2])}
+            player_id = self._one(range(17))
+            return {"esports_player_id": player_id, "heroes": self._some(hero, [0, 1, 2])}
 
         return {
             "esports_match_id": self._one(range(24)),

@@ -53,7 +53,7 @@ def test_standing_counts_higher_and_equal_scores_with_null_lowest(frame, rows):
         own = -np.inf if row[2] is None else row[2]
         return (*row, 1 + sum(value > own for value in field), field.count(own), len(field))
 
-    ranked = with_standing(frame, F.col("value"), ["team"])
+    ranked = with_standing(frame, F.col("value"), "team")
     assert_rows(ranked.select(*frame.columns, "place", "tied", "field_size"), map(expected, rows))
 
 
@@ -82,7 +82,8 @@ def test_quantiles_of_a_group_beyond_the_default_limit(spark):
 
 
 def test_salted_join_is_whole_and_spreads_a_hot_key(frame, rows):
-    left, right = frame.select("team", "id").where("id < 50"), frame.selectExpr("team", "id AS other")
+    left = frame.select("team", "id").where("id < 50")
+    right = frame.selectExpr("team", "id AS other")
     joined = salted_join(left, right, "team", rows_per_salt=10)
     pairs = itertools.product(rows[:50], rows)
     assert_rows(joined, [(a[1], a[0], b[0]) for a, b in pairs if a[1] and a[1] == b[1]])

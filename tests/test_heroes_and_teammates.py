@@ -14,8 +14,8 @@ from tests.seasons import document, line, write_season
 
 
 def test_frequent_sets_are_all_sets_of_one_side_in_fifty(spark, any_dir):
-    fielded = [{name for entry in side for name in _heroes(entry)} - {None} for side in _sides(any_dir)]
-    baskets = [basket for basket in fielded if basket]
+    fielded = [{name for entry in side for name in _heroes(entry)} for side in _sides(any_dir)]
+    baskets = [names - {None} for names in fielded if names - {None}]
     holders = defaultdict(set)
     for number, basket in enumerate(baskets):
         for hero in basket:
@@ -51,7 +51,8 @@ def test_common_compositions_are_found_among_very_many(spark, large_season_dir,
     exact = _compositions(large_season_dir)
     threshold = exact.total() / one_in
     sides = maps.sides(League.from_tables(spark, large_season_dir).map_documents())
-    found = {tuple(row.heroes): row.sides for row in heroes.top_compositions(sides, one_in).collect()}
+    top = heroes.top_compositions(sides, one_in)
+    found = {tuple(row.heroes): row.sides for row in top.collect()}
     assert found.keys() >= {key for key, count in exact.items() if count >= threshold} != set()
     for key, estimate in found.items():
         assert exact[key] >= threshold / 2 >= abs(estimate - exact[key])

@@ -67,7 +67,8 @@ def test_win_chances_ignore_the_results_that_they_predict(spark, season_dir):
     is_late = F.col("start_time") >= utc_literal(cutoff)
     chances = []
     for side in ("home", "away"):
-        rigged = results.where(is_late).withColumns({"winner": F.col(side), f"{side}_score": F.lit(9)})
+        outcome = {"winner": F.col(side), f"{side}_score": F.lit(9)}
+        rigged = results.where(is_late).withColumns(outcome)
         found = forecasts.home_win_chances(results.where(~is_late).union(rigged), cutoff)
         chances.append(found.drop("home_won"))
     assert not chances[0].isEmpty()
@@ -94,7 +95,7 @@ def test_forecasts_beat_the_training_mean(spark, season_dir):
 
 @pytest.mark.parametrize("training", [[], [7.0], [7.0, 7.0], [1.0, 5.0], [1.0, 5.0, 2.0, 9.0]])
 def test_forecasts_are_finite_and_blind_to_the_test_weeks(spark, training):
-    scheduled = spark.createDataFrame([("A", "test", 2)], "name string, tag string, scheduled bigint")
+    scheduled = spark.createDataFrame([("A", "test", 2)], ["name", "tag", "scheduled"])
     is_test, predictions = F.col("tag") == "test", []
     for actual in (0.0, 1000.0):
         rows = [("AB"[i % 2], f"week{i}", points) for i, points in enumerate(training)]
@@ -138,7 +139,8 @@ def test_styles_are_tight_and_players_are_nearest_their_own(spark, season_dir):
 
 @pytest.mark.parametrize("players", [0, 1, 3, 40])
 def test_identical_players_have_no_distance_to_anything(spark, tmp_path, players):
-    folder = write_season(tmp_path, season_stats=[figures(i, "P", None) for i in range(players)] * 2)
+    rows = [figures(i, "P", None) for i in range(players)]
+    folder = write_season(tmp_path, season_stats=rows * 2)
     styled = modelling.cluster_play_styles(spark, folder)
     assert_rows(styled.drop("style"), [(i, 0.0) for i in range(players)])
     similar = modelling.similar_players(spark, folder).where("player_id <> neighbour_id")

@@ -44,8 +44,9 @@ def stop(report):
 def land(folder, season):
     folder.mkdir(exist_ok=True)
     for table in [*ENVELOPES, "match_details", "map_stats"]:
-        rows = season[table]
-        pages = [{ENVELOPES[table]: page} for page in (rows[:2], rows[2:])] if table in ENVELOPES else rows
+        pages = season[table]
+        if table in ENVELOPES:
+            pages = [{ENVELOPES[table]: records} for records in (pages[:2], pages[2:])]
         text = "".join(json.dumps(page, default=datetime.isoformat) + "\n" for page in pages)
         for ours, theirs in PROVIDER_NAMES.items():
             text = text.replace(f'"{ours}"', f'"{theirs}"')
@@ -60,7 +61,8 @@ def test_reports_from_landed_files_equal_those_from_tables(spark, tmp_path):
     season = awkward_season()
     # A hand-kept sheet can't tell an empty text from a missing one.
     for table in HEADERS:
-        season[table] = [{k: None if v == "" else v for k, v in row.items()} for row in season[table]]
+        for row in season[table]:
+            row.update({column: None for column, value in row.items() if value == ""})
     tables = write_season(tmp_path / "tables", **season)
     shelf = publish_reports(spark, land(tmp_path / "landing", season), str(tmp_path / "out"))
     for report in REPORTS:
@@ -124,7 +126,8 @@ def test_the_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
 
 @pytest.mark.usefixtures("spark")
 def test_the_command_line_follows_an_inbox(tmp_path, capsys):
-    (tmp_path / "match_details").mkdir()
-    write_table(tmp_path / "match_details" / "1.parquet", "match_details", [detail(1, 7, "PENDING")])
+    details = tmp_path / "match_details"
+    details.mkdir()
+    write_table(details / "1.parquet", "match_details", [detail(1, 7, "PENDING")])
     main(["follow", "match_status", "--inbox", str(tmp_path), "--store", str(tmp_path / "store")])
     assert "pending" in capsys.readouterr().out

@@ -17,7 +17,7 @@ VERDICTS = [
     ("match_list", '{"content": []}', None, "failed", None),
     ("match_list", None, 200, "empty", None),
     ("match_list", " \t\r\n", 200, "empty", None),
-    ("match_list", " ", 200, "malformed", None),
+    ("match_list", "\xa0", 200, "malformed", None),
     ("match_list", "null", 200, "malformed", None),
     ("match_list", '{"content": [{"id": 1}', 200, "malformed", None),
     ("match_list", '{"content": []} and more', 200, "malformed", None),
@@ -71,7 +71,7 @@ def test_text_for_a_number_deep_in_a_map_nulls_that_field_only(spark, tmp_path):
 
 
 def test_sheet_lines_keep_their_numbers_padding_and_quoted_text(spark, tmp_path):
-    lines = ["﻿player,fantasyTeam", 'ann,"A, ""B"""', "", " ", ",x", "#1,y" + "," * 30_000]
+    lines = ["\ufeffplayer,fantasyTeam", 'ann,"A, ""B"""', "", " ", ",x", "#1,y" + "," * 30_000]
     folder = write_season(tmp_path, sheet_uploads=[upload(1, "rosters", "\r\n".join(lines))])
     assert_rows(
         ingestion.load_roster_sheets(spark, folder).drop("upload_id", "uploaded_at"),

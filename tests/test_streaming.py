@@ -103,7 +103,8 @@ def test_the_next_best_match_returns_when_the_best_is_corrected_or_reopened(spar
 
     assert best_after(map_stats=[scored(1, 100, 9, hour=1), scored(2, 101, 5, hour=1)]) == []
     assert best_after(match_details=[detail(1, 100, "DONE"), detail(2, 101, "DONE")]) == [(100, 9)]
-    assert best_after(map_stats=[scored(3, 100, 2, hour=2), scored(4, 101, 99, hour=0)]) == [(101, 5)]
+    lowered, stale = scored(3, 100, 2, hour=2), scored(4, 101, 99, hour=0)
+    assert best_after(map_stats=[lowered, stale]) == [(101, 5)]
     assert best_after(match_details=[detail(3, 101, "PENDING", hour=3)]) == [(100, 2)]
 
 

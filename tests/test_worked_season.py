@@ -80,7 +80,8 @@ def test_other_weights_change_which_match_is_best(spark, worked):
 
 
 def test_a_player_in_two_teams_counts_for_both(spark, tmp_path):
-    folder = write_season(tmp_path, **worked_season() | {"player_list": [player(20, "Cy", 1, 2, 2)]})
+    season = worked_season() | {"player_list": [player(20, "Cy", 1, 2, 2)]}
+    folder = write_season(tmp_path, **season)
     best = scoring.weekly_best_match(spark, folder)
     assert_rows(best.select("team_name", "points"), [("Alpha", 11.0), ("Beta", 11.0)])
     assert reports.report_fantasy_weekly(spark, folder).count() == 4
