@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.operators.joins import skew_join
 from scoreloom.operators.maps import on_maps
-from scoreloom.operators.matches import is_counting_map, played_matches
+from scoreloom.operators.matches import of_played_maps
 from scoreloom.operators.selection import top_scoring
 from scoreloom.sources.schemas import STATS
 
@@ -41,13 +41,8 @@ def appearances(
     if line_fields:
         folds.append(F.collect_list(F.struct(*line_fields)).alias("lines"))
     # Only current documents have lines, so even a much-fetched match is small by now.
-    folded = (
-        lines.repartition("match_id")
-        .join(played_matches(schedule, "tag", "contest").hint("shuffle_hash"), "match_id")
-        .where(is_counting_map())
-        .groupBy("match_id", "player_id", "tag", "contest")
-        .agg(*folds)
-    )
+    counted = of_played_maps(lines.repartition("match_id"), schedule, "tag", "contest")
+    folded = counted.groupBy("match_id", "player_id", "tag", "contest").agg(*folds)
     return skew_join(folded, directory, "player_id")
 
 

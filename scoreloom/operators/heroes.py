@@ -1,14 +1,12 @@
 """Heroes: which are in fashion, what they score and which are fielded together."""
 
-import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoreloom.operators.itemsets import frequent_itemsets
 from scoreloom.operators.maps import MAP_KEY
-from scoreloom.sources.workspace import materialize, materialize_measured
 
 # 2^14 registers give a distinct count to about 0.8% in at most 16 kB.
 _REACH_PRECISION = 14
@@ -77,32 +75,8 @@ def frequent_sets(sides: DataFrame, min_support: Fraction = Fraction(1, 50)) ->
     """
     per_player = F.transform("players", lambda player: player["heroes"]["name"])
     fielded = F.array_distinct(F.array_compact(F.flatten(F.array_compact(per_player))))
-    baskets, measured = materialize_measured(
-        sides.select(fielded.alias("items")).where(F.size("items") > 0), sides=F.count("*")
-    )
-    total = max(measured["sides"], 1)
-    # Half a side under the least count that qualifies, so that rounding cannot move the line.
-    threshold = (math.ceil(min_support * total) - 0.5) / total
-    miner = FPGrowth(
-        minSupport=threshold, numPartitions=sides.sparkSession.sparkContext.defaultParallelism
-    )
-    found = materialize(
-        miner.fit(baskets).freqItemsets.select(
-            F.sort_array("items").alias("heroes"),
-            F.col("freq").alias("sides"),
-            (F.col("freq") / total).alias("support"),
-        )
-    )
-    singles = found.where(F.size("heroes") == 1).select(
-        F.get("heroes", 0).alias("hero"), F.col("support").alias("alone")
-    )
-    return (
-        found.where(F.size("heroes") > 1)
-        .withColumn("hero", F.explode("heroes"))
-        .join(singles, "hero")
-        .groupBy("heroes", "sides", "support")
-        .agg((F.col("support") / F.product("alone")).alias("lift"))
-    )
+    baskets = sides.select(fielded.alias("items")).where(F.size("items") > 0)
+    return frequent_itemsets(baskets, min_support).toDF("heroes", "sides", "support", "lift")
 
 
 def top_compositions(sides: DataFrame, one_in: int = 5000) -> DataFrame:

@@ -1,6 +1,6 @@
 """Matches: the schedule, the maps that count, fixtures, scores and results."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.matches import contest_label, games_played, utc_time
@@ -64,9 +64,11 @@ def played_matches(schedule: DataFrame, *labels: str) -> DataFrame:
     return schedule.where(F.col("games") > 0).select("match_id", "games", *labels).distinct()
 
 
-def is_counting_map() -> Column:
-    """Whether a row's ``game`` is one of its match's maps 1 to ``games``."""
-    return F.col("game").between(1, F.col("games"))
+def of_played_maps(rows: DataFrame, schedule: DataFrame, *labels: str) -> DataFrame:
+    """The rows of maps 1 to ``games``, once per value of the schedule's ``labels``."""
+    played = played_matches(schedule, *labels).hint("shuffle_hash")
+    scheduled = rows.join(played, "match_id")
+    return scheduled.where(F.col("game").between(1, F.col("games"))).drop("games")
 
 
 def counting_maps(maps: DataFrame, schedule: DataFrame, *labels: str) -> DataFrame:
@@ -75,9 +77,7 @@ def counting_maps(maps: DataFrame, schedule: DataFrame, *labels: str) -> DataFra
     Settling this on the keys alone leaves a join by map, which the large tables are already
     partitioned for.
     """
-    keys = maps.select("match_id", "game").distinct()
-    scheduled = keys.join(played_matches(schedule, *labels), "match_id")
-    return scheduled.where(is_counting_map()).drop("games")
+    return of_played_maps(maps.select("match_id", "game").distinct(), schedule, *labels)
 
 
 def opponents(matches: DataFrame) -> DataFrame:

@@ -47,8 +47,9 @@ def report_full_stats(spark: SparkSession, data_dir: str, output: str | None = N
 def report_season_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the provider's season rates and value, with counted playing time and roster owner."""
     league = League.from_tables(spark, data_dir)
-    played = league.appearances().select("name", "team_name", "abbrev", "match_id", "games")
-    report = reports.season_rates(materialize(played), league.season_values, league.table("rosters"))
+    counted = ["name", "team_name", "abbrev", "match_id", "games"]
+    played = materialize(league.appearances().select(counted))
+    report = reports.season_rates(played, league.season_values, league.table("rosters"))
     return save_csv(report, output)
 
 

@@ -7,6 +7,8 @@ become empty, and the table never takes more than twice its size.
 """
 
 from collections.abc import Callable
+from dataclasses import asdict, dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,35 +16,52 @@ from pyspark.sql import functions as F
 from scoreloom.sources.files import Journal
 from scoreloom.sources.tables import empty_table
 
-# From the table's number of buckets to the name of a row's partition.
-Partitioner = Callable[[int], Column]
 
-# Matches are numbered roughly in order of play. Keeping 2^6 neighbours together lets the
-# downloads of one evening touch few buckets.
-_NEIGHBOUR_BITS = 6
+@dataclass(frozen=True)
+class Layout:
+    """How many buckets a table has, and how many consecutive ids go into a bucket together."""
 
+    buckets: int
+    run_length: int
 
-def by_hash(key: Column | str) -> Partitioner:
-    """Spread the values of a key evenly over the table's buckets."""
-    return lambda buckets: F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
+    @classmethod
+    def configured(cls, spark: SparkSession) -> Self:
+        """The session's layout for new tables; by default one bucket per core, and runs of 64."""
+        cores = str(spark.sparkContext.defaultParallelism)
+        return cls(
+            int(spark.conf.get("spark.scoreloom.buckets", cores)),
+            int(spark.conf.get("spark.scoreloom.runLength", "64")),
+        )
+
+
+# From a table's layout to the name of a row's partition.
+Partitioner = Callable[[Layout], Column]
 
 
-def by_match() -> Partitioner:
-    """Spread matches over the table's buckets in short runs of neighbouring ids."""
-    return by_hash(F.shiftright("match_id", _NEIGHBOUR_BITS))
+def by_hash(key: str) -> Partitioner:
+    """Spread the values of a key evenly over the buckets."""
+    return lambda layout: _bucket(F.col(key), layout)
+
+
+def by_runs(key: str) -> Partitioner:
+    """Spread runs of consecutive ids over the buckets.
+
+    Where ids are given out roughly in order of time, recent rows then lie in few buckets.
+    """
+    return lambda layout: _bucket(F.expr(f"{key} div {layout.run_length}"), layout)
 
 
 def by_week() -> Partitioner:
     """One partition per tag. Tags are typed by hand, so the folder takes a safe form of them."""
     legible = F.regexp_extract("tag", r"[A-Za-z0-9]{0,16}", 0)
-    return lambda buckets: F.concat_ws("-", legible, F.hex(F.xxhash64("tag")))
+    return lambda layout: F.concat_ws("-", legible, F.hex(F.xxhash64("tag")))
 
 
 class StoredTable:
     """A table at a path, with a declared schema. It is empty until it is first written.
 
     Written rows are fitted to the schema by name: missing columns are null, others are left out.
-    The number of buckets is fixed by the first write, by default at one per core.
+    The first write fixes the layout.
     """
 
     def __init__(
@@ -51,20 +70,20 @@ class StoredTable:
         path: str,
         schema: str,
         partitioner: Partitioner,
-        buckets: int | None = None,
+        layout: Layout | None = None,
     ):
         self._spark = spark
         self._path = path
         self._empty = empty_table(spark, schema)
         self._journal = Journal(spark, f"{path}/_journal")
-        recorded = self._journal.latest().get("buckets")
-        self._buckets = recorded or buckets or spark.sparkContext.defaultParallelism
+        recorded = self._journal.latest().get("layout")
+        self._layout = Layout(**recorded) if recorded else layout or Layout.configured(spark)
         self._partitioner = partitioner
-        self._partition = partitioner(self._buckets)
+        self._partition = partitioner(self._layout)
 
     def companion(self, path: str, schema: str) -> "StoredTable":
         """Another table with the same partitions, so that each can be derived from its twin."""
-        return StoredTable(self._spark, path, schema, self._partitioner, self._buckets)
+        return StoredTable(self._spark, path, schema, self._partitioner, self._layout)
 
     def read(self, partitions: list[str] | None = None) -> DataFrame:
         """The rows of all or some partitions. They stay readable through the next update."""
@@ -124,5 +143,9 @@ class StoredTable:
         untouched = {part: live[part] for part in live.keys() - set(replaced)}
         rewritten = {part: int(part in in_first_copy) for part in written.get["parts"].split()}
         self._journal.record(
-            {"buckets": self._buckets, "batch_id": batch_id, "live": untouched | rewritten}
+            {"layout": asdict(self._layout), "batch_id": batch_id, "live": untouched | rewritten}
         )
+
+
+def _bucket(key: Column, layout: Layout) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(layout.buckets)).cast("string")

@@ -1,36 +1,42 @@
 """The scored lines of every map's current document."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.scoring import STANDARD, Weights
 from scoreloom.operators import maps
 from scoreloom.operators.maps import MAP_KEY
+from scoreloom.operators.selection import latest
 from scoreloom.sources import schemas
-from scoreloom.sources.stored import StoredTable, by_match
+from scoreloom.sources.stored import StoredTable, by_runs
 from scoreloom.sources.workspace import cached
 
+_LINE_FIELDS = {
+    "player_id": "bigint",
+    "hero": "string",
+    **dict.fromkeys([*schemas.STATS, "points"], "double"),
+}
+_LINE = ", ".join(f"{field} {kind}" for field, kind in _LINE_FIELDS.items())
 _SCHEMA = (
-    "match_id bigint, game int, player_id bigint, hero string, eliminations double, "
-    "damage double, healing double, deaths double, points double, origin string, "
-    f"{schemas.DELIVERY}"
+    f"match_id bigint, game int, {schemas.DELIVERY}, is_merged boolean, "
+    f"lines array<struct<{_LINE}>>"
 )
 
 
 class LineStore:
-    """Scored lines, replaced a whole map at a time. Documents may be merged in any order.
+    """Scored lines, replaced a whole map at a time. Downloads may be merged in any order.
 
-    Beside its lines, each map has one row without a player that says which download they came
-    from. So even a map that was corrected to nothing turns an older document away.
+    A stored row is one map: its lines and the download that they came from. So even a map that
+    was corrected to nothing turns an older download away.
     """
 
     def __init__(self, spark: SparkSession, path: str, weights: Weights = STANDARD):
-        self.table = StoredTable(spark, path, _SCHEMA, by_match())
+        self.table = StoredTable(spark, path, _SCHEMA, by_runs("match_id"))
         self._weights = weights
 
     def start(self, deliveries: DataFrame) -> None:
-        """Replace the table with the lines of the given downloads, as of origin ``stored``."""
-        self.table.overwrite(self._rows(maps.current_documents(deliveries), "stored"))
+        """Replace the table with the lines of the given downloads."""
+        self.table.overwrite(self._scored(maps.current_documents(deliveries), is_merged=False))
 
     def merge(self, deliveries: DataFrame) -> list[str]:
         """Replace each map for which there is a newer download, and name the partitions touched.
@@ -39,32 +45,24 @@ class LineStore:
         """
         with cached(maps.current_documents(deliveries)) as offered:
             partitions = self.table.partitions_of(offered)
-            held = self.maps(partitions).select(
-                *MAP_KEY, _recency(F.col("origin") == "merged").alias("held")
-            )
-            newer = offered.join(held, MAP_KEY, "left").where(
-                F.col("held").isNull() | (_recency(F.lit(True)) > F.col("held"))
-            )
-            kept = self.table.read(partitions).join(newer.select(MAP_KEY), MAP_KEY, "left_anti")
-            self.table.replace_partitions(partitions, kept.unionByName(self._rows(newer, "merged")))
+            both = self.table.read(partitions).unionByName(self._scored(offered, is_merged=True))
+            newest = latest(both, MAP_KEY, ["fetched_at", "is_merged", "fetch_id"])
+            self.table.replace_partitions(partitions, newest)
         return partitions
 
-    def maps(self, partitions: list[str] | None = None) -> DataFrame:
-        """The maps of all or some partitions, each with the download that it is stored from."""
-        stamps = self.table.read(partitions).where(F.col("player_id").isNull())
-        return stamps.select(*MAP_KEY, *schemas.DELIVERY_ORDER, "origin")
+    def read(self) -> DataFrame:
+        """All lines, each with its ``origin``: ``stored`` from the start, or ``merged``."""
+        origin = F.when(F.col("is_merged"), "merged").otherwise("stored")
+        return self.table.read().select(*MAP_KEY, F.inline("lines"), origin.alias("origin"))
 
-    def read(self, partitions: list[str] | None = None) -> DataFrame:
-        """The lines of all or some partitions, each with its ``origin``."""
-        rows = self.table.read(partitions)
-        return rows.where(F.col("player_id").isNotNull()).drop(*schemas.DELIVERY_ORDER)
+    def read_by_match(self, partitions: list[str]) -> DataFrame:
+        """The lines of some partitions, with each match's maps brought together beforehand."""
+        together = self.table.read(partitions).repartition("match_id")
+        return together.select(*MAP_KEY, F.inline("lines"))
 
-    def _rows(self, documents: DataFrame, origin: str) -> DataFrame:
-        stamps = documents.select(*MAP_KEY, *schemas.DELIVERY_ORDER)
+    def _scored(self, documents: DataFrame, is_merged: bool) -> DataFrame:
         lines = maps.hero_lines(documents, weights=self._weights)
-        rows = lines.unionByName(stamps, allowMissingColumns=True)
-        return rows.withColumn("origin", F.lit(origin))
-
-
-def _recency(is_merged: Column) -> Column:
-    return F.struct("fetched_at", is_merged.alias("is_merged"), "fetch_id")
+        folded = lines.groupBy(*MAP_KEY).agg(F.collect_list(F.struct(*_LINE_FIELDS)).alias("lines"))
+        stamps = documents.select(*MAP_KEY, *schemas.DELIVERY_ORDER)
+        scored = stamps.join(folded.hint("merge"), MAP_KEY, "left")
+        return scored.withColumn("is_merged", F.lit(is_merged))

@@ -8,7 +8,7 @@ from scoreloom.operators.maps import map_deliveries
 from scoreloom.operators.matches import detail_deliveries
 from scoreloom.sources import schemas
 from scoreloom.sources.schemas import DELIVERY_ORDER
-from scoreloom.sources.stored import StoredTable, by_hash, by_match
+from scoreloom.sources.stored import StoredTable, by_hash, by_runs
 from scoreloom.sources.workspace import cached
 from scoreloom.streaming.job import LiveJob
 
@@ -25,7 +25,7 @@ class MatchStatus(LiveJob):
             f"match_id bigint, {schemas.DELIVERY}, status string, games int, "
             "first_played_at timestamp_ntz"
         )
-        self._statuses = StoredTable(spark, f"{folder}/statuses", schema, by_match())
+        self._statuses = StoredTable(spark, f"{folder}/statuses", schema, by_runs("match_id"))
 
     def prepare(self, match_details: DataFrame) -> DataFrame:
         status = match_status("games")
@@ -60,7 +60,7 @@ class MatchCompleteness(LiveJob):
             f"{folder}/arrivals",
             "match_id bigint, game int, landed_at timestamp_ntz, "
             "detail struct<fetched_at timestamp_ntz, fetch_id bigint, games int>",
-            by_match(),
+            by_runs("match_id"),
         )
         self._matches = self._arrivals.companion(
             f"{folder}/matches",

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.sources import files, responses, schemas
-from scoreloom.sources.stored import StoredTable, by_hash
+from scoreloom.sources.stored import StoredTable, by_runs
 from scoreloom.sources.tables import empty_table
 from scoreloom.sources.workspace import cached
 from scoreloom.streaming.job import LiveJob
 
 QUARANTINE = "quarantine"
 _ROUTED = f"{schemas.TABLES['feed_responses']}, verdict string, records int, table string"
-# Fetch ids follow arrival. Keeping runs of 2^12 together lets a batch touch few ledger buckets.
-_RUN_BITS = 12
 
 
 class FeedRouter(LiveJob):
@@ -28,10 +26,7 @@ class FeedRouter(LiveJob):
         super().__init__(spark, folder)
         self._routed = f"{folder}/routed"
         self._ledger = StoredTable(
-            spark,
-            f"{folder}/ledger",
-            "fetch_id bigint, batch bigint",
-            by_hash(F.shiftright("fetch_id", _RUN_BITS)),
+            spark, f"{folder}/ledger", "fetch_id bigint, batch bigint", by_runs("fetch_id")
         )
 
     def prepare(self, feed_responses: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.matches import games_played
 from scoreloom.league import League
 from scoreloom.operators import facts, maps, matches
+from scoreloom.operators.joins import skew_join
 from scoreloom.sources import schemas
 from scoreloom.sources.schemas import DELIVERY_ORDER
 from scoreloom.sources.stored import StoredTable, by_week
@@ -39,7 +40,7 @@ class MapPoints(LiveJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         partitions = self._lines.merge(batch)
-        by_player = self._lines.read(partitions).groupBy("match_id", "player_id")
+        by_player = self._lines.read_by_match(partitions).groupBy("match_id", "player_id")
         scores = by_player.agg(
             F.count_distinct("game").alias("maps"),
             *[F.sum(measure).alias(measure) for measure in facts.MEASURES],
@@ -93,8 +94,9 @@ class WeeklyBest(LiveJob):
         """Sum the touched matches again, then pick the bests of their weeks again."""
         fixtures = self._match_weeks.join(touched, "match_id", "left_semi")
         schedule = fixtures.join(self._details.read(partitions), "match_id")
-        counting = matches.counting_maps(self._lines.maps(partitions), schedule, "tag")
-        scored = facts.scored_facts(self._lines.read(partitions), counting, self._directory)
+        lines = matches.of_played_maps(self._lines.read_by_match(partitions), schedule, "tag")
+        by_player = facts.sum_measures(lines, "match_id", "player_id", "tag")
+        scored = skew_join(by_player, self._directory, "player_id")
 
         weeks = self._totals.partitions_of(fixtures)
         kept = self._totals.read(weeks).join(touched, "match_id", "left_anti")

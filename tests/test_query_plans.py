@@ -30,7 +30,7 @@ def test_lines_take_one_shuffle_of_current_documents_without_stat_ids(spark, awk
 
 def test_joining_the_schedule_does_not_move_the_documents_again(spark, awkward_dir):
     plan = plan_of(scoring.stat_readings(spark, awkward_dir))
-    assert plan.index("ShuffledHashJoin") < plan.index("Final") < plan.index("Exchange")
+    assert plan.index("ShuffledHashJoin") < plan.index("1, Final") < plan.index("Exchange")
 
 
 def test_line_up_jobs_do_not_read_the_stats(spark, awkward_dir):

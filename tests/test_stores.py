@@ -8,7 +8,7 @@ from scoreloom import League
 from scoreloom.functions.matches import utc_literal
 from scoreloom.plans import sql
 from scoreloom.sources import responses
-from scoreloom.sources.stored import StoredTable, by_hash, by_week
+from scoreloom.sources.stored import Layout, StoredTable, by_hash, by_week
 from scoreloom.stores.facts import FactStore
 from scoreloom.stores.lines import LineStore
 from scoreloom.stores.rosters import RosterStore
@@ -54,8 +54,8 @@ def test_updates_reuse_two_copies(table, tmp_path):
 
 def test_a_table_keeps_the_buckets_that_it_started_with(spark, tmp_path):
     rows = spark.createDataFrame(ROWS, SCHEMA)
-    StoredTable(spark, str(tmp_path), SCHEMA, by_hash("value"), buckets=2).overwrite(rows)
-    reopened = StoredTable(spark, str(tmp_path), SCHEMA, by_hash("value"), buckets=64)
+    StoredTable(spark, str(tmp_path), SCHEMA, by_hash("value"), Layout(2, 1)).overwrite(rows)
+    reopened = StoredTable(spark, str(tmp_path), SCHEMA, by_hash("value"), Layout(64, 1))
     reopened.replace_keys(rows.select("value"), rows)
     assert_rows(reopened.read(), ROWS)
 
