@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.functions.scoring import zero_below
 from scoreloom.models.neighbours import nearest_neighbours
 from scoreloom.sources.schemas import RATES
 from scoreloom.sources.workspace import materialize_measured
@@ -47,7 +48,7 @@ def play_styles(season_stats: DataFrame, styles: int = 6) -> DataFrame:
     profile, centre = F.col("profile"), F.col("centre")
     means = F.array(*[F.avg(profile[i]) for i in axes])
     one_row_per_style = styled.groupBy("style").agg(means.alias("centre"))
-    distance = F.sqrt(sum((profile[i] - centre[i]) ** 2 for i in axes))
+    distance = zero_below(F.sqrt(sum((profile[i] - centre[i]) ** 2 for i in axes)), 1e-12)
     centred = styled.join(F.broadcast(one_row_per_style), "style")
     return centred.select("player_id", "style", distance.alias("distance"))
 

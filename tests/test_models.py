@@ -129,8 +129,9 @@ def test_roles_with_little_to_learn_from(spark, tmp_path, roles):
     )
 
 
-def test_styles_are_tight_and_players_are_nearest_their_own(spark, season_dir):
-    profiles, styles, gaps = _styles(spark, season_dir)
+@pytest.mark.parametrize("tables", ["season_dir", "large_season_dir"])
+def test_styles_are_tight_and_players_are_nearest_their_own(spark, request, tables):
+    profiles, styles, gaps = _styles(spark, request.getfixturevalue(tables))
     own = gaps[np.arange(len(styles)), styles]
     assert set(styles) == set(range(6))
     assert (gaps.argmin(axis=1) == styles).mean() >= 0.95
@@ -225,6 +226,6 @@ def _styles(spark, folder):
     assert list(found.player_id) == list(profiles.index)
     styles = found["style"].to_numpy()
     centres = profiles.groupby(styles).mean().to_numpy()
-    gaps = np.linalg.norm(profiles.to_numpy()[:, np.newaxis] - centres, axis=2)
+    gaps = np.linalg.norm(profiles.to_numpy()[:, np.newaxis] - centres, axis=2).round(12)
     np.testing.assert_allclose(found.distance, gaps[np.arange(len(styles)), styles])
     return profiles, styles, gaps
