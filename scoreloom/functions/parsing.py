@@ -45,14 +45,17 @@ def json_type(value: Column) -> Column:
     )
 
 
-def parse_csv_line(line: Column | str, fields: list[str]) -> Column:
-    """The leading fields of one CSV line as a struct of strings; empty ones are null.
+def parse_csv_line(line: Column | str, fields: list[str]) -> list[Column]:
+    """The leading fields of one CSV line as named strings; empty ones are null.
 
-    Extra fields are cut off first, since the CSV parser fails the task on too many of them.
+    The CSV parser fails the task on too many fields, so extra ones are left out first. It also
+    swallows a byte order mark that opens its input, so an empty field is put in front.
     """
     wanted = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{0,{len(fields) - 1}}}"
-    schema = ", ".join(f"{field} string" for field in fields)
-    return F.from_csv(F.regexp_extract(line, wanted, 0), schema, {"escape": '"'})
+    schema = ", ".join(f"{field} string" for field in ["_lead", *fields])
+    padded = F.concat(F.lit(","), F.regexp_extract(line, wanted, 0))
+    parsed = F.from_csv(padded, schema, {"escape": '"'})
+    return [parsed[field].alias(field) for field in fields]
 
 
 def whole_number(text: str, data_type: str) -> Column:

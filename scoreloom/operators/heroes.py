@@ -12,6 +12,8 @@ from scoreloom.operators.maps import MAP_KEY
 _REACH_PRECISION = 14
 # Ranks are off by at most one in this many.
 _QUANTILE_ACCURACY = 2000
+# The sketches of this many partitions are merged in one task, before those results are.
+_MERGE_FAN_IN = 512
 
 
 def pick_rates(lines: DataFrame, calendar_weeks: DataFrame) -> DataFrame:
@@ -93,9 +95,19 @@ def top_compositions(sides: DataFrame, one_in: int = 5000) -> DataFrame:
     )
     # With M tracked items the sketch is off by at most 3.5 / M of all sides.
     tracked, returned = 8 * one_in, 2 * one_in
-    top = F.expr(f"approx_top_k(composition, {returned}, {tracked})")
+    sketches = (
+        compositions.withColumn("lane", F.floor(F.spark_partition_id() / _MERGE_FAN_IN))
+        .groupBy("lane")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(composition, {tracked})").alias("sketch"),
+            F.count("*").alias("total"),
+        )
+    )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {returned})")
+    # Grouping by a constant gives no row, and so nothing to estimate, where there are no sides.
     return (
-        compositions.agg(top.alias("top"), F.count("*").alias("total"))
+        sketches.groupBy(F.lit("all lanes"))
+        .agg(top.alias("top"), F.sum("total").alias("total"))
         .select(F.inline("top"), "total")
         .where(F.col("count") * one_in >= F.col("total"))
         .select(F.from_json("item", "array<string>").alias("heroes"), F.col("count").alias("sides"))

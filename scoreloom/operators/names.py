@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.operators.players import ownership
+from scoreloom.operators.players import listed_owners, listed_roles, ownership
 from scoreloom.sources.workspace import materialize
 
 
@@ -21,6 +21,15 @@ def collisions(player_list: DataFrame, season_stats: DataFrame) -> DataFrame:
     )
 
 
+def repeats(season_stats: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Names with several season or roster rows, and the copies that makes of their report rows."""
+    in_season = listed_roles(season_stats).groupBy("name").agg(F.count("*").alias("season_rows"))
+    in_rosters = listed_owners(rosters).groupBy("name").agg(F.count("*").alias("roster_rows"))
+    copies = F.greatest("season_rows", F.lit(1)) * F.greatest("roster_rows", F.lit(1))
+    counted = in_season.join(in_rosters, "name", "full").fillna(0)
+    return counted.withColumn("report_copies", copies).where(F.col("report_copies") > 1)
+
+
 def suggestions(rosters: DataFrame, player_list: DataFrame) -> DataFrame:
     """Roster names that match nobody, with every listed name that is one edit away.
 

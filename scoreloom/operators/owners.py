@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.scoring import comparable
+from scoreloom.operators.joins import skew_join
 from scoreloom.operators.ordering import OrderedRows, with_place, with_standing
 from scoreloom.operators.players import FREE_AGENT
 from scoreloom.operators.selection import first_rows, latest
@@ -68,6 +69,30 @@ def top_free_agents(
     return top.select("tag", "role", "place", "name", "points")
 
 
+def trade_review(scores: DataFrame, drafted: DataFrame, rostered: DataFrame) -> DataFrame:
+    """Per owner: the season points of the players signed since the draft, less those let go.
+
+    ``drafted`` and ``rostered`` are who owned whom then and now.
+    """
+    seasons = scores.groupBy("name").agg(F.sum("points").alias("points"))
+    holdings = drafted.withColumn("drafted", F.lit(True)).join(
+        rostered.withColumn("rostered", F.lit(True)), ["name", "fantasy_team"], "full"
+    )
+    signed, released = F.col("drafted").isNull(), F.col("rostered").isNull()
+    return (
+        skew_join(holdings, seasons, "name", "left")
+        .groupBy("fantasy_team")
+        .agg(
+            F.count_if(~signed & ~released).alias("kept"),
+            F.count_if(signed).alias("signed"),
+            F.count_if(released).alias("released"),
+            F.zeroifnull(F.sum(F.when(signed, F.col("points")))).alias("signed_points"),
+            F.zeroifnull(F.sum(F.when(released, F.col("points")))).alias("released_points"),
+        )
+        .withColumn("net_points", F.col("signed_points") - F.col("released_points"))
+    )
+
+
 def ownership_periods(moves: DataFrame) -> DataFrame:
     """Who owned each player from ``valid_from`` until, exclusively, ``valid_to``."""
     changes = (

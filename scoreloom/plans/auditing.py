@@ -32,6 +32,18 @@ def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.collisions(league.table("player_list"), league.table("season_stats"))
 
 
+def repeated_names_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names whose repeated season or roster rows multiply their rows in the reports."""
+    league = League.from_tables(spark, data_dir)
+    return names.repeats(league.table("season_stats"), league.table("rosters"))
+
+
+def team_attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players whose points the reports credit to a team that was not in the match."""
+    league = League.from_tables(spark, data_dir)
+    return audits.stray_appearances(league.appearances(), league.matches)
+
+
 def roster_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster names that match no player, with the players who are one typing slip away."""
     league = League.from_tables(spark, data_dir)

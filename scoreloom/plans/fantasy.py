@@ -24,6 +24,13 @@ def owner_points_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return owners.points_as_of(league.match_totals, league.fixtures, league.roster_moves)
 
 
+def owner_trade_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many season points each owner won or lost by departing from their draft."""
+    league = League.from_tables(spark, data_dir)
+    drafted = players.ownership(league.table("draft_picks"))
+    return owners.trade_review(league.weekly_scores, drafted, league.ownership)
+
+
 def best_weekly_lineup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best line-up that each owner could have fielded each week, two players per role."""
     league = League.from_tables(spark, data_dir)

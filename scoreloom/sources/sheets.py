@@ -48,8 +48,6 @@ def _lines(uploads: DataFrame, sheet: str, fields: list[str]) -> DataFrame:
     lines = uploads.where(F.col("sheet") == sheet).select(
         "upload_id", "uploaded_at", F.posexplode(F.split("csv_text", r"\r?\n")).alias("pos", "line")
     )
-    return (
-        lines.where((F.col("pos") > 0) & (F.col("line") != ""))
-        .withColumn("parsed", parse_csv_line("line", fields))
-        .select("upload_id", (F.col("pos") + 1).alias("line_no"), "uploaded_at", "parsed.*")
-    )
+    filled = lines.where((F.col("pos") > 0) & (F.col("line") != ""))
+    line_no = (F.col("pos") + 1).alias("line_no")
+    return filled.select("upload_id", line_no, "uploaded_at", *parse_csv_line("line", fields))

@@ -52,7 +52,8 @@ class FactStore:
         kept = self._table.read(weeks).join(touched, "match_id", "left_anti")
         self._table.replace_partitions(weeks, kept.unionByName(rescored.facts))
         after = self.read()
-        return _week_summary(after, _count_changes(of_touched(before), of_touched(after)))
+        changes = _count_changes(of_touched(before), of_touched(after))
+        return materialize(_week_summary(after, changes))
 
     def read(self) -> DataFrame:
         """The facts as they are now."""

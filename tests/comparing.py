@@ -5,7 +5,7 @@ from pathlib import Path
 
 import duckdb
 
-from scoreloom.plans import sql
+from scoreloom import sql
 from scoreloom.sources.schemas import TABLES
 
 _SPARK_TYPES = {

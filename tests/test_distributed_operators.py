@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scoreloom import sql
 from scoreloom.operators import names
 from scoreloom.operators.components import connected_components
 from scoreloom.operators.joins import salted_join
 from scoreloom.operators.ordering import OrderedRows, with_place, with_standing
 from scoreloom.operators.quantiles import exact_quantiles
-from scoreloom.plans import sql
 from scoreloom.plans.catalog import JOBS
 from tests.comparing import assert_matches_sql, assert_rows
 

@@ -6,9 +6,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from scoreloom import League
+from scoreloom import League, sql
 from scoreloom.operators import heroes, maps
-from scoreloom.plans import competition, sql
+from scoreloom.plans import competition
 from tests.comparing import assert_rows, defined_rows, duck
 from tests.seasons import document, line, write_season
 

@@ -6,8 +6,8 @@ from datetime import datetime
 
 import pytest
 
+from scoreloom import sql
 from scoreloom.cli import main
-from scoreloom.plans import sql
 from scoreloom.plans.catalog import JOBS
 from scoreloom.plans.publishing import REPORTS, control_totals, publish_reports
 from scoreloom.sources.shelf import ReportShelf

@@ -6,7 +6,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from scoreloom.plans import competition, ingestion, maintenance, reports, scoring, sql
+from scoreloom import sql
+from scoreloom.plans import competition, ingestion, maintenance, reports, scoring
 from scoreloom.sources.tables import save_csv
 from scoreloom.sources.workspace import shared_folder
 from tests.comparing import assert_matches_sql, assert_rows
@@ -72,6 +73,7 @@ def test_text_for_a_number_deep_in_a_map_nulls_that_field_only(spark, tmp_path):
 
 def test_sheet_lines_keep_their_numbers_padding_and_quoted_text(spark, tmp_path):
     lines = ["\ufeffplayer,fantasyTeam", 'ann,"A, ""B"""', "", " ", ",x", "#1,y" + "," * 30_000]
+    lines.append("\ufeffbo,z")
     folder = write_season(tmp_path, sheet_uploads=[upload(1, "rosters", "\r\n".join(lines))])
     assert_rows(
         ingestion.load_roster_sheets(spark, folder).drop("upload_id", "uploaded_at"),
@@ -80,6 +82,7 @@ def test_sheet_lines_keep_their_numbers_padding_and_quoted_text(spark, tmp_path)
             (4, " ", None, "release"),
             (5, None, "x", "invalid"),
             (6, "#1", "y", "assign"),
+            (7, "\ufeffBO", "z", "assign"),
         ],
     )
 

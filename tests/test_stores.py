@@ -4,9 +4,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from scoreloom import League
+from scoreloom import League, sql
 from scoreloom.functions.matches import utc_literal
-from scoreloom.plans import sql
 from scoreloom.sources import responses
 from scoreloom.sources.stored import Layout, StoredTable, by_hash, by_week
 from scoreloom.stores.facts import FactStore

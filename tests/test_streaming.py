@@ -6,8 +6,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from scoreloom import League
-from scoreloom.plans import sql
+from scoreloom import League, sql
 from scoreloom.sources.files import Journal
 from scoreloom.streaming.monitoring import HourlyFetches, MatchCompleteness, MatchStatus
 from scoreloom.streaming.routing import FeedRouter

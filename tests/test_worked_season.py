@@ -142,3 +142,17 @@ def test_season_value_is_exact_and_keeps_unknown_numbers_null(spark, tmp_path):
         ("STRASSE", "FreeAgent", "Owner1", value),
         ("FreeAgent", "tank", "FreeAgent", None),
     ]
+
+
+def test_season_value_of_known_figures_is_right_to_the_last_bit(spark, tmp_path):
+    rates = {
+        "eliminations_avg_per_10m": 13.45945816364658,
+        "healing_avg_per_10m": 10726.855378192657,
+        "hero_damage_avg_per_10m": 8185.050609642676,
+        "time_played_total": 7801.205570340157,
+    }
+    folder = write_season(tmp_path, season_stats=[figures(1, "Ann", "support", **rates)])
+    report = reports.report_player_value(spark, folder)
+    assert report.select("points10m", "minutes_played", "total_points").collect() == [
+        (25.641635069658623, 130.02009283900261, 333.39277723008394)
+    ]
