@@ -11,6 +11,7 @@ from scoreloom.league import League
 from scoreloom.plans.catalog import JOBS
 from scoreloom.plans.publishing import REPORTS, publish_reports
 from scoreloom.session import build_session
+from scoreloom.sources.landing import UnusableInput
 from scoreloom.sources.tables import save_table
 from scoreloom.streaming.monitoring import HourlyFetches, MatchCompleteness, MatchStatus
 from scoreloom.streaming.routing import FeedRouter
@@ -27,12 +28,12 @@ LIVE_JOBS = {
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Run one command. A wrong call or a missing input ends it with a message and status 2."""
+    """Run one command. A wrong call or an unusable input ends it with a message and status 2."""
     parser = _parser()
     args = parser.parse_args(argv)
     try:
         args.command(args)
-    except (FileNotFoundError, argparse.ArgumentError) as problem:
+    except (UnusableInput, argparse.ArgumentError) as problem:
         parser.exit(2, f"{parser.prog}: {problem}\n")
 
 

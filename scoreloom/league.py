@@ -113,7 +113,7 @@ class League:
 
     @cached_property
     def map_responses(self) -> DataFrame:
-        """The accepted map responses that are not in ``map_stats`` yet, as downloads."""
+        """The accepted map responses in ``feed_responses``, parsed into downloads."""
         return maps.map_deliveries(responses.documents(self.table("feed_responses"), "map_stats"))
 
     def map_documents(self, schema: str = schemas.MAP_READINGS) -> DataFrame:

@@ -15,6 +15,9 @@ ELO_START = 1500.0
 ELO_STAKE = 32
 ELO_SCALE = 400
 
+# A gradient below this share of the terms summed into it cannot be told from zero.
+_SUM_PRECISION = 1e-14
+
 
 def logistic(log_odds: Column) -> Column:
     """The probability that has the given log-odds."""
@@ -110,14 +113,16 @@ def adjusted_points(opposed_points: DataFrame, penalty: float = 20.0) -> DataFra
 
     def slopes(trial: DataFrame) -> DataFrame:
         levels = players_given(trial).select("player_id", "adjusted_points")
-        excess = F.sum(maps * F.col("adjusted_points") - F.col("points"))
+        fitted = maps * F.col("adjusted_points")
+        excess = F.sum(fitted - F.col("points"))
+        noise = _SUM_PRECISION * F.sum(F.abs(fitted) + F.abs("points"))
         return (
             skew_join(cells, levels, "player_id")
             .groupBy("opponent")
-            .agg(excess.alias("excess"), weight.alias("curvature"))
+            .agg(excess.alias("excess"), noise.alias("noise"), weight.alias("curvature"))
             .join(trial, "opponent")
             .withColumn("gradient", F.col("excess") + F.col("curvature") * F.col("value"))
-            .withColumn("error", F.abs("gradient") / penalty)
+            .withColumn("error", (F.abs("gradient") - F.col("noise")) / penalty)
         )
 
     opponents = minimise(cells.select("opponent").distinct(), slopes, tolerance=1e-4)

@@ -40,8 +40,9 @@ def appearances(
     folds.append(F.collect_set("game").alias("games"))
     if line_fields:
         folds.append(F.collect_list(F.struct(*line_fields)).alias("lines"))
-    # Only current documents have lines, so even a much-fetched match is small by now.
-    counted = of_played_maps(lines.repartition("match_id"), schedule, "tag", "contest")
+    # The join and the fold share one shuffle by match. Only current documents have lines, so
+    # even a much-fetched match is small by now.
+    counted = of_played_maps(lines, schedule, "tag", "contest")
     folded = counted.groupBy("match_id", "player_id", "tag", "contest").agg(*folds)
     return skew_join(folded, directory, "player_id")
 

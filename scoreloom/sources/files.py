@@ -1,6 +1,7 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def literal(path: str) -> str:
+    """The pattern for exactly this path. Writers take a path as it is, but readers expand globs."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Journal:
     """Numbered JSON entries in a folder, of which the last says what readers should see.
 
@@ -51,7 +57,7 @@ class Journal:
         return f"{self._folder}/{number:012d}.json"
 
     def _last_number(self) -> int:
-        file_system, pattern = _locate(self._spark, f"{self._folder}/*.json")
+        file_system, pattern = _locate(self._spark, f"{literal(self._folder)}/*.json")
         sorted_entries = file_system.globStatus(pattern)
         if not sorted_entries:
             return 0

@@ -2,7 +2,8 @@
 
 Each input is a file or a folder of files, called ``NAME.json`` or ``NAME.csv`` after its table.
 JSON files hold one response per line, which lets Spark split them. Match and map documents may
-carry ``fetch_id`` and ``fetched_at`` beside their own fields, to tell several downloads apart.
+carry ``fetch_id`` and ``fetched_at`` beside their own fields, to tell several downloads apart. A
+line that is cut off or is an error message is passed over.
 """
 
 from functools import reduce
@@ -10,36 +11,44 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.functions.parsing import is_blank_json
 from scoreloom.sources import files, schemas
 from scoreloom.sources.tables import read_csv
 
 INPUTS = [*schemas.FEEDS, *schemas.SHEETS]
 
 
+class UnusableInput(Exception):
+    """A landing folder lacks an input, or has one in the wrong format."""
+
+
 def input_path(folder: str, name: str) -> str:
     """Where the input for a table lies."""
     return f"{folder}/{name}.{'csv' if name in schemas.SHEETS else 'json'}"
 
 
 def require_inputs(spark: SparkSession, folder: str) -> None:
-    """Raise ``FileNotFoundError``, naming every input that the folder lacks."""
-    paths = [input_path(folder, name) for name in INPUTS]
-    missing = [path for path in paths if not files.exists(spark, path)]
+    """Raise ``UnusableInput`` if an input is missing, or has text but not one readable response."""
+    paths = {name: input_path(folder, name) for name in INPUTS}
+    missing = [path for path in paths.values() if not files.exists(spark, path)]
     if missing:
-        raise FileNotFoundError(f"Missing inputs: {', '.join(missing)}")
+        raise UnusableInput(f"Missing inputs: {', '.join(missing)}")
+    for name in schemas.FEEDS:
+        readable = _responses(spark, paths[name], name, schemas.TABLES[name]).dropna("all")
+        if readable.isEmpty() and _has_text(spark, paths[name]):
+            raise UnusableInput(f"{paths[name]} does not hold one JSON response per line.")
 
 
-def read_input(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+def read_input(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     """Read one input in the shape of its stored table."""
     path = input_path(folder, name)
-    schema = schema or schemas.TABLES[name]
     if name in schemas.SHEETS:
         return read_csv(spark, path, schema)
+    responses = _responses(spark, path, name, schema)
     if name in schemas.DOCUMENT_FEEDS:
-        return spark.read.schema(schema).json(path)
-    feed = schemas.LIST_FEEDS[name]
-    pages = spark.read.schema(f"{feed.envelope} array<struct<{feed.record}>>").json(path)
-    records = pages.select(F.explode(feed.envelope).alias("record")).dropna()
+        return responses
+    page = schemas.LIST_FEEDS[name].envelope
+    records = responses.select(F.explode(page).alias("record")).dropna()
     # The cast gives the provider's fields the table's names, position by position.
     return records.select(F.col("record").cast(f"struct<{schema}>")).select("record.*")
 
@@ -51,3 +60,13 @@ def fingerprint(spark: SparkSession, folder: str) -> str:
     stamp = F.xxhash64("path", "length", "modificationTime")
     count, digest = listing.agg(F.count("*"), F.bit_xor(stamp)).first()
     return f"{count}:{digest}"
+
+
+def _responses(spark: SparkSession, path: str, name: str, schema: str) -> DataFrame:
+    if feed := schemas.LIST_FEEDS.get(name):
+        schema = f"{feed.envelope} array<struct<{feed.record}>>"
+    return spark.read.schema(schema).json(path)
+
+
+def _has_text(spark: SparkSession, path: str) -> bool:
+    return not spark.read.text(path).where(~is_blank_json(F.col("value"))).isEmpty()

@@ -13,7 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.sources.files import Journal
+from scoreloom.sources.files import Journal, literal
 from scoreloom.sources.tables import empty_table
 
 
@@ -89,7 +89,7 @@ class StoredTable:
         """The rows of all or some partitions. They stay readable through the next update."""
         live = self._live_copies()
         wanted = live.keys() if partitions is None else live.keys() & set(partitions)
-        paths = [f"{self._path}/copy={live[part]}/part={part}" for part in sorted(wanted)]
+        paths = [f"{literal(self._path)}/copy={live[part]}/part={part}" for part in sorted(wanted)]
         return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
     def partitions_of(self, rows: DataFrame) -> list[str]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scoreloom.sources import schemas
+from scoreloom.sources.files import literal
 from scoreloom.sources.workspace import fresh_folder
 
 _CSV_DIALECT = {
@@ -29,7 +30,7 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read headed CSV by position, keeping padding, doubled quotes and quoted line breaks."""
     reader = spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue=_NO_NULL_TEXT)
-    return reader.schema(schema).csv(path)
+    return reader.schema(schema).csv(literal(path))
 
 
 def save_csv(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -47,7 +48,7 @@ def save_table(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Overwrite a Parquet table, by default a fresh one, and return the rows as written."""
     path = path or fresh_folder(rows.sparkSession, "table")
     rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
 def append_table(rows: DataFrame, path: str) -> DataFrame:
@@ -56,4 +57,4 @@ def append_table(rows: DataFrame, path: str) -> DataFrame:
     Columns are aligned by name. One that a batch lacks reads as null, so nothing is rewritten.
     """
     rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.option("mergeSchema", True).parquet(path)
+    return rows.sparkSession.read.option("mergeSchema", True).parquet(literal(path))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.matches import utc_literal
 from scoreloom.league import League
 from scoreloom.operators.facts import FACT_KEY
+from scoreloom.operators.joins import skew_join
 from scoreloom.sources.schemas import STATS
 from scoreloom.sources.stored import StoredTable, by_week
 from scoreloom.sources.workspace import materialize
@@ -41,7 +42,7 @@ class FactStore:
         touched = materialize(_matches_fetched_since(league, since))
 
         def of_touched(rows: DataFrame, column: str = "match_id") -> DataFrame:
-            return rows.join(touched.toDF(column), column, "left_semi")
+            return skew_join(rows, touched.toDF(column), column, "left_semi")
 
         rescored = league.narrowed(
             match_details=lambda rows: of_touched(rows, _MATCH_COLUMNS["match_details"]),

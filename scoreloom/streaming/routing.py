@@ -54,7 +54,7 @@ class FeedRouter(LiveJob):
         """All stored responses with their ``verdict`` and the ``table`` that they went to."""
         if not files.exists(self._spark, self._routed):
             return empty_table(self._spark, _ROUTED)
-        return self._spark.read.schema(_ROUTED).parquet(self._routed).drop("batch")
+        return self._spark.read.schema(_ROUTED).parquet(files.literal(self._routed)).drop("batch")
 
     def read(self) -> DataFrame:
         """The stored responses and their records, counted by feed and verdict."""

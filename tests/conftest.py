@@ -11,7 +11,10 @@ from tests.seasons import awkward_season, write_season
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        # Many short jobs on few rows: small pages and quick compilation matter most.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scoreloom import League
 from scoreloom.functions.matches import utc_literal
-from scoreloom.models import forecasts, trades
+from scoreloom.models import forecasts, ratings, trades
 from scoreloom.plans import modelling
 from scoreloom.sources.schemas import RATES
 from tests.comparing import assert_rows, defined_rows
@@ -54,6 +54,14 @@ def test_adjusted_points_solve_the_ridge_normal_equations(spark, any_dir):
     np.testing.assert_allclose(found.adjusted_points, mean + effects[: len(players)], atol=1e-4)
 
 
+def test_adjusted_points_converge_where_sums_are_too_large_for_the_tolerance(spark):
+    rows = [(1, "A", 3, 7e15), (1, "B", 2, 1e15), (2, "A", 4, 3e15), (3, "B", 1, 2e15)]
+    large = spark.createDataFrame(rows, ["player_id", "opponent", "maps", "points"])
+    small = large.withColumn("points", F.col("points") / 1e9)
+    fits = [ratings.adjusted_points(seen).sort("player_id").toPandas() for seen in (large, small)]
+    np.testing.assert_allclose(fits[0].adjusted_points / 1e9, fits[1].adjusted_points)
+
+
 def test_win_chances_beat_a_coin_on_held_out_matches(spark, large_season_dir):
     found = modelling.predict_match_winner(spark, large_season_dir).toPandas()
     results = defined_rows(large_season_dir, "match_results").dropna(subset="winner")

@@ -10,6 +10,7 @@ from scoreloom import sql
 from scoreloom.cli import main
 from scoreloom.plans.catalog import JOBS
 from scoreloom.plans.publishing import REPORTS, control_totals, publish_reports
+from scoreloom.sources.landing import UnusableInput
 from scoreloom.sources.shelf import ReportShelf
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.seasons import awkward_season, detail, worked_season, write_season, write_table
@@ -115,6 +116,16 @@ def test_a_missing_input_fails_before_anything_is_written(tmp_path, capsys):
     assert not (tmp_path / "out").exists()
 
 
+def test_an_indented_response_is_refused_rather_than_read_as_empty(spark, tmp_path):
+    season = worked_season()
+    landing = land(tmp_path / "landing", season)
+    indented = json.dumps({"content": season["player_list"]}, indent=2)
+    (tmp_path / "landing" / "player_list.json").write_text(indented)
+    with pytest.raises(UnusableInput, match="player_list.json"):
+        publish_reports(spark, landing, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

@@ -21,7 +21,7 @@ ROWS = [("S1W1", 1), ("s1w1", 2), ("S1W1 ", 3), ("", 4), ("../a=b", 5), ("x" * 4
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), SCHEMA, by_week())
+    stored = StoredTable(spark, str(tmp_path / "facts [old]"), SCHEMA, by_week())
     stored.overwrite(spark.createDataFrame(ROWS, SCHEMA))
     return stored
 
