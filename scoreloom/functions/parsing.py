@@ -35,10 +35,11 @@ def is_one_json_object(text: Column) -> Column:
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, array, object or null."""
     first = F.left(F.coalesce(F.to_json(value), F.lit("null")), F.lit(1))
+    # Lists and objects are told by a shallow cast, so that only scalars are ever written out.
     return (
-        F.when(first == '"', "string")
-        .when(first == "[", "array")
-        .when(first == "{", "object")
+        F.when(value.try_cast("array<variant>").isNotNull(), "array")
+        .when(value.try_cast("map<string, variant>").isNotNull(), "object")
+        .when(first == '"', "string")
         .when(first == "n", "null")
         .when(first.isin("t", "f"), "boolean")
         .otherwise("number")

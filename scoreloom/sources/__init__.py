@@ -1 +1 @@
-"""Reading and writing: declared schemas, feed and sheet parsing, reports and stored tables."""
+"""Reading and writing: declared schemas, feed and sheet parsing, reports and working space."""

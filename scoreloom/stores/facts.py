@@ -10,8 +10,8 @@ from scoreloom.league import League
 from scoreloom.operators.facts import FACT_KEY
 from scoreloom.operators.joins import skew_join
 from scoreloom.sources.schemas import STATS
-from scoreloom.sources.stored import StoredTable, by_week
 from scoreloom.sources.workspace import materialize
+from scoreloom.stores.table import StoredTable, by_week
 
 _SCHEMA = (
     "player_id bigint, match_id bigint, game int, hero string, tag string, team_id bigint, "

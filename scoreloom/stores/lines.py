@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from scoreloom.functions.scoring import STANDARD, Weights
 from scoreloom.operators import maps
 from scoreloom.operators.maps import MAP_KEY
-from scoreloom.operators.selection import latest
 from scoreloom.sources import schemas
-from scoreloom.sources.stored import StoredTable, by_runs
 from scoreloom.sources.workspace import cached
+from scoreloom.stores.table import StoredTable, by_runs
 
+_RECENCY = ["fetched_at", "is_merged", "fetch_id"]
 _LINE_FIELDS = {
     "player_id": "bigint",
     "hero": "string",
@@ -45,9 +45,8 @@ class LineStore:
         """
         with cached(maps.current_documents(deliveries)) as offered:
             partitions = self.table.partitions_of(offered)
-            both = self.table.read(partitions).unionByName(self._scored(offered, is_merged=True))
-            newest = latest(both, MAP_KEY, ["fetched_at", "is_merged", "fetch_id"])
-            self.table.replace_partitions(partitions, newest)
+            scored = self._scored(offered, is_merged=True)
+            self.table.keep_newest(partitions, scored, MAP_KEY, _RECENCY)
         return partitions
 
     def read(self) -> DataFrame:

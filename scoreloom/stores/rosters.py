@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.operators.selection import latest
-from scoreloom.sources.stored import StoredTable, by_hash
 from scoreloom.sources.workspace import cached
+from scoreloom.stores.table import StoredTable, by_hash
 
 _SCHEMA = "player string, fantasy_team string, upload_id bigint"
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from scoreloom.operators.selection import latest
 from scoreloom.sources import schemas
-from scoreloom.sources.stored import StoredTable, by_hash
 from scoreloom.sources.workspace import cached
+from scoreloom.stores.table import StoredTable, by_hash
 
 _RECORD_ORDER = [*schemas.DELIVERY_ORDER, "pos"]
 _SCHEMA = f"{schemas.TABLES['season_stats']}, change string, {schemas.DELIVERY}, pos int"
@@ -26,17 +26,13 @@ class SeasonStore:
         """Let each player's newest record replace their whole row, unless that row is newer."""
         from_the_start = F.col("change").isin("kept", "replaced")
         change = F.when(from_the_start, "replaced").otherwise("inserted")
-        with cached(_newest(records.dropna(subset="player_id"))) as offered:
+        identified = records.dropna(subset="player_id")
+        with cached(latest(identified, ["player_id"], _RECORD_ORDER)) as offered:
             partitions = self._table.partitions_of(offered)
-            stored = self._table.read(partitions)
-            updates = offered.join(stored.select("player_id", "change"), "player_id", "left")
-            merged = _newest(stored.unionByName(updates.withColumn("change", change)))
-            self._table.replace_partitions(partitions, merged)
+            changes = self._table.read(partitions).select("player_id", "change")
+            updates = offered.join(changes, "player_id", "left").withColumn("change", change)
+            self._table.keep_newest(partitions, updates, ["player_id"], _RECORD_ORDER)
 
     def read(self) -> DataFrame:
         """The figures. ``change`` is ``kept``, ``replaced`` or ``inserted``."""
         return self._table.read().drop(*_RECORD_ORDER)
-
-
-def _newest(records: DataFrame) -> DataFrame:
-    return latest(records, ["player_id"], _RECORD_ORDER)

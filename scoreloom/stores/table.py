@@ -13,6 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.operators.selection import latest
 from scoreloom.sources.files import Journal, literal
 from scoreloom.sources.tables import empty_table
 
@@ -104,14 +105,14 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._commit(rows, list(self._live_copies()))
+        self._commit(self._balanced(rows), list(self._live_copies()))
 
     def replace_partitions(
         self, partitions: list[str], rows: DataFrame, batch_id: int | None = None
     ) -> None:
         """Make the rows the whole content of the partitions, leaving all others unwritten."""
         if partitions:
-            self._commit(rows, partitions, batch_id)
+            self._commit(self._balanced(rows), partitions, batch_id)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Delete the rows that agree with a row of ``keys``, and insert ``rows`` in their place.
@@ -122,6 +123,28 @@ class StoredTable:
         kept = self.read(partitions).join(keys, keys.columns, "left_anti")
         self.replace_partitions(partitions, kept.unionByName(rows.select(kept.columns)))
 
+    def keep_newest(
+        self, partitions: list[str], rows: DataFrame, key: list[str], order: list[str]
+    ) -> None:
+        """Merge rows, one per key, into a bucketed table; the greater in the order stays."""
+        if partitions:
+            # One shuffle, to a task per bucket, both pairs up the versions and lays out the files.
+            both = (
+                self._fitted(self.read(partitions))
+                .union(self._fitted(rows))
+                .withColumn("bucket", F.col("part").cast("int"))
+                .repartitionById(self._layout.buckets, "bucket")
+            )
+            self._commit(latest(both, ["bucket", *key], order).drop("bucket"), partitions)
+
+    def _fitted(self, rows: DataFrame) -> DataFrame:
+        complete = self._empty.unionByName(rows, allowMissingColumns=True)
+        return complete.select(*self._empty.columns, self._partition.alias("part"))
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition's rows, splitting one that is too large for a task."""
+        return self._fitted(rows).hint("rebalance", "part")
+
     def _live_copies(self) -> dict[str, int]:
         return self._journal.latest().get("live", {})
 
@@ -130,10 +153,7 @@ class StoredTable:
         in_first_copy = {part for part, copy in live.items() if copy == 0}
         written = Observation()
         (
-            self._empty.unionByName(rows, allowMissingColumns=True)
-            .select(*self._empty.columns, self._partition.alias("part"))
-            .hint("rebalance", "part")
-            .withColumn("copy", F.col("part").isin(in_first_copy).cast("int"))
+            rows.withColumn("copy", F.col("part").isin(in_first_copy).cast("int"))
             .observe(written, F.concat_ws(" ", F.collect_set("part")).alias("parts"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -8,8 +8,8 @@ from scoreloom.operators.maps import map_deliveries
 from scoreloom.operators.matches import detail_deliveries
 from scoreloom.sources import schemas
 from scoreloom.sources.schemas import DELIVERY_ORDER
-from scoreloom.sources.stored import StoredTable, by_hash, by_runs
 from scoreloom.sources.workspace import cached
+from scoreloom.stores.table import StoredTable, by_hash, by_runs
 from scoreloom.streaming.job import LiveJob
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.sources import files, responses, schemas
-from scoreloom.sources.stored import StoredTable, by_runs
 from scoreloom.sources.tables import empty_table
 from scoreloom.sources.workspace import cached
+from scoreloom.stores.table import StoredTable, by_runs
 from scoreloom.streaming.job import LiveJob
 
 QUARANTINE = "quarantine"

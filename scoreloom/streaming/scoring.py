@@ -15,9 +15,9 @@ from scoreloom.operators import facts, maps, matches
 from scoreloom.operators.joins import skew_join
 from scoreloom.sources import schemas
 from scoreloom.sources.schemas import DELIVERY_ORDER
-from scoreloom.sources.stored import StoredTable, by_week
 from scoreloom.sources.workspace import cached, materialize
 from scoreloom.stores.lines import LineStore
+from scoreloom.stores.table import StoredTable, by_week
 from scoreloom.streaming.job import LiveJob
 
 _MEASURES = ", ".join(f"{measure} double" for measure in facts.MEASURES)
@@ -82,9 +82,8 @@ class WeeklyBest(LiveJob):
             is_detail = F.col("game").isNull()
             partitions = self._details.partitions_of(arrived)
             self._lines.merge(arrived.where(~is_detail).drop("games"))
-            known = self._details.read(partitions)
-            details = known.unionByName(arrived.where(is_detail).select(known.columns))
-            self._details.replace_partitions(partitions, matches.current_details(details))
+            details = arrived.where(is_detail)
+            self._details.keep_newest(partitions, details, ["match_id"], DELIVERY_ORDER)
             self._rescore(arrived.select("match_id").distinct(), partitions)
 
     def read(self) -> DataFrame:

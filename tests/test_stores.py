@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from scoreloom import League, sql
 from scoreloom.functions.matches import utc_literal
 from scoreloom.sources import responses
-from scoreloom.sources.stored import Layout, StoredTable, by_hash, by_week
 from scoreloom.stores.facts import FactStore
 from scoreloom.stores.lines import LineStore
 from scoreloom.stores.rosters import RosterStore
 from scoreloom.stores.season import SeasonStore
+from scoreloom.stores.table import Layout, StoredTable, by_hash, by_week
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.seasons import at, detail, document, line, worked_season, write_season
 
