@@ -8,8 +8,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the join partition of a hot player or team even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # One report compiles more stages than the default cache holds.
+    # Jobs share many stages. These two let a stage that was compiled for one serve the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
