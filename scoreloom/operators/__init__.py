@@ -1 +1,4 @@
-"""Transformations from DataFrames to a DataFrame. None of them knows where its input lives."""
+"""Transformations from DataFrames to a DataFrame. None of them knows where its input lives.
+
+Most are lazy. Those that rank, iterate or reuse a result store it in the working space first.
+"""

@@ -21,25 +21,31 @@ def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner")
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame, lookup: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """Inner join in which no task has to produce all the pairs of a frequent key.
+    """Left join with a lookup that may itself have very many rows for one key.
 
-    Adaptive execution splits a partition by the size of its input, and so misses a key that is
-    small going in and huge coming out. Here each key's right rows are dealt into as many salts as
-    they need, and its left rows are copied to each. A rare key has one salt and is not copied.
-    ``right`` is read twice, so materialize it.
+    Adaptive execution cannot split the right side of a left join, and does not notice a key that
+    is small going in and huge coming out. Here each key's lookup rows are dealt into as many salts
+    as they need, and its other rows are copied to each. A rare key has one salt and is not copied.
+
+    The lookup is read twice and dealt by position, so it must come straight from stored files.
     """
     crowded = (
-        right.groupBy(key)
+        lookup.groupBy(key)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
         .where(F.col("_salts") > 1)
     )
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = skew_join(right, crowded, key, "left").select(
-        *right.columns, F.pmod(F.xxhash64(*right.columns), salts).alias("_salt")
+    salts, number = F.coalesce("_salts", F.lit(1)), F.col("_number")
+    numbered = lookup.withColumn("_number", F.monotonically_increasing_id())
+    dealt = skew_join(numbered, crowded, key, "left").select(
+        *numbered.columns, F.pmod(F.xxhash64(number), salts).alias("_salt")
     )
-    copied = skew_join(left, crowded, key, "left").select(
-        *left.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    return (
+        skew_join(rows, crowded, key, "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .join(dealt.hint("shuffle_hash"), [key, "_salt"], "left")
+        # A crowded key has matches, so a salt that was dealt none must not count as a miss.
+        .where(number.isNotNull() | (salts == 1))
+        .drop("_number", "_salt", "_salts")
     )
-    return copied.join(dealt.hint("shuffle_hash"), [key, "_salt"]).drop("_salt")

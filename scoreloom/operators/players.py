@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions import scoring
 from scoreloom.functions.scoring import STANDARD, Weights, comparable, zero_below
-from scoreloom.operators.joins import skew_join
+from scoreloom.operators.joins import salted_join, skew_join
 from scoreloom.operators.ordering import with_place, with_standing
 
 # What the reports show for a missing owner, and for any other missing text.
@@ -57,7 +57,7 @@ def season_value(
     figures = season_stats.withColumn("name", F.upper("name"))
     picks = draft_picks.select(F.col("player").alias("name"), "fantasy_team")
     return (
-        figures.join(picks, "name", "left")
+        salted_join(figures, picks, "name")
         .select(
             *sorted(season_stats.columns),
             "fantasy_team",

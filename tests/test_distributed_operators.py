@@ -86,11 +86,19 @@ def test_salted_join_is_whole_and_spreads_a_hot_key(frame, rows):
     right = frame.selectExpr("team", "id AS other")
     joined = salted_join(left, right, "team", rows_per_salt=10)
     pairs = itertools.product(rows[:50], rows)
-    assert_rows(joined, [(a[1], a[0], b[0]) for a, b in pairs if a[1] and a[1] == b[1]])
+    matched = [(a[1], a[0], b[0]) for a, b in pairs if a[1] and a[1] == b[1]]
+    assert_rows(joined, matched + [(None, i, None) for i, team, _ in rows[:50] if team is None])
     tasks = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
     assert max(tasks.values()) < tasks.total() / 3
 
 
+def test_salted_join_keeps_copies_and_misses_when_some_salts_stay_empty(spark):
+    rows = spark.createDataFrame([("hot",), ("rare",), ("missing",)], ["name"])
+    lookup = spark.createDataFrame([("hot", None)] * 200 + [("rare", "tank")], ["name", "role"])
+    joined = salted_join(rows, lookup, "name", rows_per_salt=1)
+    assert_rows(joined, [*lookup.collect(), ("missing", None)])
+
+
 def test_components_of_a_long_chain_a_star_and_loners(spark):
     chain, star, loners = range(500), range(1000, 1200), [-5, 2**62]
     links = [*itertools.pairwise(chain), *[(1100, n) for n in star], *zip(loners, loners), (1, 0)]
