@@ -13,6 +13,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create one small file, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the file system that Spark takes it to be on, for use by other libraries."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def literal(path: str) -> str:
     """The pattern for exactly this path. Writers take a path as it is, but readers expand globs."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -28,27 +54,18 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._seen = 0
 
     def latest(self) -> dict:
         """The last entry, or an empty one if nothing has been recorded."""
         number = self._last_number()
-        if not number:
-            return {}
-        file_system, location = _locate(self._spark, self._entry_path(number))
-        stream = file_system.open(location)
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        return json.loads(read_bytes(self._spark, self._entry_path(number))) if number else {}
 
     def record(self, entry: dict) -> None:
         """Add an entry."""
-        file_system, draft = _locate(self._spark, f"{self._folder}/{uuid.uuid4().hex}.draft")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(entry).encode())
-        finally:
-            stream.close()
+        draft_path = f"{self._folder}/{uuid.uuid4().hex}.draft"
+        write_bytes(self._spark, draft_path, json.dumps(entry).encode())
+        file_system, draft = _locate(self._spark, draft_path)
         path = self._entry_path(self._last_number() + 1)
         if not file_system.rename(draft, _locate(self._spark, path)[1]):
             raise OSError(f"Could not record {path}. Is another job writing there?")
@@ -57,11 +74,15 @@ class Journal:
         return f"{self._folder}/{number:012d}.json"
 
     def _last_number(self) -> int:
-        file_system, pattern = _locate(self._spark, f"{literal(self._folder)}/*.json")
-        sorted_entries = file_system.globStatus(pattern)
-        if not sorted_entries:
-            return 0
-        return int(sorted_entries[-1].getPath().getName().removesuffix(".json"))
+        """Numbers have no gaps, so doubling and halving a step finds the last without a listing."""
+        step = 1
+        while exists(self._spark, self._entry_path(self._seen + step)):
+            self._seen += step
+            step *= 2
+        while step := step // 2:
+            if exists(self._spark, self._entry_path(self._seen + step)):
+                self._seen += step
+        return self._seen
 
 
 def _locate(spark: SparkSession, path: str):
