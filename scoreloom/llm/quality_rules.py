@@ -18,14 +18,15 @@ from scoreloom.sources.workspace import materialize_measured
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 BUCKETS = 1 << 14
-# In nats per n-gram. Text that is typical of both sides scores about 0 and should stay.
-MIN_LOG_RATIO = -0.05
+# In nats per n-gram. Text that is typical of both sides scores about 0 and should stay; at this
+# score, the average n-gram is a fifth less likely in trusted text.
+MIN_LOG_RATIO = -0.22
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOLS = r"[#*$%&|<>]+"
 _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
-# The trusted counts start from this many n-grams per bucket, spread like the raw corpus.
-_PRIOR_GRAMS = 2
+# Added to each trusted count, and in proportion to each raw one, so that a rare bucket says little.
+_SMOOTHING = 5
 
 
 @dataclass(frozen=True)
@@ -54,16 +55,10 @@ class QualityRules:
             trusted=F.zeroifnull(F.sum("trusted")),
             raw=F.zeroifnull(F.sum("raw")),
         )
-        prior = _PRIOR_GRAMS * buckets
-        in_raw = (F.zeroifnull("raw") + 1) / (total["raw"] + buckets)
-        in_trusted = (F.zeroifnull("trusted") + prior * in_raw) / (total["trusted"] + prior)
-        ratios = (
-            corpus.sparkSession.range(buckets)
-            .toDF("bucket")
-            .join(counts, "bucket", "left")
-            .select("bucket", F.log(in_trusted / in_raw))
-        )
-        return cls([log_ratio for _, log_ratio in sorted(ratios.collect())])
+        expected = F.col("raw") * (total["trusted"] / max(total["raw"], 1))
+        log_ratio = F.log((F.col("trusted") + _SMOOTHING) / (expected + _SMOOTHING))
+        found = dict(counts.select("bucket", log_ratio).collect())
+        return cls([found.get(bucket, 0.0) for bucket in range(buckets)])
 
     def judge(self, docs: DataFrame, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
         """One row per input row: ``doc_id``, its measures, and whether it is ``kept``.
@@ -105,8 +100,11 @@ class QualityRules:
         # The optimizer folds this into one constant, far sooner than a literal per bucket.
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
         buckets = F.lit(len(self.log_ratios))
-        total = F.aggregate(grams, F.lit(0.0), lambda sum_, gram: sum_ + table[F.pmod(gram, buckets)])
-        return total / F.greatest(F.size(grams), F.lit(1))
+
+        def add(total: Column, gram: Column) -> Column:
+            return total + table[F.pmod(gram, buckets)]
+
+        return F.aggregate(grams, F.lit(0.0), add) / F.greatest(F.size(grams), F.lit(1))
 
 
 def _with_token_hashes(texts: DataFrame) -> DataFrame:

@@ -39,9 +39,9 @@ _ELEMENT = pa.struct(
     }
 )
 _OUTLINE = pa.struct({"layout": pa.int64(), "elements": pa.list_(_ELEMENT)})
-_CONTENT = pa.struct(
-    {"layout": pa.int64(), "blocks": pa.list_(pa.struct({"place": pa.int32(), "text": pa.string()}))}
-)
+_BLOCK = pa.struct({"place": pa.int32(), "text": pa.string()})
+_CONTENT = pa.struct({"layout": pa.int64(), "blocks": pa.list_(_BLOCK)})
+_HOST = r"^\s*(?:[a-z][a-z\d+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)"
 
 
 def extract_main_text(
@@ -185,7 +185,7 @@ def _layout_verdicts(
 
 
 def _site() -> Column:
-    host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z\d+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)", 1)
+    host = F.regexp_extract(F.lower("url"), _HOST, 1)
     return F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("html")).alias("site")
 
 
