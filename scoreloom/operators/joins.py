@@ -1,9 +1,29 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.sources.workspace import materialize, materialize_measured
+
 ROWS_PER_SALT = 1000
+BROADCAST_BYTES = 64 << 20
+
+
+def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
+    """Store and measure a table, and have it broadcast in joins only if it is small enough.
+
+    That spares the wide rows on the other side a shuffle. The default size suits a row of ids.
+    """
+    stored, measured = materialize_measured(rows, size=F.zeroifnull(F.sum(F.lit(row_bytes))))
+    return F.broadcast(stored) if measured["size"] <= BROADCAST_BYTES else stored
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal small rows that each stand for much work over all shuffle partitions.
+
+    Adaptive execution goes by size, and would merge them into one task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -29,22 +49,26 @@ def salted_join(
     is small going in and huge coming out. Here each key's lookup rows are dealt into as many salts
     as they need, and its other rows are copied to each. A rare key has one salt and is not copied.
 
-    The lookup is read twice and dealt by position, so it must come straight from stored files.
+    The keys are counted at once. If none is crowded, this is an ordinary join for Spark to plan.
     """
     crowded = (
         lookup.groupBy(key)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
         .where(F.col("_salts") > 1)
     )
+    if crowded.isEmpty():
+        return skew_join(rows, lookup, key, "left")
+    crowded = materialize(crowded)
     salts, number = F.coalesce("_salts", F.lit(1)), F.col("_number")
-    numbered = lookup.withColumn("_number", F.monotonically_increasing_id())
+    # Stored, the numbers stay the same when a task is run again.
+    numbered = materialize(lookup.withColumn("_number", F.monotonically_increasing_id()))
     dealt = skew_join(numbered, crowded, key, "left").select(
         *numbered.columns, F.pmod(F.xxhash64(number), salts).alias("_salt")
     )
     return (
         skew_join(rows, crowded, key, "left")
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        .join(dealt.hint("shuffle_hash"), [key, "_salt"], "left")
+        .join(dealt.hint("merge"), [key, "_salt"], "left")
         # A crowded key has matches, so a salt that was dealt none must not count as a miss.
         .where(number.isNotNull() | (salts == 1))
         .drop("_number", "_salt", "_salts")

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.matches import contest_label, games_played, utc_time
+from scoreloom.operators.joins import spread
 from scoreloom.operators.selection import latest
 from scoreloom.sources.schemas import DELIVERY_ORDER
 
+_GAMES_PER_RUN = 1 << 16
+
 
 def listed_matches(match_list: DataFrame) -> DataFrame:
     """Each match of the match feed once, with its competitors as a list of names."""
@@ -54,9 +57,14 @@ def game_counts(schedule: DataFrame) -> DataFrame:
 
 
 def expected_maps(schedule: DataFrame) -> DataFrame:
-    """The maps 1 to ``games`` of every played match."""
-    game = F.explode(F.sequence(F.lit(1), "games"))
-    return played_matches(schedule).select("match_id", game.alias("game"), "games")
+    """The maps 1 to ``games`` of every played match.
+
+    The feed may claim any number of games, so they are counted out in runs, over many tasks.
+    """
+    first = F.explode(F.sequence(F.lit(1), "games", F.lit(_GAMES_PER_RUN))).alias("first")
+    last = F.col("first") + F.least(F.col("games") - F.col("first"), F.lit(_GAMES_PER_RUN - 1))
+    runs = spread(played_matches(schedule).select("*", first), "match_id", "first")
+    return runs.select("match_id", F.explode(F.sequence("first", last)).alias("game"), "games")
 
 
 def played_matches(schedule: DataFrame, *labels: str) -> DataFrame:

@@ -54,7 +54,7 @@ def best_lineups(
     scores: DataFrame, ownership: DataFrame, roles: DataFrame, slots: int = SLOTS_PER_ROLE
 ) -> DataFrame:
     """The highest-scoring players of each owner, week and role."""
-    owned = scores.join(ownership.join(roles, "name"), "name")
+    owned = skew_join(skew_join(ownership, roles, "name"), scores, "name")
     group = ["fantasy_team", "tag", "role"]
     starters = first_rows(owned, group, _best_first(), slots, "slot")
     return starters.select(*group, "slot", "name", "points")

@@ -1,19 +1,57 @@
 """Playing time, counted in the matches and maps that have facts."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.operators.facts import upper_named
 
+_PLAYER_COUNTS = ["matches_played", "maps_played"]
+_TEAM_COUNTS = ["matches_played_team", "maps_played_team"]
+
 
 def player_counts(appearances: DataFrame) -> DataFrame:
     """Matches and maps per upper-cased name."""
-    return _counts(upper_named(appearances), "name", "matches_played", "maps_played")
+    return _counts(upper_named(appearances), "name", *_PLAYER_COUNTS)
+
+
+def team_counts(appearances: DataFrame) -> DataFrame:
+    """Matches and maps per ``team_name``."""
+    return _counts(appearances, "team_name", *_TEAM_COUNTS)
+
+
+def season_shares(appearances: DataFrame, team: str = "team_name") -> DataFrame:
+    """Players' and teams' matches and maps from one pass, per upper-cased name and team.
+
+    A team is known by ``team_name`` or by ``abbrev``. Each match of a player, and each of a team,
+    is credited to just one row, so the rows add up to both kinds of count.
+    """
 
+    def credited(key: str, other: str, names: list[str]) -> dict[str, Column]:
+        in_match = Window.partitionBy("match_id", key)
+        is_first = F.row_number().over(in_match.orderBy(other)) == 1
+        maps = _distinct_games(F.collect_set("games").over(in_match))
+        return dict(zip(names, [F.when(is_first, 1), F.when(is_first, maps)]))
 
-def team_counts(appearances: DataFrame, team: str = "team_name") -> DataFrame:
-    """Matches and maps per team, known by ``team_name`` or by ``abbrev``."""
-    return _counts(appearances, team, "matches_played_team", "maps_played_team")
+    counts = credited("name", team, _PLAYER_COUNTS) | credited(team, "name", _TEAM_COUNTS)
+    return (
+        upper_named(appearances.select("match_id", "name", team, "games"))
+        .repartition("match_id")
+        .withColumns(counts)
+        .groupBy("name", team)
+        .agg(*_sums(counts))
+    )
+
+
+def counts_by_player(shares: DataFrame) -> DataFrame:
+    """Matches and maps per name, from :func:`season_shares`."""
+    return shares.dropna(subset="name").groupBy("name").agg(*_sums(_PLAYER_COUNTS))
+
+
+def counts_by_team(shares: DataFrame, team: str = "team_name") -> DataFrame:
+    """Matches and maps per team, from :func:`season_shares`."""
+    return shares.dropna(subset=team).groupBy(team).agg(*_sums(_TEAM_COUNTS))
 
 
 def match_shares(appearances: DataFrame) -> DataFrame:
@@ -78,6 +116,10 @@ def _counts(appearances: DataFrame, key: str, matches: str, maps: str) -> DataFr
     )
 
 
+def _sums(names: Iterable[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
 def _distinct_games(game_lists: Column) -> Column:
     """How many different games there are in the lists of some players of one match."""
     return F.size(F.array_distinct(F.flatten(game_lists))).cast("bigint")

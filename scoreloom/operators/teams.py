@@ -1,13 +1,16 @@
 """The real teams: the league table, soft match-ups and where their points come from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.scoring import comparable
 from scoreloom.operators.joins import skew_join
 from scoreloom.operators.ordering import OrderedRows, with_place
+from scoreloom.sources.workspace import materialize
 
 _DRILL_DOWN = ["team_name", "tag", "hero"]
+# What the rollup calls the groups by none, one, two and all three of those columns.
+_LEVELS = ["all", "team", "week", "hero"]
 
 
 def standings(team_results: DataFrame) -> DataFrame:
@@ -52,22 +55,42 @@ def points_allowed(opposed_points: DataFrame, season_stats: DataFrame) -> DataFr
 
 
 def points_rollup(facts: DataFrame) -> DataFrame:
-    """Facts, players, maps and points by team, week and hero, with subtotals and a total."""
-    level = (
-        F.when(F.grouping("team_name") == 1, "all")
-        .when(F.grouping("tag") == 1, "team")
-        .when(F.grouping("hero") == 1, "week")
-        .otherwise("hero")
+    """Facts, players, maps and points by team, week and hero, with subtotals and a total.
+
+    A rollup with distinct counts would copy each fact a dozen times. Instead, each player and each
+    map is credited to one finest group under every subtotal, so that all columns simply add up.
+    """
+    columns = [*_DRILL_DOWN, "player_id", "match_id", "game", "points"]
+    named = materialize(facts.where(F.col("team_name").isNotNull()).select(columns))
+    by_player = named.groupBy("player_id", *_DRILL_DOWN).agg(
+        F.count("*").alias("facts"), F.sum("points").alias("points")
+    )
+    by_map = named.drop("player_id", "points").distinct()
+    credits = _credited(by_player, ["player_id"], "players").unionByName(
+        _credited(by_map, ["match_id", "game"], "maps"), allowMissingColumns=True
     )
+    sums = [F.sum(name).alias(name) for name in credits.drop(*_DRILL_DOWN).columns]
+    depth = len(_DRILL_DOWN) - F.bit_count(F.grouping_id())
+
+    def at_depth(name: str) -> Column:
+        return F.array(*[f"{name}_{level}" for level in _LEVELS])[F.col("depth")].alias(name)
+
     return (
-        facts.where(F.col("team_name").isNotNull())
+        credits.groupBy(*_DRILL_DOWN)
+        .agg(*sums)
         .rollup(*_DRILL_DOWN)
-        .agg(
-            level.alias("level"),
-            F.count("*").alias("facts"),
-            F.count_distinct("player_id").alias("players"),
-            F.count_distinct("match_id", "game").alias("maps"),
-            F.sum("points").alias("points"),
-        )
-        .select("level", *_DRILL_DOWN, "facts", "players", "maps", "points")
+        .agg(depth.alias("depth"), *sums)
+        .withColumn("level", F.lit(_LEVELS)[F.col("depth")])
+        .select("level", *_DRILL_DOWN, "facts", at_depth("players"), at_depth("maps"), "points")
     )
+
+
+def _credited(rows: DataFrame, key: list[str], name: str) -> DataFrame:
+    """Replace the key with a column per level: 1 on the key's first row in each of its groups."""
+    in_order = Window.partitionBy(*key).orderBy(*_DRILL_DOWN)
+    groups = [F.struct(*key, *_DRILL_DOWN[:depth]) for depth in range(len(_LEVELS))]
+    firsts = {
+        f"{name}_{level}": (~group.eqNullSafe(F.lag(group).over(in_order))).cast("int")
+        for level, group in zip(_LEVELS, groups)
+    }
+    return rows.withColumns(firsts).drop(*key)
