@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STRING_MARK = "s"
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = uuid.uuid4().hex
 _CSV_FIELD = r'(?:"[^"]*+")*+[^,]*+'
@@ -32,15 +34,23 @@ def is_one_json_object(text: Column) -> Column:
     return text.rlike(r"\A[ \t\r\n]*+\{") & ends_at_mark
 
 
+def mark_strings(text: Column) -> Column:
+    """JSON text with ``STRING_MARK`` at the start of every string, keys included.
+
+    Spark reads a value of any type as a string, and "1" then looks like 1. The mark tells them
+    apart. Variants would too, but they fail on a repeated key anywhere in the text.
+    """
+    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+")', f'"{STRING_MARK}$1')
+
+
 def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, array, object or null."""
-    first = F.left(F.coalesce(F.to_json(value), F.lit("null")), F.lit(1))
-    # Lists and objects are told by a shallow cast, so that only scalars are ever written out.
+    """The type of a value read as a string from marked JSON: string, number, boolean and so on."""
+    first = F.left(value, F.lit(1))
     return (
-        F.when(value.try_cast("array<variant>").isNotNull(), "array")
-        .when(value.try_cast("map<string, variant>").isNotNull(), "object")
-        .when(first == '"', "string")
-        .when(first == "n", "null")
+        F.when(value.isNull(), "null")
+        .when(first == STRING_MARK, "string")
+        .when(first == "[", "array")
+        .when(first == "{", "object")
         .when(first.isin("t", "f"), "boolean")
         .otherwise("number")
     )

@@ -4,14 +4,23 @@ The input has one row per delivery: ``fetch_id``, ``fetched_at``, ``feed``, ``ht
 the JSON ``body``. Rows with the same ``fetch_id`` are copies and count once.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.matches import has_pending, utc_time
-from scoreloom.functions.parsing import is_blank_json, is_one_json_object, json_type, parse_json
+from scoreloom.functions.parsing import (
+    STRING_MARK,
+    is_blank_json,
+    is_one_json_object,
+    json_type,
+    mark_strings,
+    parse_json,
+)
+from scoreloom.operators.joins import broadcast_if_small
 from scoreloom.sources.schemas import DOCUMENT_FEEDS, FEEDS, LIST_FEEDS
 
 OK = "ok"
@@ -33,7 +42,7 @@ def with_verdict(responses: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     return (
-        responses.withColumn("found", F.array_size(_payload()))
+        responses.withColumn("found", F.array_size(_payload(partial(page_entries, body), body)))
         .withColumn("verdict", verdict)
         .withColumn("records", F.when(F.col("verdict") == OK, F.col("found")))
         .drop("found")
@@ -48,13 +57,13 @@ def verdicts(responses: DataFrame) -> DataFrame:
 
 def season_records(responses: DataFrame) -> DataFrame:
     """One row per player record of the accepted season responses."""
-    records = _list_records(responses, "season_stats")
+    records = list_records(responses, "season_stats")
     return records.withColumnsRenamed({"playerId": "player_id", "teamId": "team_id"})
 
 
 def match_records(responses: DataFrame) -> DataFrame:
     """One row per match of the accepted match-list responses."""
-    return _list_records(responses, "match_list").select(
+    return list_records(responses, "match_list").select(
         "fetch_id",
         "pos",
         F.col("id").alias("match_id"),
@@ -66,7 +75,7 @@ def match_records(responses: DataFrame) -> DataFrame:
 
 def membership_records(responses: DataFrame) -> DataFrame:
     """One row per team membership of the accepted player-list responses."""
-    memberships = _list_records(responses, "player_list").select(
+    memberships = list_records(responses, "player_list").select(
         "*", F.posexplode("teams.team.id").alias("team_pos", "team_id")
     )
     return memberships.select(
@@ -76,7 +85,7 @@ def membership_records(responses: DataFrame) -> DataFrame:
 
 def team_records(responses: DataFrame) -> DataFrame:
     """One row per team of the accepted team-list responses."""
-    return _list_records(responses, "team_list").select(
+    return list_records(responses, "team_list").select(
         "fetch_id",
         "pos",
         F.col("competitor.id").alias("team_id"),
@@ -102,59 +111,80 @@ def game_records(responses: DataFrame) -> DataFrame:
     )
 
 
-def documents(responses: DataFrame, feed: str) -> DataFrame:
-    """The accepted responses of the match-detail or map feed, nested as in that feed's table."""
+def documents(responses: DataFrame, feed: str, schema: str | None = None) -> DataFrame:
+    """The accepted responses of the match-detail or map feed, nested as in that feed's table.
+
+    Without a ``schema``, the fields that scoring needs are read.
+    """
     # Filtering inside a one-entry list parses each body once. A row filter would parse it again.
-    parsed = F.array(parse_json("body", DOCUMENT_FEEDS[feed].record))
+    parsed = F.array(parse_json("body", schema or DOCUMENT_FEEDS[feed].record))
     identified = F.filter(parsed, lambda document: _is_identified(document, feed))
     return _complete(responses, [feed]).select("fetch_id", "fetched_at", F.inline(identified))
 
 
+def list_records(responses: DataFrame, feed: str) -> DataFrame:
+    """A list feed's records with their ``pos``. Each is parsed alone, so none can cost the page."""
+    entries = F.arrays_zip(
+        page_entries(F.col("body"), feed).alias("text"), _marked_entries(feed).alias("marked")
+    )
+    return (
+        _complete(responses, [feed])
+        .select("fetch_id", F.posexplode(entries).alias("pos", "entry"), "fetched_at")
+        .where(json_type(F.col("entry.marked")) == "object")
+        .withColumn("record", parse_json("entry.text", LIST_FEEDS[feed].record))
+        .select("fetch_id", "pos", "fetched_at", "record.*")
+    )
+
+
 def field_census(responses: DataFrame) -> DataFrame:
     """Count the accepted records by feed, top-level field and the JSON type of its value."""
+    whole_body = F.ltrim(mark_strings(F.col("body")), F.lit(" \t\r\n"))
     records = _complete(responses, FEEDS).select(
-        "feed", "fetched_at", F.explode(_payload()).alias("record")
-    )
-    fields = records.where(_is_object("record")).select(
-        "feed",
-        "fetched_at",
-        F.explode(parse_json("record", "map<string, variant>")).alias("field", "value"),
+        "feed", "fetched_at", F.explode(_payload(_marked_entries, whole_body)).alias("record")
     )
-    return fields.groupBy("feed", "field", json_type(F.col("value")).alias("json_type")).agg(
-        F.count("*").alias("records"), F.min("fetched_at").alias("first_fetched_at")
+
+    def typed(entry: Column) -> Column:
+        field = F.substr(entry.key, F.lit(len(STRING_MARK) + 1))
+        return F.struct(field.alias("field"), json_type(entry.value).alias("json_type"))
+
+    fields = F.transform(F.map_entries(parse_json("record", "map<string, string>")), typed)
+    return (
+        records.where(json_type(F.col("record")) == "object")
+        .select("feed", "fetched_at", F.inline(F.array_distinct(fields)))
+        .groupBy("feed", "field", "json_type")
+        .agg(F.count("*").alias("records"), F.min("fetched_at").alias("first_fetched_at"))
     )
 
 
+def page_entries(body: Column, feed: str, key_prefix: str = "") -> Column:
+    """The entries of a list feed's page, as texts; null if it has no such list."""
+    envelope = key_prefix + LIST_FEEDS[feed].envelope
+    return parse_json(body, f"{envelope} array<string>")[envelope]
+
+
 def _complete(responses: DataFrame, feeds: list[str]) -> DataFrame:
-    """The given feeds' successful responses that are one JSON object, each once."""
+    """The given feeds' successful responses that are one JSON object, each once.
+
+    Copies are found by their ids, so that only their bodies have to be shuffled.
+    """
     succeeded = responses.where(F.col("feed").isin(feeds) & (F.col("http_status") == _HTTP_OK))
-    return succeeded.dropDuplicates(["fetch_id"]).where(is_one_json_object(F.col("body")))
+    deliveries = succeeded.groupBy("fetch_id").count()
+    repeated = broadcast_if_small(deliveries.where(F.col("count") > 1).select("fetch_id"))
+    single, copied = (succeeded.join(repeated, "fetch_id", how) for how in ("anti", "semi"))
+    return single.union(copied.distinct()).where(is_one_json_object(F.col("body")))
 
 
-def _list_records(responses: DataFrame, feed: str) -> DataFrame:
-    """Typed records with their index. Each is parsed alone, so a bad one can't cost the page."""
-    entries = _complete(responses, [feed]).select(
-        "fetch_id", F.posexplode(_page_entries(feed)).alias("pos", "entry"), "fetched_at"
-    )
-    return (
-        entries.where(_is_object("entry"))
-        .withColumn("record", parse_json("entry", LIST_FEEDS[feed].record))
-        .select("fetch_id", "pos", "fetched_at", "record.*")
-    )
+def _marked_entries(feed: str) -> Column:
+    return page_entries(mark_strings(F.col("body")), feed, STRING_MARK)
 
 
-def _payload() -> Column:
-    """The JSON texts of a response's records, whatever its feed; null if it has no payload."""
-    by_feed = {feed: _page_entries(feed) for feed in LIST_FEEDS}
-    by_feed |= {feed: F.when(_has_identity(feed), F.array("body")) for feed in DOCUMENT_FEEDS}
+def _payload(entries: Callable[[str], Column], document: Column) -> Column:
+    """A page's ``entries`` or a list of the one ``document``, by feed; null without a payload."""
+    by_feed = {feed: entries(feed) for feed in LIST_FEEDS}
+    by_feed |= {feed: F.when(_has_identity(feed), F.array(document)) for feed in DOCUMENT_FEEDS}
     return F.coalesce(*[F.when(F.col("feed") == feed, found) for feed, found in by_feed.items()])
 
 
-def _page_entries(feed: str) -> Column:
-    envelope = LIST_FEEDS[feed].envelope
-    return parse_json("body", f"{envelope} array<string>")[envelope]
-
-
 def _has_identity(feed: str) -> Column:
     schema = ", ".join(f"{name} {kind}" for name, kind in DOCUMENT_FEEDS[feed].identity.items())
     return F.exists(F.array(parse_json("body", schema)), lambda head: _is_identified(head, feed))
@@ -162,7 +192,3 @@ def _has_identity(feed: str) -> Column:
 
 def _is_identified(document: Column, feed: str) -> Column:
     return reduce(and_, [document[name].isNotNull() for name in DOCUMENT_FEEDS[feed].identity])
-
-
-def _is_object(text: str) -> Column:
-    return F.col(text).rlike(r"\A\s*+\{")
