@@ -38,8 +38,8 @@ def on_maps(rows: DataFrame, maps: DataFrame) -> DataFrame:
 
 
 def sides(documents: DataFrame) -> DataFrame:
-    """One row per side of a document, with its list of ``players``."""
-    return documents.select(*MAP_KEY, F.explode("teams.players").alias("players"))
+    """One row per numbered ``side`` of a document, with its list of ``players``."""
+    return documents.select(*MAP_KEY, F.posexplode("teams.players").alias("side", "players"))
 
 
 def readings(documents: DataFrame, *carried: str) -> DataFrame:
@@ -77,26 +77,17 @@ def has_lines() -> Column:
     return F.exists("teams", lambda side: F.exists(side["players"], active)).eqNullSafe(True)
 
 
-def stat_columns(readings: DataFrame, key: list[str], columns: dict[str, str]) -> DataFrame:
-    """One row per key, with a column for each stat in ``columns`` (stat to column name).
-
-    A stat that is read several times is averaged, and one that is left out is 0.
-    """
-    means = [
-        F.coalesce(F.avg(F.when(F.col("stat") == stat, F.col("value"))), F.lit(0.0)).alias(column)
-        for stat, column in columns.items()
-    ]
-    return readings.groupBy(*key).agg(*means) if means else readings.select(*key).distinct()
-
-
 def hero_lines(documents: DataFrame, *carried: str, weights: Weights = STANDARD) -> DataFrame:
     """One scored line per document, player and hero.
 
-    Documents of the same map must differ in a ``carried`` column.
+    A stat that is read several times is averaged, and one that is left out is 0. Documents of the
+    same map must differ in a ``carried`` column.
     """
-    lines = stat_columns(
-        usable_readings(documents, *carried), [*carried, *LINE_KEY], {stat: stat for stat in STATS}
-    )
+    means = [
+        F.zeroifnull(F.avg(F.when(F.col("stat") == stat, F.col("value")))).alias(stat)
+        for stat in STATS
+    ]
+    lines = usable_readings(documents, *carried).groupBy(*carried, *LINE_KEY).agg(*means)
     return lines.withColumn("points", line_points(weights))
 
 

@@ -1,31 +1,47 @@
 """Lines with one column per stat found in the data, so that a new stat needs no code change.
 
 Stat names may hold any character and may differ in case only, which column names cannot. So
-columns get numbered, plain labels, and each keeps its stat's exact name in its metadata.
+columns get numbered, plain labels, and each keeps its stat's exact name in its metadata. There may
+also be more stats than one table can have columns. So the columns come in groups, each a table with
+the same lines and the same key.
 """
 
 import re
+from collections.abc import Iterator
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.operators.maps import LINE_KEY, stat_columns, usable_readings
+from scoreloom.operators.maps import LINE_KEY, usable_readings
+from scoreloom.sources.workspace import materialize
+
+# Beyond some hundreds of columns, planning a query takes longer than running it.
+COLUMNS_PER_GROUP = 200
 
 _STAT_NAME = "stat"
 _DESCRIPTION = "stat string, lines bigint, nonzero_lines bigint, total double, highest double"
 
 
-def wide_lines(documents: DataFrame) -> DataFrame:
-    """One row per map, player and hero, with the mean of each stat's readings or 0."""
-    readings = usable_readings(documents)
-    labels = {
-        stat: f"s{number}_{re.sub('[^a-z0-9]+', '_', stat.lower())}"
-        for number, stat in enumerate(_stat_names(readings), start=1)
-    }
-    described = [
-        F.col(label).alias(label, metadata={_STAT_NAME: stat}) for stat, label in labels.items()
-    ]
-    return stat_columns(readings, LINE_KEY, labels).select(*LINE_KEY, *described)
+def wide_lines(documents: DataFrame) -> Iterator[DataFrame]:
+    """Groups of columns over the same rows: per map, player and hero, each stat's mean or 0.
+
+    There is always a first group. None is wider than ``spark.sql.pivotMaxValues``.
+    """
+    means = usable_readings(documents).groupBy(*LINE_KEY, "stat").agg(F.avg("value").alias("mean"))
+    cells = F.map_from_entries(F.collect_list(F.struct("stat", "mean"))).alias("cells")
+    lines = materialize(means.groupBy(*LINE_KEY).agg(cells))
+
+    def column(number: int, stat: str) -> Column:
+        label = f"s{number}_{re.sub('[^a-z0-9]+', '_', stat.lower())}"
+        return F.zeroifnull(F.col("cells")[F.lit(stat)]).alias(label, metadata={_STAT_NAME: stat})
+
+    names = lines.select(F.explode(F.map_keys("cells")).alias("stat")).distinct().orderBy("stat")
+    columns = (column(number, row.stat) for number, row in enumerate(names.toLocalIterator(), 1))
+    width = min(COLUMNS_PER_GROUP, int(lines.sparkSession.conf.get("spark.sql.pivotMaxValues")))
+    yield lines.select(*LINE_KEY, *islice(columns, width))
+    while group := list(islice(columns, width)):
+        yield lines.select(*LINE_KEY, *group)
 
 
 def describe_stats(wide: DataFrame) -> DataFrame:
@@ -43,12 +59,3 @@ def describe_stats(wide: DataFrame) -> DataFrame:
     ]
     listed = F.array(*descriptions).cast(f"array<struct<{_DESCRIPTION}>>")
     return wide.agg(listed.alias("stats")).select(F.inline("stats"))
-
-
-def _stat_names(readings: DataFrame) -> list[str]:
-    """The distinct stat names. Like any pivot, this refuses more than a table can have columns."""
-    most = int(readings.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = readings.select("stat").distinct().orderBy("stat").take(most + 1)
-    if len(found) > most:
-        raise ValueError(f"There are more than {most} stat names; see spark.sql.pivotMaxValues.")
-    return [row.stat for row in found]

@@ -1,11 +1,12 @@
 """From downloads to fantasy scores: the tables that the reports are built from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreloom.league import League
 from scoreloom.operators import facts, maps, participation, wide
-from scoreloom.sources.tables import save_csv, save_table
-from scoreloom.sources.workspace import materialize
+from scoreloom.sources.tables import append_table, save_csv, save_table
+from scoreloom.sources.workspace import fresh_folder, materialize
 
 
 def match_schedule(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -30,9 +31,17 @@ def map_hero_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_stats_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the lines with a column for every stat in the data, and describe those columns."""
-    documents = League.from_tables(spark, data_dir).map_documents()
-    return wide.describe_stats(save_table(wide.wide_lines(documents), output))
+    """Store the lines with a column for every stat in the data, and describe those columns.
+
+    The columns go to the tables ``group-1``, ``group-2`` and so on; ``stats`` says which is where.
+    """
+    output = output or fresh_folder(spark, "wide")
+    groups = wide.wide_lines(League.from_tables(spark, data_dir).map_documents())
+    for number, group in enumerate(groups, start=1):
+        described = wide.describe_stats(save_table(group, f"{output}/group-{number}"))
+        store = save_table if number == 1 else append_table
+        stats = store(described.withColumn("group", F.lit(number)), f"{output}/stats")
+    return stats.drop("group")
 
 
 def scored_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

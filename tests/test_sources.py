@@ -8,6 +8,7 @@ import pytest
 
 from scoreloom import sql
 from scoreloom.plans import competition, ingestion, maintenance, reports, scoring
+from scoreloom.sources import files
 from scoreloom.sources.tables import save_csv
 from scoreloom.sources.workspace import shared_folder
 from tests.comparing import assert_matches_sql, assert_rows
@@ -123,11 +124,59 @@ def test_compacted_documents_can_stand_in_for_all_downloads(spark, awkward_dir,
     assert_matches_sql(lines, awkward_dir, sql.statement("map_hero_lines"))
 
 
-def test_the_wide_table_refuses_more_stats_than_it_may_have_columns(spark, tmp_path, configure):
+def test_more_stats_than_a_table_may_have_columns_are_stored_in_groups(spark, tmp_path, configure):
     configure({"spark.sql.pivotMaxValues": "2"})
-    folder = write_season(tmp_path, map_stats=[document(1, 1, 1, line(1, "h", a=1, b=1, c=1))])
-    with pytest.raises(ValueError, match="more than 2 stat names"):
-        scoring.wide_stats_table(spark, folder)
+    lines = [line(1, "h", a=[1, 3], A=-1, b=0, c=5, d=7), line(2, "h", a=4)]
+    folder = write_season(tmp_path, map_stats=[document(1, 1, 1, *lines)])
+    assert_rows(
+        scoring.wide_stats_table(spark, folder, str(tmp_path / "wide")),
+        [
+            ("A", 2, 1, -1.0, 0.0),
+            ("a", 2, 2, 6.0, 4.0),
+            ("b", 2, 0, 0.0, 0.0),
+            ("c", 2, 1, 5.0, 5.0),
+            ("d", 2, 1, 7.0, 7.0),
+        ],
+    )
+    last_group = spark.read.parquet(str(tmp_path / "wide" / "group-3"))
+    assert_rows(last_group, [(1, 1, 1, "h", 7.0), (1, 1, 2, "h", 0.0)])
+
+
+def test_records_are_told_by_their_json_type_and_no_value_hides_one(spark, tmp_path):
+    entries = [
+        r'{"id": 1, "x": {"a": 1, "a": 2}, "name": "n\"", "big": 1e400, "id": 1, "": "12"}',
+        r'"{\"id\": 2, \"hidden\": 1}"',
+        r'"\u007b\"id\": 3}"',
+        r'{"id": 4, "x": "[1]", "\u0062ig": null, "name": false}',
+    ]
+    body = f'{{"content": [{", ".join(entries)}]}}'
+    folder = write_season(tmp_path, feed_responses=[response(1, "match_list", body)])
+    assert_rows(
+        ingestion.feed_field_census(spark, folder).select("field", "json_type", "records"),
+        [
+            ("id", "number", 2),
+            ("x", "object", 1),
+            ("x", "string", 1),
+            ("name", "string", 1),
+            ("name", "boolean", 1),
+            ("big", "number", 1),
+            ("big", "null", 1),
+            ("", "string", 1),
+        ],
+    )
+    matches = ingestion.ingest_match_list(spark, folder)
+    assert_rows(matches.select("pos", "match_id"), [(0, 1), (3, 4)])
+
+
+def test_a_journal_finds_its_last_entry_in_a_few_probes(spark, tmp_path, monkeypatch):
+    for number in range(1, 1001):
+        (tmp_path / f"{number:012d}.json").write_text(json.dumps({"number": number}))
+    probes, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *args: probes.append(args) or exists(*args))
+    journal = files.Journal(spark, str(tmp_path))
+    assert journal.latest() == {"number": 1000} and len(probes) <= 20
+    files.Journal(spark, str(tmp_path)).record({"number": 1001})
+    assert journal.latest() == {"number": 1001}
 
 
 def test_a_cluster_must_name_its_shared_folder():
