@@ -1,7 +1,8 @@
-"""The command line: ``python -m scoreloom {list,publish,run,follow}``."""
+"""The command line: ``python -m scoreloom {list,publish,value,run,follow}``."""
 
 import argparse
 import inspect
+import sys
 from dataclasses import fields
 
 from pyspark.sql import SparkSession
@@ -9,7 +10,12 @@ from pyspark.sql import SparkSession
 from scoreloom.functions.scoring import Weights
 from scoreloom.league import League
 from scoreloom.plans.catalog import JOBS
-from scoreloom.plans.publishing import REPORTS, publish_reports
+from scoreloom.plans.publishing import (
+    REPORTS,
+    VALUE_REPORTS,
+    publish_player_values,
+    publish_reports,
+)
 from scoreloom.session import build_session
 from scoreloom.sources.landing import UnusableInput
 from scoreloom.sources.tables import save_table
@@ -43,10 +49,19 @@ def _list(args: argparse.Namespace) -> None:
 
 
 def _publish(args: argparse.Namespace) -> None:
-    weights = Weights(**{weight.name: getattr(args, weight.name) for weight in fields(Weights)})
-    shelf = publish_reports(_session(), args.input, args.output, weights)
-    for report in REPORTS:
-        print(shelf.path(report))
+    shelf = publish_reports(_session(), args.input, args.output, _weights(args), args.max_broken)
+    if shelf.left_out():
+        print(f"Left out {shelf.left_out()} broken responses; see quarantine.", file=sys.stderr)
+    print(*map(shelf.path, REPORTS), sep="\n")
+
+
+def _value(args: argparse.Namespace) -> None:
+    shelf = publish_player_values(_session(), args.input, args.output, args.owner, _weights(args))
+    print(*map(shelf.path, VALUE_REPORTS), sep="\n")
+
+
+def _weights(args: argparse.Namespace) -> Weights:
+    return Weights(**{weight.name: getattr(args, weight.name) for weight in fields(Weights)})
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -85,12 +100,19 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = commands.add_parser("publish", help="publish the four reports from landed files")
     publish.set_defaults(command=_publish)
-    publish.add_argument("--input", required=True, help="landing folder of JSON and CSV files")
-    publish.add_argument("--output", required=True, help="folder to publish the reports in")
-    for weight in fields(Weights):
-        publish.add_argument(
-            f"--{weight.name}", type=float, default=weight.default, help="weight (%(default)s)"
-        )
+    publish.add_argument(
+        "--max-broken", type=int, default=0, help="broken responses to put up with (%(default)s)"
+    )
+    value = commands.add_parser("value", help="publish the player values from landed files")
+    value.set_defaults(command=_value)
+    value.add_argument("--owner", required=True, help="whose available players to list")
+    for command in (publish, value):
+        command.add_argument("--input", required=True, help="landing folder of JSON and CSV files")
+        command.add_argument("--output", required=True, help="folder to publish the reports in")
+        for weight in fields(Weights):
+            command.add_argument(
+                f"--{weight.name}", type=float, default=weight.default, help="weight (%(default)s)"
+            )
 
     run = commands.add_parser("run", help="run one batch job and show its first rows")
     run.set_defaults(command=_run)

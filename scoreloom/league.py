@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.functions.scoring import STANDARD, Weights
 from scoreloom.operators import facts, maps, matches, players
-from scoreloom.sources import landing, responses, schemas, sheets, tables
+from scoreloom.sources import responses, schemas, sheets, tables
+from scoreloom.sources.landing import Landing
 
 # From a table's name and the schema to read it with to its rows.
 Source = Callable[[str, str], DataFrame]
@@ -28,16 +29,16 @@ class League:
         return cls(partial(tables.read_table, spark, folder), weights)
 
     @classmethod
-    def from_landing(cls, spark: SparkSession, folder: str, weights: Weights = STANDARD) -> Self:
+    def from_landing(cls, landing: Landing, weights: Weights = STANDARD) -> Self:
         """The season whose JSON responses and CSV lists lie in a landing folder."""
-        return cls(partial(landing.read_input, spark, folder), weights)
+        return cls(landing.read, weights)
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is."""
         return self.source(name, schemas.TABLES[name])
 
     def narrowed(self, **filters: Callable[[DataFrame], DataFrame]) -> Self:
-        """The same season with the named tables filtered before anything is derived from them."""
+        """The same season with the named tables filtered or amended before any other step."""
 
         def source(name: str, schema: str) -> DataFrame:
             rows = self.source(name, schema)
@@ -141,7 +142,7 @@ class League:
     @cached_property
     def match_totals(self) -> DataFrame:
         """Each player's totals per match."""
-        return facts.match_totals(self.facts)
+        return facts.match_totals(self.appearances())
 
     @cached_property
     def weekly_scores(self) -> DataFrame:

@@ -1,12 +1,13 @@
-"""The CSV reports, one at a time, and the two views of the player-value report."""
+"""The CSV reports from stored tables, and the two views of the player-value report."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.league import League
 from scoreloom.operators import players, reports
 from scoreloom.operators.facts import LINE_FIELDS
+from scoreloom.plans.publishing import player_totals, publish_from_responses
 from scoreloom.sources.tables import save_csv
-from scoreloom.sources.workspace import materialize
+from scoreloom.sources.workspace import fresh_folder, materialize
 
 DEFAULT_OWNER = "Velvet Otters"
 
@@ -47,12 +48,21 @@ def report_full_stats(spark: SparkSession, data_dir: str, output: str | None = N
 def report_season_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the provider's season rates and value, with counted playing time and roster owner."""
     league = League.from_tables(spark, data_dir)
-    counted = ["name", "team_name", "abbrev", "match_id", "games"]
-    played = materialize(league.appearances().select(counted))
+    played = league.appearances()
     report = reports.season_rates(played, league.season_values, league.table("rosters"))
     return save_csv(report, output)
 
 
+def league_reports_from_responses(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Apply the sound raw responses, publish all five reports, and total them by player."""
+    league = League.from_tables(spark, data_dir)
+    output = output or fresh_folder(spark, "reports")
+    shelf = publish_from_responses(league.table("feed_responses"), league, output, max_broken=None)
+    return player_totals(shelf)
+
+
 def available_players(spark: SparkSession, data_dir: str, owner: str = DEFAULT_OWNER) -> DataFrame:
     """The players that one owner can field, own picks and free agents, with their value."""
     return players.available_to(League.from_tables(spark, data_dir).season_values, owner)

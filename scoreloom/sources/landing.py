@@ -1,25 +1,40 @@
 """A landing folder: the provider's JSON responses and the hand-kept CSV lists, as files.
 
-Each input is a file or a folder of files, called ``NAME.json`` or ``NAME.csv`` after its table.
-JSON files hold one response per line, which lets Spark split them. Match and map documents may
-carry ``fetch_id`` and ``fetched_at`` beside their own fields, to tell several downloads apart. A
-line that is cut off or is an error message is passed over.
+Each input is a file or a folder of files, called ``NAME.json`` or ``NAME.csv`` after its table. A
+JSON file holds one response per line, which lets Spark split it, or else a single response in any
+layout. Match and map documents may carry ``fetch_id`` and ``fetched_at`` beside their own fields,
+to tell several downloads apart.
 """
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.parsing import is_blank_json
+from scoreloom.functions.parsing import is_blank_json, is_one_json_object, parse_json
+from scoreloom.operators.joins import broadcast_if_small
 from scoreloom.sources import files, schemas
+from scoreloom.sources.responses import page_entries
 from scoreloom.sources.tables import read_csv
+from scoreloom.sources.workspace import materialize, materialize_measured
 
 INPUTS = [*schemas.FEEDS, *schemas.SHEETS]
+# A response that spans lines is read in one piece. A larger file must have one response per line.
+MAX_RESPONSE_BYTES = 256 << 20
 
 
 class UnusableInput(Exception):
-    """A landing folder lacks an input, or has one in the wrong format."""
+    """An input is missing, or cannot be trusted."""
+
+
+class BrokenResponses(UnusableInput):
+    """Some responses are cut off or are error messages. They are listed in ``quarantine``."""
+
+    def __init__(self, count: int, quarantine: str):
+        super().__init__(f"{count} broken responses; they are listed in {quarantine}")
+        self.count = count
+        self.quarantine = quarantine
 
 
 def input_path(folder: str, name: str) -> str:
@@ -27,46 +42,93 @@ def input_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.{'csv' if name in schemas.SHEETS else 'json'}"
 
 
-def require_inputs(spark: SparkSession, folder: str) -> None:
-    """Raise ``UnusableInput`` if an input is missing, or has text but not one readable response."""
-    paths = {name: input_path(folder, name) for name in INPUTS}
-    missing = [path for path in paths.values() if not files.exists(spark, path)]
-    if missing:
-        raise UnusableInput(f"Missing inputs: {', '.join(missing)}")
-    for name in schemas.FEEDS:
-        readable = _responses(spark, paths[name], name, schemas.TABLES[name]).dropna("all")
-        if readable.isEmpty() and _has_text(spark, paths[name]):
-            raise UnusableInput(f"{paths[name]} does not hold one JSON response per line.")
-
-
-def read_input(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    """Read one input in the shape of its stored table."""
-    path = input_path(folder, name)
-    if name in schemas.SHEETS:
-        return read_csv(spark, path, schema)
-    responses = _responses(spark, path, name, schema)
-    if name in schemas.DOCUMENT_FEEDS:
-        return responses
-    page = schemas.LIST_FEEDS[name].envelope
-    records = responses.select(F.explode(page).alias("record")).dropna()
-    # The cast gives the provider's fields the table's names, position by position.
-    return records.select(F.col("record").cast(f"struct<{schema}>")).select("record.*")
-
-
-def fingerprint(spark: SparkSession, folder: str) -> str:
-    """A short text that changes when any input file does. No content is read."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = reduce(DataFrame.union, [reader.load(input_path(folder, name)) for name in INPUTS])
-    stamp = F.xxhash64("path", "length", "modificationTime")
-    count, digest = listing.agg(F.count("*"), F.bit_xor(stamp)).first()
-    return f"{count}:{digest}"
-
-
-def _responses(spark: SparkSession, path: str, name: str, schema: str) -> DataFrame:
-    if feed := schemas.LIST_FEEDS.get(name):
-        schema = f"{feed.envelope} array<struct<{feed.record}>>"
-    return spark.read.schema(schema).json(path)
-
-
-def _has_text(spark: SparkSession, path: str) -> bool:
-    return not spark.read.text(path).where(~is_blank_json(F.col("value"))).isEmpty()
+class Landing:
+    """The named inputs of a folder. Opening it raises ``UnusableInput`` if one is missing."""
+
+    def __init__(self, spark: SparkSession, folder: str, inputs: Sequence[str] = INPUTS):
+        self._spark = spark
+        self._paths = {name: input_path(folder, name) for name in inputs}
+        if missing := [path for path in self._paths.values() if not files.exists(spark, path)]:
+            raise UnusableInput(f"Missing inputs: {', '.join(missing)}")
+
+    def read(self, name: str, schema: str) -> DataFrame:
+        """One input in the shape of its stored table. Look at :meth:`broken` before trusting it."""
+        if name in schemas.SHEETS:
+            return read_csv(self._spark, self._paths[name], schema)
+        responses = self._responses(name)
+        if name in self._irregular_feeds:
+            responses = responses.where(is_one_json_object(F.col("text")))
+        if name in schemas.DOCUMENT_FEEDS:
+            # Unpacking a one-entry list parses each text once, however many fields are used.
+            return responses.select(F.inline(F.array(parse_json("text", schema))))
+        feed = schemas.LIST_FEEDS[name]
+        page = parse_json("text", f"{feed.envelope} array<struct<{feed.record}>>")[feed.envelope]
+        records = responses.select(F.explode(page).alias("record")).dropna()
+        # The cast gives the provider's fields the table's names, position by position.
+        return records.select(F.col("record").cast(f"struct<{schema}>")).select("record.*")
+
+    def broken(self) -> DataFrame:
+        """The ``feed``, ``file``, ``text`` and ``reason`` of each response that is of no use.
+
+        The reason is ``malformed``, or ``no_payload`` for a page without its list of records.
+        """
+        judged = [_faults(self._responses(name), name) for name in self._irregular_feeds]
+        return reduce(DataFrame.unionByName, judged, self._suspects[0].limit(0))
+
+    def fingerprint(self) -> str:
+        """A short text that changes when any input file does. No content is read."""
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load([files.literal(path) for path in self._paths.values()])
+        stamp = F.xxhash64("path", "length", "modificationTime")
+        count, digest = listing.agg(F.count("*"), F.bit_xor(stamp)).first()
+        return f"{count}:{digest}"
+
+    def _responses(self, name: str) -> DataFrame:
+        """Each file that is one response over several lines, and each line of the other files."""
+        lines = self._texts(name)
+        if name not in self._irregular_feeds:
+            return lines
+        whole, their_files = self._whole_files
+        others = lines.join(their_files, "file", "left_anti")
+        return others.unionByName(whole.where(F.col("feed") == name))
+
+    @property
+    def _irregular_feeds(self) -> list[str]:
+        return self._suspects[1]
+
+    @cached_property
+    def _suspects(self) -> tuple[DataFrame, list[str]]:
+        """The lines that are no sound response on their own, and the feeds that have such lines."""
+        feeds = [name for name in self._paths if name in schemas.FEEDS]
+        faults = reduce(DataFrame.union, [_faults(self._texts(name), name) for name in feeds])
+        lines, found = materialize_measured(faults, feeds=F.collect_set("feed"))
+        return lines, sorted(found["feeds"])
+
+    @cached_property
+    def _whole_files(self) -> tuple[DataFrame, DataFrame]:
+        """The responses that span the lines of a file, and those files."""
+        path_bytes = 64 + F.octet_length("file")
+        suspects = broadcast_if_small(self._suspects[0].select("file").distinct(), path_bytes)
+        contents = [self._texts(name, whole=True) for name in self._irregular_feeds]
+        whole = materialize(
+            reduce(DataFrame.union, contents)
+            .join(suspects, "file", "left_semi")
+            .where(is_one_json_object(F.col("text")))
+        )
+        return whole, broadcast_if_small(whole.select("file"), path_bytes)
+
+    def _texts(self, name: str, whole: bool = False) -> DataFrame:
+        texts = self._spark.read.text(files.literal(self._paths[name]), wholetext=whole)
+        text = F.col("value")
+        if whole:
+            texts = texts.where(F.col("_metadata.file_size") <= MAX_RESPONSE_BYTES)
+            text = F.ltrim(text, F.lit("\ufeff"))
+        filled = texts.where(~is_blank_json(text))
+        return filled.select(F.lit(name), "_metadata.file_path", text).toDF("feed", "file", "text")
+
+
+def _faults(responses: DataFrame, feed: str) -> DataFrame:
+    reason = F.when(~is_one_json_object(F.col("text")), "malformed")
+    if feed in schemas.LIST_FEEDS:
+        reason = reason.when(page_entries(F.col("text"), feed).isNull(), "no_payload")
+    return responses.withColumn("reason", reason).dropna(subset="reason")

@@ -16,6 +16,9 @@ RATES = [
 # Every download is stamped. Of two downloads, the greater in this order is the newer.
 DELIVERY = "fetch_id bigint, fetched_at timestamp_ntz"
 DELIVERY_ORDER = ["fetched_at", "fetch_id"]
+# The same for the lines of uploaded sheets.
+UPLOAD_LINE = "upload_id bigint, uploaded_at timestamp_ntz, line_no int"
+UPLOAD_ORDER = ["uploaded_at", "upload_id", "line_no"]
 
 
 def _map_document(player: str) -> str:
@@ -62,6 +65,8 @@ MAP_READINGS = f"{DELIVERY}, {_MAP_READINGS}"
 MAP_STAMPS = f"{DELIVERY}, esports_match_id bigint, game_number int"
 MAP_PLAYERS = f"{DELIVERY}, {_map_document('esports_player_id bigint')}"
 MAP_HEROES = f"{DELIVERY}, {_map_document('heroes array<struct<name string>>')}"
+_PLAYER_PICKS = "esports_player_id bigint, heroes array<struct<name string>>"
+MAP_LINEUPS = f"{DELIVERY}, {_map_document(_PLAYER_PICKS)}"
 
 
 @dataclass(frozen=True)

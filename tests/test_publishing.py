@@ -6,14 +6,31 @@ from datetime import datetime
 
 import pytest
 
-from scoreloom import sql
+from scoreloom import League, sql
 from scoreloom.cli import main
 from scoreloom.plans.catalog import JOBS
-from scoreloom.plans.publishing import REPORTS, control_totals, publish_reports
-from scoreloom.sources.landing import UnusableInput
+from scoreloom.plans.publishing import (
+    REPORTS,
+    control_totals,
+    player_totals,
+    publish_from_responses,
+    publish_reports,
+)
+from scoreloom.sources.landing import BrokenResponses
 from scoreloom.sources.shelf import ReportShelf
+from scoreloom.sources.updates import updated_table
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.seasons import awkward_season, detail, worked_season, write_season, write_table
+from tests.seasons import (
+    awkward_season,
+    detail,
+    document,
+    line,
+    player,
+    response,
+    worked_season,
+    write_season,
+    write_table,
+)
 
 ENVELOPES = {
     "season_stats": "data",
@@ -116,14 +133,80 @@ def test_a_missing_input_fails_before_anything_is_written(tmp_path, capsys):
     assert not (tmp_path / "out").exists()
 
 
-def test_an_indented_response_is_refused_rather_than_read_as_empty(spark, tmp_path):
-    season = worked_season()
-    landing = land(tmp_path / "landing", season)
-    indented = json.dumps({"content": season["player_list"]}, indent=2)
-    (tmp_path / "landing" / "player_list.json").write_text(indented)
-    with pytest.raises(UnusableInput, match="player_list.json"):
-        publish_reports(spark, landing, str(tmp_path / "out"))
-    assert not (tmp_path / "out").exists()
+def test_broken_responses_are_quarantined_and_keep_the_old_reports_published(spark, tmp_path):
+    landing, output = land(tmp_path / "landing", worked_season()), str(tmp_path / "out")
+    shelf = publish_reports(spark, landing, output)
+    edition = shelf.path(REPORTS[0])
+    players = tmp_path / "landing" / "player_list.json"
+    first_page, second_page = players.read_text().splitlines()
+    # Damaged on purpose: a page is cut off, and an error message has landed twice.
+    cut_off, error = first_page[:-9], '{"error": "made up"}'
+    players.write_text("\n".join([cut_off, error, "", second_page, error]))
+
+    with pytest.raises(BrokenResponses, match="3 broken") as refused:
+        publish_reports(spark, landing, output)
+    assert shelf.path(REPORTS[0]) == edition and shelf.read("report_full_stats").count() == 13
+    assert_rows(
+        spark.read.parquet(refused.value.quarantine).drop("file"),
+        [("player_list", cut_off, "malformed"), *[("player_list", error, "no_payload")] * 2],
+    )
+
+    publish_reports(spark, landing, output, max_broken=3)
+    assert shelf.left_out() == 3
+    assert_rows(shelf.read("report_full_stats").select("name"), [("CY",)])
+
+
+def test_player_values_need_only_their_two_inputs_in_any_layout(spark, tmp_path, capsys):
+    season, landing, output = worked_season(), tmp_path / "landing", tmp_path / "out"
+    tables, landed = write_season(tmp_path / "tables", **season), tmp_path / "all"
+    land(landed, season)
+    first_page, second_page = (landed / "season_stats.json").read_text().splitlines()
+    pages = landing / "season_stats.json"
+    pages.mkdir(parents=True)
+    (pages / "lines.json").write_text(first_page)
+    (landing / "draft_picks.csv").write_text((landed / "draft_picks.csv").read_text())
+    indented = "\ufeff" + json.dumps(json.loads(second_page), indent=2)
+    command = ["value", "--input", str(landing), "--output", str(output), "--owner", "Owner1"]
+
+    (pages / "indented.json").write_text(indented[:-1])
+    with pytest.raises(SystemExit):
+        main(command)
+    assert "broken responses" in capsys.readouterr().err and not output.exists()
+
+    (pages / "indented.json").write_text(indented)
+    main(command)
+    shelf = ReportShelf(spark, str(output))
+    values = shelf.read("report_player_value")
+    assert_matches_sql(values, tables, sql.statement("report_player_value"))
+    assert_rows(shelf.read("available_players").select("name"), [("ANN",), ("ZED",)])
+
+
+def test_raw_responses_replace_records_and_documents_unless_they_are_older(spark, tmp_path):
+    def map_response(fetch_id, match_id, damage, hour):
+        body = document(0, match_id, 1, line(10, "h1", damage=damage))
+        return response(fetch_id, "map_stats", body | {"fetched_at": None}, hour=hour)
+
+    renamed = {"content": [player(11, "Old", 1), player(11, "Rob", 1), player(None, "Nobody", 1)]}
+    raw = [
+        response(1, "player_list", json.dumps(renamed, indent=2), hour=2),
+        response(2, "player_list", {"content": [player(11, "Stale", 1), player(20, "Cy")]}, hour=1),
+        map_response(3, 102, damage=50_000, hour=0),
+        map_response(4, 100, damage=99_000, hour=-1),
+        response(5, "team_list", "<made up>"),
+    ]
+    season = worked_season() | {"feed_responses": raw * 2}
+    league = League.from_tables(spark, write_season(tmp_path / "tables", **season))
+    responses, output = league.table("feed_responses"), str(tmp_path / "out")
+    with pytest.raises(BrokenResponses, match="1 broken"):
+        publish_from_responses(responses, league, output)
+
+    shelf = publish_from_responses(responses, league, output, max_broken=None)
+    totals = player_totals(shelf).where("report = 'report_fantasy_season'").drop("report")
+    assert_rows(totals, [("ANN", 1, 61.0), ("ROB", 1, 16.0)])
+    updated = League.from_tables(spark, shelf.tables())
+    for feed in ("player_list", "map_stats"):
+        table = updated.table(feed)
+        assert_rows(updated_table(table, responses, feed), table.collect())
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):

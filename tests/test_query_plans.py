@@ -1,13 +1,18 @@
 """The properties of the physical plans that large inputs depend on."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from scoreloom import League
+from scoreloom.operators import audits, owners, reports
 from scoreloom.operators.joins import skew_join
 from scoreloom.plans import competition, scoring
-from scoreloom.plans.publishing import league_reports
+from scoreloom.plans.publishing import REPORTS, LeagueReports
 from scoreloom.sources import responses
+from scoreloom.sources.workspace import materialize
+from tests.seasons import worked_season, write_season
 
 
 def plan_of(frame):
@@ -41,16 +46,41 @@ def test_ingestion_filters_at_the_scan_and_checks_and_parses_a_body_once(spark,
     landed = League.from_tables(spark, awkward_dir).table("feed_responses")
     plan = plan_of(responses.documents(landed, "map_stats"))
     assert "EqualTo(feed,map_stats)" in plan and "EqualTo(http_status,200)" in plan
-    assert plan.count("from_json(") == 2
+    parsing, checking = plan.split("Union")
+    # Single and repeated deliveries take a branch each, and only the repeated ones are shuffled.
+    assert parsing.count("from_json(") == 1
+    assert re.sub("FileScan.*", "", checking).count("from_json(") == 2
+    assert checking.count("Exchange hashpartitioning") == 1 and "Sort" not in plan
 
 
 def test_reports_need_no_python_broadcast_product_or_single_task(spark, awkward_dir):
-    for report in league_reports(League.from_tables(spark, awkward_dir)).values():
+    available = LeagueReports(League.from_tables(spark, awkward_dir))
+    for plan in [plan_of(available[name]) for name in REPORTS]:
         for operator in ["Python", "Broadcast", "CartesianProduct", "SinglePartition"]:
-            assert operator not in plan_of(report)
+            assert operator not in plan
+
+
+def test_the_weekly_report_reads_each_lookup_once_and_can_spill_every_join(spark, awkward_dir):
+    league = League.from_tables(spark, awkward_dir)
+    played = materialize(league.appearances("hero", "points"))
+    context = reports.week_context(played, league.table("season_stats"), league.table("rosters"))
+    plan = plan_of(reports.fantasy_weekly(played, context))
+    assert plan.count("season_stats.parquet") == plan.count("rosters.parquet") == 1
+    assert plan.count("Exchange") <= 22 and plan.count("FileScan") <= 8
+    assert "ShuffledHashJoin" not in plan
+
+
+def test_the_rollup_copies_only_rows_that_are_already_summed(spark, awkward_dir):
+    above, below = plan_of(competition.points_rollup(spark, awkward_dir)).split("Expand")
+    assert below.index("HashAggregate") < below.index("Window")
 
 
-def test_a_hot_key_is_split_even_between_two_aggregates_by_that_key(spark, configure):
+def test_match_totals_read_the_documents_once(spark, awkward_dir):
+    assert plan_of(scoring.match_totals(spark, awkward_dir)).count("map_stats.parquet") == 1
+
+
+@pytest.fixture
+def small_skew_limits(configure):
     configure(
         {
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -58,8 +88,46 @@ def test_a_hot_key_is_split_even_between_two_aggregates_by_that_key(spark, confi
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    rows = spark.range(20_000, numPartitions=8).withColumn("key", F.least("id", F.lit(500)))
-    joined = skew_join(rows, rows.groupBy("key").agg(F.max("id").alias("top")), "key")
+
+
+@pytest.fixture
+def crowd(spark):
+    """Rows of which nearly all have the ``key`` 500."""
+    return spark.range(20_000, numPartitions=8).withColumn("key", F.least("id", F.lit(500)))
+
+
+@pytest.mark.usefixtures("small_skew_limits", "many_partitions")
+def test_the_dropped_lines_audit_splits_a_player_who_is_in_most_maps(spark, awkward_dir, crowd):
+    league = League.from_tables(spark, awkward_dir)
+    lines = crowd.selectExpr("id AS match_id", "1 AS game", "key AS player_id", "1D AS points")
+    lookups = [league.matches, league.schedule, league.table("player_list"), league.directory]
+    audit = audits.dropped_lines(lines, *lookups)
+    assert sum(row.lines for row in audit.collect()) == 20_000
+    assert re.search(r"Join\(skew=true\) \[player_id", plan_of(audit))
+
+
+@pytest.mark.usefixtures("small_skew_limits", "many_partitions")
+def test_line_ups_split_a_player_whom_most_owners_hold(crowd):
+    ownership = crowd.selectExpr("string(key) AS name", "string(id) AS fantasy_team")
+    players = crowd.where("id <= 500").selectExpr("string(id) AS name")
+    scores = players.withColumns({"tag": F.lit("S1W1"), "points": F.lit(1.0)})
+    lineups = owners.best_lineups(scores, ownership, players.withColumn("role", F.lit("tank")))
+    assert len(lineups.collect()) == 20_000
+    assert plan_of(lineups).count("Join(skew=true) [name") == 2
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_season_report_spreads_a_name_with_very_many_owners(spark, tmp_path):
+    rosters = [{"player": "Ann", "fantasy_team": f"Owner{number}"} for number in range(30_000)]
+    folder = write_season(tmp_path, **worked_season() | {"rosters": rosters})
+    report = LeagueReports(League.from_tables(spark, folder))["report_fantasy_season"]
+    tasks = dict(report.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(tasks.values()) == 30_002 and max(tasks.values()) < 10_000
+
+
+@pytest.mark.usefixtures("small_skew_limits")
+def test_a_hot_key_is_split_even_between_two_aggregates_by_that_key(crowd):
+    joined = skew_join(crowd, crowd.groupBy("key").agg(F.max("id").alias("top")), "key")
     gaps = joined.groupBy("key").agg(F.sum(F.col("top") - F.col("id")))
     assert dict(gaps.collect()) == dict.fromkeys(range(500), 0) | {500: sum(range(19_500))}
     assert "skew=true" in plan_of(gaps)
