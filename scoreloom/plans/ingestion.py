@@ -60,7 +60,7 @@ def load_calendar_sheets(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the uploaded calendar files as typed, validated lines."""
-    return save_table(sheets.calendar_lines(_uploads(spark, data_dir)), output)
+    return save_table(sheets.calendar_lines(_uploads(spark, data_dir)).drop("uploaded_at"), output)
 
 
 def load_draft_sheets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ def calendar_lines(uploads: DataFrame) -> DataFrame:
     lines = _lines(uploads, "calendar", ["match_id", "stage", "week", "tag"]).select(
         "upload_id",
         "line_no",
+        "uploaded_at",
         whole_number("match_id", "bigint").alias("match_id"),
         whole_number("stage", "int").alias("stage"),
         whole_number("week", "int").alias("week"),

@@ -1,17 +1,16 @@
 """The fact table, partitioned by scoring week."""
 
-from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.matches import utc_literal
 from scoreloom.league import League
-from scoreloom.operators.facts import FACT_KEY
+from scoreloom.operators.facts import FACT_KEY, PLAYER_WEEK, match_totals, weekly_scores
 from scoreloom.operators.joins import skew_join
-from scoreloom.sources.schemas import STATS
+from scoreloom.sources.schemas import STATS, TABLES, UPLOAD_LINE, UPLOAD_ORDER
 from scoreloom.sources.workspace import materialize
-from scoreloom.stores.table import StoredTable, by_week
+from scoreloom.stores.table import StoredTable, by_range, by_week
 
 _SCHEMA = (
     "player_id bigint, match_id bigint, game int, hero string, tag string, team_id bigint, "
@@ -24,50 +23,88 @@ _UNCHANGED_WITHIN = 1e-6
 
 
 class FactStore:
-    """Stored facts that follow new downloads. A new calendar or player list needs a rebuild."""
+    """Stored facts that follow new downloads and corrections of the calendar.
+
+    Corrections are kept beside the facts and override the league's calendar from then on. Any other
+    change to the calendar, or a new player list, needs a rebuild.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path, _SCHEMA, by_week())
+        corrections = f"{TABLES['match_calendar']}, {UPLOAD_LINE}"
+        self._corrections = StoredTable(spark, f"{path}/calendar", corrections, by_range("id"))
 
     def rebuild(self, league: League) -> None:
         """Replace the table with the facts of the whole season."""
-        self._table.overwrite(league.facts)
+        self._table.overwrite(self._corrected(league).facts)
 
-    def refresh(self, league: League, since: datetime) -> DataFrame:
-        """Rescore the matches with a download at or after ``since``, a zone-less UTC time.
+    def refresh(self, league: League, arrived: League) -> DataFrame:
+        """Rescore the matches that the ``arrived`` downloads are about, however old their stamps.
 
-        Only their weeks are rewritten. Returns, per tag, the rows before and after, how many were
-        inserted, deleted and updated, and the points afterwards.
+        ``league`` has all downloads, those included. Only the matches' weeks are rewritten.
+        Returns, per tag, the rows before and after, how many were inserted, deleted and updated,
+        and the points afterwards.
         """
-        touched = materialize(_matches_fetched_since(league, since))
-
-        def of_touched(rows: DataFrame, column: str = "match_id") -> DataFrame:
-            return skew_join(rows, touched.toDF(column), column, "left_semi")
-
-        rescored = league.narrowed(
-            match_details=lambda rows: of_touched(rows, _MATCH_COLUMNS["match_details"]),
-            map_stats=lambda rows: of_touched(rows, _MATCH_COLUMNS["map_stats"]),
-        )
-        before = self.read()
-        weeks = self._table.partitions_of(of_touched(league.fixtures))
-        kept = self._table.read(weeks).join(touched, "match_id", "left_anti")
-        self._table.replace_partitions(weeks, kept.unionByName(rescored.facts))
+        details, maps = (arrived.table(name).select(key) for name, key in _MATCH_COLUMNS.items())
+        touched = materialize(details.union(maps).toDF("match_id").dropna().distinct())
+        league, before = self._corrected(league), self.read()
+        self._rescore(league, touched, _of_matches(league.fixtures, touched))
         after = self.read()
-        changes = _count_changes(of_touched(before), of_touched(after))
+        changes = _count_changes(_of_matches(before, touched), _of_matches(after, touched))
         return materialize(_week_summary(after, changes))
 
+    def correct_calendar(self, league: League, calendar_lines: DataFrame) -> None:
+        """Move each match to the week of its last valid uploaded line. Uploads may come late.
+
+        Only the weeks that those matches leave or enter are rewritten.
+        """
+        offered = materialize(calendar_lines.where("valid").withColumnRenamed("match_id", "id"))
+        partitions = self._corrections.partitions_of(offered)
+        self._corrections.keep_newest(partitions, offered, ["id"], UPLOAD_ORDER)
+        touched = materialize(offered.select("id").toDF("match_id").distinct())
+        league = self._corrected(league)
+        placed = self.read().select("match_id", "tag").union(league.calendar_weeks)
+        self._rescore(league, touched, _of_matches(placed.distinct(), touched))
+
     def read(self) -> DataFrame:
         """The facts as they are now."""
         return self._table.read()
 
+    def _rescore(self, league: League, touched: DataFrame, tags: DataFrame) -> None:
+        rescored = league.narrowed(
+            **{
+                table: partial(_of_matches, matches=touched, column=column)
+                for table, column in _MATCH_COLUMNS.items()
+            }
+        )
+        weeks = self._table.partitions_of(tags)
+        self._table.replace_keys(touched, rescored.facts, weeks)
+
+    def _corrected(self, league: League) -> League:
+        corrections = self._corrections.read().drop(*UPLOAD_ORDER)
+        return league.narrowed(
+            match_calendar=lambda rows: rows.join(corrections, "id", "left_anti").union(corrections)
+        )
 
-def _matches_fetched_since(league: League, since: datetime) -> DataFrame:
-    is_new = F.col("fetched_at") >= utc_literal(since)
-    details, maps = [
-        league.table(table).where(is_new).select(F.col(column).alias("match_id"))
-        for table, column in _MATCH_COLUMNS.items()
+
+def restated_scores(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each player's weekly score in two versions of the facts, and the ``change`` between them."""
+    earlier, later = F.col("points_before"), F.col("points_after")
+    change = (
+        F.when(earlier.isNull(), "added")
+        .when(later.isNull(), "removed")
+        .when(F.abs(later - earlier) > _UNCHANGED_WITHIN, "revised")
+        .otherwise("kept")
+    )
+    scores = [
+        weekly_scores(match_totals(facts)).withColumnRenamed("points", name)
+        for facts, name in [(before, "points_before"), (after, "points_after")]
     ]
-    return details.union(maps).dropna().distinct()
+    return scores[0].join(scores[1], PLAYER_WEEK, "full").withColumn("change", change)
+
+
+def _of_matches(rows: DataFrame, matches: DataFrame, column: str = "match_id") -> DataFrame:
+    return skew_join(rows, matches.toDF(column), column, "left_semi")
 
 
 def _count_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from scoreloom.operators import maps
 from scoreloom.operators.maps import MAP_KEY
 from scoreloom.sources import schemas
 from scoreloom.sources.workspace import cached
-from scoreloom.stores.table import StoredTable, by_runs
+from scoreloom.stores.table import StoredTable, by_range
 
 _RECENCY = ["fetched_at", "is_merged", "fetch_id"]
 _LINE_FIELDS = {
@@ -31,7 +31,7 @@ class LineStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, weights: Weights = STANDARD):
-        self.table = StoredTable(spark, path, _SCHEMA, by_runs("match_id"))
+        self.table = StoredTable(spark, path, _SCHEMA, by_range("match_id"))
         self._weights = weights
 
     def start(self, deliveries: DataFrame) -> None:
@@ -54,10 +54,9 @@ class LineStore:
         origin = F.when(F.col("is_merged"), "merged").otherwise("stored")
         return self.table.read().select(*MAP_KEY, F.inline("lines"), origin.alias("origin"))
 
-    def read_by_match(self, partitions: list[str]) -> DataFrame:
-        """The lines of some partitions, with each match's maps brought together beforehand."""
-        together = self.table.read(partitions).repartition("match_id")
-        return together.select(*MAP_KEY, F.inline("lines"))
+    def read_matches(self, matches: DataFrame, partitions: list[str]) -> DataFrame:
+        """The lines of each ``match_id`` in ``matches``, which lie in the given partitions."""
+        return self.table.read_keys(matches, partitions).select(*MAP_KEY, F.inline("lines"))
 
     def _scored(self, documents: DataFrame, is_merged: bool) -> DataFrame:
         lines = maps.hero_lines(documents, weights=self._weights)

@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.operators.selection import latest
+from scoreloom.sources.schemas import UPLOAD_LINE, UPLOAD_ORDER
 from scoreloom.sources.workspace import cached
 from scoreloom.stores.table import StoredTable, by_hash
 
-_SCHEMA = "player string, fantasy_team string, upload_id bigint"
+_SCHEMA = f"player string, fantasy_team string, {UPLOAD_LINE}"
 
 
 class RosterStore:
-    """Each upper-cased player's owner, with the upload that decided it, if any."""
+    """Each upper-cased player's owner, with the upload that decided it, if any.
+
+    A released player keeps a row without an owner, which turns older moves away.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path, _SCHEMA, by_hash("player"))
@@ -22,18 +26,16 @@ class RosterStore:
         self._table.overwrite(by_player.agg(F.min("fantasy_team").alias("fantasy_team")))
 
     def apply(self, moves: DataFrame) -> None:
-        """Sign, trade or delete each player as their last move says.
-
-        The moves of one call may be in any order, but must not be older than an earlier call's.
-        """
+        """Sign, trade or release each player as their last move says. Moves may come late."""
         valid = moves.where(F.col("action") != "invalid")
-        with cached(latest(valid, ["player"], ["uploaded_at", "upload_id", "line_no"])) as deciding:
-            assigned = deciding.where(F.col("action") == "assign")
-            self._table.replace_keys(deciding.select("player"), assigned)
+        with cached(latest(valid, ["player"], UPLOAD_ORDER)) as deciding:
+            partitions = self._table.partitions_of(deciding)
+            self._table.keep_newest(partitions, deciding, ["player"], UPLOAD_ORDER)
 
     def read(self) -> DataFrame:
         """The rosters as they are now."""
-        return self._table.read()
+        owned = self._table.read().dropna(subset="fantasy_team")
+        return owned.select("player", "fantasy_team", "upload_id")
 
 
 def with_change(after: DataFrame, before: DataFrame) -> DataFrame:

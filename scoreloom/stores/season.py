@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scoreloom.operators.selection import latest
 from scoreloom.sources import schemas
 from scoreloom.sources.workspace import cached
-from scoreloom.stores.table import StoredTable, by_hash
+from scoreloom.stores.table import StoredTable, by_range
 
 _RECORD_ORDER = [*schemas.DELIVERY_ORDER, "pos"]
 _SCHEMA = f"{schemas.TABLES['season_stats']}, change string, {schemas.DELIVERY}, pos int"
@@ -16,7 +16,7 @@ class SeasonStore:
     """Season figures, each row with its download and its ``change`` since the start."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, _SCHEMA, by_hash("player_id"))
+        self._table = StoredTable(spark, path, _SCHEMA, by_range("player_id"))
 
     def start(self, season_stats: DataFrame) -> None:
         """Replace the table with the given figures, each player once."""

@@ -20,18 +20,20 @@ from scoreloom.sources.tables import empty_table
 
 @dataclass(frozen=True)
 class Layout:
-    """How many buckets a table has, and how many consecutive ids go into a bucket together."""
+    """How keys map to partitions: ranges of so many ids, or so many buckets of hashed names."""
 
-    buckets: int
-    run_length: int
+    range_width: int = 512
+    # Ranges beyond this number share partitions, which bounds the names that a job handles.
+    max_ranges: int = 4096
+    buckets: int = 16
 
     @classmethod
     def configured(cls, spark: SparkSession) -> Self:
-        """The session's layout for new tables; by default one bucket per core, and runs of 64."""
-        cores = str(spark.sparkContext.defaultParallelism)
+        """The session's layout for new tables."""
         return cls(
-            int(spark.conf.get("spark.scoreloom.buckets", cores)),
-            int(spark.conf.get("spark.scoreloom.runLength", "64")),
+            int(spark.conf.get("spark.scoreloom.rangeWidth", str(cls.range_width))),
+            int(spark.conf.get("spark.scoreloom.maxRanges", str(cls.max_ranges))),
+            int(spark.conf.get("spark.scoreloom.buckets", str(cls.buckets))),
         )
 
 
@@ -40,16 +42,23 @@ Partitioner = Callable[[Layout], Column]
 
 
 def by_hash(key: str) -> Partitioner:
-    """Spread the values of a key evenly over the buckets."""
-    return lambda layout: _bucket(F.col(key), layout)
+    """Spread the values of a key that has no useful order evenly over the buckets."""
+    return lambda layout: F.pmod(F.xxhash64(key), F.lit(layout.buckets)).cast("string")
 
 
-def by_runs(key: str) -> Partitioner:
-    """Spread runs of consecutive ids over the buckets.
+def by_range(key: str) -> Partitioner:
+    """One partition per range of ids, so that a growing table gets more and not larger ones.
 
-    Where ids are given out roughly in order of time, recent rows then lie in few buckets.
+    Where ids are given out roughly in order of time, a batch of recent rows touches only a few.
     """
-    return lambda layout: _bucket(F.expr(f"{key} div {layout.run_length}"), layout)
+    return lambda layout: F.expr(
+        f"string(pmod({key} div {layout.range_width}, {layout.max_ranges}))"
+    )
+
+
+def by_day(time: str) -> Partitioner:
+    """One partition per day of a zone-less time."""
+    return lambda layout: F.col(time).cast("date").cast("string")
 
 
 def by_week() -> Partitioner:
@@ -93,8 +102,12 @@ class StoredTable:
         paths = [f"{literal(self._path)}/copy={live[part]}/part={part}" for part in sorted(wanted)]
         return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
+    def read_keys(self, keys: DataFrame, partitions: list[str]) -> DataFrame:
+        """The rows that agree with a row of ``keys``, all of which lie in the given partitions."""
+        return self.read(partitions).join(keys, keys.columns, "left_semi")
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that the rows belong in; at most one name per bucket or week."""
+        """The partitions that the rows belong in; at most one name per range, bucket or period."""
         names = rows.select(self._partition.alias("part")).distinct()
         return [row.part for row in names.collect()]
 
@@ -114,28 +127,37 @@ class StoredTable:
         if partitions:
             self._commit(self._balanced(rows), partitions, batch_id)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace_keys(
+        self,
+        keys: DataFrame,
+        rows: DataFrame,
+        partitions: list[str] | None = None,
+        batch_id: int | None = None,
+    ) -> None:
         """Delete the rows that agree with a row of ``keys``, and insert ``rows`` in their place.
 
-        The key columns must decide the partition, and every new row must have one of the keys.
+        Every new row must have one of the keys. Unless the ``partitions`` that hold the keys are
+        given, the key columns must decide them.
         """
-        partitions = self.partitions_of(keys)
+        partitions = self.partitions_of(keys) if partitions is None else partitions
         kept = self.read(partitions).join(keys, keys.columns, "left_anti")
-        self.replace_partitions(partitions, kept.unionByName(rows.select(kept.columns)))
+        self.replace_partitions(partitions, kept.unionByName(rows.select(kept.columns)), batch_id)
 
     def keep_newest(
         self, partitions: list[str], rows: DataFrame, key: list[str], order: list[str]
     ) -> None:
-        """Merge rows, one per key, into a bucketed table; the greater in the order stays."""
-        if partitions:
-            # One shuffle, to a task per bucket, both pairs up the versions and lays out the files.
-            both = (
-                self._fitted(self.read(partitions))
-                .union(self._fitted(rows))
-                .withColumn("bucket", F.col("part").cast("int"))
-                .repartitionById(self._layout.buckets, "bucket")
-            )
-            self._commit(latest(both, ["bucket", *key], order).drop("bucket"), partitions)
+        """Merge rows into their partitions. Of those with one key, the greatest in the order stays.
+
+        Versions meet by key, so a large partition is merged by many tasks.
+        """
+        both = self._fitted(self.read(partitions)).union(self._fitted(rows))
+        self.replace_partitions(partitions, latest(both.drop("part"), key, order))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without rewriting any. If this fails, some of them may have been added."""
+        live = self._live_copies()
+        in_second_copy = {part for part, copy in live.items() if copy == 1}
+        self._record(live | self._write(self._balanced(rows), in_second_copy, "append"))
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
         complete = self._empty.unionByName(rows, allowMissingColumns=True)
@@ -151,21 +173,21 @@ class StoredTable:
     def _commit(self, rows: DataFrame, replaced: list[str], batch_id: int | None = None) -> None:
         live = self._live_copies()
         in_first_copy = {part for part, copy in live.items() if copy == 0}
+        untouched = {part: live[part] for part in live.keys() - set(replaced)}
+        self._record(untouched | self._write(rows, in_first_copy, "overwrite"), batch_id)
+
+    def _write(self, rows: DataFrame, to_second_copy: set[str], mode: str) -> dict[str, int]:
+        """Write each partition's rows to one of its copies, and say which partition went where."""
         written = Observation()
         (
-            rows.withColumn("copy", F.col("part").isin(in_first_copy).cast("int"))
+            rows.withColumn("copy", F.col("part").isin(to_second_copy).cast("int"))
             .observe(written, F.concat_ws(" ", F.collect_set("part")).alias("parts"))
-            .write.mode("overwrite")
+            .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("copy", "part")
             .parquet(self._path)
         )
-        untouched = {part: live[part] for part in live.keys() - set(replaced)}
-        rewritten = {part: int(part in in_first_copy) for part in written.get["parts"].split()}
-        self._journal.record(
-            {"layout": asdict(self._layout), "batch_id": batch_id, "live": untouched | rewritten}
-        )
-
+        return {part: int(part in to_second_copy) for part in written.get["parts"].split()}
 
-def _bucket(key: Column, layout: Layout) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(layout.buckets)).cast("string")
+    def _record(self, live: dict[str, int], batch_id: int | None = None) -> None:
+        self._journal.record({"layout": asdict(self._layout), "batch_id": batch_id, "live": live})

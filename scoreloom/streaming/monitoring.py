@@ -9,7 +9,7 @@ from scoreloom.operators.matches import detail_deliveries
 from scoreloom.sources import schemas
 from scoreloom.sources.schemas import DELIVERY_ORDER
 from scoreloom.sources.workspace import cached
-from scoreloom.stores.table import StoredTable, by_hash, by_runs
+from scoreloom.stores.table import StoredTable, by_day, by_range
 from scoreloom.streaming.job import LiveJob
 
 
@@ -25,7 +25,7 @@ class MatchStatus(LiveJob):
             f"match_id bigint, {schemas.DELIVERY}, status string, games int, "
             "first_played_at timestamp_ntz"
         )
-        self._statuses = StoredTable(spark, f"{folder}/statuses", schema, by_runs("match_id"))
+        self._statuses = StoredTable(spark, f"{folder}/statuses", schema, by_range("match_id"))
 
     def prepare(self, match_details: DataFrame) -> DataFrame:
         status = match_status("games")
@@ -60,7 +60,7 @@ class MatchCompleteness(LiveJob):
             f"{folder}/arrivals",
             "match_id bigint, game int, landed_at timestamp_ntz, "
             "detail struct<fetched_at timestamp_ntz, fetch_id bigint, games int>",
-            by_runs("match_id"),
+            by_range("match_id"),
         )
         self._matches = self._arrivals.companion(
             f"{folder}/matches",
@@ -78,15 +78,17 @@ class MatchCompleteness(LiveJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
+            touched = arrived.select("match_id").distinct()
             partitions = self._arrivals.partitions_of(arrived)
             merged = (
-                self._arrivals.read(partitions)
+                self._arrivals.read_keys(touched, partitions)
                 .unionByName(arrived)
                 .groupBy("match_id", "game")
                 .agg(F.min("landed_at").alias("landed_at"), F.max("detail").alias("detail"))
             )
-            self._arrivals.replace_partitions(partitions, merged)
-        self._matches.replace_partitions(partitions, _completeness(self._arrivals.read(partitions)))
+            self._arrivals.replace_keys(touched, merged, partitions)
+            judged = _completeness(self._arrivals.read_keys(touched, partitions))
+            self._matches.replace_keys(touched, judged, partitions)
 
     def read(self) -> DataFrame:
         return self._matches.read()
@@ -104,7 +106,7 @@ class HourlyFetches(LiveJob):
             f"{folder}/fetches",
             "hour_start timestamp_ntz, fetch_id bigint, match_id bigint, is_empty boolean, "
             "deliveries bigint",
-            by_hash("hour_start"),
+            by_day("hour_start"),
         )
         self._hours = self._fetches.companion(
             f"{folder}/hours",
@@ -123,17 +125,19 @@ class HourlyFetches(LiveJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
+            hours = arrived.select("hour_start").distinct()
             partitions = self._fetches.partitions_of(arrived)
             # Counts add up, so here a repeated batch has to be recognised by its number.
             if not self._fetches.has_batch(batch_id):
                 merged = (
-                    self._fetches.read(partitions)
+                    self._fetches.read_keys(hours, partitions)
                     .unionByName(arrived)
                     .groupBy("hour_start", "fetch_id", "match_id", "is_empty")
                     .agg(F.sum("deliveries").alias("deliveries"))
                 )
-                self._fetches.replace_partitions(partitions, merged, batch_id)
-        self._hours.replace_partitions(partitions, _hourly_traffic(self._fetches.read(partitions)))
+                self._fetches.replace_keys(hours, merged, partitions, batch_id)
+            traffic = _hourly_traffic(self._fetches.read_keys(hours, partitions))
+            self._hours.replace_keys(hours, traffic, partitions)
 
     def read(self) -> DataFrame:
         return self._hours.read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scoreloom.sources import files, responses, schemas
 from scoreloom.sources.tables import empty_table
 from scoreloom.sources.workspace import cached
-from scoreloom.stores.table import StoredTable, by_runs
+from scoreloom.stores.table import StoredTable, by_range
 from scoreloom.streaming.job import LiveJob
 
 QUARANTINE = "quarantine"
@@ -16,8 +16,8 @@ _ROUTED = f"{schemas.TABLES['feed_responses']}, verdict string, records int, tab
 class FeedRouter(LiveJob):
     """Appends each response to ``routed/table=FEED`` or ``routed/table=quarantine``.
 
-    A ledger says in which batch each fetch id first came. Unlike a streaming ``dropDuplicates``,
-    that lets the copies of a runaway download collapse before the shuffle.
+    An append-only ledger says in which batch each fetch id first came. Unlike a streaming
+    ``dropDuplicates``, that lets the copies of a runaway download collapse before the shuffle.
     """
 
     inputs = {"feed_responses": schemas.TABLES["feed_responses"]}
@@ -26,7 +26,7 @@ class FeedRouter(LiveJob):
         super().__init__(spark, folder)
         self._routed = f"{folder}/routed"
         self._ledger = StoredTable(
-            spark, f"{folder}/ledger", "fetch_id bigint, batch bigint", by_runs("fetch_id")
+            spark, f"{folder}/ledger", "fetch_id bigint, batch bigint", by_range("fetch_id")
         )
 
     def prepare(self, feed_responses: DataFrame) -> DataFrame:
@@ -48,7 +48,8 @@ class FeedRouter(LiveJob):
                 .partitionBy("table", "batch")
                 .parquet(self._routed)
             )
-            self._ledger.replace_partitions(partitions, earlier.union(new.select(earlier.columns)))
+            # A repeat may list its ids twice, which does no harm.
+            self._ledger.append(new)
 
     def routed(self) -> DataFrame:
         """All stored responses with their ``verdict`` and the ``table`` that they went to."""

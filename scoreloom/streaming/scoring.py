@@ -40,12 +40,14 @@ class MapPoints(LiveJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         partitions = self._lines.merge(batch)
-        by_player = self._lines.read_by_match(partitions).groupBy("match_id", "player_id")
+        touched = batch.select("match_id").distinct()
+        by_player = self._lines.read_matches(touched, partitions).groupBy("match_id", "player_id")
         scores = by_player.agg(
             F.count_distinct("game").alias("maps"),
             *[F.sum(measure).alias(measure) for measure in facts.MEASURES],
         )
-        self._scores.replace_partitions(partitions, scores)
+        with cached(touched):
+            self._scores.replace_keys(touched, scores, partitions)
 
     def read(self) -> DataFrame:
         return self._scores.read()
@@ -90,17 +92,22 @@ class WeeklyBest(LiveJob):
         return self._bests.read()
 
     def _rescore(self, touched: DataFrame, partitions: list[str]) -> None:
-        """Sum the touched matches again, then pick the bests of their weeks again."""
+        """Sum the touched matches again, and pick the bests of the players in them again."""
         fixtures = self._match_weeks.join(touched, "match_id", "left_semi")
         schedule = fixtures.join(self._details.read(partitions), "match_id")
-        lines = matches.of_played_maps(self._lines.read_by_match(partitions), schedule, "tag")
-        by_player = facts.sum_measures(lines, "match_id", "player_id", "tag")
-        scored = skew_join(by_player, self._directory, "player_id")
-
+        lines = self._lines.read_matches(touched, partitions)
+        counted = matches.of_played_maps(lines, schedule, "tag")
+        by_player = facts.sum_measures(counted, "match_id", "player_id", "tag")
         weeks = self._totals.partitions_of(fixtures)
-        kept = self._totals.read(weeks).join(touched, "match_id", "left_anti")
-        self._totals.replace_partitions(weeks, kept.unionByName(facts.match_totals(scored)))
-        self._bests.replace_partitions(weeks, facts.best_matches(self._totals.read(weeks)))
+
+        with cached(facts.match_totals(skew_join(by_player, self._directory, "player_id"))) as new:
+            others = self._totals.read(weeks).join(touched, "match_id", "left_anti")
+            changed = self._totals.read_keys(touched, weeks).unionByName(new)
+            players = changed.select(facts.PLAYER_WEEK).distinct()
+            contenders = others.join(players, facts.PLAYER_WEEK, "left_semi").unionByName(new)
+            # The bests go first: once the old totals are gone, a repeat could not tell whose fell.
+            self._bests.replace_keys(players, facts.best_matches(contenders), weeks)
+            self._totals.replace_keys(touched, new, weeks)
 
     @cached_property
     def _match_weeks(self) -> DataFrame:

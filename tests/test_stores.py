@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 
 from scoreloom import League, sql
 from scoreloom.functions.matches import utc_literal
-from scoreloom.sources import responses
-from scoreloom.stores.facts import FactStore
+from scoreloom.sources import responses, sheets
+from scoreloom.sources.workspace import materialize
+from scoreloom.stores.facts import FactStore, restated_scores
 from scoreloom.stores.lines import LineStore
 from scoreloom.stores.rosters import RosterStore
 from scoreloom.stores.season import SeasonStore
-from scoreloom.stores.table import Layout, StoredTable, by_hash, by_week
+from scoreloom.stores.table import Layout, StoredTable, by_hash, by_range, by_week
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.seasons import at, detail, document, line, worked_season, write_season
+from tests.seasons import at, detail, document, line, upload, week, worked_season, write_season
 
 SCHEMA = "tag string, value bigint"
 ROWS = [("S1W1", 1), ("s1w1", 2), ("S1W1 ", 3), ("", 4), ("../a=b", 5), ("x" * 400, 6)]
@@ -53,12 +54,46 @@ def test_updates_reuse_two_copies(table, tmp_path):
 
 def test_a_table_keeps_the_buckets_that_it_started_with(spark, tmp_path):
     rows = spark.createDataFrame(ROWS, SCHEMA)
-    StoredTable(spark, str(tmp_path), SCHEMA, by_hash("value"), Layout(2, 1)).overwrite(rows)
-    reopened = StoredTable(spark, str(tmp_path), SCHEMA, by_hash("value"), Layout(64, 1))
+    StoredTable(spark, str(tmp_path), SCHEMA, by_hash("value"), Layout(buckets=2)).overwrite(rows)
+    reopened = StoredTable(spark, str(tmp_path), SCHEMA, by_hash("value"), Layout(buckets=64))
     reopened.replace_keys(rows.select("value"), rows)
     assert_rows(reopened.read(), ROWS)
 
 
+def test_merging_recent_matches_leaves_most_files_alone(spark, tmp_path):
+    def deliveries(name, match_ids, damage, hour):
+        scored = line(1, "h", damage=damage)
+        played = [document(hour + i, i, 1, scored, hour=hour) for i in match_ids]
+        folder = write_season(tmp_path / name, map_stats=played)
+        return League.from_tables(spark, folder).map_deliveries()
+
+    store = LineStore(spark, str(tmp_path / "lines"))
+    store.start(deliveries("season", range(10_000), 1000, hour=0))
+    before = set(store.read().inputFiles())
+    store.merge(deliveries("recent", range(9_900, 10_000), 3000, hour=10_000))
+    assert len(before) >= 20 and len(before - set(store.read().inputFiles())) == 1
+    assert_rows(store.read().groupBy("points").count(), [(1.0, 9_900), (3.0, 100)])
+
+
+def test_a_large_partition_is_merged_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    wide_ranges = Layout(range_width=10**9)
+    table = StoredTable(spark, str(tmp_path), "id bigint, version int", by_range("id"), wide_ranges)
+    table.overwrite(spark.range(40_000).withColumn("version", F.lit(1)))
+    table.keep_newest(["0"], spark.range(9).withColumn("version", F.lit(2)), ["id"], ["version"])
+    assert len(table.read().inputFiles()) > 2
+    assert_rows(table.read().groupBy("version").count(), [(1, 39_991), (2, 9)])
+
+
+def test_appending_rewrites_no_file(spark, table):
+    table.replace_keys(table.read().select("tag").where("tag = ''"), table.read().where("tag = ''"))
+    before, added = set(table.read().inputFiles()), [("", 8), ("S1W1", 9), ("new", 10)]
+    table.append(spark.createDataFrame(added, SCHEMA))
+    assert before < set(table.read().inputFiles())
+    assert_rows(table.read(), ROWS + added)
+
+
 def test_season_upserts_can_come_late_and_twice(spark, awkward_dir, tmp_path):
     league, store = League.from_tables(spark, awkward_dir), SeasonStore(spark, str(tmp_path))
     store.start(league.table("season_stats"))
@@ -84,6 +119,48 @@ def test_applying_roster_moves_again_changes_nothing(spark, awkward_dir, tmp_pat
     assert_rows(store.read(), once)
 
 
+def test_an_older_upload_undoes_neither_a_trade_nor_a_release(spark, tmp_path):
+    uploads = [
+        upload(1, "rosters", "player,fantasyTeam\nann,New\nbob,", hour=2),
+        upload(2, "rosters", "player,fantasyTeam\nann,Old\nbob,Old\ncy,Old", hour=1),
+    ]
+    league = League.from_tables(spark, write_season(tmp_path / "season", sheet_uploads=uploads))
+    store = RosterStore(spark, str(tmp_path / "rosters"))
+    for upload_id in (1, 2):
+        store.apply(league.roster_moves.where(F.col("upload_id") == upload_id))
+    assert_rows(store.read(), [("ANN", "New", 1), ("CY", "Old", 2)])
+
+
+def test_calendar_corrections_move_matches_whatever_their_order_of_arrival(spark, tmp_path):
+    header, newer = "id,stage,week,tag\n", "102,1,1,S1W1\n102,2,1,S2W1\n105,2,1,S2W1\n100,1,2,x"
+    uploads = [
+        upload(1, "calendar", header + newer, hour=2),
+        upload(2, "calendar", header + "102,1,3,S1W3", hour=1),
+    ]
+    season = worked_season() | {"sheet_uploads": uploads}
+    league = League.from_tables(spark, write_season(tmp_path / "season", **season))
+    store = FactStore(spark, str(tmp_path / "facts"))
+    store.rebuild(league)
+    before = materialize(store.read())
+    first_week = {path for path in store.read().inputFiles() if "S1W1" in path}
+    lines = sheets.calendar_lines(league.table("sheet_uploads"))
+    for upload_id in (1, 2):
+        store.correct_calendar(league, lines.where(F.col("upload_id") == upload_id))
+
+    season["match_calendar"][2:] = [week(102, 2, 1), week(105, 2, 1)]
+    corrected = write_season(tmp_path / "corrected", **season)
+    assert_matches_sql(store.read(), corrected, sql.statement("scored_facts"))
+    assert first_week < set(store.read().inputFiles())
+    assert_rows(
+        restated_scores(before, store.read()).where("name = 'ANN'"),
+        [
+            ("ANN", "S1W1", 11.0, 11.0, "kept"),
+            ("ANN", "S1W2", 2.0, None, "removed"),
+            ("ANN", "S2W1", None, 26.0, "added"),
+        ],
+    )
+
+
 def test_a_refresh_rewrites_only_touched_weeks_and_reports_what_changed(spark, tmp_path):
     season = worked_season()
     season["match_details"] += [
@@ -93,19 +170,20 @@ def test_a_refresh_rewrites_only_touched_weeks_and_reports_what_changed(spark, t
     season["map_stats"] += [document(20, 103, 2, line(11, "h3", damage=500), hour=6)]
     league = League.from_tables(spark, write_season(tmp_path / "season", **season))
     store = FactStore(spark, str(tmp_path / "facts"))
-    store.rebuild(_before(league, at(5)))
+    store.rebuild(_downloads(league, _is_before(5)))
     first_week = [path for path in store.read().inputFiles() if "S1W1" in path]
 
-    untouched = ("S1W1", 10, 10, 0, 0, 0, 45.0)
-    assert_rows(store.refresh(league, at(5)), [untouched, ("S1W2", 1, 2, 2, 1, 0, 26.5)])
-    assert_rows(store.refresh(league, at(5)), [untouched, ("S1W2", 2, 2, 0, 0, 0, 26.5)])
+    untouched, arrived = ("S1W1", 10, 10, 0, 0, 0, 45.0), _downloads(league, ~_is_before(5))
+    assert_rows(store.refresh(league, arrived), [untouched, ("S1W2", 1, 2, 2, 1, 0, 26.5)])
+    assert_rows(store.refresh(league, arrived), [untouched, ("S1W2", 2, 2, 0, 0, 0, 26.5)])
     assert first_week and set(first_week) <= set(store.read().inputFiles())
 
 
-def test_refreshed_facts_equal_rebuilt_ones(spark, awkward_dir, tmp_path):
+def test_refreshed_facts_equal_rebuilt_ones_however_old_the_arrivals(spark, awkward_dir, tmp_path):
     league, store = League.from_tables(spark, awkward_dir), FactStore(spark, str(tmp_path))
-    store.rebuild(_before(league, at(2600)))
-    store.refresh(league, at(2600))
+    comes_late = F.col("fetch_id") % 7 == 0
+    store.rebuild(_downloads(league, ~comes_late))
+    store.refresh(league, _downloads(league, comes_late))
     assert_matches_sql(store.read(), awkward_dir, sql.statement("scored_facts"))
 
 
@@ -114,8 +192,12 @@ def _newest_first_then_all(rows):
     return [rows.where(is_late), rows.where(~is_late), rows, rows.where(~is_late)]
 
 
-def _before(league, cutoff):
-    def earlier(rows):
-        return rows.where(F.col("fetched_at") < utc_literal(cutoff))
+def _is_before(hour):
+    return F.col("fetched_at") < utc_literal(at(hour))
+
+
+def _downloads(league, condition):
+    def matching(rows):
+        return rows.where(condition)
 
-    return league.narrowed(match_details=earlier, map_stats=earlier)
+    return league.narrowed(match_details=matching, map_stats=matching)
