@@ -1,5 +1,6 @@
 """What a player's six season rates say about them: role, play style and look-alikes."""
 
+import warnings
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -33,13 +34,16 @@ def similar_players(season_stats: DataFrame, count: int = 5) -> DataFrame:
     return found.withColumnRenamed("id", "player_id")
 
 
-def play_styles(season_stats: DataFrame, styles: int = 6) -> DataFrame:
+def play_styles(season_stats: DataFrame, styles: int = 6, max_steps: int = 100) -> DataFrame:
     """Each player's k-means cluster by standardised rates, and their distance from its centre."""
     players, _, varies = _complete_profiles(season_stats)
     if varies:
         examples = players.withColumn("features", array_to_vector("profile"))
-        clustering = KMeans(k=styles, seed=_SEED, maxIter=50, tol=0.01, predictionCol="style")
-        styled = clustering.fit(examples).transform(examples)
+        clustering = KMeans(k=styles, seed=_SEED, maxIter=max_steps, tol=0.01)
+        model = clustering.setPredictionCol("style").fit(examples)
+        if model.summary.numIter >= max_steps:
+            warnings.warn(f"The play styles had not settled after {max_steps} steps.", stacklevel=2)
+        styled = model.transform(examples)
     else:
         styled = players.withColumn("style", F.lit(0))
 

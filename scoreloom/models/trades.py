@@ -2,8 +2,16 @@
 
 A player is expected to score the mean of their weekly scores, and a line-up is an owner's best
 players of each role. A swap within one role can't help both sides, so all swaps cross roles.
+
+An *offer* is a player put up for someone of a ``wanted`` role. Getting a player with ``p`` points
+for it gains the owner ``max(p - cost, relief)``.
 """
 
+import math
+from itertools import count
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,87 +19,177 @@ from scoreloom.operators.joins import skew_join
 from scoreloom.operators.ordering import OrderedRows
 from scoreloom.operators.owners import SLOTS_PER_ROLE
 from scoreloom.operators.selection import first_rows
-from scoreloom.sources.workspace import materialize
+from scoreloom.sources.tables import empty_table
+from scoreloom.sources.workspace import materialize, materialize_measured
+
+OWNERS_PER_TABLE = 128
 
-LINEUP_ROLES = ["offense", "tank", "support"]
+_SWAP = (
+    "fantasy_team string, gives string, gives_role string, partner string, gets string, "
+    "gets_role string, gain double, partner_gain double"
+)
 
 
-def best_swaps(
-    scores: DataFrame, ownership: DataFrame, roles: DataFrame, min_gain: float = 1.0
+def recommended_swaps(
+    scores: DataFrame,
+    ownership: DataFrame,
+    roles: DataFrame,
+    min_gain: float = 1.0,
+    owners_per_table: int = OWNERS_PER_TABLE,
 ) -> DataFrame:
-    """For each player, the swap that gains their owner the most while both gain over ``min_gain``.
+    """Swaps that gain both sides over ``min_gain``, with no owner in more than one.
 
-    Each row stands alone: two rows may want the same player. The search is exact and forms no
-    pairs. Every offer has a price, the least that it must get back. With the offers of a market
-    in order of price, those that a player can afford are a prefix, whose best is a running maximum.
+    So all of them can happen together, with just these gains. Owners are dealt to small tables, at
+    which the swaps best for their weaker side go first. A search of the whole market, which forms
+    no pairs, then finds who still has a partner anywhere. Those are dealt again, until no two
+    unmatched owners could trade. A player whom several owners claim is not offered.
     """
     offers = materialize(_offers(_squads(scores, ownership, roles)))
-    terms = F.struct("points", (-F.col("cost")).alias("rebate"), "name", "fantasy_team")
+    swaps, bargaining = empty_table(offers.sparkSession, _SWAP), offers
+    for deal in count():
+        tables = 1 + bargaining.select("fantasy_team").distinct().count() // owners_per_table
+        table = F.pmod(F.xxhash64(F.lit(deal), "fantasy_team"), F.lit(tables)).alias("table")
+        agreed = materialize(bargaining.groupBy(table).applyInPandas(_bargain(min_gain), _SWAP))
+        offers = materialize(_without_owners_of(agreed, offers))
+        possible, measured = materialize_measured(_best_swaps(offers, min_gain), left=F.count("*"))
+        swaps = swaps.union(agreed)
+        if not measured["left"]:
+            return swaps
+        # The best of the possible swaps is always among these, so every deal makes progress.
+        mutual = materialize(_mutual_first_choices(possible))
+        swaps, offers = swaps.union(mutual), _without_owners_of(mutual, offers)
+        bargaining = offers.join(possible.select("fantasy_team"), "fantasy_team", "left_semi")
+
+
+def _squads(scores: DataFrame, ownership: DataFrame, roles: DataFrame) -> DataFrame:
+    """Each owner's players with their role, expected points and number of owners."""
+    expected = scores.groupBy("name").agg(F.avg("points").alias("points"))
+    claims = ownership.groupBy("name").agg(F.count("*").alias("owners"))
+    players = expected.join(roles, "name").join(claims, "name")
+    return materialize(skew_join(ownership, players, "name"))
+
+
+def _offers(squads: DataFrame) -> DataFrame:
+    """The players worth offering, each for every other role that anyone holds.
+
+    Giving a starter away loses what the first reserve falls short by. The newcomer then pushes out
+    the weakest starter of the wanted role, or sits on the bench, or has to fill an empty slot.
+    """
+    squad, best_first = ["fantasy_team", "role"], [F.desc("points"), "name"]
+    reserve = SLOTS_PER_ROLE + 1
+
+    def points_at(depth: int) -> Column:
+        return F.max(F.when(F.col("depth") == depth, F.col("points")))
+
+    charts = materialize(
+        first_rows(squads, squad, best_first, reserve, "depth")
+        .groupBy(*squad)
+        .agg(points_at(SLOTS_PER_ROLE).alias("weakest"), points_at(reserve).alias("reserve"))
+    )
+    held = [row.role for row in charts.select("role").distinct().collect()]
+    other_roles = F.array_remove(F.lit(held).cast("array<string>"), F.col("role"))
+    needs = charts.select("fantasy_team", F.col("role").alias("wanted"), "weakest")
+    # Whatever a lower reserve could fetch, the best one fetches too, and neither is missed.
+    tradable = first_rows(squads.where(F.col("owners") == 1), squad, best_first, reserve, "depth")
+    points, weakest = F.col("points"), F.col("weakest")
+    loss = points - F.when(F.col("reserve").isNull(), 0).otherwise(F.least("reserve", points))
+    return (
+        tradable.join(charts.drop("weakest"), squad)
+        .withColumn("wanted", F.explode(other_roles))
+        .join(needs, ["fantasy_team", "wanted"], "left")
+        .withColumn("cost", loss + F.zeroifnull(weakest))
+        .withColumn("relief", F.when(weakest.isNull(), -math.inf).otherwise(-loss))
+        .select("fantasy_team", "name", "role", "wanted", "points", "cost", "relief")
+    )
+
+
+def _bargain(min_gain: float):
+    """The function that matches the owners of one table greedily."""
+
+    def bargain(offers: pd.DataFrame) -> pd.DataFrame:
+        offers = offers.sort_values(["name", "wanted"], ignore_index=True)
+        owner = offers.fantasy_team.factorize()[0]
+        points, cost, relief = offers[["points", "cost", "relief"]].to_numpy().T
+        markets = offers.groupby(["role", "wanted"]).indices
+        pairs = [
+            np.reshape(np.meshgrid(ours, markets[wanted, role]), (2, -1))
+            for (role, wanted), ours in markets.items()
+            if role < wanted and (wanted, role) in markets
+        ]
+        pairs = np.hstack([np.empty((2, 0), int), *pairs])
+        gains = np.maximum(points[pairs[::-1]] - cost[pairs], relief[pairs])
+        weaker = gains.min(axis=0)
+        helpful = np.flatnonzero((weaker > min_gain) & (owner[pairs[0]] != owner[pairs[1]]))
+        helpful = helpful[np.argsort(-weaker[helpful], kind="stable")]
+
+        matched, chosen = set(), []
+        for pair, both in zip(helpful, owner[pairs[:, helpful]].T.tolist()):
+            if matched.isdisjoint(both):
+                matched.update(both)
+                chosen.append(pair)
+        sides = offers[["fantasy_team", "name", "role"]].to_numpy()[pairs[:, chosen]]
+        return pd.DataFrame(dict(enumerate([*sides[0].T, *sides[1].T, *gains[:, chosen]])))
+
+    return bargain
+
+
+def _best_swaps(offers: DataFrame, min_gain: float) -> DataFrame:
+    """For each offer that has a taker, the one who gives the most for it.
+
+    Every offer has a price, the least that it must get back. With the offers of a market in order
+    of price, those that a player can afford are a prefix, whose best is a running maximum.
+    """
+    price = F.when(F.col("relief") > min_gain, -math.inf).otherwise(F.col("cost") + min_gain)
     buying = offers.withColumns({"price": F.col("points"), "is_sale": F.lit(False)})
     selling = offers.select(
         F.col("wanted").alias("role"),
         F.col("role").alias("wanted"),
-        (F.col("cost") + min_gain).alias("price"),
+        price.alias("price"),
         F.lit(True).alias("is_sale"),
-        terms.alias("terms"),
+        F.struct("points", "cost", "relief", "name", "fantasy_team").alias("terms"),
     )
     market = OrderedRows.of(
         buying.unionByName(selling, allowMissingColumns=True),
         ["role", "wanted"],
         ["price", "is_sale", "name", "terms"],
     )
-    swaps = (
+    best = F.col("best")
+    return (
         market.before("best", F.max, F.col("terms"))
-        .rows.where(~F.col("is_sale"))
+        .rows.where(~F.col("is_sale") & (best.fantasy_team != F.col("fantasy_team")))
         .select(
             "fantasy_team",
             F.col("name").alias("gives"),
             F.col("role").alias("gives_role"),
-            F.col("best.fantasy_team").alias("partner"),
-            F.col("best.name").alias("gets"),
+            best.fantasy_team.alias("partner"),
+            best["name"].alias("gets"),
             F.col("wanted").alias("gets_role"),
-            (F.col("best.points") - F.col("cost")).alias("gain"),
-            (F.col("points") + F.col("best.rebate")).alias("partner_gain"),
+            F.greatest(best.points - F.col("cost"), "relief").alias("gain"),
+            F.greatest(F.col("points") - best.cost, best.relief).alias("partner_gain"),
         )
         .where(F.col("gain") > min_gain)
     )
-    return first_rows(swaps, ["gives"], [F.desc("gain"), "gets"], 1, "choice").drop("choice")
 
 
-def _squads(scores: DataFrame, ownership: DataFrame, roles: DataFrame) -> DataFrame:
-    """Each owner's players with a line-up role, their expected points and number of owners."""
-    expected = scores.groupBy("name").agg(F.avg("points").alias("points"))
-    claims = ownership.groupBy("name").agg(F.count("*").alias("owners"))
-    fielded = roles.where(F.col("role").isin(LINEUP_ROLES))
-    players = expected.where(F.col("points") > 0).join(fielded, "name").join(claims, "name")
-    return materialize(skew_join(ownership, players, "name"))
-
+def _mutual_first_choices(swaps: DataFrame) -> DataFrame:
+    """The swaps that beat all others of both their owners, by what the weaker side gains."""
+    ranked = F.struct(F.least("gain", "partner_gain").alias("weaker"), *swaps.columns)
+    return (
+        swaps.select(_both_owners().alias("owner"), ranked.alias("swap"))
+        .groupBy("owner")
+        .agg(F.max("swap").alias("swap"))
+        .groupBy("swap")
+        .count()
+        .where(F.col("count") == 2)
+        .select("swap.*")
+        .drop("weaker")
+    )
 
-def _offers(squads: DataFrame) -> DataFrame:
-    """Every undisputed player, offered for each other role at the ``cost`` that breaks even.
 
-    That is what the line-up loses when its first reserve steps in, plus the points of the weakest
-    starter in the wanted role, whom the newcomer pushes out.
-    """
+def _without_owners_of(swaps: DataFrame, offers: DataFrame) -> DataFrame:
+    busy = swaps.select(_both_owners().alias("fantasy_team"))
+    return offers.join(busy, "fantasy_team", "left_anti")
 
-    def points_at(depth: int) -> Column:
-        held = [(F.col("role") == role) & (F.col("depth") == depth) for role in LINEUP_ROLES]
-        points = [F.zeroifnull(F.max(F.when(holds, F.col("points")))) for holds in held]
-        return F.map_from_arrays(F.lit(LINEUP_ROLES), F.array(*points))
 
-    reserve = SLOTS_PER_ROLE + 1
-    depth_charts = (
-        first_rows(squads, ["fantasy_team", "role"], [F.desc("points")], reserve, "depth")
-        .groupBy("fantasy_team")
-        .agg(
-            points_at(SLOTS_PER_ROLE).alias("weakest_starter"),
-            points_at(reserve).alias("first_reserve"),
-        )
-    )
-    loss = F.greatest(F.col("points") - F.col("first_reserve")[F.col("role")], F.lit(0.0))
-    return (
-        skew_join(squads.where(F.col("owners") == 1), depth_charts, "fantasy_team")
-        .withColumn("wanted", F.explode(F.array_remove(F.lit(LINEUP_ROLES), F.col("role"))))
-        .withColumn("cost", loss + F.col("weakest_starter")[F.col("wanted")])
-        .select("fantasy_team", "name", "role", "wanted", "points", "cost")
-    )
+def _both_owners() -> Column:
+    return F.explode(F.array("fantasy_team", "partner"))

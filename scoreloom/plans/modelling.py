@@ -67,6 +67,6 @@ def cluster_play_styles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each owned player, the best swap that raises both owners' expected line-up scores."""
+    """Swaps that raise both owners' expected line-up scores, and that can all happen together."""
     league = League.from_tables(spark, data_dir)
-    return trades.best_swaps(league.weekly_scores, league.ownership, league.roles)
+    return trades.recommended_swaps(league.weekly_scores, league.ownership, league.roles)

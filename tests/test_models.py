@@ -1,6 +1,7 @@
 """Fitted results against direct solutions, brute force or held-out accuracy."""
 
 import itertools
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -174,34 +175,52 @@ def test_similar_players_are_nearly_the_true_nearest(spark, request, tables):
     assert near_enough >= 0.95 * len(found)
 
 
-def test_trades_are_the_best_of_all_swaps_that_help_both(spark, any_dir):
+def test_trades_help_both_sides_and_leave_no_such_swap_open(spark, any_dir):
     points = defined_rows(any_dir, "weekly_scores").groupby("name").points.mean().to_dict()
     roles = dict(defined_rows(any_dir, "single_roles").itertuples(index=False))
+    ownership = list(defined_rows(any_dir, "ownership").itertuples(index=False))
+    _assert_trades(modelling.suggest_trades(spark, any_dir).collect(), points, roles, ownership)
+
+
+def test_trades_take_any_role_and_score_and_reach_across_tables(spark):
+    chance, names = random.Random(3), [f"P{number}" for number in range(60)]
+    points = {name: chance.uniform(-10, 20) for name in names}
+    roles = {name: chance.choice(["tank", "flex"]) for name in names}
+    ownership = [(name, f"Owner{chance.randrange(12)}") for name in [*names, "P0", "P1"]]
+    swaps = trades.recommended_swaps(
+        spark.createDataFrame(points.items(), ["name", "points"]),
+        spark.createDataFrame(set(ownership), ["name", "fantasy_team"]),
+        spark.createDataFrame(roles.items(), ["name", "role"]),
+        owners_per_table=3,
+    ).collect()
+    assert len(swaps) >= 3
+    _assert_trades(swaps, points, roles, set(ownership))
+
+
+def _assert_trades(swaps, points, roles, ownership):
     squads, owners = defaultdict(set), defaultdict(list)
-    for name, owner in defined_rows(any_dir, "ownership").itertuples(index=False):
-        if points.get(name, 0) > 0 and roles.get(name) in trades.LINEUP_ROLES:
+    for name, owner in ownership:
+        if name in points and name in roles:
             squads[owner].add(name)
             owners[name].append(owner)
 
     def lineup(squad):
-        by_role = [[points[n] for n in squad if roles[n] == role] for role in trades.LINEUP_ROLES]
+        by_role = [[points[n] for n in squad if roles[n] == r] for r in {roles[n] for n in squad}]
         return sum(sum(sorted(scores)[-2:]) for scores in by_role)
 
     def gain(gives, gets):
         squad = squads[owners[gives][0]]
         return lineup(squad - {gives} | {gets}) - lineup(squad)
 
-    best = defaultdict(float)
-    for gives, gets in itertools.permutations([n for n in owners if len(owners[n]) == 1], 2):
-        if gain(gives, gets) > 1 and gain(gets, gives) > 1:
-            best[gives] = max(best[gives], gain(gives, gets))
-
-    found = modelling.suggest_trades(spark, any_dir)
-    assert_rows(found.select("gives", "gain"), best.items())
-    for swap in found.collect():
+    trading = [owner for swap in swaps for owner in (swap.fantasy_team, swap.partner)]
+    assert len(trading) == len(set(trading))
+    for swap in swaps:
         assert [swap.fantasy_team, swap.partner] == owners[swap.gives] + owners[swap.gets]
-        assert swap.gain == pytest.approx(gain(swap.gives, swap.gets))
-        assert swap.partner_gain == pytest.approx(gain(swap.gets, swap.gives))
+        assert 1 < swap.gain == pytest.approx(gain(swap.gives, swap.gets))
+        assert 1 < swap.partner_gain == pytest.approx(gain(swap.gets, swap.gives))
+    idle = [name for name, held in owners.items() if len(held) == 1 and held[0] not in trading]
+    for one, other in itertools.combinations(idle, 2):
+        assert owners[one] == owners[other] or min(gain(one, other), gain(other, one)) <= 1
 
 
 def _team_results(folder):
