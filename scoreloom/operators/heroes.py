@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.operators.itemsets import frequent_itemsets
+from scoreloom.operators.joins import skew_join
 from scoreloom.operators.maps import MAP_KEY
 
 # 2^14 registers give a distinct count to about 0.8% in at most 16 kB.
@@ -87,12 +88,7 @@ def top_compositions(sides: DataFrame, one_in: int = 5000) -> DataFrame:
     A frequent-items sketch stands in for shuffling the long tail of rare compositions. It never
     undercounts, and overcounts by less than half the threshold.
     """
-    starters = F.transform("players", lambda player: F.get(player["heroes"], 0)["name"])
-    compositions = (
-        sides.select(F.sort_array(F.array_compact(starters)).alias("heroes"))
-        .where(F.size("heroes") > 0)
-        .select(F.to_json("heroes").alias("composition"))
-    )
+    compositions = _with_composition(sides).select(F.to_json("heroes").alias("composition"))
     # With M tracked items the sketch is off by at most 3.5 / M of all sides.
     tracked, returned = 8 * one_in, 2 * one_in
     sketches = (
@@ -112,3 +108,44 @@ def top_compositions(sides: DataFrame, one_in: int = 5000) -> DataFrame:
         .where(F.col("count") * one_in >= F.col("total"))
         .select(F.from_json("item", "array<string>").alias("heroes"), F.col("count").alias("sides"))
     )
+
+
+def composition_results(sides: DataFrame, results: DataFrame, directory: DataFrame) -> DataFrame:
+    """How the teams that started each composition fared in the whole match.
+
+    A side belongs to whichever of its match's two teams lists more of its distinct players, and is
+    left out if they list equally many. ``map_share`` is the teams' part of the matches' scores.
+    """
+    side = [*MAP_KEY, "side", "heroes", "home", "away", "home_score", "away_score"]
+    player_id = F.explode(F.array_distinct("players.esports_player_id")).alias("player_id")
+    members = _with_composition(sides).join(results, "match_id").select(*side, player_id)
+    listed = directory.select("player_id", "team_name").distinct()
+    home_players = F.count_if(F.col("team_name") == F.col("home"))
+    away_players = F.count_if(F.col("team_name") == F.col("away"))
+
+    is_home = F.col("home_lead") > 0
+    own = F.when(is_home, F.col("home_score")).otherwise(F.col("away_score"))
+    other = F.when(is_home, F.col("away_score")).otherwise(F.col("home_score"))
+    return (
+        skew_join(members, listed, "player_id")
+        .groupBy(*side)
+        .agg((home_players - away_players).alias("home_lead"))
+        .where(F.col("home_lead") != 0)
+        .withColumn("team", F.when(is_home, F.col("home")).otherwise(F.col("away")))
+        .groupBy("heroes")
+        .agg(
+            F.count("*").alias("sides"),
+            F.count_distinct("team").alias("teams"),
+            F.count_if(own > other).alias("wins"),
+            F.count_if(own == other).alias("draws"),
+            F.count_if(own < other).alias("losses"),
+            F.try_divide(F.sum(own), F.sum(own) + F.sum(other)).alias("map_share"),
+        )
+    )
+
+
+def _with_composition(sides: DataFrame) -> DataFrame:
+    """The sides that have starting ``heroes``: the players' first ones, sorted."""
+    starters = F.transform("players", lambda player: F.get(player["heroes"], 0)["name"])
+    composed = sides.withColumn("heroes", F.sort_array(F.array_compact(starters)))
+    return composed.where(F.size("heroes") > 0)

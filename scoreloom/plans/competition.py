@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoreloom.functions.matches import games_played
 from scoreloom.league import League
 from scoreloom.operators import facts, heroes, maps, matches, teammates, teams
 from scoreloom.sources import schemas
@@ -70,6 +71,14 @@ def approx_top_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
     return heroes.top_compositions(_sides(spark, data_dir, schemas.MAP_HEROES))
 
 
+def composition_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the teams that started each composition fared, in matches and in maps won."""
+    league = League.from_tables(spark, data_dir)
+    played = league.details.select("match_id", games_played("games").alias("games"))
+    sides = matches.of_played_maps(_sides(spark, data_dir, schemas.MAP_LINEUPS), played)
+    return heroes.composition_results(sides, league.results, league.directory)
+
+
 def teammate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The circles of players connected through shared line-ups, across loans and transfers."""
     return teammates.teammate_groups(_sides(spark, data_dir, schemas.MAP_PLAYERS))
