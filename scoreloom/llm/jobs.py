@@ -123,8 +123,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the rules and resemble those that are labelled as good."""
     docs = read(spark, folder, "documents")
     trusted = listed(docs, read(spark, folder, "labels").where(F.col("quality") == 1))
-    verdicts = QualityRules.fit(docs, trusted).judge(docs)
-    return verdicts.select(*verdicts.drop("log_ratio").columns, "log_ratio")
+    return QualityRules.fit(docs, trusted).judge(docs)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

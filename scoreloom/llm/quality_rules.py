@@ -82,18 +82,21 @@ class QualityRules:
             "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
             "n_repeat_words": _repeated_words(F.col("windows")),
         }
+        measures = F.struct(
+            *[count.cast("long").alias(name) for name, count in counts.items()],
+            self._mean_log_ratio(F.col("grams")).alias("log_ratio"),
+        )
         repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words
         return (
             _with_token_hashes(docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text")))
             .withColumns({"words": F.regexp_extract_all(text, F.lit(_WORD), 0), "lines": lines})
             .withColumns({"windows": _sorted_windows(words), "grams": _gram_hashes()})
-            .select(
-                "doc_id",
-                *[count.cast("long").alias(name) for name, count in counts.items()],
-                self._mean_log_ratio(F.col("grams")).alias("log_ratio"),
-            )
+            # Unpacking a one-entry list keeps a later filter above it. Pushed further down, that
+            # filter would split the whole text again for each word.
+            .select("doc_id", F.inline(F.array(measures)))
             .withColumn("base_failed", (n_words < MIN_WORDS) | repetitive)
             .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
+            .select("doc_id", *counts, "base_failed", "kept", "log_ratio")
         )
 
     def _mean_log_ratio(self, grams: Column) -> Column:
