@@ -11,7 +11,6 @@ import string
 import unicodedata
 from dataclasses import replace
 from functools import cached_property, lru_cache
-from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -66,6 +65,10 @@ class Deobfuscator:
         self._characters = float(counts.sum(dtype=np.float64)) / ORDER
         self._memo = Memo()
 
+    def __reduce__(self) -> tuple:
+        """Only the counts are saved or sent, not what has been remembered."""
+        return type(self), (self._counts,)
+
     @classmethod
     def fit(cls, docs: DataFrame) -> Self:
         """Count the language model from every word of the corpus that shows no disguise."""
@@ -132,8 +135,8 @@ class Deobfuscator:
     def _restored_texts(self, texts: pa.Array) -> pa.Array:
         read = self.read(texts)
         phrases = np.array(read.distinct, object)[read.index]
-        joined = [" ".join(filter(None, phrases[start:end])) for start, end in pairwise(read.bounds)]
-        return pa.array(joined, pa.string())
+        by_text = np.split(phrases, read.bounds[1:-1])
+        return pa.array([" ".join(filter(None, text)) for text in by_text], pa.string())
 
 
 def lattice(span: str) -> list[Readings]:

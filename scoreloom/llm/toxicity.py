@@ -1,8 +1,9 @@
 """Scoring documents for toxicity after undoing the tricks that hide words from filters.
 
 The classifier is a noisy-OR over the restored words and their character n-grams. Every occurrence
-of a *cue* adds its weight to a document's hazard, and the score is ``1 - exp(-hazard)``. Harmless
-text adds nothing, so an insult counts as much in a long document as in a short one.
+of a *cue* adds its weight to a document's hazard, and the score is ``1 - exp(-hazard)``. Other words
+do not dilute an insult. A long document is discounted only as far as harmless text of its length
+would have met cues by chance.
 """
 
 from dataclasses import dataclass
@@ -28,6 +29,10 @@ MAX_CUES = 10_000
 _CUE_ORDERS = (WHOLE_WORD, 5, 7)
 # Each cue is treated as if it had also been seen this often in harmless text.
 _PRIOR_HARMLESS = 0.3
+# The log-likelihood ratio that a cue must reach. Chance gets there about once in 30,000 tries.
+_MIN_EVIDENCE = 8.0
+# Text of any length with no more cues than harmless text stays below a hazard of one over this.
+_BACKGROUND_DISCOUNT = 3.0
 _RIDGE = 8.0
 _FIT_STEPS = 300
 _STEP_POWER = 0.15
@@ -36,12 +41,17 @@ _ENTRIES = pa.list_(pa.struct({"cue": pa.int32(), "n": pa.int32()}))
 
 @dataclass
 class ToxicityModel:
-    """A deobfuscator, the buckets of the cues with their weights, and the hazard without cues."""
+    """A deobfuscator, and the buckets of the cues with their weights.
+
+    ``base_hazard`` is that of a text without cues, and ``background`` what the average n-gram of
+    harmless text adds.
+    """
 
     deobfuscator: Deobfuscator
     cues: np.ndarray
     weights: np.ndarray
     base_hazard: float
+    background: float
 
     @classmethod
     def fit(
@@ -71,7 +81,8 @@ class ToxicityModel:
         weights, base_hazard = fit_hazards(
             found["entries"].combine_chunks(), in_harmless[cues], sample.where("label = 0").count()
         )
-        return cls(reader, cues, weights, base_hazard)
+        background = weights @ in_harmless[cues] / max(in_harmless.sum(dtype=float), 1)
+        return cls(reader, cues, weights, base_hazard, background)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id`` and a ``score`` from 0 to 1, higher if likelier toxic.
@@ -87,10 +98,12 @@ class ToxicityModel:
     def score_texts(self, texts: pa.Array) -> pa.Array:
         """The scores of the texts in one slice of a task."""
         phrases = self.deobfuscator.read(texts)
-        hazards = np.zeros(len(phrases.distinct))
+        hazards, grams = np.zeros((2, len(phrases.distinct)))
         for owners, buckets in word_grams(phrases.distinct, _CUE_ORDERS):
             hazards += np.bincount(owners, self._weight_of[buckets], len(hazards))
-        return pa.array(-np.expm1(-self.base_hazard - phrases.total(hazards)))
+            grams += np.bincount(owners, minlength=len(grams))
+        discount = 1 + _BACKGROUND_DISCOUNT * self.background * phrases.total(grams)
+        return pa.array(-np.expm1(-self.base_hazard - phrases.total(hazards) / discount))
 
     def _score(self, docs: DataFrame) -> Column:
         return text_function(docs.sparkSession, self.score_texts, pa.float64())("text")
@@ -109,8 +122,8 @@ def choose_cues(in_toxic: np.ndarray, in_harmless: np.ndarray, limit: int) -> np
     share = toxic.sum() / (toxic.sum() + in_harmless.sum(dtype=float) + 1)
     own_share = toxic / (toxic + harmless)
     evidence = toxic * np.log(own_share / share) + harmless * np.log((1 - own_share) / (1 - share))
-    ranked = np.argsort(-evidence, kind="stable")
-    return np.sort(buckets[ranked[own_share[ranked] > share][:limit]])
+    clear = np.flatnonzero((own_share > share) & (evidence >= _MIN_EVIDENCE))
+    return np.sort(buckets[clear[np.argsort(-evidence[clear], kind="stable")[:limit]]])
 
 
 def cue_counts(texts: pa.Array, reader: Deobfuscator, cues: np.ndarray) -> pa.Array:
