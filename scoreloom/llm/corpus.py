@@ -1,13 +1,11 @@
-"""Conventions that the operators share: row identity, labelled samples and checked broadcasts."""
+"""Conventions that the operators share: row identity, and picking documents by id."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.operators.joins import broadcast_if_small
 from scoreloom.sources.workspace import materialize
 
-# Up to this many ids, some tens of megabytes, are sent to every executor.
-BROADCAST_IDS = 1_000_000
-
 
 def row_key() -> Column:
     """Identifies a document even where ids are null or reused; only repeated rows share a key.
@@ -26,10 +24,9 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("key"), F.struct("*").alias("row"))
 
 
-def listed(docs: DataFrame, ids: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+def listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``ids``. Texts are shuffled only if the list is long."""
-    ids = ids.select("doc_id")
-    return docs.join(F.broadcast(ids) if ids.count() <= broadcast_ids else ids, "doc_id", "semi")
+    return docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "semi")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, size: int, **inputs: Column) -> DataFrame:

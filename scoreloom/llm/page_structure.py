@@ -132,11 +132,11 @@ class Page:
         if tag in _CONTAINERS or kind != tag:
             self._siblings[owner, kind] += 1
             path = stable_hash(f"{parent.path} {kind} {self._siblings[owner, kind]}")
-            is_article = tag in ("article", "main")
+            in_article = parent.in_article or tag in ("article", "main")
             # Inside an article, a header holds the headline.
             is_header = "header" in names and not parent.in_article
             is_furniture = parent.is_furniture or is_header or not _FURNITURE.isdisjoint(names)
-            self.elements.append(Element(path, owner, is_furniture, parent.in_article or is_article))
+            self.elements.append(Element(path, owner, is_furniture, in_article))
             owner = len(self.elements) - 1
         self._push(tag, owner, shown and not hidden)
 

@@ -52,9 +52,9 @@ def extract_main_text(
     """One row for each row of ``page_id``, ``url`` and ``html``: the first two and the ``text``.
 
     Character references are decoded, white space within a block becomes one space, and the blocks
-    that stay are joined by line feeds. A page that is null, empty or all template has an empty text.
-    One whose URL is null or has no host is a site of its own. Rows with the same host and html count
-    as one page, and each gets its text. Other columns are ignored.
+    that stay are joined by line feeds. A page that is null, empty or all template has an empty
+    text. One whose URL is null or has no host is a site of its own. Rows with the same host and
+    html count as one page, and each gets its text. Other columns are ignored.
     """
     spark = pages.sparkSession
     outline = text_function(spark, _outlines, _OUTLINE)

@@ -70,5 +70,5 @@ class Leaf:
         """A match agrees in one of any ``allowed_misses + 1`` positions, so the rarest will do."""
         if not self._founders:
             return set()
-        holders = sorted((self._founded_with.get(field, ()) for field in enumerate(tokens)), key=len)
-        return set().union(*holders[: allowed_misses + 1])
+        holders = [self._founded_with.get(field, ()) for field in enumerate(tokens)]
+        return set().union(*sorted(holders, key=len)[: allowed_misses + 1])

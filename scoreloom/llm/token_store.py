@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from scoreloom.llm.addressable_codes import CodeFile, encode_levels, write_sections
 from scoreloom.llm.pieces import binary_array, bounds_of, list_array
-from scoreloom.llm.tasks import SLICE_BYTES, readable, share, ship_library, slices
+from scoreloom.llm.tasks import SLICE_BYTES, readable, rows_of, share, ship_library, slices
 from scoreloom.llm.vocabulary import LibraryEncoder, PieceEncoder, read_vocabulary
+from scoreloom.operators.joins import spread
 from scoreloom.operators.ordering import OrderedRows
 from scoreloom.sources.files import exists, full_uri, literal
 from scoreloom.sources.workspace import materialize
@@ -78,15 +79,9 @@ class TokenStore:
         The ids are a list, or if ``packed`` the bytes of little-endian unsigned 32-bit integers.
         """
         ids_type = "binary" if packed else "array<int>"
-        # A manifest row is tiny beside its shard, so the number of tasks must not follow its size.
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        return (
-            self.shards()
-            .repartitionByRange(tasks, "start")
-            .mapInArrow(
-                partial(_read_documents, uri=self._uri, packed=packed),
-                f"doc_id long, start long, n_tokens long, ids {ids_type}",
-            )
+        return spread(self.shards(), "start").mapInArrow(
+            partial(_read_documents, uri=self._uri, packed=packed),
+            f"doc_id long, start long, n_tokens long, ids {ids_type}",
         )
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
@@ -158,7 +153,7 @@ def _opened(uri: str, name: str) -> Iterator[CodeFile]:
 def _read_documents(
     batches: Iterator[pa.RecordBatch], uri: str, packed: bool
 ) -> Iterator[pa.RecordBatch]:
-    for shard in (row for batch in batches for row in batch.to_pylist()):
+    for shard in rows_of(batches):
         with _opened(uri, shard["file"]) as codes:
             doc_ids = pa.array(codes.section("doc_ids"), mask=codes.section("unnumbered"))
             bounds, stream = codes.section("doc_bounds"), codes.ids(0, len(codes))
