@@ -59,6 +59,7 @@ class Element:
 
     path: int
     parent: int
+    tag: str = "body"
     is_furniture: bool = False
     in_article: bool = False
     # The kinds of its children in order, and the blocks of text that are in no child element.
@@ -82,12 +83,14 @@ class Page:
         self._siblings: Counter[tuple[int, str]] = Counter()
         self._pending: list[str] = []
         self._in_link = False
+        self._headlined: set[int] = set()
         self._read(html.removeprefix("\ufeff"))
+        self._spread_furniture()
 
     @property
     def layout(self) -> int:
         """A hash that pages share if they have the same elements."""
-        return stable_hash(repr([element.path for element in self.elements]))
+        return stable_hash(repr([(each.path, each.is_furniture) for each in self.elements]))
 
     def _read(self, html: str) -> None:
         parts = iter([None, None, None, None, *_MARKUP.split(html)])
@@ -100,6 +103,31 @@ class Page:
                     self.elements[self._open[-1][1]].link_chars += len(self._pending[-1].strip())
         self._finish_block()
 
+    def _spread_furniture(self) -> None:
+        """Mark what lies in furniture, and what lies beside the main content if that is marked.
+
+        A wrapper of the main content is no furniture, although it may be a form or name a sidebar.
+        """
+        content, wrappers = self._marked_content(), set()
+        number = content
+        while number > 0:
+            wrappers.add(number := self.elements[number].parent)
+        for number, element in enumerate(self.elements[1:], 1):
+            inherited = element.parent in wrappers or self.elements[element.parent].is_furniture
+            holds_content = number == content or number in wrappers
+            element.is_furniture = (element.is_furniture or inherited) and not holds_content
+
+    def _marked_content(self) -> int:
+        """The one article with a headline, or else the one main element, or else the whole page."""
+        for number in range(len(self.elements) - 1, 0, -1):
+            if number in self._headlined:
+                self._headlined.add(self.elements[number].parent)
+        for tag, candidates in [("article", self._headlined), ("main", range(len(self.elements)))]:
+            found = [number for number in candidates if self.elements[number].tag == tag]
+            if len(found) == 1:
+                return found[0]
+        return 0
+
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._finish_block()
@@ -135,9 +163,11 @@ class Page:
             in_article = parent.in_article or tag in ("article", "main")
             # Inside an article, a header holds the headline.
             is_header = "header" in names and not parent.in_article
-            is_furniture = parent.is_furniture or is_header or not _FURNITURE.isdisjoint(names)
-            self.elements.append(Element(path, owner, is_furniture, in_article))
+            is_furniture = is_header or not _FURNITURE.isdisjoint(names)
+            self.elements.append(Element(path, owner, tag, is_furniture, in_article))
             owner = len(self.elements) - 1
+        if tag == "h1":
+            self._headlined.add(owner)
         self._push(tag, owner, shown and not hidden)
 
     def _push(self, tag: str, owner: int, shown: bool) -> None:

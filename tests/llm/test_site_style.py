@@ -95,10 +95,14 @@ def test_odd_pages_lone_pages_and_hosts_of_copies(frame):
         "<section id=comments><article>First!</article></section></article><aside>More</aside>"
         "</div><form>Search</form><footer>End</footer>"
     )
+    wrapped = "<form><div class=sidebar-wrap><main><p>Text</main><div>Unmarked chatter</div>"
+    unmarked = labelled.replace("article>", "div>").replace("<header><h1>Title</h1></header>", "")
     long_text = prose(1, 100_000)
     cases = [
         (1, "https://lone.example/", labelled, "Title\nText\nLink"),
         (2, None, labelled, "Title\nText\nLink"),
+        (2, "https://wrapped.example/", wrapped, "Text"),
+        (2, "https://unmarked.example/", unmarked, "Text"),
         (3, "not a url", None, ""),
         (4, "https://empty.example/", "", ""),
         (5, "https://menu.example/", "<nav>Only a menu</nav>", ""),
