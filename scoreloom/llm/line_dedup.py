@@ -20,7 +20,7 @@ from xxhash import xxh3_64_intdigest
 from scoreloom.llm.corpus import keyed_rows, row_key
 from scoreloom.llm.tasks import batches_of, readable, rows_of, text_function
 from scoreloom.llm.template_tree import Leaf, leaf_path, tokens_of
-from scoreloom.operators.joins import skew_join
+from scoreloom.operators.joins import broadcast_if_small, skew_join
 from scoreloom.sources.workspace import materialize
 
 _LINES = pa.list_(
@@ -100,7 +100,8 @@ class LineDeduplicator:
             .groupBy("key")
             .agg(F.flatten(F.collect_list("at")).alias("dropped"))
         )
-        return keyed_rows(docs).join(materialize(dropped), "key", "left")
+        dropped_bytes = 80 + 4 * F.size("dropped").cast("long")
+        return keyed_rows(docs).join(broadcast_if_small(dropped, dropped_bytes), "key", "left")
 
     def _mine(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Where each line is ``at`` in each document, and the templates of lines that may recur."""
@@ -120,7 +121,7 @@ class LineDeduplicator:
 
         templates = (
             docs.select(row_key().alias("key"), "text")
-            .join(materialize(wanted), "key")
+            .join(broadcast_if_small(wanted, 80 + 56 * F.size("wanted").cast("long")), "key")
             .select(F.inline(_from_lines(readable("text"), fetch)))
             .distinct()
             .repartition("leaf", "part")
