@@ -1,9 +1,8 @@
-"""Conventions that the operators share: row identity, and picking documents by id."""
+"""Conventions that the operators share: row identity and labelled samples."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.operators.joins import broadcast_if_small
 from scoreloom.sources.workspace import materialize
 
 
@@ -24,11 +23,6 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("key"), F.struct("*").alias("row"))
 
 
-def listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``. Texts are shuffled only if the list is long."""
-    return docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "semi")
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, size: int, **inputs: Column) -> DataFrame:
     """A stored table of at most ``size`` documents: ``doc_id``, ``label`` and the named inputs.
 

@@ -17,7 +17,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from scoreloom.llm import toxicity
 from scoreloom.llm.bpe import BytePairCodec
 from scoreloom.llm.chat import ChatTemplate, parse_turns
-from scoreloom.llm.corpus import listed
 from scoreloom.llm.decontamination import find_contamination
 from scoreloom.llm.line_dedup import LineDeduplicator
 from scoreloom.llm.quality_classifier import QualityClassifier
@@ -27,6 +26,7 @@ from scoreloom.llm.site_style import extract_main_text
 from scoreloom.llm.tasks import batches_of, rows_of
 from scoreloom.llm.token_store import TokenStore
 from scoreloom.llm.vocabulary import vocabulary_path
+from scoreloom.operators.joins import broadcast_if_small
 from scoreloom.sources.workspace import fresh_folder
 
 MERGE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -122,8 +122,10 @@ def chat_digests(turns: DataFrame, vocabularies: str | None = None) -> DataFrame
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the rules and resemble those that are labelled as good."""
     docs = read(spark, folder, "documents")
-    trusted = listed(docs, read(spark, folder, "labels").where(F.col("quality") == 1))
-    return QualityRules.fit(docs, trusted).judge(docs)
+    is_good = F.col("quality") == 1
+    good = read(spark, folder, "labels").where(is_good).select("doc_id", "quality").distinct()
+    marked = docs.select("doc_id", "text").join(broadcast_if_small(good), "doc_id", "left")
+    return QualityRules.fit(marked, trusted=is_good).judge(docs)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

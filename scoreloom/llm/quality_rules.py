@@ -7,6 +7,7 @@ ratio between the two (Xie et al., "Data selection for language models via impor
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -27,6 +28,7 @@ _SYMBOLS = r"[#*$%&|<>]+"
 _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 # Added to each trusted count, and in proportion to each raw one, so that a rare bucket says little.
 _SMOOTHING = 5
+_POSITION_BITS = 0xFFFFFFFF
 
 
 @dataclass(frozen=True)
@@ -36,29 +38,31 @@ class QualityRules:
     log_ratios: list[float]
 
     @classmethod
-    def fit(cls, corpus: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> Self:
-        """Count every n-gram of the ``text`` of both tables. Only one number a bucket is collected.
+    def fit(cls, corpus: DataFrame, trusted: DataFrame | Column) -> Self:
+        """Count every n-gram of every ``text``. Only one number a bucket is collected.
 
-        Without trusted text all ratios are 1, so that only the fixed rules reject anything.
+        ``trusted`` is a table of its own, or a condition that picks part of the corpus. Without
+        trusted text all ratios are 1, so that only the fixed rules reject anything.
         """
-        texts = corpus.select("text", F.lit(False).alias("is_trusted")).union(
-            trusted.select("text", F.lit(True))
-        )
+        if isinstance(trusted, Column):
+            texts = corpus.select("text", F.lit(True), trusted)
+        else:
+            texts = corpus.select("text", F.lit(True), F.lit(False))
+            texts = texts.union(trusted.select("text", F.lit(False), F.lit(True)))
         counts, total = materialize_measured(
-            _with_token_hashes(texts)
-            .select("is_trusted", F.explode(_gram_hashes()).alias("gram"))
-            .groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket"))
-            .agg(
-                F.count_if("is_trusted").alias("trusted"),
-                F.count_if(~F.col("is_trusted")).alias("raw"),
-            ),
-            trusted=F.zeroifnull(F.sum("trusted")),
+            texts.toDF("text", "raw", "trusted")
+            .withColumn("tokens", _matches(_TOKEN))
+            .withColumn("pair", F.explode(_with_next(F.col("tokens"))))
+            .withColumn("bucket", F.explode(F.array(_bucket("pair.entry"), _bucket("pair"))))
+            .groupBy("bucket")
+            .agg(F.count_if("raw").alias("raw"), F.count_if("trusted").alias("trusted")),
             raw=F.zeroifnull(F.sum("raw")),
+            trusted=F.zeroifnull(F.sum("trusted")),
         )
         expected = F.col("raw") * (total["trusted"] / max(total["raw"], 1))
         log_ratio = F.log((F.col("trusted") + _SMOOTHING) / (expected + _SMOOTHING))
         found = dict(counts.select("bucket", log_ratio).collect())
-        return cls([found.get(bucket, 0.0) for bucket in range(buckets)])
+        return cls([found.get(bucket, 0.0) for bucket in range(BUCKETS)])
 
     def judge(self, docs: DataFrame, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
         """One row per input row: ``doc_id``, its measures, and whether it is ``kept``.
@@ -72,25 +76,25 @@ class QualityRules:
         A null or empty text has all measures 0 and fails. Repeated rows are repeated, and other
         columns are ignored. Nothing is shuffled.
         """
-        text, words, n_words = F.col("text"), F.col("words"), F.col("n_words")
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-        without_symbols = F.regexp_replace(text, _SYMBOLS, "")
+        without_symbols = F.regexp_replace("text", _SYMBOLS, "")
         counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.octet_length(text) - F.octet_length(without_symbols),
+            "n_words": F.size("words"),
+            "word_chars": F.length(F.array_join("words", "")),
+            "n_symbols": F.octet_length("text") - F.octet_length(without_symbols),
             "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-            "n_repeat_words": _repeated_words(F.col("windows")),
+            "n_repeat_words": F.size("repeated"),
         }
         measures = F.struct(
             *[count.cast("long").alias(name) for name, count in counts.items()],
-            self._mean_log_ratio(F.col("grams")).alias("log_ratio"),
+            self._mean_log_ratio(F.col("tokens")).alias("log_ratio"),
         )
+        lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
+        texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        n_words = F.col("n_words")
         repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words
         return (
-            _with_token_hashes(docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text")))
-            .withColumns({"words": F.regexp_extract_all(text, F.lit(_WORD), 0), "lines": lines})
-            .withColumns({"windows": _sorted_windows(words), "grams": _gram_hashes()})
+            _with_repeated_positions(texts.withColumn("words", _matches(_WORD)))
+            .withColumns({"tokens": _matches(_TOKEN), "lines": lines})
             # Unpacking a one-entry list keeps a later filter above it. Pushed further down, that
             # filter would split the whole text again for each word.
             .select("doc_id", F.inline(F.array(measures)))
@@ -99,43 +103,58 @@ class QualityRules:
             .select("doc_id", *counts, "base_failed", "kept", "log_ratio")
         )
 
-    def _mean_log_ratio(self, grams: Column) -> Column:
+    def _mean_log_ratio(self, tokens: Column) -> Column:
         # The optimizer folds this into one constant, far sooner than a literal per bucket.
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-        buckets = F.lit(len(self.log_ratios))
 
-        def add(total: Column, gram: Column) -> Column:
-            return total + table[F.pmod(gram, buckets)]
+        def total(grams: Column) -> Column:
+            return F.aggregate(grams, F.lit(0.0), lambda sum_, gram: sum_ + table[_bucket(gram)])
 
-        return F.aggregate(grams, F.lit(0.0), add) / F.greatest(F.size(grams), F.lit(1))
+        grams = F.greatest(2 * F.size(tokens), F.lit(1))
+        return (total(tokens) + total(_with_next(tokens))) / grams
 
 
-def _with_token_hashes(texts: DataFrame) -> DataFrame:
-    tokens = F.regexp_extract_all("text", F.lit(_TOKEN), 0)
-    return texts.withColumn("tokens", F.transform(tokens, lambda token: F.hash(token)))
+def _matches(pattern: str) -> Column:
+    return F.regexp_extract_all("text", F.lit(pattern), 0)
 
 
-def _gram_hashes() -> Column:
-    """The hash of each token, and of each token with the next or with the end of the text."""
-    tokens = F.col("tokens")
-    return F.concat(tokens, F.transform(tokens, lambda one, at: F.hash(one, F.get(tokens, at + 1))))
+def _with_next(entries: Column) -> Column:
+    """Each ``entry`` of a list with the ``next``, which is null for the last."""
+    return F.arrays_zip(entries.alias("entry"), F.slice(entries, 2, F.size(entries)).alias("next"))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Each three words in a row with their position, sorted so that equal ones are neighbours."""
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+def _bucket(gram: Column | str) -> Column:
+    """The bucket of a token or a pair. The last pair of a text falls into that of its one token."""
+    return F.hash(gram).bitwiseAND(BUCKETS - 1)
 
-    def window(word: Column, at: Column) -> Column:
-        joined = F.concat_ws(" ", word, words[at + 1], words[at + 2])
-        return F.struct(joined.alias("words"), at.alias("at"))
 
-    return F.sort_array(F.transform(firsts, window))
+def _with_repeated_positions(texts: DataFrame) -> DataFrame:
+    """Add ``repeated``: the positions of the ``words`` in windows that occur twice or more.
+
+    Sorting makes equal windows neighbours, but sorting text is slow. So windows are first sorted
+    as numbers, each a hash above a position, and only those that share a hash are compared as text.
+    """
 
+    def numbered(window: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(window), 32).bitwiseOR(at)
 
-def _repeated_words(windows: Column) -> Column:
-    def has_twin(window: Column, place: Column) -> Column:
-        before, after = (F.get(windows, place + step).words for step in (-1, 1))
-        return (window.words == before) | (window.words == after)
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND(_POSITION_BITS).cast("int")
+        joined = F.concat_ws(" ", *[F.col("words")[at + step] for step in range(3)])
+        return F.struct(joined.alias("words"), at.alias("at"))
 
-    covered = F.transform(F.filter(windows, has_twin), lambda one: F.sequence(one.at, one.at + 2))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    def alike(name: str, condition: Callable[[Column, Column], Column]) -> Column:
+        return F.filter(_with_next(F.col(name)), lambda two: condition(two.entry, two.next))
+
+    count = F.greatest(F.size("words") - 2, F.lit(0))
+    windows = F.arrays_zip(*[F.slice("words", first, count) for first in (1, 2, 3)])
+    suspects = F.transform(F.array_union("same_hash.entry", "same_hash.next"), spelled)
+    starts = F.array_union("same_text.entry.at", "same_text.next.at")
+    covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
+    return (
+        texts.withColumn("numbers", F.sort_array(F.transform(windows, numbered)))
+        .withColumn("same_hash", alike("numbers", lambda a, b: a.bitwiseOR(_POSITION_BITS) >= b))
+        .withColumn("suspects", F.sort_array(suspects))
+        .withColumn("same_text", alike("suspects", lambda a, b: a.words == b.words))
+        .withColumn("repeated", F.array_distinct(covered))
+    )

@@ -113,7 +113,7 @@ def test_the_fixed_rules_on_odd_rows_and_at_their_limits(frame, no_docs):
 def test_the_log_ratio_equals_that_of_unhashed_counts(frame):
     def grams(text):
         tokens = re.findall(r"\w+|[^\w\s]+", text)
-        return [*tokens, *itertools.zip_longest(tokens, tokens[1:])]
+        return [*tokens, *itertools.pairwise(tokens), tokens[-1]]
 
     def log_ratio(text):
         scale = trusted.total() / raw.total()
