@@ -91,8 +91,8 @@ class Memo:
     def look_up(self, pieces: list, compute: Callable) -> list:
         """The result of ``compute`` for each piece."""
         if len(self._known) > self._capacity:
-            # Common pieces turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
+            # Common pieces turn up early, so the older entries are the ones worth keeping.
+            self._known = dict(islice(self._known.items(), self._capacity * 3 // 4))
         results = list(map(self._known.get, pieces))
         for place in [place for place, result in enumerate(results) if result is None]:
             piece = pieces[place]

@@ -25,6 +25,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _MAY_START_SPACE = byte_set(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
 _ASCII_LETTERS = byte_set(string.ascii_letters.encode())
 _ASCII_VISIBLE = byte_set(bytes(range(0x21, 0x7F)))
+_PUNCTUATION = byte_set(string.punctuation.encode())
+# The first bytes of Latin and Cyrillic letters, and the last bytes of the two signs among them.
+_LEADS_LETTER = byte_set(bytes([*range(0xC3, 0xCA), 0xD0, 0xD1]))
+_ENDS_SIGN = byte_set("×÷".encode()[1::2])
 
 # Byte-level models spell a byte as its Latin-1 character, or from U+0100 on if that is invisible.
 _INVISIBLE = [value for value in range(256) if value == 0x20 or not chr(value).isprintable()]
@@ -52,13 +56,16 @@ def starts_match(content: np.ndarray) -> np.ndarray:
     Cutting a text there changes none of its matches.
     """
     visible = np.append(~_MAY_START_SPACE.take(content), False)
-    before = np.append(np.uint8(0), content)[:-1]
-    # A space belongs to the word after it, and a word ends before punctuation.
+    earlier = np.append(np.zeros(2, np.uint8), content)
+    # A space belongs to the word after it.
     marks = (content == ord(" ")) & visible[1:]
-    marks |= _ASCII_LETTERS.take(before) & ((content == ord(",")) | (content == ord(".")))
+    # A word ends before punctuation.
+    stops = np.flatnonzero(_PUNCTUATION.take(content))
+    lead, last = earlier[stops], earlier[stops + 1]
+    marks[stops] = _ASCII_LETTERS[last] | _LEADS_LETTER[lead] & ~_ENDS_SIGN[last]
     # A single line feed between visible characters is a match of its own.
     feeds = np.flatnonzero(content == ord("\n"))
-    feeds = feeds[_ASCII_VISIBLE[before[feeds]] & visible[feeds + 1]]
+    feeds = feeds[_ASCII_VISIBLE[earlier[feeds + 1]] & visible[feeds + 1]]
     marks[feeds] = marks[feeds + 1] = True
     return marks
 

@@ -44,7 +44,7 @@ def codec(spark):
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(st.text(" \n\t\r'stl,.aé1-\xa0\u2003\u3000\x85\x1c中😀"), max_size=4))
+@given(st.lists(st.text(" \n\t\r'stl,.aé×ж1-\xa0\u2003\u3000\x85\x1c中😀"), max_size=4))
 def test_cutting_texts_into_pieces_changes_no_id(encoders, texts):
     ours, theirs = encoders
     assert ours(pa.array(texts, pa.string())).to_pylist() == list(map(theirs, texts))
@@ -80,7 +80,7 @@ def test_a_full_memo_forgets_but_stays_right():
     pieces = ["a", "b", "c", "d", "e", "long"]
     for _ in range(2):
         assert memo.look_up(pieces, upper) == ["A", "B", "C", "D", "E", "LONG"]
-    assert computed == pieces + pieces[2:]
+    assert computed == pieces + pieces[3:]
 
 
 def test_odd_documents_round_trip(codec, encoders, odd_docs, no_docs):
