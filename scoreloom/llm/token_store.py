@@ -1,5 +1,6 @@
 """A tokenized corpus as one stream of ids, in shards that allow reading any token directly."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -38,7 +39,7 @@ class TokenStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._manifest = f"{folder}/manifest"
-        self._uri = full_uri(spark, folder)
+        self._uri = re.sub("^s3a:", "s3:", full_uri(spark, folder))
         ship_library(spark)
 
     def write(
@@ -50,7 +51,7 @@ class TokenStore:
         id are all stored, in a fixed order. Other columns are ignored. A shard holds whole
         documents, about ``shard_tokens`` ids. A folder that already holds a store is refused.
         """
-        if exists(self._spark, f"{self._manifest}/_SUCCESS"):
+        if exists(self._spark, self._manifest):
             raise FileExistsError(f"{self._uri} already holds a token store.")
         encoder = share(self._spark, LibraryEncoder(read_vocabulary(self._spark, tokenizer_path)))
         write = partial(
@@ -67,7 +68,7 @@ class TokenStore:
         ordered = OrderedRows.of(written, [], ["task", "number"])
         placed = ordered.before("start", F.sum, F.col("n_tokens")).rows
         manifest = placed.select("file", "n_docs", "n_tokens", F.zeroifnull("start").alias("start"))
-        manifest.write.mode("append").parquet(self._manifest)
+        manifest.write.parquet(self._manifest)
 
     def shards(self) -> DataFrame:
         """The manifest: each shard's ``file``, ``n_docs``, ``n_tokens`` and stream ``start``."""
