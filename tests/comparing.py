@@ -6,7 +6,6 @@ from pathlib import Path
 import duckdb
 
 from scoreloom import sql
-from scoreloom.sources.schemas import TABLES
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -24,8 +23,8 @@ _SPARK_TYPES = {
 def duck(folder):
     """A connection in which the folder's tables are views."""
     connection = duckdb.connect()
-    for table in TABLES:
-        connection.read_parquet(str(Path(folder, f"{table}.parquet"))).create_view(table)
+    for table in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
