@@ -5,6 +5,7 @@ The tables are ``documents``, their ``labels``, the ``benchmark`` to protect, ra
 """
 
 import hashlib
+import string
 from collections.abc import Iterator
 from itertools import groupby, starmap
 from operator import itemgetter
@@ -45,6 +46,32 @@ _CHAT_DIGESTS = pa.schema(
     }
 )
 
+# What benchmark_overlap returns, in DuckDB's SQL, for tables whose document ids are unique.
+BENCHMARK_OVERLAP_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, item_id::VARCHAR AS item_id, regexp_extract_all(
+        translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text FROM documents
+          UNION ALL BY NAME SELECT item_id, text FROM benchmark)),
+starts AS (SELECT *, generate_subscripts(words, 1) AS start FROM texts),
+windows AS (
+    SELECT DISTINCT item_id, words[start:start + 9] AS run FROM starts
+    WHERE doc_id IS NULL AND (start = 1 OR start + 9 <= len(words))),
+runs AS (
+    SELECT doc_id, start, words[start:start + size - 1] AS run
+    FROM starts, (SELECT DISTINCT len(run) AS size FROM windows) WHERE doc_id IS NOT NULL),
+hits AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+           string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + len(run))) AS word
+          FROM runs JOIN windows USING (run))
+    GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(items, '')) AS items_sha256, hits.doc_id IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL
+"""
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The table ``NAME.parquet`` of the folder."""
@@ -94,6 +121,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(classifier.score(docs), held_out, QUALITY_THRESHOLD)
 
 
+def chat_sequences(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
+    """The conversations as token ids, with a loss mask on what the assistant says."""
+    template = ChatTemplate.from_file(spark, vocabulary_path(TOKENIZER, vocabularies))
+    return template.format(read(spark, folder, "conversations"))
+
+
 def chat_digests(turns: DataFrame, vocabularies: str | None = None) -> DataFrame:
     """Format conversations, and read their turns and their text under the loss mask back.
 

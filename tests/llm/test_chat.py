@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scoreloom.llm import jobs
+from scoreloom.llm.__main__ import main
 from scoreloom.llm.chat import TEXT_START, TURN_END, TURN_START, ChatTemplate, escape, parse_turns
 from scoreloom.llm.vocabulary import load_tokenizer, vocabulary_path
 from tests.comparing import assert_rows
@@ -99,3 +100,10 @@ def test_a_table_of_conversations_reads_back_exactly(spark, corpus_dir):
     rows = pd.read_parquet(f"{corpus_dir}/conversations.parquet").itertuples(index=False)
     digests = jobs.chat_digests(jobs.read(spark, corpus_dir, "conversations"))
     assert_rows(digests.drop("formatted_chars"), plain_digests(sorted(rows)))
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_command_line_stores_one_sequence_per_conversation(corpus_dir, tmp_path):
+    main(["chat_sequences", "--data", corpus_dir, "--output", str(tmp_path / "out")])
+    conversations = pd.read_parquet(f"{corpus_dir}/conversations.parquet").conv_id.unique()
+    assert sorted(pd.read_parquet(tmp_path / "out").conv_id) == sorted(conversations)

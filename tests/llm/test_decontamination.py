@@ -8,7 +8,7 @@ import pytest
 
 from scoreloom.llm import jobs
 from scoreloom.llm.decontamination import drop_contaminated, find_contamination
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpora import CLASHING, ODD_DOCUMENTS, prose
 
 ITEMS = [
@@ -88,4 +88,6 @@ def test_the_job_measures_a_corpus(spark, corpus_dir, corpus):
         for i, words, ids, hit in plain_findings(corpus, items)
     ]
     assert any(row[-1] for row in expected)
-    assert_rows(jobs.benchmark_overlap(spark, corpus_dir), expected)
+    overlap = jobs.benchmark_overlap(spark, corpus_dir)
+    assert_rows(overlap, expected)
+    assert_matches_sql(overlap, corpus_dir, jobs.BENCHMARK_OVERLAP_SQL)
