@@ -3,13 +3,14 @@
 import itertools
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from scoreloom import sql
-from scoreloom.operators import names
+from scoreloom.operators import audits, form, names
 from scoreloom.operators.components import connected_components
 from scoreloom.operators.joins import salted_join
 from scoreloom.operators.ordering import OrderedRows, with_place, with_standing
@@ -81,6 +82,13 @@ def test_quantiles_of_a_group_beyond_the_default_limit(spark):
     assert_rows(found, [("hot", *expected)])
 
 
+@pytest.mark.parametrize("name", ["stat_outliers", "player_consistency"])
+def test_jobs_give_the_same_quantiles_for_large_groups(spark, awkward_dir, monkeypatch, name):
+    for module in (audits, form):
+        monkeypatch.setattr(module, "exact_quantiles", partial(exact_quantiles, small_group=8))
+    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, sql.statement(name))
+
+
 def test_salted_join_is_whole_and_spreads_a_hot_key(frame, rows):
     left = frame.select("team", "id").where("id < 50")
     right = frame.selectExpr("team", "id AS other")
