@@ -8,8 +8,8 @@ twice.
 """
 
 import base64
-from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Iterator
+from functools import cached_property, lru_cache, partial
 from itertools import pairwise
 from typing import Self
 
@@ -28,12 +28,14 @@ from scoreloom.llm.vocabulary import SPLIT_PATTERN, PieceEncoder, read_vocabular
 _SPLIT = regex.compile(SPLIT_PATTERN)
 _NO_MERGE = float("inf")
 _REMEMBERED_PAIRS = 1 << 18
+_IDS = pa.list_(pa.int32())
+_ROUND_TRIP = pa.struct({"ids": _IDS, "decoded": pa.binary()})
 
 
 class BytePairCodec:
     """Column functions that encode and decode with one table of merge ranks.
 
-    Both work row by row, without a shuffle. Only the vocabulary is broadcast.
+    They work row by row, without a shuffle. Only the vocabulary is broadcast.
     """
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
@@ -53,15 +55,11 @@ class BytePairCodec:
 
         There are no special tokens; their strings are ordinary text.
         """
-        encoder = BacktrackingEncoder(self._ranks)
-        return text_function(self._spark, encoder, pa.list_(pa.int32()))(text)
+        return text_function(self._spark, BacktrackingEncoder(self._ranks), _IDS)(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for; none for a null list. An unknown id is an error."""
-        tokens: list[bytes | None] = [None] * (max(self._ranks.values()) + 1)
-        for token, rank in self._ranks.items():
-            tokens[rank] = token
-        shared = share(self._spark, pa.array(tokens, pa.large_binary()))
+        shared = share(self._spark, self._tokens)
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
@@ -70,6 +68,16 @@ class BytePairCodec:
 
         return F.arrow_udf(decode, "binary")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``ids`` and the bytes ``decoded`` from them, in one step instead of two."""
+        both_ways = partial(_both_ways, BacktrackingEncoder(self._ranks), self._tokens)
+        return text_function(self._spark, both_ways, _ROUND_TRIP)(text)
+
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        by_rank = {rank: token for token, rank in self._ranks.items()}
+        return pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
+
 
 class BacktrackingEncoder(PieceEncoder):
     """The encoder of one worker. Bytes are held as Latin-1 strings, which the automaton takes."""
@@ -126,19 +134,25 @@ class BacktrackingEncoder(PieceEncoder):
         return {token: prefix(token) for token in self._ranks}
 
     @cached_property
-    def _compatible(self):
-        return lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of two tokens gives them back. ``left`` is empty at a start."""
-        parts = list(left + right)
-        while len(parts) > 1:
-            ranks = [self._ranks.get(one + other, _NO_MERGE) for one, other in pairwise(parts)]
-            if (lowest := min(ranks)) == _NO_MERGE:
-                break
-            place = ranks.index(lowest)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == ([left, right] if left else [right])
+    def _compatible(self) -> Callable[[str, str], bool]:
+        return lru_cache(_REMEMBERED_PAIRS)(partial(_stay_apart, self._ranks))
+
+
+def _stay_apart(rank_of: dict[str, int], left: str, right: str) -> bool:
+    """Whether merging the bytes of two tokens gives them back. ``left`` is empty at a start."""
+    parts = list(left + right)
+    while len(parts) > 1:
+        ranks = [rank_of.get(one + other, _NO_MERGE) for one, other in pairwise(parts)]
+        if (lowest := min(ranks)) == _NO_MERGE:
+            break
+        place = ranks.index(lowest)
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return parts == ([left, right] if left else [right])
+
+
+def _both_ways(encoder: PieceEncoder, vocabulary: pa.Array, texts: pa.Array) -> pa.Array:
+    ids = encoder(texts)
+    return pa.StructArray.from_arrays([ids, _joined_tokens(vocabulary, ids)], type=_ROUND_TRIP)
 
 
 def _sizes(lists: pa.Array) -> np.ndarray:

@@ -95,12 +95,13 @@ def byte_pair_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of what they decode to."""
     codec = BytePairCodec.from_file(spark, vocabulary_path(MERGE_RANKS, vocabularies))
-    encoded = read(spark, folder, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    docs = read(spark, folder, "documents")
+    trips = docs.select("doc_id", codec.round_trip("text").alias("trip"))
+    return trips.select("doc_id", "trip.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
