@@ -153,7 +153,7 @@ def _scans(
 def _windows(benchmark: DataFrame, fields: Sequence[str], window_words: int) -> DataFrame:
     lowered = F.translate("field", string.ascii_uppercase, string.ascii_lowercase)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    windows = F.transform(starts, lambda at: F.array_join(F.slice("words", at, window_words), " "))
+    window = F.array_join(F.slice("words", F.col("start"), window_words), " ")
     return (
         benchmark.select(
             F.col("item_id").cast("string"),
@@ -161,7 +161,8 @@ def _windows(benchmark: DataFrame, fields: Sequence[str], window_words: int) ->
         )
         .select("item_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
         .where(F.size("words") > 0)
-        .select("item_id", F.explode(windows).alias("window"))
+        .withColumn("start", F.explode(starts))
+        .select("item_id", window.alias("window"))
         .distinct()
     )
 
