@@ -2,4 +2,7 @@
 
 A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Nothing else in the library
 depends on this package.
+
+Every operator reads whole texts, however long, and gives an empty result for an empty table. Other
+columns may have any name: an operator that measures ignores them, and one that filters keeps them.
 """
