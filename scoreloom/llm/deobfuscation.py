@@ -10,7 +10,8 @@ import re
 import string
 import unicodedata
 from dataclasses import replace
-from functools import cached_property, lru_cache
+from functools import lru_cache
+from itertools import filterfalse
 from typing import Self
 
 import numpy as np
@@ -56,23 +57,46 @@ _SPELLS = byte_set(
 Readings = tuple[tuple[str, float], ...]
 
 
-class Deobfuscator:
-    """Reads texts as lower-case words without disguises or punctuation."""
+class CharacterModel:
+    """Character n-grams within words, each order smoothed towards the next shorter."""
 
     def __init__(self, counts: np.ndarray):
         self._counts = counts
         # There are about as many n-grams of each order as there are characters.
         self._characters = float(counts.sum(dtype=np.float64)) / ORDER
-        self._memo = Memo()
+
+    def advance(self, context: str, output: str) -> tuple[str, float]:
+        """The context after one more output, and its cost in nats."""
+        if not output or output == context == " " or output.isdigit():
+            return context, 0.0
+        probability = _UNSEEN_PROBABILITY
+        for start in range(len(context), -1, -1):
+            history = context[start:]
+            seen = self._count(history) if history else self._characters
+            followed = min(self._count(history + output), seen)
+            probability = (followed + _SMOOTHING * probability) / (seen + _SMOOTHING)
+        return " " if output == " " else (context + output)[1 - ORDER :], -math.log(probability)
+
+    def _count(self, gram: str) -> float:
+        return self._counts.item(bucket_of(gram))
+
+
+class Deobfuscator:
+    """Reads texts as lower-case words without disguises or punctuation."""
+
+    def __init__(self, model: CharacterModel):
+        self.model = model
+        self._step = lru_cache(1 << 16)(model.advance)
+        self._memo = Memo(capacity=100_000)
 
     def __reduce__(self) -> tuple:
-        """Only the counts are saved or sent, not what has been remembered."""
-        return type(self), (self._counts,)
+        """Only the model is saved or sent, not what has been remembered."""
+        return type(self), (self.model,)
 
     @classmethod
     def fit(cls, docs: DataFrame) -> Self:
         """Count the language model from every word of the corpus that shows no disguise."""
-        return cls(count_grams(docs, _plain_words, range(1, ORDER + 1)))
+        return cls(CharacterModel(count_grams(docs, _plain_words, range(1, ORDER + 1))))
 
     def restore(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id`` and its ``restored`` words, with single spaces.
@@ -85,7 +109,9 @@ class Deobfuscator:
     def read(self, texts: pa.Array) -> Pieces:
         """The texts as phrases of restored words."""
         spans = _spans(texts)
-        return replace(spans, distinct=self._memo.look_up(spans.distinct, self._restore_span))
+        unclear = list(filterfalse(_is_plain, spans.distinct))
+        restored = dict(zip(unclear, self._memo.look_up(unclear, self._restore_span)))
+        return replace(spans, distinct=[restored.get(span, span) for span in spans.distinct])
 
     def decode(self, span: str) -> str:
         """The cheapest reading of a span, in time linear in its length."""
@@ -107,29 +133,7 @@ class Deobfuscator:
             outputs.append(output)
         return " ".join("".join(reversed(outputs)).split())
 
-    def advance(self, context: str, output: str) -> tuple[str, float]:
-        """The context after one more output, and its cost under the language model."""
-        if not output or output == context == " " or output.isdigit():
-            return context, 0.0
-        probability = _UNSEEN_PROBABILITY
-        for start in range(len(context), -1, -1):
-            history = context[start:]
-            seen = self._count(history) if history else self._characters
-            followed = min(self._count(history + output), seen)
-            probability = (followed + _SMOOTHING * probability) / (seen + _SMOOTHING)
-        return " " if output == " " else (context + output)[1 - ORDER :], -math.log(probability)
-
-    @cached_property
-    def _step(self):
-        return lru_cache(1 << 17)(self.advance)
-
-    def _count(self, gram: str) -> float:
-        return self._counts.item(bucket_of(gram))
-
-    def _restore_span(self, raw: bytes) -> str:
-        span = _normalised(raw)
-        if _is_plain(span):
-            return span
+    def _restore_span(self, span: str) -> str:
         return self.decode(span) if _LETTER.search(span) else " ".join(_NUMBER.findall(span))
 
     def _restored_texts(self, texts: pa.Array) -> pa.Array:
@@ -166,10 +170,6 @@ def _readings(character: str, repeats: int, among_single_letters: bool) -> Readi
     return tuple(readings)
 
 
-def _normalised(raw: bytes) -> str:
-    return unicodedata.normalize("NFKC", raw.decode()).lower().strip(_PUNCTUATION)
-
-
 def _is_plain(span: str) -> bool:
     """Whether the span is one word without any sign of disguise, and so has a single reading."""
     return span.isalpha() and not _STRETCHED.search(span)
@@ -177,13 +177,14 @@ def _is_plain(span: str) -> bool:
 
 def _plain_words(texts: pa.Array) -> Pieces:
     spans = _spans(texts)
-    words = [span if _is_plain(span) else "" for span in map(_normalised, spans.distinct)]
-    return replace(spans, distinct=words)
+    return replace(spans, distinct=[span if _is_plain(span) else "" for span in spans.distinct])
 
 
 def _spans(texts: pa.Array) -> Pieces:
     # The line feed keeps the end of one text from affecting the start of the next.
-    return Pieces.cut(with_suffix(texts, "\n"), _starts_span)
+    raw = Pieces.cut(with_suffix(texts, "\n"), _starts_span)
+    composed = (unicodedata.normalize("NFKC", span.decode()) for span in raw.distinct)
+    return replace(raw, distinct=[span.lower().strip(_PUNCTUATION) for span in composed])
 
 
 def _starts_span(content: np.ndarray) -> np.ndarray:

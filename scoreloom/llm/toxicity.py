@@ -1,9 +1,9 @@
 """Scoring documents for toxicity after undoing the tricks that hide words from filters.
 
 The classifier is a noisy-OR over the restored words and their character n-grams. Every occurrence
-of a *cue* adds its weight to a document's hazard, and the score is ``1 - exp(-hazard)``. Other words
-do not dilute an insult. A long document is discounted only as far as harmless text of its length
-would have met cues by chance.
+of a *cue* adds its weight to a document's hazard, and the score is ``1 - exp(-hazard)``. Other
+words do not dilute an insult. A long document is discounted only as far as harmless text of its
+length would have met cues by chance.
 """
 
 from dataclasses import dataclass

@@ -62,7 +62,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, span):
     def cost(path):
         context, total = " ", 0.0
         for output, channel_cost in path:
-            context, model_cost = model.deobfuscator.advance(context, output)
+            context, model_cost = model.deobfuscator.model.advance(context, output)
             total += channel_cost + model_cost
         return total
 
