@@ -39,14 +39,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each row's ``ids``, none for a null text, and whether decoding them gives the text back."""
     codec = BytePairCodec.from_file(spark, vocabulary_path(jobs.MERGE_RANKS))
-    encoded = docs.select(
-        "doc_id", codec.encode("text").alias("ids"), F.sha2(readable("text"), 256).alias("digest")
-    )
-    return encoded.select(
+    trips = docs.select("doc_id", "text", codec.round_trip("text").alias("trip"))
+    return trips.select(
         "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.sha2(codec.decode("ids"), 256) == F.col("digest")).alias("round_trips"),
+        "trip.ids",
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        (F.col("trip.decoded") == readable("text").cast("binary")).alias("round_trips"),
     )
 
 
