@@ -18,7 +18,7 @@ Source = Callable[[str, str], DataFrame]
 
 @dataclass(frozen=True)
 class League:
-    """A season under one set of scoring weights. Everything here is a lazy DataFrame."""
+    """A season under one set of scoring weights. Nothing is read until it is asked for."""
 
     source: Source
     weights: Weights = STANDARD

@@ -153,11 +153,16 @@ class StoredTable:
         both = self._fitted(self.read(partitions)).union(self._fitted(rows))
         self.replace_partitions(partitions, latest(both.drop("part"), key, order))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without rewriting any. If this fails, some of them may have been added."""
-        live = self._live_copies()
+    def append(self, partitions: list[str], rows: DataFrame) -> None:
+        """Add rows to their partitions, rewriting none. If this fails, some may have been added."""
+        live, rows = self._live_copies(), self._balanced(rows)
+        # A partition that is not live may still have the files of an earlier life.
+        modes = {"append": live.keys() & partitions, "overwrite": set(partitions) - live.keys()}
         in_second_copy = {part for part, copy in live.items() if copy == 1}
-        self._record(live | self._write(self._balanced(rows), in_second_copy, "append"))
+        for mode, parts in modes.items():
+            if parts:
+                live |= self._write(rows.where(F.col("part").isin(parts)), in_second_copy, mode)
+        self._record(live)
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
         complete = self._empty.unionByName(rows, allowMissingColumns=True)

@@ -49,7 +49,7 @@ class FeedRouter(LiveJob):
                 .parquet(self._routed)
             )
             # A repeat may list its ids twice, which does no harm.
-            self._ledger.append(new)
+            self._ledger.append(partitions, new)
 
     def routed(self) -> DataFrame:
         """All stored responses with their ``verdict`` and the ``table`` that they went to."""

@@ -86,12 +86,14 @@ def test_a_large_partition_is_merged_by_several_tasks(spark, tmp_path, configure
     assert_rows(table.read().groupBy("version").count(), [(1, 39_991), (2, 9)])
 
 
-def test_appending_rewrites_no_file(spark, table):
-    table.replace_keys(table.read().select("tag").where("tag = ''"), table.read().where("tag = ''"))
-    before, added = set(table.read().inputFiles()), [("", 8), ("S1W1", 9), ("new", 10)]
-    table.append(spark.createDataFrame(added, SCHEMA))
+def test_appending_rewrites_no_file_and_revives_no_deleted_row(spark, table):
+    keys = spark.createDataFrame(ROWS[:2], SCHEMA).select("tag")
+    table.replace_keys(keys, spark.createDataFrame(ROWS[1:2], SCHEMA))
+    before = set(table.read().inputFiles())
+    added = spark.createDataFrame([("S1W1", 7), ("s1w1", 8), ("", 9), ("new", 10)], SCHEMA)
+    table.append(table.partitions_of(added), added)
     assert before < set(table.read().inputFiles())
-    assert_rows(table.read(), ROWS + added)
+    assert_rows(table.read(), ROWS[1:] + added.collect())
 
 
 def test_season_upserts_can_come_late_and_twice(spark, awkward_dir, tmp_path):
