@@ -52,8 +52,8 @@ class QualityRules:
         counts, total = materialize_measured(
             texts.toDF("text", "raw", "trusted")
             .withColumn("tokens", _matches(_TOKEN))
-            .withColumn("pair", F.explode(_with_next(F.col("tokens"))))
-            .withColumn("bucket", F.explode(F.array(_bucket("pair.entry"), _bucket("pair"))))
+            .withColumn("pair", F.explode(F.arrays_zip("tokens", _after("tokens", 1))))
+            .withColumn("bucket", F.explode(F.array(_bucket("pair.tokens"), _bucket("pair"))))
             .groupBy("bucket")
             .agg(F.count_if("raw").alias("raw"), F.count_if("trusted").alias("trusted")),
             raw=F.zeroifnull(F.sum("raw")),
@@ -84,10 +84,8 @@ class QualityRules:
             "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
             "n_repeat_words": F.size("repeated"),
         }
-        measures = F.struct(
-            *[count.cast("long").alias(name) for name, count in counts.items()],
-            self._mean_log_ratio(F.col("tokens")).alias("log_ratio"),
-        )
+        measures = {name: count.cast("long") for name, count in counts.items()}
+        measures["log_ratio"] = self._mean_log_ratio(F.col("tokens"))
         lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
         texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         n_words = F.col("n_words")
@@ -95,9 +93,10 @@ class QualityRules:
         return (
             _with_repeated_positions(texts.withColumn("words", _matches(_WORD)))
             .withColumns({"tokens": _matches(_TOKEN), "lines": lines})
+            .withColumns(measures)
             # Unpacking a one-entry list keeps a later filter above it. Pushed further down, that
             # filter would split the whole text again for each word.
-            .select("doc_id", F.inline(F.array(measures)))
+            .select("doc_id", F.inline(F.array(F.struct(*measures))))
             .withColumn("base_failed", (n_words < MIN_WORDS) | repetitive)
             .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
             .select("doc_id", *counts, "base_failed", "kept", "log_ratio")
@@ -107,25 +106,29 @@ class QualityRules:
         # The optimizer folds this into one constant, far sooner than a literal per bucket.
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
 
-        def total(grams: Column) -> Column:
-            return F.aggregate(grams, F.lit(0.0), lambda sum_, gram: sum_ + table[_bucket(gram)])
+        def both_ratios(token: Column, following: Column) -> Column:
+            return table[_bucket(token)] + table[_bucket(token, following)]
 
-        grams = F.greatest(2 * F.size(tokens), F.lit(1))
-        return (total(tokens) + total(_with_next(tokens))) / grams
+        total = F.aggregate(_with_next(tokens, both_ratios), F.lit(0.0), lambda a, b: a + b)
+        return total / F.greatest(2 * F.size(tokens), F.lit(1))
 
 
 def _matches(pattern: str) -> Column:
     return F.regexp_extract_all("text", F.lit(pattern), 0)
 
 
-def _with_next(entries: Column) -> Column:
-    """Each ``entry`` of a list with the ``next``, which is null for the last."""
-    return F.arrays_zip(entries.alias("entry"), F.slice(entries, 2, F.size(entries)).alias("next"))
+def _after(entries: Column | str, skipped: int) -> Column:
+    return F.slice(entries, 1 + skipped, F.size(entries))
+
+
+def _with_next(entries: Column | str, function: Callable[[Column, Column], Column]) -> Column:
+    """A function of each entry of a list and the next, which is null for the last."""
+    return F.zip_with(entries, _after(entries, 1), function)
 
 
-def _bucket(gram: Column | str) -> Column:
+def _bucket(*tokens: Column | str) -> Column:
     """The bucket of a token or a pair. The last pair of a text falls into that of its one token."""
-    return F.hash(gram).bitwiseAND(BUCKETS - 1)
+    return F.hash(*tokens).bitwiseAND(BUCKETS - 1)
 
 
 def _with_repeated_positions(texts: DataFrame) -> DataFrame:
@@ -135,26 +138,26 @@ def _with_repeated_positions(texts: DataFrame) -> DataFrame:
     as numbers, each a hash above a position, and only those that share a hash are compared as text.
     """
 
-    def numbered(window: Column, at: Column) -> Column:
-        return F.shiftleft(F.xxhash64(window), 32).bitwiseOR(at)
+    def numbered(window_hash: Column, at: Column) -> Column:
+        return F.shiftleft(window_hash, 32).bitwiseOR(at)
 
     def spelled(number: Column) -> Column:
         at = number.bitwiseAND(_POSITION_BITS).cast("int")
-        joined = F.concat_ws(" ", *[F.col("words")[at + step] for step in range(3)])
-        return F.struct(joined.alias("words"), at.alias("at"))
-
-    def alike(name: str, condition: Callable[[Column, Column], Column]) -> Column:
-        return F.filter(_with_next(F.col(name)), lambda two: condition(two.entry, two.next))
-
-    count = F.greatest(F.size("words") - 2, F.lit(0))
-    windows = F.arrays_zip(*[F.slice("words", first, count) for first in (1, 2, 3)])
-    suspects = F.transform(F.array_union("same_hash.entry", "same_hash.next"), spelled)
-    starts = F.array_union("same_text.entry.at", "same_text.next.at")
+        window = F.concat_ws(" ", *[F.get("words", place) for place in (at, at + 1, at + 2)])
+        return F.struct(window.alias("window"), at.alias("at"))
+
+    def twins(name: str, are_alike: Callable[[Column, Column], Column]) -> Column:
+        pairs = _with_next(name, lambda a, b: F.when(are_alike(a, b), F.array(a, b)))
+        return F.flatten(F.array_compact(pairs))
+
+    # The last two windows are short of words, and so equal no other.
+    pairs = _with_next("words", lambda a, b: F.xxhash64(a, b))
+    windows = F.zip_with(pairs, _after("words", 2), lambda a, b: F.xxhash64(a, b))
+    same_hash = F.array_distinct(twins("numbers", lambda a, b: a.bitwiseOR(_POSITION_BITS) >= b))
+    starts = F.array_distinct(twins("suspects", lambda a, b: a.window == b.window).at)
     covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
     return (
         texts.withColumn("numbers", F.sort_array(F.transform(windows, numbered)))
-        .withColumn("same_hash", alike("numbers", lambda a, b: a.bitwiseOR(_POSITION_BITS) >= b))
-        .withColumn("suspects", F.sort_array(suspects))
-        .withColumn("same_text", alike("suspects", lambda a, b: a.words == b.words))
+        .withColumn("suspects", F.sort_array(F.transform(same_hash, spelled)))
         .withColumn("repeated", F.array_distinct(covered))
     )
