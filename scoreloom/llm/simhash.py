@@ -58,7 +58,9 @@ def drop_near_duplicates(
     """
     members = _members(docs, shingle_words, max_distance)
     firsts = members.groupBy("component").agg(F.min("key").alias("key"))
-    return keyed_rows(docs).dropDuplicates(["key"]).join(firsts, "key", "semi").select("row.*")
+    # Deduplicating and joining share one shuffle only if no cast of the key comes between them.
+    rows = keyed_rows(docs).withColumn("key", F.col("key").cast(firsts.schema["key"].dataType))
+    return rows.dropDuplicates(["key"]).join(firsts, "key").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

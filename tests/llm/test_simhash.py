@@ -96,11 +96,14 @@ def test_a_chain_of_edits_odd_documents_and_an_empty_table(frame, no_docs):
     assert simhash.near_duplicate_groups(no_docs).isEmpty()
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(frame):
+def test_one_row_of_each_group_stays_with_all_its_columns(frame, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     text = prose(1, 3000)
     firsts = [(1, text), (5, None), (6, "twice over"), (7, "one id"), (7, "two"), (None, "no id")]
     others = [(2, text.upper()), (3, f"{text} more"), (None, text), (6, "twice over"), (8, " ")]
     kept = simhash.drop_near_duplicates(frame(others + firsts))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?key#", plan)) == 2
     assert_rows(kept, [(*row, *CLASHING) for row in firsts])
 
 
