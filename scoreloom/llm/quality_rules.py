@@ -50,10 +50,9 @@ class QualityRules:
             texts = corpus.select("text", F.lit(True), F.lit(False))
             texts = texts.union(trusted.select("text", F.lit(False), F.lit(True)))
         counts, total = materialize_measured(
-            texts.toDF("text", "raw", "trusted")
-            .withColumn("tokens", _matches(_TOKEN))
-            .withColumn("pair", F.explode(F.arrays_zip("tokens", _after("tokens", 1))))
-            .withColumn("bucket", F.explode(F.array(_bucket("pair.tokens"), _bucket("pair"))))
+            _token_rows(texts.toDF("text", "raw", "trusted"))
+            .where(F.col("token").isNotNull())
+            .withColumn("bucket", F.explode(F.array(*_buckets())))
             .groupBy("bucket")
             .agg(F.count_if("raw").alias("raw"), F.count_if("trusted").alias("trusted")),
             raw=F.zeroifnull(F.sum("raw")),
@@ -74,7 +73,7 @@ class QualityRules:
         not failed and its ``log_ratio`` reaches the threshold.
 
         A null or empty text has all measures 0 and fails. Repeated rows are repeated, and other
-        columns are ignored. Nothing is shuffled.
+        columns are ignored. Only the measures are shuffled, one row a document.
         """
         without_symbols = F.regexp_replace("text", _SYMBOLS, "")
         counts = {
@@ -84,33 +83,51 @@ class QualityRules:
             "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
             "n_repeat_words": F.size("repeated"),
         }
-        measures = {name: count.cast("long") for name, count in counts.items()}
-        measures["log_ratio"] = self._mean_log_ratio(F.col("tokens"))
         lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
         texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        measured = (
+            _with_repeated_positions(texts.withColumn("words", _matches(_WORD)))
+            .withColumns({"lines": lines, "text_hash": F.xxhash64("text")})
+            .withColumns({name: count.cast("long") for name, count in counts.items()})
+        )
+        # Summing over rows is compiled, and several times as fast as summing within a list.
+        scored = (
+            _token_rows(measured)
+            .groupBy("doc_id", "text_hash", *counts)
+            .agg(
+                F.zeroifnull(F.avg(self._pair_log_ratio())).alias("log_ratio"),
+                F.count_if("is_first").cast("int").alias("copies"),
+            )
+        )
         n_words = F.col("n_words")
         repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words
+        # Besides restoring repeated rows, unpacking a list keeps a later filter above it. Pushed
+        # further down, that filter would split the whole text again for each word.
+        measures = F.inline(F.array_repeat(F.struct(*counts, "log_ratio"), "copies"))
         return (
-            _with_repeated_positions(texts.withColumn("words", _matches(_WORD)))
-            .withColumns({"tokens": _matches(_TOKEN), "lines": lines})
-            .withColumns(measures)
-            # Unpacking a one-entry list keeps a later filter above it. Pushed further down, that
-            # filter would split the whole text again for each word.
-            .select("doc_id", F.inline(F.array(F.struct(*measures))))
+            scored.select("doc_id", measures)
             .withColumn("base_failed", (n_words < MIN_WORDS) | repetitive)
             .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
             .select("doc_id", *counts, "base_failed", "kept", "log_ratio")
         )
 
-    def _mean_log_ratio(self, tokens: Column) -> Column:
+    def _pair_log_ratio(self) -> Column:
         # The optimizer folds this into one constant, far sooner than a literal per bucket.
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
+        alone, paired = _buckets()
+        return F.when(F.col("token").isNotNull(), (table[alone] + table[paired]) / 2)
 
-        def both_ratios(token: Column, following: Column) -> Column:
-            return table[_bucket(token)] + table[_bucket(token, following)]
 
-        total = F.aggregate(_with_next(tokens, both_ratios), F.lit(0.0), lambda a, b: a + b)
-        return total / F.greatest(2 * F.size(tokens), F.lit(1))
+def _token_rows(texts: DataFrame) -> DataFrame:
+    """A row per ``token`` with the ``next``. Even an empty text has a row that ``is_first``."""
+    zipped = F.arrays_zip("tokens", _after("tokens", 1), F.lit([True]))
+    split = texts.withColumn("tokens", _matches(_TOKEN))
+    return split.select("*", F.inline(zipped).alias("token", "next", "is_first"))
+
+
+def _buckets() -> list[Column]:
+    """The buckets of a token, alone and with the next. They are the same for the last token."""
+    return [F.hash(*gram).bitwiseAND(BUCKETS - 1) for gram in (["token"], ["token", "next"])]
 
 
 def _matches(pattern: str) -> Column:
@@ -126,11 +143,6 @@ def _with_next(entries: Column | str, function: Callable[[Column, Column], Colum
     return F.zip_with(entries, _after(entries, 1), function)
 
 
-def _bucket(*tokens: Column | str) -> Column:
-    """The bucket of a token or a pair. The last pair of a text falls into that of its one token."""
-    return F.hash(*tokens).bitwiseAND(BUCKETS - 1)
-
-
 def _with_repeated_positions(texts: DataFrame) -> DataFrame:
     """Add ``repeated``: the positions of the ``words`` in windows that occur twice or more.
 

@@ -125,11 +125,12 @@ def test_the_log_ratio_equals_that_of_unhashed_counts(frame):
     assert_rows(judged["doc_id", "log_ratio"], [(i, log_ratio(text)) for i, text in rows])
 
 
-def test_the_rules_job_keeps_good_documents_without_python_or_a_shuffle(spark, corpus_dir, corpus):
+def test_the_rules_job_needs_no_python_and_shuffles_no_text(spark, corpus_dir, corpus):
     verdicts = jobs.quality_verdicts(spark, corpus_dir)
     plan = verdicts.where("kept")._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Arrow|Exchange", plan)
-    assert "regexp" not in plan.split("Generate")[0]
+    above, below = plan.split("Exchange")
+    assert not re.search("Python|Arrow", plan) and not re.search(r"regexp|\btext#", above)
+    assert below.index("partial_avg") < below.index("Generate")
     assert_rows(verdicts["doc_id", *MEASURES], [(i, *plain_measures(text)) for i, text in corpus])
 
 
