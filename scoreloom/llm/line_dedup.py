@@ -12,22 +12,24 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from scoreloom.llm.corpus import keyed_rows, row_key
 from scoreloom.llm.tasks import batches_of, readable, rows_of, text_function
-from scoreloom.llm.template_tree import Leaf, leaf_path, tokens_of
+from scoreloom.llm.template_tree import Leaf, leaf_path, needed_agreement, tokens_of
+from scoreloom.operators.components import connected_components
 from scoreloom.operators.joins import broadcast_if_small, skew_join
-from scoreloom.sources.workspace import materialize
+from scoreloom.sources.workspace import materialize, materialize_measured
 
 _LINES = pa.list_(
     pa.struct(
         {"leaf": pa.int64(), "line": pa.int64(), "tokens": pa.int32(), "at": pa.list_(pa.int32())}
     )
 )
+_FIELDS = pa.struct({"fields": pa.list_(pa.int64()), "allowed_misses": pa.int32()})
 _MINED = pa.schema({"leaf": pa.int64(), "line": pa.int64(), "template": pa.string()})
 
 
@@ -39,8 +41,8 @@ class LineDeduplicator:
     many copies is not lost altogether. Two lines share a template if they have as many tokens, the
     same ``depth`` leading ones, and agree in the share ``similarity`` of all positions.
 
-    A leaf whose different lines have over ``leaf_tokens`` tokens is dealt into several by line.
-    Equal lines still meet, and equal templates from those leaves count as one.
+    A leaf whose different lines have over ``leaf_tokens`` tokens is mined in parts. Lines that
+    could share a template stay in one part, however large, so the setting changes no result.
 
     Lines without a token always stay, and a null text stays null. Repeated rows count as one
     document and are treated alike. Rows that share only an id, or have none, count separately.
@@ -109,7 +111,7 @@ class LineDeduplicator:
         occurrences = materialize(
             docs.select(row_key().alias("key"), parse("text").alias("lines")).distinct()
         ).select("key", F.inline("lines"))
-        request = F.struct("leaf", "part", "documents", "line", "example.at")
+        request = F.struct("leaf", "crowded", "documents", "line", "example.at")
         wanted = (
             self._lines_to_mine(occurrences)
             .groupBy("example.key")
@@ -119,11 +121,14 @@ class LineDeduplicator:
         def fetch(lines: Column) -> Column:
             return F.transform("wanted", lambda one: one.withField("text", lines[one.at]))
 
-        templates = (
+        lines = (
             docs.select(row_key().alias("key"), "text")
             .join(broadcast_if_small(wanted, 80 + 56 * F.size("wanted").cast("long")), "key")
             .select(F.inline(_from_lines(readable("text"), fetch)))
             .distinct()
+        )
+        templates = (
+            self._with_parts(lines)
             .repartition("leaf", "part")
             .sortWithinPartitions("leaf", "part", F.desc("documents"), "line")
             .mapInArrow(partial(_templates, similarity=self.similarity), from_arrow_schema(_MINED))
@@ -140,8 +145,45 @@ class LineDeduplicator:
             .agg(F.sum("documents").alias("reach"), F.sum("tokens").alias("size"))
             .where(F.col("reach") >= self.min_documents)
         )
-        parts = F.ceil(F.col("size") / self.leaf_tokens)
-        return skew_join(lines, leaves, "leaf").withColumn("part", F.pmod("line", parts))
+        crowded = F.col("size") > self.leaf_tokens
+        return skew_join(lines, leaves, "leaf").withColumn("crowded", crowded)
+
+    def _with_parts(self, lines: DataFrame) -> DataFrame:
+        """Give each line a ``part`` of its leaf, so that it is like no line of another part."""
+        lines, measured = materialize_measured(lines, crowded=F.count_if("crowded"))
+        whole = lines.where(~F.col("crowded")).withColumn("part", F.lit(0))
+        if not measured["crowded"]:
+            return whole
+        crowded = lines.where("crowded")
+        links = materialize(self._rarest_fields(crowded).toDF("one", "other"))
+        groups = connected_components(links).withColumnRenamed("node", "line")
+        return whole.unionByName(
+            crowded.join(groups, "line", "left").select(
+                *lines.columns, F.coalesce("component", "line").alias("part")
+            )
+        )
+
+    def _rarest_fields(self, lines: DataFrame) -> DataFrame:
+        """Each ``line`` with each ``field`` that is among its rarest and not its alone.
+
+        A field is a token at a position of a leaf. As all lines rank them alike, the rarest field
+        that two similar lines share is among the first ``allowed_misses + 1`` of both.
+        """
+        compute = partial(_hashed_fields, similarity=self.similarity)
+        parse = text_function(lines.sparkSession, compute, _FIELDS)
+        fields = (
+            materialize(lines.select("leaf", "line", parse("text").alias("parsed")))
+            .select("leaf", "line", "parsed.allowed_misses", F.posexplode("parsed.fields"))
+            .select("line", "allowed_misses", F.xxhash64("leaf", "pos", "col").alias("field"))
+        )
+        holders = fields.groupBy("field").agg(F.count("*").alias("holders"))
+        rank = F.row_number().over(Window.partitionBy("line").orderBy("holders", "field"))
+        return (
+            skew_join(fields, holders, "field")
+            .withColumn("rank", rank)
+            .where((F.col("rank") <= F.col("allowed_misses") + 1) & (F.col("holders") > 1))
+            .select("line", "field")
+        )
 
 
 def _remaining_text() -> Column:
@@ -173,6 +215,14 @@ def _hashed_lines(texts: pa.Array, depth: int) -> pa.Array:
     return pa.array(list(map(lines, texts.cast(pa.large_binary()).to_pylist())), _LINES)
 
 
+def _hashed_fields(lines: pa.Array, similarity: float) -> pa.Array:
+    def fields(line: bytes) -> tuple:
+        hashes = [xxh3_64_intdigest(token) - 2**63 for token in tokens_of(line)]
+        return hashes, len(hashes) - needed_agreement(len(hashes), similarity)
+
+    return pa.array(list(map(fields, lines.cast(pa.large_binary()).to_pylist())), _FIELDS)
+
+
 def _templates(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     def mined() -> Iterator[tuple]:
         for (path, _), lines in groupby(rows_of(batches), itemgetter("leaf", "part")):

@@ -34,6 +34,11 @@ def leaf_path(tokens: list[bytes], depth: int) -> bytes:
     return b" ".join([b"%d" % len(tokens), *tokens[:depth]])
 
 
+def needed_agreement(length: int, similarity: float) -> int:
+    """In how many positions two lines of this length must agree to share a template."""
+    return math.ceil(round(similarity * length, 9))
+
+
 class Leaf:
     """The templates of the lines that have reached one leaf."""
 
@@ -48,7 +53,7 @@ class Leaf:
 
         Returns the template's number. Of equally good ones the oldest is taken.
         """
-        needed = math.ceil(round(self._similarity * len(tokens), 9))
+        needed = needed_agreement(len(tokens), self._similarity)
         agreement, number = max(
             (
                 (sum(map(eq, tokens, self._founders[number])), -number)

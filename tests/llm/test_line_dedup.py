@@ -77,6 +77,28 @@ def test_a_crowded_leaf_is_dealt_out_and_its_template_still_found(frame):
     assert_rows(found, [("Posted by <*> in the news section", len(rows))])
 
 
+@pytest.mark.parametrize("leaf_tokens", [10, 400, 500_000])
+def test_a_template_with_few_variants_is_found_however_crowded_its_leaf(frame, leaf_tokens):
+    variants = [f"Posted by {name} in the news section of this site" for name in AUTHORS[:5]]
+    unrelated = [(i, f"Posted by {prose(i, 8)}") for i in range(100, 400)]
+    docs = frame([*enumerate(variants), *unrelated])
+    assert_rows(
+        LineDeduplicator(leaf_tokens=leaf_tokens).deduplicate(docs),
+        [(0, variants[0], 0), *((i, "", 1) for i in range(1, 5)), *((*r, 0) for r in unrelated)],
+    )
+
+
+def test_overlapping_templates_are_the_same_in_a_split_leaf_as_in_a_whole_one(frame):
+    chance, rows = random.Random(0), list(enumerate(POSTS))
+    for i in range(100, 700):
+        words = chance.choices([AUTHORS[i % 6] + ending for ending in "abc"], k=8)
+        rows.append((i, " ".join(["Posted", "by", *words])))
+    whole = LineDeduplicator().recurring_templates(frame(rows)).collect()
+    assert len(whole) > 20
+    split = LineDeduplicator(leaf_tokens=400).recurring_templates(frame(rows))
+    assert_rows(split, list(map(tuple, whole)))
+
+
 def test_rewriting_keeps_the_columns_and_one_of_many_copies(frame, no_docs):
     staying = [(0, OWN[0]), (20, None), (21, " \n")]
     rewritten = LineDeduplicator().rewrite(frame(staying + [(i, OWN[0]) for i in range(1, 9)]))
