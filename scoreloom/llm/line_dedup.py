@@ -37,6 +37,8 @@ _MINED = pa.schema({"leaf": pa.int64(), "line": pa.int64(), "template": pa.strin
 class LineDeduplicator:
     """Drops the lines of every template that is in ``min_documents`` documents or more.
 
+    A line of over ``passage_tokens`` tokens does not recur by chance, so two documents suffice.
+
     With ``keep_first`` they stay in the document with the smallest ``doc_id``, so that a text with
     many copies is not lost altogether. Two lines share a template if they have as many tokens, the
     same ``depth`` leading ones, and agree in the share ``similarity`` of all positions.
@@ -53,6 +55,7 @@ class LineDeduplicator:
     depth: int = 2
     similarity: float = 0.7
     leaf_tokens: int = 500_000
+    passage_tokens: int = 50
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, the remaining ``text`` and ``n_dropped`` lines."""
@@ -78,23 +81,30 @@ class LineDeduplicator:
         return (
             occurrences.join(templates, ["leaf", "line"])
             .groupBy("template")
-            .agg(F.count_distinct("key").alias("documents"))
-            .where(F.col("documents") >= self.min_documents)
+            .agg(F.count_distinct("key").alias("documents"), F.max("tokens").alias("tokens"))
+            .where(self._recurs_in("documents"))
+            .drop("tokens")
         )
 
+    def _recurs_in(self, documents: str) -> Column:
+        """Whether that many documents make a line of ``tokens`` tokens a recurring one."""
+        passage = F.col("tokens") > self.passage_tokens
+        return (F.col(documents) >= self.min_documents) | (passage & (F.col(documents) >= 2))
+
     def _with_dropped(self, docs: DataFrame) -> DataFrame:
         """Each ``row`` with the numbers of its ``dropped`` lines, or null."""
         occurrences, templates = self._mine(docs)
         numbered = templates.withColumn("template", F.xxhash64("template"))
         uses = materialize(
             occurrences.join(numbered, ["leaf", "line"])
-            .groupBy("template", "key")
+            .groupBy("template", "tokens", "key")
             .agg(F.flatten(F.collect_list("at")).alias("at"))
         )
         recurring = (
-            uses.groupBy("template")
+            uses.groupBy("template", "tokens")
             .agg(F.count("*").alias("documents"), F.min("key").alias("first"))
-            .where(F.col("documents") >= self.min_documents)
+            .where(self._recurs_in("documents"))
+            .drop("tokens")
         )
         dropped = (
             skew_join(uses, recurring, "template")
@@ -141,9 +151,10 @@ class LineDeduplicator:
             F.count("*").alias("documents"), example
         )
         leaves = (
-            lines.groupBy("leaf")
+            lines.groupBy("leaf", "tokens")
             .agg(F.sum("documents").alias("reach"), F.sum("tokens").alias("size"))
-            .where(F.col("reach") >= self.min_documents)
+            .where(self._recurs_in("reach"))
+            .drop("tokens")
         )
         crowded = F.col("size") > self.leaf_tokens
         return skew_join(lines, leaves, "leaf").withColumn("crowded", crowded)

@@ -61,13 +61,32 @@ def test_templates_generalise_their_variable_fields(frame):
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
-def test_recurring_lines_go_and_odd_rows_stay_as_they_are(frame, keep_first):
+def test_recurring_lines_go_and_odd_rows_lose_only_copied_passages(frame, keep_first):
     rows = [*zip([100, 101, 102, 103, 104, None], POSTS), (103, POSTS[3])]
     expected = [(i, OWN[POSTS.index(text)], 4) for i, text in rows]
     if keep_first:
         expected[0] = (100, POSTS[0], 0)
     cleaned = LineDeduplicator(keep_first=keep_first).deduplicate(frame(rows + ODD_DOCUMENTS))
-    assert_rows(cleaned, expected + [(*row, 0) for row in ODD_DOCUMENTS])
+    copies = [(11, prose(11, 80)), (None, prose(13, 70))]
+    if not keep_first:
+        copies += [(-12, prose(11, 80)), (13, prose(13, 70))]
+    odd = [(row[0], "", 1) if row in copies else (*row, 0) for row in ODD_DOCUMENTS]
+    assert_rows(cleaned, expected + odd)
+
+
+def test_a_passage_of_over_fifty_words_recurs_from_two_documents_on(frame):
+    rows, expected = [], []
+    for words, documents in [(60, 2), (51, 3), (50, 4)]:
+        for copy in range(documents):
+            doc_id = 10 * words + copy
+            own = prose(doc_id, 70)
+            rows.append((doc_id, f"{own}\n{prose(words, words)}"))
+            expected.append((doc_id, own, 1) if copy and words > 50 else (*rows[-1], 0))
+    alone = (1, f"{prose(1, 60)}\n{prose(1, 60)}")
+    docs = frame([*rows, alone, alone])
+    assert_rows(LineDeduplicator().deduplicate(docs), expected + [(*alone, 0)] * 2)
+    found = LineDeduplicator().recurring_templates(docs)
+    assert_rows(found, [(prose(60, 60), 2), (prose(51, 51), 3)])
 
 
 def test_a_crowded_leaf_is_dealt_out_and_its_template_still_found(frame):
@@ -119,7 +138,8 @@ def test_the_job_drops_all_exact_repeats_and_no_line_without_kin(spark, corpus_d
         remaining = cleaned[doc_id].text.split("\n")
         for line in filter(str.split, text.split("\n")):
             tokens = tuple(line.split())
-            if len(holders[tokens]) >= 5 and doc_id > min(holders[tokens]):
+            enough = 2 if len(tokens) > 50 else 5
+            if len(holders[tokens]) >= enough and doc_id > min(holders[tokens]):
                 assert line not in remaining
-            if len(leaves[len(tokens), *tokens[:2]]) < 5 and not re.search(r"[\d@/]", line):
+            if len(leaves[len(tokens), *tokens[:2]]) < enough and not re.search(r"[\d@/]", line):
                 assert line in remaining
