@@ -45,6 +45,7 @@ _UNSEEN_PROBABILITY = 1e-4
 
 _PUNCTUATION = string.whitespace + "\"'*,.:;!?#%&()<>[]{}«»“”„‘’…¡¿"
 _LETTER = regex.compile(r"[\p{L}\p{M}]")
+_DOUBLED = re.compile(r"(.)\1")
 _STRETCHED = re.compile(r"(.)\1\1")
 _NUMBER = re.compile(r"\d+")
 
@@ -109,7 +110,7 @@ class Deobfuscator:
     def read(self, texts: pa.Array) -> Pieces:
         """The texts as phrases of restored words."""
         spans = _spans(texts)
-        unclear = list(filterfalse(_is_plain, spans.distinct))
+        unclear = list(filterfalse(_has_one_reading, spans.distinct))
         restored = dict(zip(unclear, self._memo.look_up(unclear, self._restore_span)))
         return replace(spans, distinct=[restored.get(span, span) for span in spans.distinct])
 
@@ -170,8 +171,16 @@ def _readings(character: str, repeats: int, among_single_letters: bool) -> Readi
     return tuple(readings)
 
 
+def _has_one_reading(span: str) -> bool:
+    """Whether the span's lattice has no path but the literal one."""
+    return span.isalpha() and not _DOUBLED.search(span)
+
+
 def _is_plain(span: str) -> bool:
-    """Whether the span is one word without any sign of disguise, and so has a single reading."""
+    """Whether the span may be a word in its ordinary spelling.
+
+    That includes doubled letters: a model that had never seen them would read "good" as "god".
+    """
     return span.isalpha() and not _STRETCHED.search(span)
 
 

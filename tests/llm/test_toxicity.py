@@ -23,6 +23,8 @@ DISGUISES = {
     "a friend, s t u p i d!": "a friend stupid",
     "m.o.r.o.n": "moron",
     "STUUUUPIIID": "stupid",
+    "morron": "moron",
+    "You stuupid iddiot": "you stupid idiot",
     "5 7 u p 1 d": "stupid",
     "id\u200biot": "idiot",
     "ｍｏｒｏｎ": "moron",
@@ -30,6 +32,7 @@ DISGUISES = {
 }
 INNOCENT = {
     "The gooood book is well-known.": "the good book is well known",
+    "a good little book": "a good little book",
     "1984, all over 3.5": "1984 all over 3 5",
     "$$$ ***": "",
 }
