@@ -18,6 +18,9 @@ JOBS = {
     "byte_pair_round_trip": jobs.byte_pair_round_trip,
     "stored_tokens": jobs.stored_tokens,
     "chat_sequences": jobs.chat_sequences,
+    "collapsed_runs": jobs.collapsed_runs,
+    "conversation_prefixes": jobs.conversation_prefixes,
+    "shard_places": jobs.shard_places,
 }
 
 

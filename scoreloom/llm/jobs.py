@@ -20,8 +20,11 @@ from scoreloom.llm.bpe import BytePairCodec
 from scoreloom.llm.chat import ChatTemplate, parse_turns
 from scoreloom.llm.decontamination import find_contamination
 from scoreloom.llm.line_dedup import LineDeduplicator
+from scoreloom.llm.periodic_runs import collapse_runs
+from scoreloom.llm.prefix_trie import PrefixTrie
 from scoreloom.llm.quality_classifier import QualityClassifier
 from scoreloom.llm.quality_rules import QualityRules
+from scoreloom.llm.sharding import ShardedCorpus, stored_size
 from scoreloom.llm.simhash import near_duplicate_groups
 from scoreloom.llm.site_style import extract_main_text
 from scoreloom.llm.tasks import batches_of, rows_of
@@ -34,7 +37,13 @@ MERGE_RANKS = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 QUALITY_THRESHOLD = 0.7
+SHARDS = 16
+SHARD_BALANCE = "bytes"
+SHARD_DIMENSIONS = ["lang", "source", "n_chars"]
 
+# The conversations that end at one node are spelt out in runs of up to 2 ** this many ids.
+_ID_RUN_BITS = 10
+_ENDING_DIGESTS = pa.schema({"node": pa.binary(), "ends_sha256": pa.string()})
 _CHAT_DIGESTS = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -194,6 +203,95 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def collapsed_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's periodic runs, and its text with each run cut down to one period."""
+    return collapse_runs(read(spark, folder, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs and its longest one, with digests of all and of what stays.
+
+    Of equally long runs the first counts. ``exponent_milli`` is its periods in thousandths.
+    """
+    longest = F.array_max(F.col("runs.length"))
+    spelled = F.transform(
+        "runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period)
+    )
+    return (
+        collapse_runs(docs)
+        .withColumn("run", F.get("runs", F.array_position("runs.length", longest).cast("int") - 1))
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "run.*",
+            F.expr("1000 * run.length div run.period").alias("exponent_milli"),
+            F.sha2(F.array_join(spelled, ""), 256).alias("runs_sha256"),
+            F.sha2("text", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sequence of opening turns, with how many conversations share it and what that saves."""
+    return PrefixTrie.build(read(spark, folder, "conversations")).nodes
+
+
+def prefix_digests(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' trie, each named by its smallest member and its depth.
+
+    ``ends_sha256`` covers the ids of the conversations that end there, ascending, between commas.
+    """
+    trie = PrefixTrie.build(turns, conv_ids)
+    ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
+    endings = (
+        trie.endings.dropna()
+        .groupBy("node", F.shiftright("conv_id", _ID_RUN_BITS).alias("run"))
+        .agg(ids.alias("ids"))
+        .repartition("node")
+        .sortWithinPartitions("node", "run")
+        .mapInArrow(_digest_endings, from_arrow_schema(_ENDING_DIGESTS))
+    )
+    return trie.nodes.join(endings, "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def shard_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as shards along a Hilbert curve, and read back where each document lies."""
+    corpus = ShardedCorpus(spark, fresh_folder(spark, "shards"))
+    corpus.write(read(spark, folder, "documents"), SHARD_DIMENSIONS, SHARDS, SHARD_BALANCE)
+    return corpus.read().select(
+        "doc_id",
+        stored_size().alias("size"),
+        F.zeroifnull(F.crc32("text")).alias("text_crc32"),
+        F.lit(SHARD_BALANCE).alias("law"),
+        "shard",
+        "slot",
+        # Only sharding by a key alone can say where a row would go if there were more shards.
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def _digest_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 is sequential, so a node's runs of ids stream through it, one at a time."""
+
+    def digest(node: bytes, runs: Iterator[dict]) -> tuple:
+        ids = hashlib.sha256(next(runs)["ids"].encode())
+        for run in runs:
+            ids.update(f",{run['ids']}".encode())
+        return node, ids.hexdigest()
+
+    nodes = groupby(rows_of(batches), itemgetter("node"))
+    return batches_of(starmap(digest, nodes), _ENDING_DIGESTS)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 

@@ -4,7 +4,7 @@ import random
 
 CLASHING = (
     "key row score label words tokens lines fingerprint component dropped template found spans "
-    "site layout block part ids n_words a.b"
+    "site layout block part ids n_words runs collapsed step node position shard slot rows a.b"
 ).split()
 
 _SYLLABLES = "ba ko mi ru te lan sor vi pe du fen ga".split()
