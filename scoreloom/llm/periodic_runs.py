@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from scoreloom.llm.minimizers import periodic_runs
-from scoreloom.llm.pieces import bounds_of, list_array
+from scoreloom.llm.pieces import bounds_of, list_array, word_lists
 from scoreloom.llm.tasks import text_function
 
 MIN_WORDS = 6
@@ -45,7 +45,7 @@ def collapse_runs(
 
 def collapse_texts(texts: pa.Array, min_words: int, min_repeats: int) -> pa.Array:
     """What :func:`collapse_runs` gives for the texts in one slice of a task."""
-    lists = _word_lists(texts)
+    lists = word_lists(texts)
     counts = pc.list_value_length(lists).to_numpy().astype(np.int64)
     longest_first = np.argsort(-counts)
     counts, words = counts[longest_first], lists.take(longest_first).flatten()
@@ -66,9 +66,3 @@ def collapse_texts(texts: pa.Array, min_words: int, min_repeats: int) -> pa.Arra
         pc.binary_join(list_array(words.take(kept), np.searchsorted(kept, word_bounds)), " "),
     ]
     return pa.StructArray.from_arrays(fields, type=_COLLAPSED).take(np.argsort(longest_first))
-
-
-def _word_lists(texts: pa.Array) -> pa.Array:
-    parts = pc.ascii_split_whitespace(texts.cast(pa.string()))
-    filled = np.flatnonzero(pc.binary_length(parts.values).to_numpy())
-    return list_array(parts.values.take(filled), np.searchsorted(filled, parts.offsets.to_numpy()))

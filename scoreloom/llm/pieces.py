@@ -46,6 +46,13 @@ def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
 
+def word_lists(texts: pa.Array) -> pa.Array:
+    """Each text's words, split at ASCII white space."""
+    parts = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    filled = np.flatnonzero(pc.binary_length(parts.values).to_numpy())
+    return list_array(parts.values.take(filled), np.searchsorted(filled, parts.offsets.to_numpy()))
+
+
 @dataclass(frozen=True)
 class Pieces:
     """Text ``t`` is ``distinct[i]`` for each ``i`` in ``index[bounds[t]:bounds[t + 1]]``."""
