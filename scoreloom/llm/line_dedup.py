@@ -1,50 +1,33 @@
 """Removing lines that recur across documents, word for word or with variable fields.
 
-Lines are first counted by their hashes. The words are fetched again only for leaves of the template
-tree that enough documents reach, and once for each different line, so a line that a third of the
-corpus shares is mined as one row.
+The plan is the same at every size. The lines are shuffled once to find their templates, which are
+then counted by hash alone, and the documents are shuffled once to meet the lines that they lose.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from xxhash import xxh3_64_intdigest
 
 from scoreloom.llm.corpus import keyed_rows, row_key
-from scoreloom.llm.tasks import batches_of, readable, rows_of, text_function
-from scoreloom.llm.template_tree import Leaf, leaf_path, needed_agreement, tokens_of
-from scoreloom.operators.components import connected_components
-from scoreloom.operators.joins import broadcast_if_small, skew_join
-from scoreloom.sources.workspace import materialize, materialize_measured
+from scoreloom.llm.line_templates import TemplateMiner
+from scoreloom.llm.tasks import readable, text_function
+from scoreloom.llm.template_tree import WILDCARD, tokens_of
+from scoreloom.operators.joins import skew_join
+from scoreloom.sources.workspace import materialize
 
-_LINES = pa.list_(
-    pa.struct(
-        {"leaf": pa.int64(), "line": pa.int64(), "tokens": pa.int32(), "at": pa.list_(pa.int32())}
-    )
-)
-_FIELDS = pa.struct({"fields": pa.list_(pa.int64()), "allowed_misses": pa.int32()})
-_MINED = pa.schema({"leaf": pa.int64(), "line": pa.int64(), "template": pa.string()})
+_TOKENS = pa.list_(pa.string())
 
 
 @dataclass(frozen=True)
-class LineDeduplicator:
+class LineDeduplicator(TemplateMiner):
     """Drops the lines of every template that is in ``min_documents`` documents or more.
 
-    A line of over ``passage_tokens`` tokens does not recur by chance, so two documents suffice.
-
-    With ``keep_first`` they stay in the document with the smallest ``doc_id``, so that a text with
-    many copies is not lost altogether. Two lines share a template if they have as many tokens, the
-    same ``depth`` leading ones, and agree in the share ``similarity`` of all positions.
-
-    A leaf whose different lines have over ``leaf_tokens`` tokens is mined in parts. Lines that
-    could share a template stay in one part, however large, so the setting changes no result.
+    A template's *source* is the document with the smallest ``doc_id`` that has it. With
+    ``keep_first`` its lines stay there, so that a text with many copies is not lost altogether.
+    Over ``passage_tokens`` tokens do not recur by chance. So a document also loses the lines that
+    have one source if they come to more than that, be they one long line or many short ones.
 
     Lines without a token always stay, and a null text stays null. Repeated rows count as one
     document and are treated alike. Rows that share only an id, or have none, count separately.
@@ -52,193 +35,113 @@ class LineDeduplicator:
 
     min_documents: int = 5
     keep_first: bool = True
-    depth: int = 2
-    similarity: float = 0.7
-    leaf_tokens: int = 500_000
     passage_tokens: int = 50
+    max_copied: float = 0.8
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, the remaining ``text`` and ``n_dropped`` lines."""
-        return self._with_dropped(docs.select("doc_id", "text")).select(
+        cuts = self._cuts(self.mine(_lines(docs)))
+        return _with_cuts(docs.select("doc_id", "text"), cuts).select(
             "row.doc_id",
-            _remaining_text().alias("text"),
+            "row.text",
             F.zeroifnull(F.array_size("dropped")).cast("long").alias("n_dropped"),
         )
 
-    def rewrite(self, docs: DataFrame) -> DataFrame:
-        """The rows with all their columns and the remaining text, less those left without words."""
-        emptied = F.col("dropped").isNotNull() & ~F.col("row.text").rlike(r"\S")
-        return (
-            self._with_dropped(docs)
-            .withColumn("row", F.col("row").withField("text", _remaining_text()))
-            .where(~emptied)
-            .select("row.*")
-        )
+    def rewrite(self, docs: DataFrame, copies: DataFrame | None = None) -> DataFrame:
+        """The rows with all their columns and the remaining text.
+
+        A document goes whole if it is left without words, or with mere scraps: if the passages from
+        one source make up ``max_copied`` or more of them and the remaining text together.
+
+        ``copies`` may list documents that a later step will remove as near copies, each ``key``
+        with its ``original``. They count for no template and are never cut. Where the original is
+        cut they might no longer be recognised, so they go here.
+        """
+        uses = self.mine(_lines(docs))
+        if copies is None:
+            cuts = self._cuts(uses)
+        else:
+            cuts = materialize(self._cuts(uses.join(copies, "key", "left_anti")))
+            changed = cuts.select(F.col("key").alias("original"))
+            orphans = skew_join(copies, changed, "original", "left_semi")
+            all_copied = orphans.select("key", F.lit(float("inf")).alias("copied"))
+            cuts = cuts.unionByName(all_copied, allowMissingColumns=True)
+        left, copied = F.regexp_count("row.text", F.lit(r"\S+")), F.col("copied")
+        worth_keeping = (left > 0) & (copied < self.max_copied * (copied + left))
+        return _with_cuts(docs, cuts).where(copied.isNull() | worth_keeping).select("row.*")
 
     def recurring_templates(self, docs: DataFrame) -> DataFrame:
-        """Each ``template`` that is dropped, with its number of ``documents``."""
-        occurrences, templates = self._mine(docs)
+        """Each ``template`` that is frequent or a passage in itself, and its ``documents``."""
+        lines = _lines(docs)
+        uses = self.mine(lines)
+        is_passage = F.col("tokens") > self.passage_tokens
+        recurring = materialize(self._shared(uses).where(F.col("is_frequent") | is_passage))
+        members = skew_join(uses, recurring, "template").join(lines, ["key", "at"])
+        tokens = text_function(docs.sparkSession, _token_lists, _TOKENS)("text")
+        fixed = F.when(F.min("token") == F.max("token"), F.min("token"))
+        spelled = F.array_join(F.sort_array(F.collect_list(F.struct("at", "token"))).token, " ")
         return (
-            occurrences.join(templates, ["leaf", "line"])
-            .groupBy("template")
-            .agg(F.count_distinct("key").alias("documents"), F.max("tokens").alias("tokens"))
-            .where(self._recurs_in("documents"))
-            .drop("tokens")
+            members.select("template", "documents", F.posexplode(tokens).alias("at", "token"))
+            .groupBy("template", "documents", "at")
+            .agg(fixed.otherwise(WILDCARD.decode()).alias("token"))
+            .groupBy("template", "documents")
+            .agg(spelled.alias("spelled"))
+            .select(F.col("spelled").alias("template"), "documents")
         )
 
-    def _recurs_in(self, documents: str) -> Column:
-        """Whether that many documents make a line of ``tokens`` tokens a recurring one."""
-        passage = F.col("tokens") > self.passage_tokens
-        return (F.col(documents) >= self.min_documents) | (passage & (F.col(documents) >= 2))
-
-    def _with_dropped(self, docs: DataFrame) -> DataFrame:
-        """Each ``row`` with the numbers of its ``dropped`` lines, or null."""
-        occurrences, templates = self._mine(docs)
-        numbered = templates.withColumn("template", F.xxhash64("template"))
-        uses = materialize(
-            occurrences.join(numbered, ["leaf", "line"])
-            .groupBy("template", "tokens", "key")
-            .agg(F.flatten(F.collect_list("at")).alias("at"))
-        )
-        recurring = (
-            uses.groupBy("template", "tokens")
-            .agg(F.count("*").alias("documents"), F.min("key").alias("first"))
-            .where(self._recurs_in("documents"))
-            .drop("tokens")
-        )
-        dropped = (
-            skew_join(uses, recurring, "template")
-            .where((F.col("key") != F.col("first")) | (not self.keep_first))
-            .groupBy("key")
-            .agg(F.flatten(F.collect_list("at")).alias("dropped"))
-        )
-        dropped_bytes = 80 + 4 * F.size("dropped").cast("long")
-        return keyed_rows(docs).join(broadcast_if_small(dropped, dropped_bytes), "key", "left")
-
-    def _mine(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Where each line is ``at`` in each document, and the templates of lines that may recur."""
-        parse = text_function(docs.sparkSession, partial(_hashed_lines, depth=self.depth), _LINES)
-        occurrences = materialize(
-            docs.select(row_key().alias("key"), parse("text").alias("lines")).distinct()
-        ).select("key", F.inline("lines"))
-        request = F.struct("leaf", "crowded", "documents", "line", "example.at")
-        wanted = (
-            self._lines_to_mine(occurrences)
-            .groupBy("example.key")
-            .agg(F.collect_list(request).alias("wanted"))
+    def _shared(self, uses: DataFrame) -> DataFrame:
+        """The templates that several documents have, each with its ``source``."""
+        return (
+            uses.select("template", "tokens", "key")
+            .distinct()
+            .groupBy("template", "tokens")
+            .agg(F.count("*").alias("documents"), F.min("key").alias("source"))
+            .withColumn("is_frequent", F.col("documents") >= self.min_documents)
+            .where(F.col("is_frequent") | (F.col("documents") > 1))
         )
 
-        def fetch(lines: Column) -> Column:
-            return F.transform("wanted", lambda one: one.withField("text", lines[one.at]))
+    def _cuts(self, uses: DataFrame) -> DataFrame:
+        """Per ``key`` that loses lines: those ``dropped``, and the most tokens ``copied``."""
 
-        lines = (
-            docs.select(row_key().alias("key"), "text")
-            .join(broadcast_if_small(wanted, 80 + 56 * F.size("wanted").cast("long")), "key")
-            .select(F.inline(_from_lines(readable("text"), fetch)))
-            .distinct()
-        )
-        templates = (
-            self._with_parts(lines)
-            .repartition("leaf", "part")
-            .sortWithinPartitions("leaf", "part", F.desc("documents"), "line")
-            .mapInArrow(partial(_templates, similarity=self.similarity), from_arrow_schema(_MINED))
-        )
-        return occurrences, materialize(templates)
+        def gathered(numbers: Column) -> Column:
+            return F.flatten(F.collect_list(numbers))
 
-    def _lines_to_mine(self, occurrences: DataFrame) -> DataFrame:
-        example = F.min(F.struct("key", F.col("at")[0].alias("at"))).alias("example")
-        lines = occurrences.groupBy("leaf", "line", "tokens").agg(
-            F.count("*").alias("documents"), example
-        )
-        leaves = (
-            lines.groupBy("leaf", "tokens")
-            .agg(F.sum("documents").alias("reach"), F.sum("tokens").alias("size"))
-            .where(self._recurs_in("reach"))
-            .drop("tokens")
-        )
-        crowded = F.col("size") > self.leaf_tokens
-        return skew_join(lines, leaves, "leaf").withColumn("crowded", crowded)
-
-    def _with_parts(self, lines: DataFrame) -> DataFrame:
-        """Give each line a ``part`` of its leaf, so that it is like no line of another part."""
-        lines, measured = materialize_measured(lines, crowded=F.count_if("crowded"))
-        whole = lines.where(~F.col("crowded")).withColumn("part", F.lit(0))
-        if not measured["crowded"]:
-            return whole
-        crowded = lines.where("crowded")
-        links = materialize(self._rarest_fields(crowded).toDF("one", "other"))
-        groups = connected_components(links).withColumnRenamed("node", "line")
-        return whole.unionByName(
-            crowded.join(groups, "line", "left").select(
-                *lines.columns, F.coalesce("component", "line").alias("part")
+        at, is_passage = F.col("at"), F.sum("tokens") > self.passage_tokens
+        frequent = gathered(F.when(F.col("is_frequent"), at))
+        return (
+            skew_join(uses, self._shared(uses).drop("tokens").hint("merge"), "template")
+            .where((F.col("key") != F.col("source")) | (not self.keep_first))
+            .groupBy("key", "source", "template", "tokens", "is_frequent")
+            .agg(F.collect_set(at).alias("at"))
+            .groupBy("key", "source")
+            .agg(
+                F.when(is_passage, gathered(at)).otherwise(frequent).alias("at"),
+                F.when(is_passage, F.sum("tokens")).otherwise(0.0).alias("copied"),
             )
+            .where(F.size(at) > 0)
+            .groupBy("key")
+            .agg(gathered(at).alias("dropped"), F.max("copied").alias("copied"))
         )
 
-    def _rarest_fields(self, lines: DataFrame) -> DataFrame:
-        """Each ``line`` with each ``field`` that is among its rarest and not its alone.
 
-        A field is a token at a position of a leaf. As all lines rank them alike, the rarest field
-        that two similar lines share is among the first ``allowed_misses + 1`` of both.
-        """
-        compute = partial(_hashed_fields, similarity=self.similarity)
-        parse = text_function(lines.sparkSession, compute, _FIELDS)
-        fields = (
-            materialize(lines.select("leaf", "line", parse("text").alias("parsed")))
-            .select("leaf", "line", "parsed.allowed_misses", F.posexplode("parsed.fields"))
-            .select("line", "allowed_misses", F.xxhash64("leaf", "pos", "col").alias("field"))
-        )
-        holders = fields.groupBy("field").agg(F.count("*").alias("holders"))
-        rank = F.row_number().over(Window.partitionBy("line").orderBy("holders", "field"))
-        return (
-            skew_join(fields, holders, "field")
-            .withColumn("rank", rank)
-            .where((F.col("rank") <= F.col("allowed_misses") + 1) & (F.col("holders") > 1))
-            .select("line", "field")
-        )
+def _lines(docs: DataFrame) -> DataFrame:
+    keyed = docs.select(row_key().alias("key"), F.split(readable("text"), "\n").alias("lines"))
+    return keyed.select("key", F.posexplode("lines").alias("at", "text"))
+
 
+def _with_cuts(docs: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Each ``row`` with its remaining text, beside its cuts if it has any."""
 
-def _remaining_text() -> Column:
     def without_dropped(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
         return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
 
-    text = F.col("row.text")
-    return F.when(F.col("dropped").isNull(), text).otherwise(_from_lines(text, without_dropped))
-
-
-def _from_lines(text: Column, function: Callable[[Column], Column]) -> Column:
-    """Apply a function to a text's lines. As its argument they are split once, not at each use."""
-    return F.transform(F.array(F.split(text, "\n")), function)[0]
-
-
-def _hashed_lines(texts: pa.Array, depth: int) -> pa.Array:
-    def hashed(content: bytes) -> int:
-        return xxh3_64_intdigest(content) - 2**63
-
-    def lines(text: bytes) -> list[tuple]:
-        found: dict[tuple, list[int]] = {}
-        for number, tokens in enumerate(map(tokens_of, text.split(b"\n"))):
-            if tokens:
-                line = (hashed(leaf_path(tokens, depth)), hashed(b" ".join(tokens)), len(tokens))
-                found.setdefault(line, []).append(number)
-        return [(*line, numbers) for line, numbers in found.items()]
-
-    return pa.array(list(map(lines, texts.cast(pa.large_binary()).to_pylist())), _LINES)
-
-
-def _hashed_fields(lines: pa.Array, similarity: float) -> pa.Array:
-    def fields(line: bytes) -> tuple:
-        hashes = [xxh3_64_intdigest(token) - 2**63 for token in tokens_of(line)]
-        return hashes, len(hashes) - needed_agreement(len(hashes), similarity)
-
-    return pa.array(list(map(fields, lines.cast(pa.large_binary()).to_pylist())), _FIELDS)
-
+    # As the argument of a function, the lines are split once and not at each use.
+    shortened = F.transform(F.array(F.split("row.text", "\n")), without_dropped)[0]
+    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(shortened)
+    rows = keyed_rows(docs).join(cuts.hint("merge"), "key", "left")
+    return rows.withColumn("row", F.col("row").withField("text", text))
 
-def _templates(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    def mined() -> Iterator[tuple]:
-        for (path, _), lines in groupby(rows_of(batches), itemgetter("leaf", "part")):
-            leaf = Leaf(similarity)
-            members = [(row["line"], leaf.add(tokens_of(row["text"].encode()))) for row in lines]
-            yield from ((path, line, b" ".join(leaf.templates[number])) for line, number in members)
 
-    return batches_of(mined(), _MINED)
+def _token_lists(texts: pa.Array) -> pa.Array:
+    return pa.array(list(map(tokens_of, texts.cast(pa.large_binary()).to_pylist())), _TOKENS)

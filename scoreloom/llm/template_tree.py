@@ -1,14 +1,17 @@
 """The fixed-depth tree that sorts lines into templates (He et al., "Drain", 2017).
 
 A line's way through the tree is its number of tokens and then its leading tokens. Within the leaf
-that this leads to, lines that agree in enough positions share a template, which has a wildcard
-wherever they differ.
+that this leads to, a line joins the first *founder* that it is similar to, or becomes one itself. A
+founder and its lines are a template, which has a wildcard wherever they differ.
+
+Similar lines differ in at most so many positions. Dealt into one *block* more than that, the
+positions have a block in which the lines agree entirely. So lines are looked up by their blocks.
 """
 
 import math
 import re
 from collections import defaultdict
-from operator import eq
+from operator import ne
 
 WILDCARD = b"<*>"
 
@@ -34,46 +37,41 @@ def leaf_path(tokens: list[bytes], depth: int) -> bytes:
     return b" ".join([b"%d" % len(tokens), *tokens[:depth]])
 
 
-def needed_agreement(length: int, similarity: float) -> int:
-    """In how many positions two lines of this length must agree to share a template."""
-    return math.ceil(round(similarity * length, 9))
+def allowed_misses(length: int, similarity: float) -> int:
+    """In how many positions two similar lines of this length may differ."""
+    return length - math.ceil(round(similarity * length, 9))
+
+
+def blocks_of(tokens: list[bytes], depth: int, similarity: float) -> list[bytes]:
+    """A line's blocks, each as its number and its tokens.
+
+    Neighbouring words tend to recur together, so a block takes tokens that are far apart.
+    """
+    count = allowed_misses(len(tokens), similarity) + 1
+    return [b" ".join([b"%d" % block, *tokens[depth + block :: count]]) for block in range(count)]
 
 
 class Leaf:
-    """The templates of the lines that have reached one leaf."""
+    """The founders among the lines that have reached one leaf, up to ``capacity`` tokens."""
 
-    def __init__(self, similarity: float):
-        self.templates: list[list[bytes]] = []
+    def __init__(self, depth: int, similarity: float, capacity: float = math.inf):
+        self._depth = depth
         self._similarity = similarity
-        self._founders: list[list[bytes]] = []
-        self._founded_with: defaultdict[tuple[int, bytes], list[int]] = defaultdict(list)
-
-    def add(self, tokens: list[bytes]) -> int:
-        """Put a line with the template whose first line is most like it, or start a new one.
-
-        Returns the template's number. Of equally good ones the oldest is taken.
-        """
-        needed = needed_agreement(len(tokens), self._similarity)
-        agreement, number = max(
-            (
-                (sum(map(eq, tokens, self._founders[number])), -number)
-                for number in self._candidates(tokens, len(tokens) - needed)
-            ),
-            default=(-1, 0),
-        )
-        if agreement >= needed:
-            pairs = zip(self.templates[-number], tokens)
-            self.templates[-number] = [old if old == new else WILDCARD for old, new in pairs]
-            return -number
-        for field in enumerate(tokens):
-            self._founded_with[field].append(len(self.templates))
-        self._founders.append(tokens)
-        self.templates.append(tokens)
-        return len(self.templates) - 1
-
-    def _candidates(self, tokens: list[bytes], allowed_misses: int) -> set[int]:
-        """A match agrees in one of any ``allowed_misses + 1`` positions, so the rarest will do."""
-        if not self._founders:
-            return set()
-        holders = [self._founded_with.get(field, ()) for field in enumerate(tokens)]
-        return set().union(*sorted(holders, key=len)[: allowed_misses + 1])
+        self._room = capacity
+        self._founders: list[tuple[int, list[bytes]]] = []
+        self._holders: defaultdict[bytes, list[int]] = defaultdict(list)
+
+    def add(self, line: int, tokens: list[bytes]) -> int | None:
+        """The founder of a line's template; none if it would found one and the leaf is full."""
+        blocks = blocks_of(tokens, self._depth, self._similarity)
+        for number in sorted(set().union(*filter(None, map(self._holders.get, blocks)))):
+            founder, its_tokens = self._founders[number]
+            if sum(map(ne, tokens, its_tokens)) < len(blocks):
+                return founder
+        if self._room <= 0:
+            return None
+        for block in blocks:
+            self._holders[block].append(len(self._founders))
+        self._founders.append((line, tokens))
+        self._room -= len(tokens)
+        return line

@@ -2,12 +2,15 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from operator import eq
 
 import pytest
+from xxhash import xxh3_64_intdigest
 
-from scoreloom.llm import jobs
+from scoreloom.llm import crowded_leaves, jobs
 from scoreloom.llm.line_dedup import LineDeduplicator
+from scoreloom.llm.line_templates import TemplateMiner
 from scoreloom.llm.template_tree import Leaf, tokens_of
 from tests.comparing import assert_rows
 from tests.llm.corpora import CLASHING, ODD_DOCUMENTS, prose
@@ -36,17 +39,83 @@ def test_variable_tokens_are_masked_unless_they_are_most_of_the_line():
     assert tokens_of(b"1 2 total") == [b"1", b"2", b"total"]
 
 
-def test_a_leafs_index_finds_what_comparing_with_every_template_finds():
-    chance, leaf, founders = random.Random(0), Leaf(0.7), []
-    for _ in range(600):
-        tokens = chance.choices([b"a", b"b", b"c"], k=10)
-        agreements = [sum(a == b for a, b in zip(tokens, founder)) for founder in founders]
-        if max(agreements, default=0) < 7:
-            founders.append(tokens)
-            agreements.append(10)
-        number = leaf.add(tokens)
-        assert number == agreements.index(max(agreements))
-        assert all(kept in (token, b"<*>") for kept, token in zip(leaf.templates[number], tokens))
+def line_hash(tokens):
+    return (xxh3_64_intdigest(b" ".join(tokens)) + 2**63) % 2**64 - 2**63
+
+
+def plain_templates(lines):
+    """The founder of each tuple of tokens, found by comparing it with all earlier ones."""
+    founders, templates = defaultdict(list), {}
+    for tokens in sorted(set(lines), key=line_hash):
+        leaf = founders[len(tokens), *tokens[:2]]
+        similar = (one for one in leaf if 10 * sum(map(eq, one, tokens)) >= 7 * len(tokens))
+        templates[tokens] = next(similar, tokens)
+        leaf += [tokens] * (templates[tokens] == tokens)
+    return templates
+
+
+def plain_deduplicate(rows):
+    parsed = {i: [tuple(tokens_of(raw)) for raw in text.encode().split(b"\n")] for i, text in rows}
+    template_of = plain_templates(line for lines in parsed.values() for line in lines if line)
+    holders = defaultdict(set)
+    for doc_id, lines in parsed.items():
+        for line in filter(None, lines):
+            holders[template_of[line]].add(doc_id)
+    for doc_id, text in rows:
+        templates, copied = list(map(template_of.get, parsed[doc_id])), Counter()
+        sources = {each: min(holders[each]) for each in filter(None, templates)}
+        for template, source in sources.items():
+            copied[source] += len(template)
+        dropped = {
+            template
+            for template, source in sources.items()
+            if source != doc_id and (len(holders[template]) >= 5 or copied[source] > 50)
+        }
+        kept = [line for line, each in zip(text.split("\n"), templates) if each not in dropped]
+        yield doc_id, "\n".join(kept), len(templates) - len(kept)
+
+
+def crowded_leaf(count, vocabulary, length):
+    chance, words = random.Random(count), [letter.encode() for letter in vocabulary]
+    return [(b"It", b"is", *chance.choices(words, k=length - 2)) for _ in range(count)]
+
+
+def mined(spark, lines, **settings):
+    rows = [(number, 0, b" ".join(tokens).decode()) for number, tokens in enumerate(lines)]
+    table = spark.createDataFrame(rows, "key int, at int, text string")
+    uses = TemplateMiner(**settings).mine(table)
+    return [template for _, template in sorted(uses.select("key", "template").collect())]
+
+
+def test_a_leafs_index_finds_what_comparing_with_every_founder_finds():
+    lines, leaf = sorted(set(crowded_leaf(600, "abc", 12)), key=line_hash), Leaf(2, 0.7)
+    found = {tokens: lines[leaf.add(number, tokens)] for number, tokens in enumerate(lines)}
+    assert found == plain_templates(lines)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_parallel_rounds_find_the_founders_of_a_leaf_whose_lines_all_chain(spark, monkeypatch):
+    monkeypatch.setattr(crowded_leaves, "_TILE_LINES", 16)
+    lines = crowded_leaf(1500, "abc", 12)
+    founders = plain_templates(lines)
+    assert mined(spark, lines, leaf_tokens=400) == [line_hash(founders[line]) for line in lines]
+
+
+def test_a_leaf_that_fills_up_passes_the_rest_on(spark, monkeypatch):
+    monkeypatch.setattr("scoreloom.llm.line_templates.MAX_HEAVY_LEAVES", 1)
+    lines = crowded_leaf(300, "abcd", 10) + crowded_leaf(200, "abcd", 11)
+    founders = plain_templates(lines)
+    assert mined(spark, lines, leaf_tokens=400) == [line_hash(founders[line]) for line in lines]
+
+
+def test_a_leaf_of_a_hundred_thousand_lines_from_twenty_words_is_mined_exactly(spark):
+    lines, leaf = crowded_leaf(100_000, "abcdefghijklmnopqrst", 20), Leaf(2, 0.7)
+    lines += [(*lines[0][:16], *tokens[16:]) for tokens in lines[:30_000]]
+    first_lines = sorted(set(lines), key=line_hash)[:20_000]
+    founders = {each: leaf.add(line_hash(each), each) for each in first_lines}
+    found = dict(zip(lines, mined(spark, lines)))
+    assert found.items() >= founders.items()
+    assert 99_990 <= len(set(found.values())) <= 100_000
 
 
 def test_templates_generalise_their_variable_fields(frame):
@@ -89,6 +158,13 @@ def test_a_passage_of_over_fifty_words_recurs_from_two_documents_on(frame):
     assert_rows(found, [(prose(60, 60), 2), (prose(51, 51), 3)])
 
 
+def test_a_passage_may_be_many_short_lines_and_a_copy_leaves_no_scraps(frame):
+    verse = "\n".join(prose(line, 9) for line in range(6))
+    rows = [(1, verse), (2, f"{prose(20, 40)}\n{verse}"), (3, f"{verse}\nEnd"), (4, verse[:150])]
+    kept = [rows[0], (2, prose(20, 40)), rows[3]]
+    assert_rows(LineDeduplicator().rewrite(frame(rows))["doc_id", "text"], kept)
+
+
 def test_a_crowded_leaf_is_dealt_out_and_its_template_still_found(frame):
     names = sorted(set(prose(0, 900).split()))
     rows = [(i, f"Posted by {name} in the news section") for i, name in enumerate(names)]
@@ -134,6 +210,7 @@ def test_the_job_drops_all_exact_repeats_and_no_line_without_kin(spark, corpus_d
 
     cleaned = {row.doc_id: row for row in jobs.deduplicated_lines(spark, corpus_dir).collect()}
     assert len(cleaned) == len(corpus) and sum(row.n_dropped for row in cleaned.values()) > 100
+    assert cleaned == {row[0]: row for row in plain_deduplicate(corpus)}
     for doc_id, text in corpus:
         remaining = cleaned[doc_id].text.split("\n")
         for line in filter(str.split, text.split("\n")):
@@ -141,5 +218,5 @@ def test_the_job_drops_all_exact_repeats_and_no_line_without_kin(spark, corpus_d
             enough = 2 if len(tokens) > 50 else 5
             if len(holders[tokens]) >= enough and doc_id > min(holders[tokens]):
                 assert line not in remaining
-            if len(leaves[len(tokens), *tokens[:2]]) < enough and not re.search(r"[\d@/]", line):
+            if len(leaves[len(tokens), *tokens[:2]]) == 1 and not re.search(r"[\d@/]", line):
                 assert line in remaining
