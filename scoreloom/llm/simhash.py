@@ -63,6 +63,16 @@ def drop_near_duplicates(
     return rows.dropDuplicates(["key"]).join(firsts, "key").select("row.*")
 
 
+def later_copies(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """The ``key`` of each document that is not the first of its group, with that ``original``."""
+    members = _members(docs, shingle_words, max_distance)
+    firsts = members.groupBy("component").agg(F.min("key").alias("original"))
+    grouped = skew_join(members, firsts, "component").select("key", "original")
+    return materialize(grouped.where(F.col("key") != F.col("original")).distinct())
+
+
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The bits that are set in over half of the XXH64 hashes of a text's shingles, unsigned.
 
