@@ -22,8 +22,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove recurring lines and recount ``n_chars``. A document that had no other lines goes."""
-    return LineDeduplicator().rewrite(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Remove recurring lines, and the documents that this empties or reduces to scraps.
+
+    Copies are judged on their whole texts first, as cutting could hide them from the next stage.
+    ``n_chars`` is recounted if there is such a column.
+    """
+    kept = LineDeduplicator().rewrite(docs, copies=simhash.later_copies(docs))
+    if "n_chars" not in docs.columns:
+        return kept
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
