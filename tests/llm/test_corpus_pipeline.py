@@ -3,6 +3,8 @@
 import pytest
 
 import corpus_pipeline
+from scoreloom.llm import jobs
+from scoreloom.llm.simhash import near_duplicate_groups
 from scoreloom.sources.workspace import materialize
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_DOCUMENTS, prose
@@ -17,6 +19,7 @@ PLANTED = {
     300: f"{prose(300, 100)} 1d10t",
     301: CLEAN[101].upper(),
     302: f"{prose(302, 50)} {QUESTION.title()}, {prose(303, 50)}",
+    303: f"{CLEAN[100]}\n{FOOTER}".upper(),
 }
 
 
@@ -43,7 +46,8 @@ def test_each_stage_removes_its_planted_case_and_no_clean_document(spark, folder
     assert all(kept.dtypes == docs.dtypes for kept in after[:-1])
 
     planted = [{row.doc_id for row in kept.collect()} & {*TOXIC, *PLANTED} for kept in after]
-    assert planted == [{301, 302}, {301, 302}, {302}, set(), set()]
+    # Of the two copies, the one whose original loses a line goes when that line does.
+    assert planted == [{301, 302, 303}, {302, 303}, {302}, set(), set()]
     cleaned = CLEAN | {100: f"{CLEAN[100]}\n{FOOTER}"}
     assert_rows(
         after[3].where("doc_id BETWEEN 100 AND 999")["doc_id", "text", "n_chars"],
@@ -53,6 +57,33 @@ def test_each_stage_removes_its_planted_case_and_no_clean_document(spark, folder
     assert_rows(after[4]["doc_id", "round_trips"], [(i, True) for i in [*CLEAN, *odd_firsts]])
 
 
+def deduplicated(spark, docs):
+    shortened = materialize(corpus_pipeline.drop_recurring_lines(spark, docs, ""))
+    return materialize(corpus_pipeline.drop_near_duplicates(spark, shortened, ""))
+
+
+def test_no_part_of_a_copy_with_long_and_short_lines_is_kept(spark, frame):
+    def text(number):
+        return "\n".join(prose(10 * number + i, words) for i, words in enumerate([300, 8, 60, 12]))
+
+    rows = [(i, f"{prose(-i, 30)}\n{FOOTER}") for i in range(1, 6)]
+    kept = [rows[0], *((i, prose(-i, 30)) for i in range(2, 6))]
+    for number, copies, ending in [(10, 2, ""), (20, 3, f"\n{FOOTER}"), (30, 4, ""), (40, 9, "")]:
+        rows += [(number + copy, text(number) + ending) for copy in range(copies)]
+        rows.append((number + 9, f"Reposted {text(number)}{ending}"))
+        kept.append((number, text(number)))
+    result = deduplicated(spark, frame(rows))
+    assert_rows(result["doc_id", "text"], kept)
+    assert result.dtypes == frame(rows).dtypes
+
+
+def test_cutting_lines_hides_no_copy_in_a_corpus(spark, corpus_dir):
+    docs = jobs.read(spark, corpus_dir, "documents")
+    firsts = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").collect()
+    kept = deduplicated(spark, docs).select("doc_id").collect()
+    assert set(kept) <= set(firsts) and len(kept) >= 0.9 * len(firsts)
+
+
 def test_empty_tables_give_an_empty_result(spark, frame, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(frame, tmp_path, [], [], []))
     assert result.columns == ["doc_id", "ids", "n_tokens", "round_trips"] and result.isEmpty()
