@@ -31,12 +31,24 @@ _CLOSES = {
     "tr": ("td", "th", "tr"),
 }
 
-# Tags, roles and parts of class names by which markup says that an element is not the article.
-_FURNITURE = frozenset(
-    "ad ads advert advertisement aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer form masthead menu modal nav "
-    "navbar navigation newsletter notice popup promo related replies share sidebar social sponsor "
-    "sponsored subscribe".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+# Words in tags, roles, classes and ids by which markup says that an element is not the article.
+# The first kind hardly means anything else. The second may as well be what a section is about.
+_PLAINLY_FURNITURE = frozenset(
+    "ad ads advert advertisement anzeige breadcrumb breadcrumbs comment comments disqus footer "
+    "kommentare nav navbar publicidad publicite sidebar werbung".split()
+)
+_FURNITURE = _PLAINLY_FURNITURE | frozenset(
+    "aside banner complementary consent contentinfo cookie cookies dialog form masthead menu modal "
+    "navigation newsletter notice popup promo related replies share social sponsor sponsored "
+    "subscribe".split()
+)
+# Words that only say where or how something is shown.
+_WHOLE_PAGE = frozenset("global main page site top".split())
+_PLACING = _WHOLE_PAGE | frozenset(
+    "area article articles bar block bottom box buttons container entry icons left links list "
+    "post posts right section slot thread widget wrap wrapper".split()
 )
 
 # Whatever is left open runs to the end of the page, which keeps matching linear.
@@ -50,6 +62,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names that describe a state or a topic, such as has-sidebar, not the element's purpose.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|is|no|with|category|tag)-\S*")
+_SENTENCE_WORDS = 8
 _OVERLONG_REFERENCE = re.compile(r"&#(\d{9,})")
 
 
@@ -60,21 +73,29 @@ class Element:
     path: int
     parent: int
     tag: str = "body"
+    kind: str = "body"
     is_furniture: bool = False
     in_article: bool = False
+    has_headline: bool = False
     # The kinds of its children in order, and the blocks of text that are in no child element.
     style: list[str] = field(default_factory=list)
     blocks: list[str] = field(default_factory=list)
     link_chars: int = 0
 
+    @property
+    def is_label(self) -> bool:
+        """Whether it is a heading or a table cell, whose few words recur in unrelated articles."""
+        return self.tag in _HEADINGS or self.tag in ("td", "th")
+
 
 class Page:
     """The ``elements`` of a page, parents first, and its ``blocks`` as (element number, text).
 
     Any string is a page. Stray end tags are ignored, and missing ones are implied as in a browser.
+    Without ``marks``, no element is taken for furniture or for the article on the markup's word.
     """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, marks: bool = True):
         self.elements = [Element(path=0, parent=-1)]
         self.blocks: list[tuple[int, str]] = []
         # Each open block's tag, the element that gets its text, and whether that text is shown.
@@ -83,14 +104,26 @@ class Page:
         self._siblings: Counter[tuple[int, str]] = Counter()
         self._pending: list[str] = []
         self._in_link = False
-        self._headlined: set[int] = set()
+        self._headlines: list[str] = []
+        self._marks = marks
         self._read(html.removeprefix("\ufeff"))
-        self._spread_furniture()
+        if marks:
+            self._spread_furniture()
 
     @property
-    def layout(self) -> int:
-        """A hash that pages share if they have the same elements."""
-        return stable_hash(repr([(each.path, each.is_furniture) for each in self.elements]))
+    def story(self) -> int:
+        """A hash that near copies share: pages with the same elements, headline and sentences.
+
+        They may differ in furniture and in short blocks, such as a date or a counter.
+        """
+        sentences = [
+            text
+            for number, text in self.blocks
+            if not self.elements[number].is_furniture and text.count(" ") >= _SENTENCE_WORDS - 1
+        ]
+        layout = [(each.path, each.is_furniture) for each in self.elements]
+        telling = sentences or [text for _, text in self.blocks]
+        return stable_hash("\n".join([repr(layout), *self._headlines, *telling]))
 
     def _read(self, html: str) -> None:
         parts = iter([None, None, None, None, *_MARKUP.split(html)])
@@ -119,10 +152,11 @@ class Page:
 
     def _marked_content(self) -> int:
         """The one article with a headline, or else the one main element, or else the whole page."""
+        headlined = {number for number, each in enumerate(self.elements) if each.has_headline}
         for number in range(len(self.elements) - 1, 0, -1):
-            if number in self._headlined:
-                self._headlined.add(self.elements[number].parent)
-        for tag, candidates in [("article", self._headlined), ("main", range(len(self.elements)))]:
+            if number in headlined:
+                headlined.add(self.elements[number].parent)
+        for tag, candidates in [("article", headlined), ("main", range(len(self.elements)))]:
             found = [number for number in candidates if self.elements[number].tag == tag]
             if len(found) == 1:
                 return found[0]
@@ -154,20 +188,18 @@ class Page:
 
     def _open_block(self, tag: str, attributes: str) -> None:
         _, owner, shown = self._open[-1]
-        kind, names, hidden = _describe(tag, attributes)
         parent = self.elements[owner]
+        kind, is_furniture, hidden = _describe(tag, attributes, parent.in_article)
         parent.style.append(kind)
         if tag in _CONTAINERS or kind != tag:
             self._siblings[owner, kind] += 1
             path = stable_hash(f"{parent.path} {kind} {self._siblings[owner, kind]}")
             in_article = parent.in_article or tag in ("article", "main")
-            # Inside an article, a header holds the headline.
-            is_header = "header" in names and not parent.in_article
-            is_furniture = is_header or not _FURNITURE.isdisjoint(names)
-            self.elements.append(Element(path, owner, tag, is_furniture, in_article))
+            marks = [self._marks and mark for mark in (is_furniture, in_article)]
+            self.elements.append(Element(path, owner, tag, kind, *marks))
             owner = len(self.elements) - 1
         if tag == "h1":
-            self._headlined.add(owner)
+            self.elements[owner].has_headline = True
         self._push(tag, owner, shown and not hidden)
 
     def _push(self, tag: str, owner: int, shown: bool) -> None:
@@ -186,6 +218,8 @@ class Page:
                 self.blocks.append((owner, text))
                 self.elements[owner].blocks.append(text)
                 self._in_link = False
+                if self._open[-1][0] == "h1":
+                    self._headlines.append(text)
             self._pending.clear()
 
 
@@ -195,13 +229,37 @@ def stable_hash(text: str) -> int:
 
 
 @lru_cache(1 << 12)
-def _describe(tag: str, attributes: str) -> tuple[str, tuple[str, ...], bool]:
-    """An element's kind, the words that name it, and whether it is hidden. Digits are left out."""
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    naming = " ".join(values.get(name, "").strip("\"'") for name in ("id", "class", "role"))
-    names = (tag, *map(str.lower, _NAME_PART.findall(_MODIFIER.sub("", naming))))
+def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, bool]:
+    """An element's kind, and whether it is furniture and hidden. Digits are left out of names."""
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    roles = _MODIFIER.sub("", f"{values.get('class', '')} {values.get('role', '')}").split()
+    own_name, *names = (
+        list(map(str.lower, _NAME_PART.findall(name))) for name in [values.get("id", ""), *roles]
+    )
+    kind = " ".join([tag, *own_name, *(word for name in names for word in name)])
+    is_furniture = any(_is_furniture_class(set(name), in_article) for name in [[tag], *names]) or (
+        tag not in _HEADINGS and _is_furniture_id(set(own_name), in_article)
+    )
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return " ".join(names), names, hidden
+    return kind, is_furniture, hidden
+
+
+def _is_furniture_class(words: set[str], in_article: bool) -> bool:
+    """Within an article, a header holds the headline, and a name must leave no doubt."""
+    if in_article:
+        return bool(words & _PLAINLY_FURNITURE) or _says_only(words, _FURNITURE)
+    return bool(words & _FURNITURE) or words - _WHOLE_PAGE == {"header"}
+
+
+def _is_furniture_id(words: set[str], in_article: bool) -> bool:
+    """Ids are often made from a section's title, so one counts only if it says nothing else."""
+    if in_article:
+        return _says_only(words, _PLAINLY_FURNITURE)
+    return _says_only(words, _FURNITURE) or words - _WHOLE_PAGE == {"header"}
+
+
+def _says_only(words: set[str], meanings: frozenset[str]) -> bool:
+    return bool(words & meanings) and words <= meanings | _PLACING
 
 
 def _decoded(text: str) -> str:

@@ -2,45 +2,45 @@
 
 The pages of a host are merged into one tree, with a node for each place in their layouts. What is
 the same on many pages is template, and what varies is content. So a node's importance comes from
-two entropies: how many different *styles*, or sequences of children, it has, and over how few pages
-each of its blocks of text is spread. Branches of low importance are removed from every page.
+entropies: that of its *styles*, or sequences of children, and those with which its blocks of text
+and its words are spread over the pages. Branches of low importance are removed from every page.
 
 The tree is a table, built by aggregation, so a host with most of the pages spreads over all tasks.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from functools import partial
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.page_structure import Page, stable_hash
+from scoreloom.llm.branches import StyleNode, staying_nodes
+from scoreloom.llm.page_structure import Element, Page, stable_hash
 from scoreloom.llm.tasks import text_function
 from scoreloom.operators.joins import skew_join
+from scoreloom.operators.selection import latest
 from scoreloom.sources.workspace import materialize
 
-MIN_IMPORTANCE = 0.3
-# Adverts and reader comments vary as much as articles do, and a lone page has nothing to be
-# compared with. So importance is scaled by this where the markup itself says "not the article".
+MIN_IMPORTANCE = 0.5
+# Importance is scaled by this where the markup itself says "not the article".
 FURNITURE_WEIGHT = 0.2
+# A longer block is prose, whose words recur whatever it is. A shorter one may be a filled-in form.
+PHRASE_CHARS = 200
 
-# The more styles a node has, the less its descendants say about its importance.
-_ATTENUATION = 0.9
-
+_FEATURE = pa.struct({"feature": pa.int64(), "is_word": pa.bool_(), "chars": pa.int64()})
+_MARKS = ["has_headline", "is_label", "is_furniture", "in_article"]
 _ELEMENT = pa.struct(
     {
-        "path": pa.int64(),
-        "parent": pa.int32(),
-        "is_furniture": pa.bool_(),
-        "in_article": pa.bool_(),
-        "style": pa.int64(),
-        "link_chars": pa.int64(),
-        "blocks": pa.list_(pa.struct({"block": pa.int64(), "chars": pa.int64()})),
+        **dict.fromkeys(["path", "parent", "family", "style", "link_chars"], pa.int64()),
+        **dict.fromkeys(_MARKS, pa.bool_()),
+        "features": pa.list_(_FEATURE),
     }
 )
-_OUTLINE = pa.struct({"layout": pa.int64(), "elements": pa.list_(_ELEMENT)})
+_OUTLINE = pa.struct({"story": pa.int64(), "elements": pa.list_(_ELEMENT)})
 _BLOCK = pa.struct({"place": pa.int32(), "text": pa.string()})
-_CONTENT = pa.struct({"layout": pa.int64(), "blocks": pa.list_(_BLOCK)})
+_CONTENT = pa.struct({"story": pa.int64(), "blocks": pa.list_(_BLOCK)})
 _HOST = r"^\s*(?:[a-z][a-z\d+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)"
 
 
@@ -51,42 +51,52 @@ def extract_main_text(
 ) -> DataFrame:
     """One row for each row of ``page_id``, ``url`` and ``html``: the first two and the ``text``.
 
+    A branch stays if it has ``min_importance`` of the importance of the page's most informative
+    node; the first such node if several tie. With a ``furniture_weight`` of 1, no tag or name such
+    as ``article`` or ``sidebar`` is believed, and the tree alone decides.
+
     Character references are decoded, white space within a block becomes one space, and the blocks
-    that stay are joined by line feeds. A page that is null, empty or all template has an empty
-    text. One whose URL is null or has no host is a site of its own. Rows with the same host and
-    html count as one page, and each gets its text. Other columns are ignored.
+    that stay are joined by line feeds. A page that is null, empty or all furniture has an empty
+    text. One whose URL is null or has no host is a site of its own. Repeated rows and near copies
+    on one host count as one page, and each gets its text. Other columns are ignored.
     """
-    spark = pages.sparkSession
-    outline = text_function(spark, _outlines, _OUTLINE)
-    content = text_function(spark, _contents, _CONTENT)
-    # Outlines hold hashes only. Parsing a second time costs less than storing all the text.
-    outlines = materialize(
-        pages.select(_site(), F.xxhash64("html").alias("page"), outline("html").alias("outline"))
-        .distinct()
-        .select("site", "outline.*")
-    )
+    marks = furniture_weight < 1
+    outlines = page_outlines(pages, marks)
     verdicts = materialize(
-        _layout_verdicts(outlines, style_tree(outlines), min_importance, furniture_weight)
+        _verdicts(outlines, style_tree(outlines), min_importance, furniture_weight)
     )
+    # Outlines hold hashes only. Parsing a second time costs less than storing all the text.
+    content = text_function(pages.sparkSession, partial(_contents, marks=marks), _CONTENT)
     parsed = pages.select("page_id", "url", _site(), content("html").alias("content")).select(
-        "page_id", "url", F.xxhash64("site", "content.layout").alias("layout"), "content.blocks"
+        "page_id", "url", F.xxhash64("site", "content.story").alias("story"), "content.blocks"
     )
     staying = F.filter("blocks", lambda block: F.col("stays")[block.place]).text
-    return skew_join(parsed, verdicts, "layout").select(
+    return skew_join(parsed, verdicts.hint("merge"), "story").select(
         "page_id", "url", F.array_join(staying, "\n").alias("text")
     )
 
 
+def page_outlines(pages: DataFrame, marks: bool = True) -> DataFrame:
+    """The ``site``, ``story`` and ``elements`` of one page of each group of near copies, stored."""
+    outline = text_function(pages.sparkSession, partial(_outlines, marks=marks), _OUTLINE)
+    outlines = pages.select(_site(), F.xxhash64("html").alias("page"), outline("html").alias("of"))
+    story = F.xxhash64("site", "of.story").alias("story")
+    chosen = latest(outlines.select("site", story, "page", "of.elements"), ["story"], ["page"])
+    return materialize(chosen.drop("page"))
+
+
 def style_tree(outlines: DataFrame) -> DataFrame:
     """Per ``node``: ``presentation`` and ``content`` importance, and mean text and link lengths.
 
-    Entropies are to the base of the node's number of pages plus one. That puts them between 0 and
-    1, and makes agreement among few pages weaker evidence than agreement among many.
+    The first is the entropy of its styles, to the base of its number of pages plus one. For the
+    second, a feature with the entropy ``H`` over the pages is on ``exp(H)`` of them. A block's
+    importance is one over that, and a word's is less the share of the node's other pages that have
+    it. Of the two means over all characters, the lower counts.
     """
-    elements = outlines.select("site", F.inline("elements")).withColumn("node", _node())
-    pages = F.col("pages")
+    pages, chars = F.col("pages"), F.col("chars")
     styles = (
-        elements.groupBy("node", "style")
+        _elements(outlines)
+        .groupBy("node", "style")
         .agg(F.count("*").alias("pages"), F.sum("link_chars").alias("link_chars"))
         .groupBy("node")
         .agg(
@@ -95,92 +105,57 @@ def style_tree(outlines: DataFrame) -> DataFrame:
             F.sum("link_chars").alias("link_chars"),
         )
     )
-    # A block that is on n pages, once on each, has the entropy log(n).
+    is_word = F.col("is_word")
+    # A feature counts once on each page that has it, so its entropy is the log of their number.
     contents = (
-        elements.select("node", F.inline("blocks"))
-        .groupBy("node", "block")
-        .agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"))
+        _features(outlines)
+        .groupBy("node", "is_word", "feature")
+        .agg(F.count("*").alias("pages"), F.sum(chars).alias("chars"))
         .groupBy("node")
         .agg(
-            F.sum("chars").alias("chars"),
-            (F.sum(F.col("chars") * F.log(pages)) / F.sum("chars")).alias("spread"),
+            F.sum(F.when(~is_word, chars)).alias("chars"),
+            F.sum(F.when(~is_word, chars / pages)).alias("novel"),
+            F.sum(F.when(is_word, chars * (pages - 1.0)).otherwise(0.0)).alias("echoes"),
         )
     )
+    content = F.least(F.col("novel") / chars, 1 - F.col("echoes") / chars / pages)
     return styles.join(contents, "node", "left").select(
         "node",
         F.exp("variety").alias("styles"),
         (F.col("variety") / F.log1p(pages)).alias("presentation"),
-        F.zeroifnull(1 - F.col("spread") / F.log1p(pages)).alias("content"),
-        (F.zeroifnull("chars") / pages).alias("chars"),
+        F.zeroifnull(content).alias("content"),
+        (F.zeroifnull(chars) / pages).alias("chars"),
         (F.col("link_chars") / pages).alias("link_chars"),
     )
 
 
-def staying_nodes(nodes: list[dict], min_importance: float, furniture_weight: float) -> list[bool]:
-    """For the nodes of one layout, parents first, whether the text directly in each stays."""
-    weights = _markup_weights(nodes, furniture_weight)
-    # Where all pages are copies of one another, nothing tells template from content.
-    varies = any(node["content"] * weight >= min_importance for node, weight in zip(nodes, weights))
-    own = [(node["content"] if varies else 1) * weight for node, weight in zip(nodes, weights)]
-    chars = [node["chars"] for node in nodes]
-    mass = [size * importance for size, importance in zip(chars, own)]
-
-    # The way to the most informative text is never cut, however much template hangs from it.
-    trunk, place = {0}, mass.index(max(mass))
-    while place not in trunk:
-        trunk.add(place)
-        place = nodes[place]["parent"]
-    for place in range(len(nodes) - 1, 0, -1):
-        chars[nodes[place]["parent"]] += chars[place]
-        mass[nodes[place]["parent"]] += mass[place]
-
-    def is_important(place: int, below: float) -> bool:
-        share = _ATTENUATION ** nodes[place]["styles"]
-        composite = (1 - share) * nodes[place]["presentation"] * weights[place] + share * below
-        return max(below, composite) >= min_importance
-
-    standing: list[bool] = []
-    for place, node in enumerate(nodes):
-        branch = mass[place] / chars[place] if chars[place] else 0.0
-        standing.append(place in trunk or standing[node["parent"]] and is_important(place, branch))
-    return [stands and is_important(place, own[place]) for place, stands in enumerate(standing)]
-
-
-def _markup_weights(nodes: list[dict], furniture_weight: float) -> list[float]:
-    """Lower for furniture, and outside an article the more of a node's text is links."""
-
-    def furniture_share(node: dict) -> float:
-        if node["is_furniture"] or node["in_article"] or not node["chars"]:
-            return node["is_furniture"]
-        return min(node["link_chars"] / node["chars"], 1.0)
-
-    return [1 - (1 - furniture_weight) * furniture_share(node) for node in nodes]
-
-
-def _layout_verdicts(
+def _verdicts(
     outlines: DataFrame, tree: DataFrame, min_importance: float, furniture_weight: float
 ) -> DataFrame:
-    """Per ``layout`` of a site, which nodes' text ``stays``. A layout is no larger than a page."""
-
-    def decide(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for layouts in batches:
-            verdicts = [
-                staying_nodes(nodes.as_py(), min_importance, furniture_weight) for nodes in layouts
-            ]
-            yield pa.array(verdicts, pa.list_(pa.bool_()))
-
-    places = (
-        outlines.select("site", "layout", F.posexplode("elements").alias("place", "element"))
-        .select("site", F.xxhash64("site", "layout").alias("layout"), "place", "element.*")
-        .select("layout", "place", "parent", "is_furniture", "in_article", _node())
-        .distinct()
+    """Per ``story``, which nodes' text ``stays``. A group is no larger than a page."""
+
+    def decide(pages: pa.Array) -> pa.Array:
+        nodes = ([StyleNode(**node) for node in page.as_py()] for page in pages)
+        verdicts = [staying_nodes(each, min_importance, furniture_weight) for each in nodes]
+        return pa.array(verdicts, pa.list_(pa.bool_()))
+
+    own_prose = (
+        _features(outlines)
+        .where(~F.col("is_word") & (F.col("chars") > PHRASE_CHARS))
+        .groupBy("node", "feature", "chars")
+        .agg(F.count("*").alias("pages"), F.min("story").alias("story"))
+        .where(F.col("pages") == 1)
+        .groupBy("story", "node")
+        .agg(F.sum("chars").alias("own_chars"))
     )
-    measured = skew_join(places, tree, "node")
-    nodes = F.sort_array(F.collect_list(F.struct(*measured.drop("layout", "node").columns)))
+    places = _elements(outlines).select("story", "place", "node", "parent", "family", *_MARKS)
+    measured = skew_join(places, tree, "node").join(own_prose, ["story", "node"], "left").fillna(0)
+    node = F.struct(*measured.drop("story", "place", "node").columns).alias("node")
+    nodes = F.sort_array(F.collect_list(F.struct("place", node))).node
     return (
-        measured.groupBy("layout")
+        measured.groupBy("story")
         .agg(nodes.alias("nodes"))
-        .select("layout", F.arrow_udf(decide, "array<boolean>")("nodes").alias("stays"))
+        .select("story", F.arrow_udf(decide, "array<boolean>")("nodes").alias("stays"))
     )
 
 
@@ -189,27 +164,36 @@ def _site() -> Column:
     return F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("html")).alias("site")
 
 
-def _node() -> Column:
-    return F.xxhash64("site", "path").alias("node")
+def _elements(outlines: DataFrame) -> DataFrame:
+    numbered = outlines.select("site", "story", F.posexplode("elements").alias("place", "element"))
+    node = F.xxhash64("site", "element.path").alias("node")
+    return numbered.select("story", "place", node, "element.*")
 
 
-def _outlines(htmls: pa.Array) -> pa.Array:
-    def outline(page: Page) -> tuple:
-        return page.layout, [
-            (
-                element.path,
-                element.parent,
-                element.is_furniture,
-                element.in_article,
-                stable_hash(",".join(element.style)),
-                element.link_chars,
-                [(stable_hash(text), len(text)) for text in dict.fromkeys(element.blocks)],
-            )
-            for element in page.elements
-        ]
+def _features(outlines: DataFrame) -> DataFrame:
+    return _elements(outlines).select("story", "node", F.inline("features"))
 
-    return pa.array([outline(Page(html)) for html in htmls.to_pylist()], _OUTLINE)
+
+def _outlines(htmls: pa.Array, marks: bool) -> pa.Array:
+    pages = (Page(html, marks) for html in htmls.to_pylist())
+    return pa.array([(page.story, list(map(_outline, page.elements))) for page in pages], _OUTLINE)
+
+
+def _outline(element: Element) -> tuple:
+    blocks = dict.fromkeys(element.blocks)
+    words = Counter(" ".join(text for text in blocks if len(text) <= PHRASE_CHARS).split())
+    return (
+        element.path,
+        element.parent,
+        stable_hash(element.tag if element.tag == "section" else element.kind),
+        stable_hash(",".join(element.style)),
+        element.link_chars,
+        *(getattr(element, mark) for mark in _MARKS),
+        [(stable_hash(text), False, len(text)) for text in blocks]
+        + [(crc32(word.encode()), True, len(word) * count) for word, count in words.items()],
+    )
 
 
-def _contents(htmls: pa.Array) -> pa.Array:
-    return pa.array([(page.layout, page.blocks) for page in map(Page, htmls.to_pylist())], _CONTENT)
+def _contents(htmls: pa.Array, marks: bool) -> pa.Array:
+    pages = (Page(html, marks) for html in htmls.to_pylist())
+    return pa.array([(page.story, page.blocks) for page in pages], _CONTENT)

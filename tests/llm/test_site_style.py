@@ -1,8 +1,10 @@
 """Main-text extraction. The pages, and the damage to some of them, are made up."""
 
 import html
+import math
 import re
 import time
+from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
@@ -10,8 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scoreloom.llm import jobs
+from scoreloom.llm.branches import StyleNode, staying_nodes
 from scoreloom.llm.page_structure import Page
-from scoreloom.llm.site_style import extract_main_text, staying_nodes
+from scoreloom.llm.site_style import extract_main_text, page_outlines, style_tree
 from tests.comparing import assert_rows
 from tests.llm.corpora import prose
 
@@ -78,13 +81,112 @@ def test_entropy_alone_removes_what_the_pages_of_a_host_share(frame):
 
 
 def test_a_varied_presentation_keeps_a_branch_whose_blocks_recur():
-    def node(parent, content, chars, styles=1.0, presentation=0.0):
-        marks = {"is_furniture": False, "in_article": False, "link_chars": 0}
-        measures = {"styles": styles, "presentation": presentation, "content": content}
-        return marks | measures | {"parent": parent, "chars": chars}
+    nodes = [(-1, 0, 0), (0, 1, 500), (0, 0.1, 50), (0, 0.1, 50, 20, 0.9)]
+    assert staying_nodes([StyleNode(*node) for node in nodes], 0.3, 1.0)[1:] == [True, False, True]
+
+
+def test_of_two_equally_informative_nodes_the_first_is_the_trunk():
+    root, fresh, stale = StyleNode(-1, 0, 0), StyleNode(0, 1, 100), StyleNode(0, 0.25, 1600)
+    assert staying_nodes([root, fresh, stale], 0.5, 1.0)[1:] == [True, False]
+    assert staying_nodes([root, stale, fresh], 0.5, 1.0)[1:] == [True, True]
+
+
+def plain_style_tree(rows):
+    def entropy(counts):
+        return -sum(n / sum(counts) * math.log(n / sum(counts)) for n in counts)
+
+    nodes = defaultdict(list)
+    for _, url, markup in rows:
+        for element in Page(markup).elements:
+            nodes[url.split("/")[2], element.path].append(element)
+    for elements in nodes.values():
+        pages = [set(element.blocks) for element in elements]
+        words = [" ".join(text for text in page if len(text) <= 200).split() for page in pages]
+        chars = sum(len(text) for page in pages for text in page)
+        by_block = by_word = chars
+        for text in [text for page in pages for text in page]:
+            spread = entropy([1 for page in pages if text in page])
+            by_block -= len(text) * (1 - math.exp(-spread))
+        for word in [word for page in words for word in page]:
+            spread = entropy([1 for page in words if word in page])
+            by_word -= len(word) * math.expm1(spread) / len(pages)
+        variety = entropy(Counter(tuple(element.style) for element in elements).values())
+        links = sum(element.link_chars for element in elements)
+        importances = variety / math.log(len(pages) + 1), min(by_block, by_word) / (chars or 1)
+        yield math.exp(variety), *importances, chars / len(pages), links / len(pages)
+
+
+def story(number, paragraphs=3):
+    """The markup and the text of an article."""
+    title, body = f"Story {number}", [prose(100 * number + i, 45) for i in range(paragraphs)]
+    return f"<h1>{title}</h1><p>{'<p>'.join(body)}</p>", "\n".join([title, *body])
+
+
+def cluttered_page(number, comments="x", advert="y", offer="z"):
+    """An article with a fill-in advert inside it, and comments and a random advert beside it."""
+    markup, text = story(number, 3 + number % 3)
+    return (
+        f"<div class={advert}>{prose(-number, 12)}</div><div class=w>{markup}<div class={offer}>"
+        f"Order your {prose(number, 2)} today and enjoy free delivery on everything</div></div>"
+        f"<div id={comments}><p>Reader {number} wrote: {prose(7000 + number, 14)}</div>"
+    ), text
+
+
+def extracted_texts(frame, markups, **options):
+    rows = [(i, f"https://host.example/{i}", markup) for i, markup in enumerate(markups)]
+    return [row.text for row in sorted(extract_main_text(frame(rows, SCHEMA), **options).collect())]
+
+
+def test_the_tree_has_the_importances_of_a_plain_one(frame):
+    rows = [(i, f"https://h{i % 2}.example/", unlabelled_page(i)[0]) for i in range(13)]
+    rows += [(i, "https://h2.example/", f"<a>Home</a>{cluttered_page(i)[0]}") for i in range(9)]
+    tree = style_tree(page_outlines(frame(rows + rows[:3], SCHEMA)))
+    assert_rows(tree.drop("node"), plain_style_tree(rows))
+
+
+@pytest.mark.parametrize("names", [("x", "y", "z"), ("disqus_thread", "werbung", "z")])
+def test_the_job_removes_varying_adverts_and_comments_whatever_their_names(
+    spark, frame, tmp_path, names
+):
+    markups, texts = zip(*[cluttered_page(number, *names) for number in range(12)])
+    rows = [(i, f"https://host.example/{i}", markup) for i, markup in enumerate(markups)]
+    frame(rows, SCHEMA).write.parquet(f"{tmp_path}/pages.parquet")
+    assert_rows(jobs.page_texts(spark, str(tmp_path))["page_id", "text"], enumerate(texts))
+
+
+def test_neither_a_word_in_an_id_nor_a_recurring_label_costs_article_text(frame):
+    def page(number):
+        (markup, text), parts = story(number), [prose(900 + 4 * number + i, 20) for i in range(4)]
+        return (
+            f'<article>{markup}<section id="market-share"><p>{parts[0]}</section>'
+            f'<h2 id="related-work">Related work</h2><section id="social-impact">{parts[1]}'
+            f'</section><section id=cookies>{parts[2]}</section><div class="share-price">{parts[3]}'
+            "</div><table><tr><td>Verified<td>Yes</table><div class=share-buttons>Post</div>"
+            "<div class=q>Thank you for reading</div></article>"
+        ), "\n".join([text, parts[0], "Related work", *parts[1:], "Verified", "Yes"])
+
+    markups, texts = zip(*map(page, range(6)))
+    assert extracted_texts(frame, markups) == list(texts)
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+def test_a_story_that_most_pages_of_a_host_carry_is_still_their_text(frame, wrapper):
+    stories = [story(max(number, 17)) for number in range(20)]
+    markups = [
+        f"<div class=a>Home News Sport</div><{wrapper}><p class=date>2024-03-{day}</p>{markup}"
+        for day, (markup, _) in enumerate(stories)
+    ]
+    expected = [f"2024-03-{day}\n{text}" for day, (_, text) in enumerate(stories)]
+    assert extracted_texts(frame, markups) == expected
+
 
-    nodes = [node(-1, 0, 0), node(0, 1, 500), node(0, 0.1, 50), node(0, 0.1, 50, 20, 0.9)]
-    assert staying_nodes(nodes, 0.3, 1.0)[1:] == [True, False, True]
+def test_a_pages_own_prose_stays_at_a_node_where_other_pages_repeat(frame):
+    markups = [
+        f"<div class=a>{prose(max(number, 18), 60)}</div><div class=b>{prose(100 + number, 90)}"
+        for number in range(20)
+    ]
+    expected = [prose(100 + number, 90) for number in range(19)]
+    assert extracted_texts(frame, markups) == [*expected, f"{prose(19, 60)}\n{prose(119, 90)}"]
 
 
 def test_odd_pages_lone_pages_and_hosts_of_copies(frame):
@@ -115,7 +217,8 @@ def test_odd_pages_lone_pages_and_hosts_of_copies(frame):
     assert extract_main_text(frame([], SCHEMA)).isEmpty()
 
 
-def test_the_job_returns_exactly_the_articles(spark, corpus_dir):
+@pytest.fixture(scope="module")
+def articles(corpus_dir):
     def article(page_id, url, markup):
         inner = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
         blocks = [re.sub("<[^>]*>", "", block) for block in re.split("</?(?:p|h1)>", inner)]
@@ -123,4 +226,15 @@ def test_the_job_returns_exactly_the_articles(spark, corpus_dir):
         return page_id, url, text, len(text)
 
     pages = pd.read_parquet(f"{corpus_dir}/pages.parquet").itertuples(index=False)
-    assert_rows(jobs.page_texts(spark, corpus_dir), [article(*page) for page in pages])
+    return [article(*page) for page in pages]
+
+
+def test_the_job_returns_exactly_the_articles(spark, corpus_dir, articles):
+    assert_rows(jobs.page_texts(spark, corpus_dir), articles)
+
+
+def test_the_tree_alone_finds_nearly_all_of_the_articles(spark, corpus_dir, articles):
+    texts = extract_main_text(jobs.read(spark, corpus_dir, "pages"), furniture_weight=1.0)
+    right = set(map(tuple, texts.collect())) & {article[:3] for article in articles}
+    print(f"{len(right)} of {len(articles)} pages")
+    assert len(right) >= 0.97 * len(articles)
