@@ -1,33 +1,36 @@
 """Finding benchmark passages in a corpus, with one Aho-Corasick automaton over the test items.
 
 Both sides are normalised alike: A to Z in lower case, and every other ASCII character that is not
-a letter or digit a word break. A *window* is a run of consecutive words of an item.
+a letter or digit a word break. A *window* is a run of consecutive words of an item. The automaton
+reads word ids, so it has one state for each word of a window, not one for each byte.
 """
 
 import math
 import string
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cached_property, reduce
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.corpus import keyed_rows, row_key
+from scoreloom.llm.pieces import binary_array, bounds_of, utf8, word_lists
 from scoreloom.llm.tasks import ColumnFunction, readable, text_function
+from scoreloom.llm.word_automaton import STATE_BYTES, WordAutomaton
 from scoreloom.sources.workspace import materialize_measured
 
 WINDOW_WORDS = 10
-# Bytes of windows in one automaton, which takes some 50 bytes of memory for each.
-AUTOMATON_BYTES = 4 << 20
+# The memory of one worker's automaton. This holds 2.6 million words, some 15 MB of test items.
+AUTOMATON_BYTES = 400 << 20
 
+# A long item is cut into overlapping passages of so many windows.
+_PASSAGE_WINDOWS = 1000
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_NORMALISED = bytes(
-    value if value > 0x7F or chr(value).isalnum() else ord(" ") for value in range(256)
-).lower()
+_KEPT = bytes(value if value > 0x7F or chr(value).isalnum() else ord(" ") for value in range(256))
+_NORMALISED = np.frombuffer(_KEPT.lower(), np.uint8)
 
 _SPAN_FIELDS = ["first_word", "end_word", "start", "end"]
 _SPANS = f"array<struct<{', '.join(f'{name}: long' for name in _SPAN_FIELDS)}>>"
@@ -56,8 +59,8 @@ def find_contamination(
     words. ``item_ids`` are sorted as strings; an item with a null id is found but not listed.
 
     A null text has no words. Repeated rows are repeated, and other columns are ignored. The corpus
-    is scanned once, without a shuffle. Only a benchmark too large for ``automaton_bytes`` takes
-    one scan per part of that size, with the same result.
+    is scanned once, without a shuffle. The benchmark is measured before it is broadcast. Only one
+    whose automaton would exceed ``automaton_bytes`` takes a scan per part, with the same result.
     """
     scans = list(_scans(benchmark, fields, window_words, automaton_bytes))
     if len(scans) == 1:
@@ -86,45 +89,80 @@ def drop_contaminated(
 
 
 class WindowScanner:
-    """Finds normalised windows in an Arrow array of texts. ``items`` has the ids of each window."""
+    """Finds the windows of a table's normalised ``passage`` column in Arrow arrays of texts.
 
-    def __init__(self, items: dict[str, list[str | None]]):
-        self._items = items
+    Only that table is broadcast. Each worker builds the automaton when it first needs it.
+    """
+
+    def __init__(self, passages: pa.Table, window_words: int):
+        self._passages = passages
+        self._window_words = window_words
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        findings = map(self._scan, texts.cast(pa.large_binary()).to_pylist())
-        return pa.array(list(findings), _FINDINGS)
-
-    def _scan(self, text: bytes) -> tuple[int, list[tuple], list[str]]:
-        blanked = text.translate(_NORMALISED)
-        words = blanked.split()
-        # Spaces on both sides keep a window from matching part of a word.
-        normalised = b" ".join([b"", *words, b""])
-        hits = list(self._automaton.iter(normalised.decode("latin-1"))) if self._items else []
-        if not hits:
-            return len(words), [], []
-        last_bytes, windows = zip(*hits)
-        spaces = np.flatnonzero(np.frombuffer(normalised, np.uint8) == ord(" "))
-        end_words = np.searchsorted(spaces, last_bytes)
-        first_words = end_words - [window.count(" ") + 1 for window in windows]
-        ids = {item for window in set(windows) for item in self._items[window]} - {None}
-        return len(words), _spans(text, blanked, first_words, end_words), sorted(ids)
+        index, (content, byte_bounds) = self._index, utf8(texts)
+        blanked = _NORMALISED.take(content)
+        words = word_lists(binary_array(blanked, byte_bounds))
+        word_bounds = words.offsets.to_numpy()
+        # An unknown word after each text keeps windows from reaching into the next.
+        ids = np.insert(index.word_ids(words.values), word_bounds[1:], 0)
+        bounds = word_bounds + np.arange(len(word_bounds))
+        starts, ends, states = index.automaton.matches(ids)
+
+        findings = [(count, [], []) for count in np.diff(word_bounds).tolist()]
+        hit_bounds = np.searchsorted(ends, bounds)
+        for row in np.flatnonzero(np.diff(hit_bounds)).tolist():
+            hits, text = (slice(*edges[row : row + 2]) for edges in (hit_bounds, byte_bounds))
+            ranges = starts[hits] - bounds[row], ends[hits] - bounds[row]
+            spans = _spans(content[text], blanked[text], *ranges)
+            findings[row] = findings[row][0], spans, index.item_ids(states[hits])
+        return pa.array(findings, _FINDINGS)
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for window in self._items:
-            automaton.add_word(f" {window} ".encode().decode("latin-1"), window)
-        automaton.make_automaton()
-        return automaton
-
-
-def _spans(text: bytes, blanked: bytes, first_words: np.ndarray, end_words: np.ndarray) -> list:
+    def _index(self) -> "_WindowIndex":
+        return _WindowIndex(self._passages, self._window_words)
+
+
+class _WindowIndex:
+    """The passages' vocabulary, the automaton of their windows, and whose each window is."""
+
+    def __init__(self, passages: pa.Table, window_words: int):
+        words = word_lists(passages["passage"].combine_chunks())
+        self._vocabulary = words.values.unique()
+        self._items = passages["item_id"].combine_chunks()
+        word_bounds = words.offsets.to_numpy()
+        sizes = np.minimum(np.diff(word_bounds), window_words)
+        windows = np.diff(word_bounds) - sizes + 1
+        owners = np.repeat(np.arange(len(passages), dtype=np.int32), windows)
+        starts = _ranges(word_bounds[:-1], windows)
+        self.automaton = WordAutomaton(self.word_ids(words.values), starts, sizes[owners])
+        order = np.argsort(self.automaton.final_states)
+        self._states, self._owners = self.automaton.final_states[order], owners[order]
+
+    def word_ids(self, words: pa.Array) -> np.ndarray:
+        """The id of each word; 0 if no item has it."""
+        return pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy() + 1
+
+    def item_ids(self, states: np.ndarray) -> list[str]:
+        """The sorted ids of the items that have a window ending in one of the states."""
+        states = np.unique(states).astype(self._states.dtype)
+        first, end = (np.searchsorted(self._states, states, side) for side in ("left", "right"))
+        passages = np.unique(self._owners[_ranges(first, end - first)])
+        return sorted(self._items.take(passages).drop_null().unique().to_pylist())
+
+
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each start, end to end."""
+    return np.repeat(starts - bounds_of(counts)[:-1], counts) + np.arange(counts.sum())
+
+
+def _spans(
+    text: np.ndarray, blanked: np.ndarray, first_words: np.ndarray, end_words: np.ndarray
+) -> list[tuple]:
     """Merge the hit ranges of words, and find their code points in the original text."""
     closed = np.bincount(end_words)
     first, end = _runs(np.cumsum(np.bincount(first_words, minlength=len(closed)) - closed) > 0)
-    word_starts, word_ends = _runs(np.frombuffer(blanked, np.uint8) != ord(" "))
-    characters = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
+    word_starts, word_ends = _runs(blanked != ord(" "))
+    characters = np.flatnonzero(text & 0xC0 != 0x80)
     offsets = np.searchsorted(characters, [word_starts[first], word_ends[end - 1]])
     return list(zip(first.tolist(), end.tolist(), *offsets.tolist()))
 
@@ -138,22 +176,22 @@ def _scans(
     benchmark: DataFrame, fields: Sequence[str], window_words: int, automaton_bytes: int
 ) -> Iterator[ColumnFunction]:
     """A scanning function for each part of the benchmark, whose size is measured first."""
-    windows, measured = materialize_measured(
-        _windows(benchmark, fields, window_words), size=F.sum(F.octet_length("window"))
+    passages, measured = materialize_measured(
+        _passages(benchmark, fields, window_words), states=F.sum("states")
     )
-    parts = math.ceil((measured["size"] or 1) / automaton_bytes)
-    part_of = F.pmod(F.xxhash64("window", "item_id"), F.lit(parts))
+    parts = math.ceil((measured["states"] or 1) * STATE_BYTES / automaton_bytes)
+    part_of = F.pmod(F.xxhash64("passage", "item_id"), F.lit(parts))
     for part in range(parts):
-        items = defaultdict(list)
-        for item_id, window in windows.where(part_of == part).collect():
-            items[window].append(item_id)
-        yield text_function(benchmark.sparkSession, WindowScanner(dict(items)), _FINDINGS)
+        scanner = WindowScanner(passages.where(part_of == part).toArrow(), window_words)
+        yield text_function(benchmark.sparkSession, scanner, _FINDINGS)
 
 
-def _windows(benchmark: DataFrame, fields: Sequence[str], window_words: int) -> DataFrame:
+def _passages(benchmark: DataFrame, fields: Sequence[str], window_words: int) -> DataFrame:
+    """Each ``item_id`` with each normalised ``passage``, and the most ``states`` that it needs."""
     lowered = F.translate("field", string.ascii_uppercase, string.ascii_lowercase)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    window = F.array_join(F.slice("words", F.col("start"), window_words), " ")
+    window = F.least(F.size("words"), F.lit(window_words))
+    windows = F.size("words") - window + 1
+    starts = F.sequence(F.lit(1), windows, F.lit(_PASSAGE_WINDOWS))
     return (
         benchmark.select(
             F.col("item_id").cast("string"),
@@ -162,7 +200,9 @@ def _windows(benchmark: DataFrame, fields: Sequence[str], window_words: int) ->
         .select("item_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
         .where(F.size("words") > 0)
         .withColumn("start", F.explode(starts))
-        .select("item_id", window.alias("window"))
+        .withColumn("words", F.slice("words", F.col("start"), _PASSAGE_WINDOWS + window_words - 1))
+        .select("item_id", F.array_join("words", " "), windows.cast("long") * window)
+        .toDF("item_id", "passage", "states")
         .distinct()
     )
 

@@ -3,11 +3,15 @@
 import hashlib
 import re
 
+import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from scoreloom.llm import jobs
 from scoreloom.llm.decontamination import drop_contaminated, find_contamination
+from scoreloom.llm.word_automaton import WordAutomaton
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpora import CLASHING, ODD_DOCUMENTS, prose
 
@@ -51,6 +55,36 @@ def benchmark_items(frame):
     return frame(ITEMS, "item_id long, text string")
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(
+    st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=6), max_size=12),
+    st.lists(st.integers(0, 3), max_size=60),
+)
+def test_the_automaton_finds_every_occurrence_across_its_lanes(patterns, text):
+    text, sizes = text * 4, np.array(list(map(len, patterns)), int)
+    automaton = WordAutomaton(np.array(sum(patterns, []) + [3]), sizes.cumsum() - sizes, sizes)
+    expected = {
+        (at, at + len(pattern), state)
+        for pattern, state in zip(patterns, automaton.final_states)
+        for at in range(len(text))
+        if text[at : at + len(pattern)] == pattern
+    }
+    assert sorted(zip(*automaton.matches(np.array(text, int)))) == sorted(expected)
+
+
+def test_ten_megabytes_of_items_take_one_scan(spark, frame):
+    items = spark.range(1000).selectExpr(
+        "id AS item_id",
+        "array_join(transform(sequence(1, 1800), i -> pmod(xxhash64(id, i), 99999)), ' ') AS text",
+    )
+    assert items.selectExpr("sum(length(text))").first()[0] > 10_000_000
+    words = items.where("item_id = 7").first().text.split()
+    rows = [(1, " ".join(words)), (2, " ".join(["so", *words[995:1007]])), (3, " ".join(words[:9]))]
+    found = find_contamination(frame(rows).coalesce(1), items)
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert_rows(found.drop("spans"), [(1, 1800, ["7"], 1800), (2, 13, ["7"], 12), (3, 9, [], 0)])
+
+
 def test_odd_rows_give_the_same_result_from_one_automaton_or_several(odd_docs, benchmark_items):
     whole = find_contamination(odd_docs, benchmark_items)
     assert_rows(whole.drop("spans"), plain_findings(ODD_DOCUMENTS, ITEMS))
