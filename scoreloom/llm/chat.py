@@ -23,21 +23,18 @@ from tokenizers import Tokenizer
 
 from scoreloom.llm.tasks import batches_of, readable, rows_of, share
 from scoreloom.llm.vocabulary import load_tokenizer, read_vocabulary
+from scoreloom.operators.ordering import OrderedRows
 
 TURN_START, TEXT_START, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
-# A conversation beyond either size is stored in parts, which are cut between turns.
-BLOCK_TURNS = 1024
-PART_CHARS = 1 << 18
-
 _LIKE_MARKER = re.compile(r"<(?=\\*\|)")
 _ESCAPE = r"(?<=<)\\(?=\\*\|)"
+_TURN_ORDER = ["turn", "role", "text"]
 _PARTS_PER_BATCH = 64
 _FORMATTED = pa.schema(
     {
         "conv_id": pa.int64(),
-        "block": pa.int64(),
-        "part": pa.int32(),
+        "part": pa.int64(),
         "formatted": pa.string(),
         "input_ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
@@ -59,26 +56,30 @@ class ChatTemplate:
         """Load the tokenizer. Markers that it lacks get the ids after its last."""
         return cls(read_vocabulary(spark, tokenizer_path), **options)
 
-    def format(
-        self, turns: DataFrame, block_turns: int = BLOCK_TURNS, part_chars: int = PART_CHARS
-    ) -> DataFrame:
+    def format(self, turns: DataFrame, part_chars: int | None = None) -> DataFrame:
         """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training sequences.
 
-        The result has ``conv_id``, ``block``, ``part``, ``formatted``, ``input_ids`` and
-        ``loss_mask``. An ordinary conversation is one row. A huge one is spread over tasks as
-        several, which in the order of ``block`` and ``part`` add up to exactly that row.
+        The result has ``conv_id``, ``part``, ``formatted``, ``input_ids`` and ``loss_mask``. Each
+        conversation is rendered and encoded whole, as part 0. If some may be too large for that,
+        give ``part_chars``. Part ``n`` then has the turns that start after ``n`` times so many
+        characters. Parts are found and encoded by many tasks, and add up to exactly the whole.
 
-        Turns are in the order of ``turn``, null first, and then of role and text. Repeated rows are
-        repeated turns. A null role or text is empty, and rows with a null ``conv_id`` form one
-        conversation. Other columns are ignored.
+        Turns are in the order of ``turn``, null first, and then of role and text. Their numbers
+        matter in no other way. Repeated rows are repeated turns. A null role or text is empty, and
+        rows with a null ``conv_id`` form one conversation. Other columns are ignored.
         """
-        block = F.floor(F.greatest("turn", F.lit(0)) / block_turns).alias("block")
         texts = [readable(name).alias(name) for name in ("role", "text")]
-        encode = partial(_format_parts, template=share(turns.sparkSession, self), limit=part_chars)
+        turns, part = turns.select(F.col("conv_id").cast("long"), "turn", *texts), F.lit(0)
+        if part_chars is not None:
+            size = F.length("role") + F.length("text") + len(TURN_START + TEXT_START + TURN_END)
+            in_order = OrderedRows.of(turns, ["conv_id"], _TURN_ORDER)
+            turns = in_order.before("start", F.sum, size).rows
+            part = F.floor(F.zeroifnull("start") / part_chars)
+        encode = partial(_format_parts, template=share(turns.sparkSession, self))
         return (
-            turns.select(F.col("conv_id").cast("long"), block, "turn", *texts)
-            .repartition("conv_id", "block")
-            .sortWithinPartitions("conv_id", "block", "turn", "role", "text")
+            turns.select("conv_id", part.alias("part"), *_TURN_ORDER)
+            .repartition("conv_id", "part")
+            .sortWithinPartitions("conv_id", "part", *_TURN_ORDER)
             .mapInArrow(encode, from_arrow_schema(_FORMATTED))
         )
 
@@ -145,24 +146,9 @@ def parse_turns(formatted: Column | str) -> Column:
     return F.transform(F.array_remove(F.split(formatted, re.escape(TURN_END)), ""), fields)
 
 
-def _format_parts(
-    batches: Iterator[pa.RecordBatch], template: Broadcast, limit: int
-) -> Iterator[pa.RecordBatch]:
+def _format_parts(batches: Iterator[pa.RecordBatch], template: Broadcast) -> Iterator:
     parts = (
-        (*key, number, *template.value.encode(turns))
-        for key, block in groupby(rows_of(batches), itemgetter("conv_id", "block"))
-        for number, turns in enumerate(_parts(map(itemgetter("role", "text"), block), limit))
+        (*key, *template.value.encode(map(itemgetter("role", "text"), turns)))
+        for key, turns in groupby(rows_of(batches), itemgetter("conv_id", "part"))
     )
     return batches_of(parts, _FORMATTED, _PARTS_PER_BATCH)
-
-
-def _parts(turns: Iterable[Turn], limit: int) -> Iterator[list[Turn]]:
-    held, size = [], 0
-    for role, text in turns:
-        held.append((role, text))
-        size += len(TURN_START + role + TEXT_START + TURN_END) + len(text)
-        if size >= limit:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held

@@ -44,16 +44,6 @@ SHARD_DIMENSIONS = ["lang", "source", "n_chars"]
 # The conversations that end at one node are spelt out in runs of up to 2 ** this many ids.
 _ID_RUN_BITS = 10
 _ENDING_DIGESTS = pa.schema({"node": pa.binary(), "ends_sha256": pa.string()})
-_CHAT_DIGESTS = pa.schema(
-    {
-        "conv_id": pa.int64(),
-        "n_turns": pa.int64(),
-        "turns_sha256": pa.string(),
-        "loss_chars": pa.int64(),
-        "loss_sha256": pa.string(),
-        "formatted_chars": pa.int64(),
-    }
-)
 
 # What benchmark_overlap returns, in DuckDB's SQL, for tables whose document ids are unique.
 BENCHMARK_OVERLAP_SQL = rf"""
@@ -146,19 +136,15 @@ def chat_digests(turns: DataFrame, vocabularies: str | None = None) -> DataFrame
     spelled = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     return (
         template.with_loss_texts(template.format(turns))
-        .withColumn("turns", parse_turns("formatted"))
+        .withColumns({"turns": parse_turns("formatted"), "loss": F.array_join("loss_texts", "")})
         .select(
             "conv_id",
-            "block",
-            "part",
-            F.size("turns").alias("n_turns"),
-            F.array_join(spelled, "").alias("turns"),
-            F.array_join("loss_texts", "").alias("loss"),
-            F.length("formatted").alias("formatted_chars"),
+            F.size("turns").cast("long").alias("n_turns"),
+            F.sha2(F.array_join(spelled, ""), 256).alias("turns_sha256"),
+            F.length("loss").cast("long").alias("loss_chars"),
+            F.sha2("loss", 256).alias("loss_sha256"),
+            F.length("formatted").cast("long").alias("formatted_chars"),
         )
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "block", "part")
-        .mapInArrow(_digest_parts, from_arrow_schema(_CHAT_DIGESTS))
     )
 
 
@@ -307,21 +293,3 @@ def _training(labels: DataFrame, name: str, held_out: Column) -> DataFrame:
 def _predictions(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
-
-
-def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """SHA-256 is sequential, so a conversation's parts stream through it, one at a time."""
-
-    def digest(conv_id: int | None, parts: Iterator[dict]) -> tuple:
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for part in parts:
-            turns.update(part["turns"].encode())
-            loss.update(part["loss"].encode())
-            n_turns += part["n_turns"]
-            loss_chars += len(part["loss"])
-            formatted_chars += part["formatted_chars"]
-        return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
-
-    conversations = groupby(rows_of(batches), itemgetter("conv_id"))
-    return batches_of(starmap(digest, conversations), _CHAT_DIGESTS)

@@ -51,7 +51,9 @@ def plain_digests(rows):
         spelled = "".join(f"{role}\n{text}\n" for role, text in turns)
         loss = "".join(text for role, text in turns if role == "assistant")
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (spelled, loss)]
-        yield conv_id, len(turns), digests[0], len(loss), digests[1]
+        markers = TURN_START + TEXT_START + TURN_END
+        chars = sum(len(markers + escape(role) + escape(text)) for role, text in turns)
+        yield conv_id, len(turns), digests[0], len(loss), digests[1], chars
 
 
 texts = st.lists(st.sampled_from([*"<|\\> \na😀é", TURN_END, TURN_START])).map("".join)
@@ -81,25 +83,35 @@ def test_a_conversation_is_rendered_with_its_control_strings_broken_up(template,
     assert row.loss_texts == ["<|im_end|>"]
 
 
+@pytest.mark.parametrize("part_chars", [None, 300])
+def test_renumbering_turns_changes_no_row(template, frame, part_chars):
+    def formatted(step):
+        turns = [(1, turn * step, ["user", "assistant"][turn % 2], "Hi " * 9) for turn in range(9)]
+        return template.format(frame(turns, SCHEMA), part_chars).orderBy("part").collect()
+
+    assert formatted(1000) == formatted(1) and (len(formatted(1)) == 1) == (part_chars is None)
+
+
+@pytest.mark.usefixtures("many_partitions")
 def test_the_parts_of_a_huge_conversation_add_up_to_its_one_sequence(template, frame):
     turns = [(1, turn // 2, ["user", "assistant"][turn % 2], prose(turn, 9)) for turn in range(90)]
     (whole,) = template.format(frame(turns, SCHEMA)).collect()
-    parts = template.format(frame(turns, SCHEMA), 10, 300).orderBy("block", "part").collect()
-    assert len({part.block for part in parts}) == 5 < len(parts)
+    parts = template.format(frame(turns, SCHEMA), part_chars=300).orderBy("part").collect()
+    assert len(parts) > 20 and all(len(part.formatted) < 450 for part in parts)
     for name in ("formatted", "input_ids", "loss_mask"):
         assert [entry for part in parts for entry in part[name]] == list(whole[name])
 
 
 def test_odd_turns_read_back_exactly(frame):
     digests = jobs.chat_digests(frame(TURNS[::-1], SCHEMA))
-    assert_rows(digests.drop("formatted_chars"), plain_digests(TURNS))
+    assert_rows(digests, plain_digests(TURNS))
     assert jobs.chat_digests(frame([], SCHEMA)).isEmpty()
 
 
 def test_a_table_of_conversations_reads_back_exactly(spark, corpus_dir):
     rows = pd.read_parquet(f"{corpus_dir}/conversations.parquet").itertuples(index=False)
     digests = jobs.chat_digests(jobs.read(spark, corpus_dir, "conversations"))
-    assert_rows(digests.drop("formatted_chars"), plain_digests(sorted(rows)))
+    assert_rows(digests, plain_digests(sorted(rows)))
 
 
 @pytest.mark.usefixtures("spark")
