@@ -8,6 +8,7 @@ twice.
 """
 
 import base64
+import re
 from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache, partial
 from itertools import pairwise
@@ -17,15 +18,13 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.llm.pieces import binary_array, bounds_of, utf8
 from scoreloom.llm.tasks import SLICE_BYTES, share, slices, text_function
-from scoreloom.llm.vocabulary import SPLIT_PATTERN, PieceEncoder, read_vocabulary
+from scoreloom.llm.vocabulary import PieceEncoder, pinned_split_pattern, read_vocabulary
 
-_SPLIT = regex.compile(SPLIT_PATTERN)
 _NO_MERGE = float("inf")
 _REMEMBERED_PAIRS = 1 << 18
 _IDS = pa.list_(pa.int32())
@@ -43,6 +42,7 @@ class BytePairCodec:
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         self._spark = spark
         self._ranks = ranks
+        self._encoder = BacktrackingEncoder(ranks, pinned_split_pattern(spark))
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> Self:
@@ -55,7 +55,7 @@ class BytePairCodec:
 
         There are no special tokens; their strings are ordinary text.
         """
-        return text_function(self._spark, BacktrackingEncoder(self._ranks), _IDS)(text)
+        return text_function(self._spark, self._encoder, _IDS)(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for; none for a null list. An unknown id is an error."""
@@ -70,7 +70,7 @@ class BytePairCodec:
 
     def round_trip(self, text: Column | str) -> Column:
         """A text's ``ids`` and the bytes ``decoded`` from them, in one step instead of two."""
-        both_ways = partial(_both_ways, BacktrackingEncoder(self._ranks), self._tokens)
+        both_ways = partial(_both_ways, self._encoder, self._tokens)
         return text_function(self._spark, both_ways, _ROUND_TRIP)(text)
 
     @cached_property
@@ -82,14 +82,15 @@ class BytePairCodec:
 class BacktrackingEncoder(PieceEncoder):
     """The encoder of one worker. Bytes are held as Latin-1 strings, which the automaton takes."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], split_pattern: str):
         super().__init__()
+        self._split = re.compile(split_pattern)
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
 
     def encode(self, piece: bytes) -> list[int]:
         return [
             self._ranks[token]
-            for match in _SPLIT.findall(piece.decode())
+            for match in self._split.findall(piece.decode())
             for token in self._tokens(match.encode().decode("latin-1"))
         ]
 

@@ -20,6 +20,8 @@ from scoreloom.sources.files import read_bytes
 
 # How byte-level vocabularies split a text before merging. No token spans two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Which characters are letters and numbers grows with Unicode. This is the version of tiktoken 0.14.
+UNICODE_VERSION = "16.0"
 
 # Controls, the space, and the first bytes of all other white space in UTF-8.
 _MAY_START_SPACE = byte_set(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
@@ -50,6 +52,27 @@ def read_vocabulary(spark: SparkSession, path: str) -> bytes:
     return read_bytes(spark, path) if "://" in path else Path(path).read_bytes()
 
 
+def pinned_split_pattern(spark: SparkSession, unicode_version: str = UNICODE_VERSION) -> str:
+    """``SPLIT_PATTERN`` for Python's ``re``, with its classes spelt out as of one Unicode version.
+
+    Ids then depend on no package's tables. Spark's ICU library knows when each character was added.
+    """
+
+    def members(name: str) -> str:
+        found = spark._jvm.com.ibm.icu.text.UnicodeSet(f"[[:{name}:]&[:Age={unicode_version}:]]")
+        # A set that has been changed prints its ranges instead of its definition.
+        return found.complement().complement().toPattern(True)[1:-1]
+
+    letters, numbers, spaces = map(members, ["L", "N", "White_Space"])
+    return (
+        SPLIT_PATTERN.replace(r"\s\p{L}\p{N}", spaces + letters + numbers)
+        .replace(r"\p{L}", f"[{letters}]")
+        .replace(r"\p{N}", f"[{numbers}]")
+        .replace(r"\s", f"[{spaces}]")
+        .replace(r"\S", f"[^{spaces}]")
+    )
+
+
 def starts_match(content: np.ndarray) -> np.ndarray:
     """Mark bytes where ``SPLIT_PATTERN`` starts a match, whatever stands further off.
 

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import sys
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from scoreloom.llm import jobs
 from scoreloom.llm.bpe import BacktrackingEncoder, BytePairCodec
 from scoreloom.llm.pieces import Memo
-from scoreloom.llm.vocabulary import SPLIT_PATTERN, vocabulary_path
+from scoreloom.llm.vocabulary import SPLIT_PATTERN, pinned_split_pattern, vocabulary_path
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_DOCUMENTS
 
@@ -34,8 +35,13 @@ def ranks():
 
 
 @pytest.fixture(scope="module")
-def encoders(ranks):
-    return BacktrackingEncoder(ranks), merging(ranks)
+def pattern(spark):
+    return pinned_split_pattern(spark)
+
+
+@pytest.fixture(scope="module")
+def encoders(ranks, pattern):
+    return BacktrackingEncoder(ranks, pattern), merging(ranks)
 
 
 @pytest.fixture(scope="module")
@@ -55,15 +61,26 @@ def test_cutting_texts_into_pieces_changes_no_id(encoders, texts):
     st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=25),
     st.lists(st.text("abc", max_size=40), min_size=1, max_size=5),
 )
-def test_any_order_of_ranks_is_reproduced_even_with_unreachable_tokens(tokens, texts):
+def test_any_order_of_ranks_is_reproduced_even_with_unreachable_tokens(pattern, tokens, texts):
     ranks = BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
-    encoded = BacktrackingEncoder(ranks)(pa.array(texts))
+    encoded = BacktrackingEncoder(ranks, pattern)(pa.array(texts))
     assert encoded.to_pylist() == list(map(merging(ranks), texts))
 
 
-def test_the_work_for_one_long_word_is_linear(ranks):
+def test_every_code_point_is_split_as_by_tiktoken(pattern):
+    # Any byte merges with these neighbours within a match, so every split shows in the ids.
+    pairs = dict.fromkeys(pair for one in BYTES for pair in (b"a" + one, one + b"1", one + b"'"))
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    ours, theirs = BacktrackingEncoder(ranks, pattern), merging(ranks)
+    for start in range(0, len(characters), 50_000):
+        text = "".join(f"a{each}'s{each}1" for each in characters[start : start + 50_000])
+        assert ours(pa.array([text])).values.to_numpy().tolist() == theirs(text)
+
+
+def test_the_work_for_one_long_word_is_linear(ranks, pattern):
     def pairs_checked(repeats):
-        encoder = BacktrackingEncoder(ranks)
+        encoder = BacktrackingEncoder(ranks, pattern)
         encoder.encode(b"thereinthe" * repeats)
         return sum(encoder._compatible.cache_info()[:2])
 
