@@ -24,7 +24,6 @@ from scoreloom.llm.tasks import text_function
 
 THRESHOLD = 0.5
 SAMPLE_SIZE = 30_000
-MAX_CUES = 10_000
 
 _CUE_ORDERS = (WHOLE_WORD, 5, 7)
 # Each cue is treated as if it had also been seen this often in harmless text.
@@ -54,17 +53,11 @@ class ToxicityModel:
     background: float
 
     @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        sample_size: int = SAMPLE_SIZE,
-        max_cues: int = MAX_CUES,
-    ) -> Self:
+    def fit(cls, docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE) -> Self:
         """Count the language model from all documents, and learn the cues from labelled ones.
 
         ``labels`` has ``doc_id`` and ``label``, 1 for toxic; null labels are ignored. At most
-        ``sample_size`` labelled documents are used, and the model has at most ``max_cues`` weights.
+        ``sample_size`` labelled documents are used, and every n-gram that passes the test is a cue.
         Only the cue counts of the sample's toxic documents are collected. Without a toxic example
         every score is 0.
         """
@@ -73,7 +66,7 @@ class ToxicityModel:
         # Copies of one toxic text would make all its rare words look like cues.
         toxic = sample.where(F.col("label") == 1).select("text").distinct()
         in_harmless = count_grams(sample.where(F.col("label") == 0), reader.read, _CUE_ORDERS)
-        cues = choose_cues(count_grams(toxic, reader.read, _CUE_ORDERS), in_harmless, max_cues)
+        cues = choose_cues(count_grams(toxic, reader.read, _CUE_ORDERS), in_harmless)
 
         count = partial(cue_counts, reader=reader, cues=cues)
         entries = text_function(docs.sparkSession, count, _ENTRIES)("text").alias("entries")
@@ -115,15 +108,14 @@ class ToxicityModel:
         return table
 
 
-def choose_cues(in_toxic: np.ndarray, in_harmless: np.ndarray, limit: int) -> np.ndarray:
-    """The buckets that are most clearly more frequent in toxic text, by a likelihood-ratio test."""
+def choose_cues(in_toxic: np.ndarray, in_harmless: np.ndarray) -> np.ndarray:
+    """The buckets that are clearly more frequent in toxic text, by a likelihood-ratio test."""
     buckets = np.flatnonzero(in_toxic > 1)
     toxic, harmless = in_toxic[buckets].astype(float), in_harmless[buckets] + _PRIOR_HARMLESS
     share = toxic.sum() / (toxic.sum() + in_harmless.sum(dtype=float) + 1)
     own_share = toxic / (toxic + harmless)
     evidence = toxic * np.log(own_share / share) + harmless * np.log((1 - own_share) / (1 - share))
-    clear = np.flatnonzero((own_share > share) & (evidence >= _MIN_EVIDENCE))
-    return np.sort(buckets[clear[np.argsort(-evidence[clear], kind="stable")[:limit]]])
+    return buckets[(own_share > share) & (evidence >= _MIN_EVIDENCE)]
 
 
 def cue_counts(texts: pa.Array, reader: Deobfuscator, cues: np.ndarray) -> pa.Array:

@@ -1,3 +1,5 @@
+import zlib
+
 import pandas as pd
 import pytest
 
@@ -37,3 +39,18 @@ def odd_docs(frame):
 @pytest.fixture(scope="session")
 def no_docs(frame):
     return frame([])
+
+
+@pytest.fixture
+def with_flipped_labels(corpus_dir, tmp_path):
+    """A copy of the corpus whose labels are reversed for the ids with certain checksums."""
+
+    def copy(label, is_chosen):
+        labels = pd.read_parquet(f"{corpus_dir}/labels.parquet")
+        chosen = [is_chosen(zlib.crc32(b"%d" % doc_id)) for doc_id in labels.doc_id]
+        labels.loc[chosen, label] = 1 - labels[label]
+        labels.to_parquet(tmp_path / "labels.parquet")
+        (tmp_path / "documents.parquet").symlink_to(f"{corpus_dir}/documents.parquet")
+        return str(tmp_path)
+
+    return copy

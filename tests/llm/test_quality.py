@@ -3,6 +3,7 @@
 import itertools
 import math
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from scoreloom.llm import factorisation, jobs, quality_classifier
 from scoreloom.llm.factorisation import SparseRows
 from scoreloom.llm.quality_classifier import QualityClassifier
-from scoreloom.llm.quality_features import document_features
+from scoreloom.llm.quality_features import FEATURES, document_features
 from scoreloom.llm.quality_rules import QualityRules
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_DOCUMENTS, prose
@@ -84,6 +85,37 @@ def test_the_classifier_job_is_accurate_on_held_out_documents(spark, corpus_dir,
     assert (held_out.predicted == held_out.quality).groupby(held_out.quality).mean().min() >= 0.9
 
 
+def test_held_out_labels_follow_the_checksum_and_change_no_score(
+    spark, corpus_dir, with_flipped_labels
+):
+    scores = jobs.quality_scores(spark, corpus_dir).collect()
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in scores)
+    flipped = with_flipped_labels("quality", lambda checksum: checksum % 4 == 2)
+    assert_rows(jobs.quality_scores(spark, flipped), scores)
+
+
+def test_a_texts_score_equals_the_sum_over_all_pairs_of_its_features(frame):
+    parameters = np.random.default_rng(0).normal(0, 0.1, (FEATURES, 4)).astype(np.float32)
+
+    def score(text):
+        row = document_features(pa.array([text or ""]), pa.array([[]], pa.list_(pa.int64())))
+        terms = parameters[row.features].astype(float) * row.values[:, None]
+        pairs = sum(one @ other for one, other in itertools.combinations(terms[:, 1:], 2))
+        return 1 / (1 + math.exp(-terms[:, 0].sum() - pairs))
+
+    texts = [None, "One", prose(1, 80), "la la\nla la\n$$$ 12"]
+    found = QualityClassifier(parameters, []).score(frame(enumerate(texts))).collect()
+    assert [row.score for row in sorted(found)] == pytest.approx(list(map(score, texts)), 1e-5)
+
+
+def test_the_classifier_job_scores_rows_without_a_recorded_length(spark, frame, tmp_path):
+    docs = frame([(*row, None) for row in ODD_DOCUMENTS], "doc_id long, text string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    frame([(4, 0), (11, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    scored = jobs.quality_scores(spark, str(tmp_path)).where("score BETWEEN 0 AND 1")
+    assert scored.count() == len(ODD_DOCUMENTS)
+
+
 def plain_measures(text):
     def words_of(part):
         return re.findall(r"[^\x20\x09-\x0D]+", part)

@@ -1,14 +1,16 @@
 """Deobfuscation against trying every path, and held-out accuracy. The insults are made up."""
 
 import itertools
+import math
 import random
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from scoreloom.llm import jobs
-from scoreloom.llm.character_grams import bucket_of, word_grams
+from scoreloom.llm.character_grams import BUCKETS, bucket_of, word_grams
 from scoreloom.llm.deobfuscation import lattice
 from scoreloom.llm.toxicity import ToxicityModel
 from tests.comparing import assert_rows
@@ -86,6 +88,22 @@ def test_disguised_insults_are_caught_even_at_the_end_of_a_long_text(model, fram
     assert_rows(kept, [(*row, *CLASHING) for row in harmless])
 
 
+def test_a_score_equals_the_noisy_or_over_the_plainly_listed_n_grams(model, frame):
+    def score(plain):
+        buckets = [xxh32_intdigest(word.encode()) % BUCKETS for word in plain.split()] + [
+            bucket_of(f" {word} "[start : start + order])
+            for word in plain.split()
+            for order in (5, 7)
+            for start in range(len(word) + 3 - order)
+        ]
+        hazard = sum(dict(zip(model.cues, model.weights)).get(bucket, 0) for bucket in buckets)
+        return 1 - math.exp(-model.base_hazard - hazard / (1 + 3 * model.background * len(buckets)))
+
+    cases = DISGUISES | INNOCENT
+    scores = [row.score for row in sorted(model.score(frame(enumerate(cases))).collect())]
+    assert scores == pytest.approx(list(map(score, cases.values())))
+
+
 def test_a_score_does_not_depend_on_the_neighbouring_texts(model):
     texts = ["m o", " r o n", "", "idiot", "i d i", "o t"]
     alone = [model.score_texts(pa.array([text]))[0].as_py() for text in texts]
@@ -107,3 +125,9 @@ def test_the_job_is_accurate_on_held_out_documents(spark, corpus_dir, corpus):
     held_out = judged[judged.held_out].dropna()
     assert (held_out.predicted == held_out.toxic).mean() >= 0.95
     assert held_out[held_out.toxic == 1].predicted.mean() >= 0.75
+
+
+def test_held_out_labels_change_no_score(spark, corpus_dir, with_flipped_labels):
+    flipped = with_flipped_labels("toxic", lambda checksum: checksum % 5 == 0)
+    expected = jobs.toxicity_scores(spark, corpus_dir).collect()
+    assert_rows(jobs.toxicity_scores(spark, flipped), expected)
