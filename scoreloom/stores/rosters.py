@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from scoreloom.operators.selection import latest
 from scoreloom.sources.schemas import UPLOAD_LINE, UPLOAD_ORDER
-from scoreloom.sources.workspace import cached
-from scoreloom.stores.table import StoredTable, by_hash
+from scoreloom.sources.workspace import cached, materialize_measured
+from scoreloom.stores.table import Layout, StoredTable, by_hash
 
 _SCHEMA = f"player string, fantasy_team string, {UPLOAD_LINE}"
 
@@ -14,16 +14,18 @@ _SCHEMA = f"player string, fantasy_team string, {UPLOAD_LINE}"
 class RosterStore:
     """Each upper-cased player's owner, with the upload that decided it, if any.
 
-    A released player keeps a row without an owner, which turns older moves away.
+    A released player keeps a row without an owner, which turns older moves away. An upload rewrites
+    only its players' buckets, whose number is chosen for the table's size and grows with it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._table = StoredTable(spark, path, _SCHEMA, by_hash("player"))
 
     def start(self, rosters: DataFrame) -> None:
         """Replace the table with an owner list. Of several owners, the first in order stays."""
         by_player = rosters.dropna().groupBy(F.upper("player").alias("player"))
-        self._table.overwrite(by_player.agg(F.min("fantasy_team").alias("fantasy_team")))
+        self._lay_out(by_player.agg(F.min("fantasy_team").alias("fantasy_team")))
 
     def apply(self, moves: DataFrame) -> None:
         """Sign, trade or release each player as their last move says. Moves may come late."""
@@ -31,12 +33,24 @@ class RosterStore:
         with cached(latest(valid, ["player"], UPLOAD_ORDER)) as deciding:
             partitions = self._table.partitions_of(deciding)
             self._table.keep_newest(partitions, deciding, ["player"], UPLOAD_ORDER)
+        if partitions and self._is_outgrown(partitions):
+            self._lay_out(self._table.read())
 
     def read(self) -> DataFrame:
         """The rosters as they are now."""
         owned = self._table.read().dropna(subset="fantasy_team")
         return owned.select("player", "fantasy_team", "upload_id")
 
+    def _lay_out(self, rows: DataFrame) -> None:
+        rows, measured = materialize_measured(rows, players=F.count("*"))
+        self._table.overwrite(rows, Layout.configured(self._spark, measured["players"]))
+
+    def _is_outgrown(self, partitions: list[str]) -> bool:
+        """Whether these buckets suggest a table that calls for over twice as many."""
+        buckets = self._table.layout.buckets
+        players = self._table.read(partitions).count() * buckets // len(partitions)
+        return Layout.configured(self._spark, players).buckets > 2 * buckets
+
 
 def with_change(after: DataFrame, before: DataFrame) -> DataFrame:
     """Mark each row of the later rosters as ``added``, ``moved`` or ``kept``."""

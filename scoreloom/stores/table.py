@@ -6,6 +6,7 @@ journal which are live. So a job that stops half-way leaves the table as it was,
 become empty, and the table never takes more than twice its size.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from typing import Self
@@ -28,12 +29,18 @@ class Layout:
     buckets: int = 16
 
     @classmethod
-    def configured(cls, spark: SparkSession) -> Self:
-        """The session's layout for new tables."""
+    def configured(cls, spark: SparkSession, keys: int | None = None) -> Self:
+        """The session's layout for new tables, with buckets for so many ``keys`` if that is known.
+
+        Their number goes with the square root. As tables grow, the share that one key's update
+        rewrites then shrinks, and the files still get larger.
+        """
+        max_ranges = int(spark.conf.get("spark.scoreloom.maxRanges", str(cls.max_ranges)))
+        buckets = cls.buckets if keys is None else min(math.isqrt(keys) // 2 + 1, max_ranges)
         return cls(
             int(spark.conf.get("spark.scoreloom.rangeWidth", str(cls.range_width))),
-            int(spark.conf.get("spark.scoreloom.maxRanges", str(cls.max_ranges))),
-            int(spark.conf.get("spark.scoreloom.buckets", str(cls.buckets))),
+            max_ranges,
+            int(spark.conf.get("spark.scoreloom.buckets", str(buckets))),
         )
 
 
@@ -67,11 +74,21 @@ def by_week() -> Partitioner:
     return lambda layout: F.concat_ws("-", legible, F.hex(F.xxhash64("tag")))
 
 
+def by_week_and_hash(key: str) -> Partitioner:
+    """Each week in buckets. A larger league has no more weeks, so they alone would only grow."""
+    return lambda layout: F.concat_ws("-", by_week()(layout), by_hash(key)(layout))
+
+
+def bucket_of(partition: str) -> str:
+    """The bucket of a partition by week and hash."""
+    return partition.rpartition("-")[2]
+
+
 class StoredTable:
     """A table at a path, with a declared schema. It is empty until it is first written.
 
     Written rows are fitted to the schema by name: missing columns are null, others are left out.
-    The first write fixes the layout.
+    The first write fixes the layout, until the table is overwritten with another.
     """
 
     def __init__(
@@ -86,21 +103,33 @@ class StoredTable:
         self._path = path
         self._empty = empty_table(spark, schema)
         self._journal = Journal(spark, f"{path}/_journal")
-        recorded = self._journal.latest().get("layout")
-        self._layout = Layout(**recorded) if recorded else layout or Layout.configured(spark)
+        self._first_layout = layout or Layout.configured(spark)
         self._partitioner = partitioner
-        self._partition = partitioner(self._layout)
+
+    @property
+    def layout(self) -> Layout:
+        """The layout that the table has, or that it will get."""
+        recorded = self._journal.latest().get("layout")
+        return Layout(**recorded) if recorded else self._first_layout
 
     def companion(self, path: str, schema: str) -> "StoredTable":
         """Another table with the same partitions, so that each can be derived from its twin."""
-        return StoredTable(self._spark, path, schema, self._partitioner, self._layout)
+        return StoredTable(self._spark, path, schema, self._partitioner, self.layout)
+
+    def partitions(self) -> list[str]:
+        """The partitions that have rows."""
+        return list(self._live_copies())
+
+    def read(self, partitions: list[str] | None = None, schema: str | None = None) -> DataFrame:
+        """The rows of all or some partitions, with a narrower ``schema`` if one is given.
 
-    def read(self, partitions: list[str] | None = None) -> DataFrame:
-        """The rows of all or some partitions. They stay readable through the next update."""
+        They stay readable through the next update.
+        """
         live = self._live_copies()
         wanted = live.keys() if partitions is None else live.keys() & set(partitions)
         paths = [f"{literal(self._path)}/copy={live[part]}/part={part}" for part in sorted(wanted)]
-        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+        empty = empty_table(self._spark, schema) if schema else self._empty
+        return self._spark.read.schema(empty.schema).parquet(*paths) if paths else empty
 
     def read_keys(self, keys: DataFrame, partitions: list[str]) -> DataFrame:
         """The rows that agree with a row of ``keys``, all of which lie in the given partitions."""
@@ -108,7 +137,7 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows belong in; at most one name per range, bucket or period."""
-        names = rows.select(self._partition.alias("part")).distinct()
+        names = rows.select(self._partitioner(self.layout).alias("part")).distinct()
         return [row.part for row in names.collect()]
 
     def has_batch(self, batch_id: int) -> bool:
@@ -116,16 +145,16 @@ class StoredTable:
         applied = self._journal.latest().get("batch_id")
         return applied is not None and applied >= batch_id
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._commit(self._balanced(rows), list(self._live_copies()))
+    def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> None:
+        """Replace the whole table, and its layout if one is given."""
+        self._commit(rows, layout or self.layout, self.partitions())
 
     def replace_partitions(
         self, partitions: list[str], rows: DataFrame, batch_id: int | None = None
     ) -> None:
         """Make the rows the whole content of the partitions, leaving all others unwritten."""
         if partitions:
-            self._commit(self._balanced(rows), partitions, batch_id)
+            self._commit(rows, self.layout, partitions, batch_id)
 
     def replace_keys(
         self,
@@ -151,35 +180,37 @@ class StoredTable:
         Versions meet by key, so a large partition is merged by many tasks.
         """
         both = self._fitted(self.read(partitions)).union(self._fitted(rows))
-        self.replace_partitions(partitions, latest(both.drop("part"), key, order))
+        self.replace_partitions(partitions, latest(both, key, order))
 
     def append(self, partitions: list[str], rows: DataFrame) -> None:
         """Add rows to their partitions, rewriting none. If this fails, some may have been added."""
-        live, rows = self._live_copies(), self._balanced(rows)
+        live, rows = self._live_copies(), self._balanced(rows, self.layout)
         # A partition that is not live may still have the files of an earlier life.
         modes = {"append": live.keys() & partitions, "overwrite": set(partitions) - live.keys()}
         in_second_copy = {part for part, copy in live.items() if copy == 1}
         for mode, parts in modes.items():
             if parts:
                 live |= self._write(rows.where(F.col("part").isin(parts)), in_second_copy, mode)
-        self._record(live)
+        self._record(live, self.layout)
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
-        complete = self._empty.unionByName(rows, allowMissingColumns=True)
-        return complete.select(*self._empty.columns, self._partition.alias("part"))
+        return self._empty.unionByName(rows, allowMissingColumns=True).select(self._empty.columns)
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
+    def _balanced(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """Gather each partition's rows, splitting one that is too large for a task."""
-        return self._fitted(rows).hint("rebalance", "part")
+        placed = self._fitted(rows).withColumn("part", self._partitioner(layout))
+        return placed.hint("rebalance", "part")
 
     def _live_copies(self) -> dict[str, int]:
         return self._journal.latest().get("live", {})
 
-    def _commit(self, rows: DataFrame, replaced: list[str], batch_id: int | None = None) -> None:
-        live = self._live_copies()
+    def _commit(
+        self, rows: DataFrame, layout: Layout, replaced: list[str], batch_id: int | None = None
+    ) -> None:
+        live, rows = self._live_copies(), self._balanced(rows, layout)
         in_first_copy = {part for part, copy in live.items() if copy == 0}
         untouched = {part: live[part] for part in live.keys() - set(replaced)}
-        self._record(untouched | self._write(rows, in_first_copy, "overwrite"), batch_id)
+        self._record(untouched | self._write(rows, in_first_copy, "overwrite"), layout, batch_id)
 
     def _write(self, rows: DataFrame, to_second_copy: set[str], mode: str) -> dict[str, int]:
         """Write each partition's rows to one of its copies, and say which partition went where."""
@@ -194,5 +225,5 @@ class StoredTable:
         )
         return {part: int(part in to_second_copy) for part in written.get["parts"].split()}
 
-    def _record(self, live: dict[str, int], batch_id: int | None = None) -> None:
-        self._journal.record({"layout": asdict(self._layout), "batch_id": batch_id, "live": live})
+    def _record(self, live: dict[str, int], layout: Layout, batch_id: int | None = None) -> None:
+        self._journal.record({"layout": asdict(layout), "batch_id": batch_id, "live": live})
