@@ -101,4 +101,11 @@ DOCUMENT_FEEDS = {
     "map_stats": DocumentFeed({"esports_match_id": "bigint", "game_number": "int"}, _MAP_READINGS),
 }
 FEEDS = [*LIST_FEEDS, *DOCUMENT_FEEDS]
+# The column by which each table of matches names its match.
+MATCH_COLUMNS = {
+    "match_list": "id",
+    "match_calendar": "id",
+    "match_details": "id",
+    "map_stats": "esports_match_id",
+}
 SHEETS = ["match_calendar", "draft_picks", "rosters"]

@@ -1,4 +1,4 @@
-"""The fact table, partitioned by scoring week."""
+"""The fact table, partitioned by scoring week and then by match."""
 
 from functools import partial
 
@@ -8,77 +8,85 @@ from pyspark.sql import functions as F
 from scoreloom.league import League
 from scoreloom.operators.facts import FACT_KEY, PLAYER_WEEK, match_totals, weekly_scores
 from scoreloom.operators.joins import skew_join
-from scoreloom.sources.schemas import STATS, TABLES, UPLOAD_LINE, UPLOAD_ORDER
+from scoreloom.operators.matches import of_played_maps
+from scoreloom.operators.ranges import IdSet
+from scoreloom.sources import schemas
+from scoreloom.sources.schemas import MATCH_COLUMNS, STATS, TABLES, UPLOAD_LINE, UPLOAD_ORDER
 from scoreloom.sources.workspace import materialize
-from scoreloom.stores.table import StoredTable, by_range, by_week
+from scoreloom.stores.table import Layout, StoredTable, bucket_of, by_range, by_week_and_hash
 
 _SCHEMA = (
     "player_id bigint, match_id bigint, game int, hero string, tag string, team_id bigint, "
     "team_name string, abbrev string, name string, eliminations double, damage double, "
     "healing double, deaths double, points double"
 )
-# The column by which each downloaded table names its match.
-_MATCH_COLUMNS = {"match_details": "id", "map_stats": "esports_match_id"}
 _UNCHANGED_WITHIN = 1e-6
 
 
 class FactStore:
     """Stored facts that follow new downloads and corrections of the calendar.
 
+    An update costs what its matches cost. Their ids are pushed into the scans of the league's
+    tables, which skips most of a ``DownloadArchive`` or of any table that is stored in the order of
+    its matches, and only their buckets of their weeks are rewritten.
+
     Corrections are kept beside the facts and override the league's calendar from then on. Any other
     change to the calendar, or a new player list, needs a rebuild.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, _SCHEMA, by_week())
+        self._spark = spark
+        self._table = StoredTable(spark, path, _SCHEMA, by_week_and_hash("match_id"))
         corrections = f"{TABLES['match_calendar']}, {UPLOAD_LINE}"
         self._corrections = StoredTable(spark, f"{path}/calendar", corrections, by_range("id"))
 
     def rebuild(self, league: League) -> None:
-        """Replace the table with the facts of the whole season."""
-        self._table.overwrite(self._corrected(league).facts)
+        """Replace the table with the facts of the whole season, bucketed for its busiest week."""
+        league = self._corrected(league)
+        weeks = league.calendar_weeks.groupBy("tag").count()
+        (busiest,) = weeks.agg(F.zeroifnull(F.max("count"))).first()
+        self._table.overwrite(league.facts, Layout.configured(self._spark, busiest))
 
     def refresh(self, league: League, arrived: League) -> DataFrame:
         """Rescore the matches that the ``arrived`` downloads are about, however old their stamps.
 
-        ``league`` has all downloads, those included. Only the matches' weeks are rewritten.
-        Returns, per tag, the rows before and after, how many were inserted, deleted and updated,
-        and the points afterwards.
+        ``league`` has all downloads of those matches, the new ones included. Returns, per tag, the
+        rows before and after, how many were inserted, deleted and updated, and the points
+        afterwards. Only looking at that summary reads the untouched parts of the table.
         """
-        details, maps = (arrived.table(name).select(key) for name, key in _MATCH_COLUMNS.items())
-        touched = materialize(details.union(maps).toDF("match_id").dropna().distinct())
-        league, before = self._corrected(league), self.read()
-        self._rescore(league, touched, _of_matches(league.fixtures, touched))
-        after = self.read()
-        changes = _count_changes(_of_matches(before, touched), _of_matches(after, touched))
-        return materialize(_week_summary(after, changes))
+        details, maps = (
+            arrived.table(name).select(MATCH_COLUMNS[name]) for name in schemas.DOCUMENT_FEEDS
+        )
+        touched = IdSet.of(details.union(maps).toDF("match_id"))
+        league = _narrowed(self._corrected(league), touched)
+        partitions = self._table.partitions_of(league.fixtures)
+        before = touched.select(self._table.read(partitions), "match_id")
+        self._rescore(league, touched, partitions)
+        after = touched.select(self._table.read(partitions), "match_id")
+        return _week_summary(self.read(), materialize(_count_changes(before, after)))
 
     def correct_calendar(self, league: League, calendar_lines: DataFrame) -> None:
-        """Move each match to the week of its last valid uploaded line. Uploads may come late.
-
-        Only the weeks that those matches leave or enter are rewritten.
-        """
+        """Move each match to the week of its last valid uploaded line. Uploads may come late."""
         offered = materialize(calendar_lines.where("valid").withColumnRenamed("match_id", "id"))
         partitions = self._corrections.partitions_of(offered)
         self._corrections.keep_newest(partitions, offered, ["id"], UPLOAD_ORDER)
-        touched = materialize(offered.select("id").toDF("match_id").distinct())
-        league = self._corrected(league)
-        placed = self.read().select("match_id", "tag").union(league.calendar_weeks)
-        self._rescore(league, touched, _of_matches(placed.distinct(), touched))
+        touched = IdSet.of(offered.select("id").toDF("match_id"))
+        league = _narrowed(self._corrected(league), touched)
+        entered = self._table.partitions_of(league.calendar_weeks)
+        # A match keeps its bucket, so only those buckets can tell which weeks the matches leave.
+        buckets = set(map(bucket_of, entered))
+        possible = [part for part in self._table.partitions() if bucket_of(part) in buckets]
+        left = self._table.partitions_of(touched.select(self._table.read(possible), "match_id"))
+        self._rescore(league, touched, [*entered, *left])
 
     def read(self) -> DataFrame:
         """The facts as they are now."""
         return self._table.read()
 
-    def _rescore(self, league: League, touched: DataFrame, tags: DataFrame) -> None:
-        rescored = league.narrowed(
-            **{
-                table: partial(_of_matches, matches=touched, column=column)
-                for table, column in _MATCH_COLUMNS.items()
-            }
-        )
-        weeks = self._table.partitions_of(tags)
-        self._table.replace_keys(touched, rescored.facts, weeks)
+    def _rescore(self, league: League, touched: IdSet, partitions: list[str]) -> None:
+        counted = of_played_maps(league.lines, league.schedule, "tag")
+        facts = skew_join(counted, league.directory, "player_id")
+        self._table.replace_keys(touched.ids, facts, partitions)
 
     def _corrected(self, league: League) -> League:
         corrections = self._corrections.read().drop(*UPLOAD_ORDER)
@@ -103,8 +111,10 @@ def restated_scores(before: DataFrame, after: DataFrame) -> DataFrame:
     return scores[0].join(scores[1], PLAYER_WEEK, "full").withColumn("change", change)
 
 
-def _of_matches(rows: DataFrame, matches: DataFrame, column: str = "match_id") -> DataFrame:
-    return skew_join(rows, matches.toDF(column), column, "left_semi")
+def _narrowed(league: League, matches: IdSet) -> League:
+    return league.narrowed(
+        **{name: partial(matches.select, column=column) for name, column in MATCH_COLUMNS.items()}
+    )
 
 
 def _count_changes(before: DataFrame, after: DataFrame) -> DataFrame:

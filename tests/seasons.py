@@ -148,6 +148,21 @@ def worked_season():
     }
 
 
+def busy_week(matches):
+    """One week of so many one-map matches, each between two teams of one player."""
+    sides = {i: [2 * i, 2 * i + 1] for i in range(matches)}
+    return {
+        "team_list": [team(i, f"Team{i}", f"T{i}") for i in range(2 * matches)],
+        "player_list": [player(i, f"Player{i}", i) for i in range(2 * matches)],
+        "match_list": [match(i, *(f"Team{side}" for side in sides[i])) for i in sides],
+        "match_calendar": [week(i, 1, 1) for i in sides],
+        "match_details": [detail(i, i, "DONE") for i in sides],
+        "map_stats": [
+            document(i, i, 1, *(line(side, "h", damage=1000) for side in sides[i])) for i in sides
+        ],
+    }
+
+
 def awkward_season(seed=1):
     """A random season dense in nulls, copies, ties, namesakes and text that needs quoting."""
     return _AwkwardSeason(seed).tables()

@@ -6,15 +6,27 @@ from pyspark.sql import functions as F
 
 from scoreloom import League, sql
 from scoreloom.functions.matches import utc_literal
+from scoreloom.operators.ranges import IdSet
 from scoreloom.sources import responses, sheets
 from scoreloom.sources.workspace import materialize
+from scoreloom.stores.downloads import DownloadArchive
 from scoreloom.stores.facts import FactStore, restated_scores
 from scoreloom.stores.lines import LineStore
 from scoreloom.stores.rosters import RosterStore
 from scoreloom.stores.season import SeasonStore
 from scoreloom.stores.table import Layout, StoredTable, by_hash, by_range, by_week
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.seasons import at, detail, document, line, upload, week, worked_season, write_season
+from tests.seasons import (
+    at,
+    busy_week,
+    detail,
+    document,
+    line,
+    upload,
+    week,
+    worked_season,
+    write_season,
+)
 
 SCHEMA = "tag string, value bigint"
 ROWS = [("S1W1", 1), ("s1w1", 2), ("S1W1 ", 3), ("", 4), ("../a=b", 5), ("x" * 400, 6)]
@@ -189,6 +201,67 @@ def test_refreshed_facts_equal_rebuilt_ones_however_old_the_arrivals(spark, awkw
     assert_matches_sql(store.read(), awkward_dir, sql.statement("scored_facts"))
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_id_ranges_leave_out_the_widest_gaps_and_reach_the_scan(spark, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    wanted = [-(2**63), 1, 2, 4, 50, 51, 2**63 - 1]
+    ids = IdSet.of(spark.createDataFrame([(i,) for i in [*wanted, 2, None]], "key long"), 4)
+    assert ids.ranges == [(-(2**63),) * 2, (1, 4), (50, 51), (2**63 - 1,) * 2]
+    selected = ids.select(materialize(spark.range(100)), "id")
+    assert "GreaterThanOrEqual(id,50)" in selected._jdf.queryExecution().executedPlan().toString()
+    assert_rows(selected, [(i,) for i in wanted[1:-1]])
+    assert IdSet.of(spark.range(0)).select(spark.range(9), "id").isEmpty()
+
+
+def test_refreshing_one_match_reads_and_rewrites_a_small_share(spark, tmp_path, configure):
+    configure({"spark.scoreloom.rangeWidth": "20"})
+    season, correction = busy_week(400), document(999, 7, 1, line(14, "h", damage=9000), hour=1)
+    league = League.from_tables(spark, write_season(tmp_path / "season", **season))
+    archive = DownloadArchive(spark, str(tmp_path / "downloads"))
+    archive.start(league)
+    store = FactStore(spark, str(tmp_path / "facts"))
+    store.rebuild(archive.behind(league))
+    before = set(store.read().inputFiles())
+
+    # Damaged on purpose: the data of other matches' files is zeroed, and only the footers are left.
+    others = list(tmp_path.glob("downloads/*/copy=0/part=[!0]*/*.parquet"))
+    for path in others:
+        content = path.read_bytes()
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        path.write_bytes(content[:4] + bytes(len(content) - 4 - footer) + content[-footer:])
+        path.with_name(f".{path.name}.crc").unlink()
+    arrived = League.from_tables(spark, write_season(tmp_path / "arrived", map_stats=[correction]))
+    assert archive.add(arrived) == ["0"] and len(others) == 38
+    summary = store.refresh(archive.behind(league), arrived)
+
+    assert_rows(summary, [("S1W1", 800, 799, 0, 1, 1, 807.0)])
+    assert len(before) > 10 and len(before - set(store.read().inputFiles())) == 1
+    season["map_stats"].append(correction)
+    corrected = write_season(tmp_path / "corrected", **season)
+    assert_matches_sql(store.read(), corrected, sql.statement("scored_facts"))
+
+
+def test_roster_buckets_grow_with_the_table_and_a_small_upload_rewrites_few(spark, tmp_path):
+    def moves(players, upload_id):
+        return spark.range(players).selectExpr(
+            "concat('P', id) AS player",
+            f"'Owner{upload_id}' AS fantasy_team",
+            "'assign' AS action",
+            f"{upload_id}L AS upload_id",
+            "TIMESTAMP_NTZ '2024-03-01' AS uploaded_at",
+            "2 AS line_no",
+        )
+
+    store = RosterStore(spark, str(tmp_path))
+    store.start(moves(3, 0).select("player", "fantasy_team"))
+    assert len(store.read().inputFiles()) == 1
+    store.apply(moves(10_000, 1))
+    before = set(store.read().inputFiles())
+    store.apply(moves(3, 2))
+    assert len(before) > 50 and len(before - set(store.read().inputFiles())) <= 3
+    assert_rows(store.read().groupBy("fantasy_team").count(), [("Owner1", 9997), ("Owner2", 3)])
+
+
 def _newest_first_then_all(rows):
     is_late = F.col("fetched_at") > utc_literal(at(10))
     return [rows.where(is_late), rows.where(~is_late), rows, rows.where(~is_late)]
