@@ -6,10 +6,11 @@ So these jobs keep the current lines, and sum again whatever a batch has touched
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.matches import games_played
+from scoreloom.functions.scoring import comparable
 from scoreloom.league import League
 from scoreloom.operators import facts, maps, matches
 from scoreloom.operators.joins import skew_join
@@ -17,7 +18,7 @@ from scoreloom.sources import schemas
 from scoreloom.sources.schemas import DELIVERY_ORDER
 from scoreloom.sources.workspace import cached, materialize
 from scoreloom.stores.lines import LineStore
-from scoreloom.stores.table import StoredTable, by_week
+from scoreloom.stores.table import Layout, StoredTable, by_week_and_hash
 from scoreloom.streaming.job import LiveJob
 
 _MEASURES = ", ".join(f"{measure} double" for measure in facts.MEASURES)
@@ -57,6 +58,10 @@ class WeeklyBest(LiveJob):
     """Each player's top-scoring played match of each week, with all ties.
 
     The league gives the calendar, matches, players and teams, which must not change underneath.
+
+    The match totals are kept twice: by match, to find whom a correction concerns, and ranked by
+    week and by the bucket of the name's ``home``, the first of its teams. All of a name's week is
+    then in one partition, and the players of one match share about two.
     """
 
     inputs = {"match_details": schemas.TABLES["match_details"], "map_stats": schemas.MAP_READINGS}
@@ -69,8 +74,14 @@ class WeeklyBest(LiveJob):
             f"{folder}/details", f"match_id bigint, {schemas.DELIVERY}, games int"
         )
         totals = f"name string, tag string, team_name string, match_id bigint, {_MEASURES}"
-        self._totals = StoredTable(spark, f"{folder}/totals", totals, by_week())
-        self._bests = self._totals.companion(f"{folder}/bests", totals)
+        self._totals = self._lines.table.companion(f"{folder}/totals", f"{totals}, home string")
+        self._ranked = StoredTable(
+            spark,
+            f"{folder}/ranked",
+            f"{totals}, home string, is_best boolean",
+            by_week_and_hash("home"),
+            Layout.configured(spark, league.table("team_list").count()),
+        )
 
     def prepare(self, match_details: DataFrame, map_stats: DataFrame) -> DataFrame:
         details = matches.detail_deliveries(match_details).select(
@@ -89,7 +100,7 @@ class WeeklyBest(LiveJob):
             self._rescore(arrived.select("match_id").distinct(), partitions)
 
     def read(self) -> DataFrame:
-        return self._bests.read()
+        return self._ranked.read().where("is_best").drop("home", "is_best")
 
     def _rescore(self, touched: DataFrame, partitions: list[str]) -> None:
         """Sum the touched matches again, and pick the bests of the players in them again."""
@@ -98,16 +109,19 @@ class WeeklyBest(LiveJob):
         lines = self._lines.read_matches(touched, partitions)
         counted = matches.of_played_maps(lines, schedule, "tag")
         by_player = facts.sum_measures(counted, "match_id", "player_id", "tag")
-        weeks = self._totals.partitions_of(fixtures)
-
-        with cached(facts.match_totals(skew_join(by_player, self._directory, "player_id"))) as new:
-            others = self._totals.read(weeks).join(touched, "match_id", "left_anti")
-            changed = self._totals.read_keys(touched, weeks).unionByName(new)
-            players = changed.select(facts.PLAYER_WEEK).distinct()
-            contenders = others.join(players, facts.PLAYER_WEEK, "left_semi").unionByName(new)
-            # The bests go first: once the old totals are gone, a repeat could not tell whose fell.
-            self._bests.replace_keys(players, facts.best_matches(contenders), weeks)
-            self._totals.replace_keys(touched, new, weeks)
+        named = skew_join(by_player, self._directory, "player_id")
+        new = materialize(facts.match_totals(named, "home"))
+
+        changed = self._totals.read_keys(touched, partitions).unionByName(new)
+        with cached(changed.select(*facts.PLAYER_WEEK, "home").distinct()) as players:
+            buckets = self._ranked.partitions_of(players)
+            others = self._ranked.read_keys(players, buckets).join(touched, "match_id", "anti")
+            best_first = Window.partitionBy(facts.PLAYER_WEEK).orderBy(comparable("points").desc())
+            contenders = others.drop("is_best").unionByName(new)
+            ranked = contenders.withColumn("is_best", F.rank().over(best_first) == 1)
+            # The ranks go first: once the old totals are gone, a repeat could not tell whose fell.
+            self._ranked.replace_keys(players, ranked, buckets)
+        self._totals.replace_keys(touched, new, partitions)
 
     @cached_property
     def _match_weeks(self) -> DataFrame:
@@ -115,4 +129,6 @@ class WeeklyBest(LiveJob):
 
     @cached_property
     def _directory(self) -> DataFrame:
-        return materialize(self._league.directory)
+        directory = facts.reportable(self._league.directory)
+        homes = directory.groupBy("name").agg(F.min("team_name").alias("home"))
+        return materialize(skew_join(directory, homes, "name"))

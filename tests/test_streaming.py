@@ -14,6 +14,7 @@ from scoreloom.streaming.scoring import MapPoints, WeeklyBest
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.seasons import (
     awkward_season,
+    busy_week,
     detail,
     document,
     line,
@@ -107,6 +108,24 @@ def test_the_next_best_match_returns_when_the_best_is_corrected_or_reopened(spar
     assert best_after(match_details=[detail(3, 101, "PENDING", hour=3)]) == [(100, 2)]
 
 
+def test_one_corrected_match_rewrites_a_small_share_of_its_week(spark, tmp_path, configure):
+    configure({"spark.scoreloom.rangeWidth": "40"})
+    season, inbox = busy_week(400), Inbox(tmp_path / "inbox", WeeklyBest.inputs)
+    static_dir = write_season(tmp_path / "static", **season)
+    job = builder(WeeklyBest, spark, tmp_path / "store", static_dir)()
+    inbox.deliver(**{table: season[table] for table in WeeklyBest.inputs})
+    weeks_files = set(inbox.feed(job).inputFiles())
+    all_files = set(tmp_path.glob("store/**/*.parquet"))
+
+    season["map_stats"].append(document(999, 7, 1, line(14, "h", damage=9000), hour=1))
+    inbox.deliver(map_stats=season["map_stats"][-1:])
+    bests = inbox.feed(job)
+    assert len(weeks_files) == 15 and len(weeks_files - set(bests.inputFiles())) <= 2
+    assert len(set(tmp_path.glob("store/**/*.parquet")) - all_files) <= len(all_files) / 9
+    corrected = write_season(tmp_path / "corrected", **season)
+    assert_matches_sql(bests, corrected, sql.statement("weekly_best_match"))
+
+
 def test_each_feed_and_the_quarantine_are_plain_tables(spark, tmp_path):
     rows = [response(1, "team_list", {"competitors": []}), response(2, "team_list", "<made up>")]
     inbox = Inbox(tmp_path / "inbox", FeedRouter.inputs)
