@@ -64,7 +64,8 @@ def top_free_agents(
     scores: DataFrame, ownership: DataFrame, roles: DataFrame, count: int = 10
 ) -> DataFrame:
     """The highest-scoring unowned players of each week and role."""
-    free = scores.join(roles.join(ownership, "name", "left_anti"), "name")
+    owned = ownership.select("name").distinct()
+    free = scores.join(roles.join(owned, "name", "left_anti"), "name")
     top = first_rows(free, ["tag", "role"], _best_first(), count, "place")
     return top.select("tag", "role", "place", "name", "points")
 

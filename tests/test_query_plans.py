@@ -116,6 +116,15 @@ def test_line_ups_split_a_player_whom_most_owners_hold(crowd):
     assert plan_of(lineups).count("Join(skew=true) [name") == 2
 
 
+def test_free_agents_meet_one_row_for_a_player_whom_most_owners_hold(crowd):
+    ownership = crowd.where("key > 1").selectExpr("string(key) AS name", "id AS fantasy_team")
+    players = crowd.where("id <= 500").selectExpr("string(id) AS name")
+    scores = players.withColumns({"tag": F.lit("S1W1"), "points": F.lit(1.0)})
+    free = owners.top_free_agents(scores, ownership, players.withColumn("role", F.lit("tank")))
+    assert re.search(r"Exchange hashpartitioning\(name.*\n.*HashAggregate", plan_of(free))
+    assert sorted(row.name for row in free.collect()) == ["0", "1"]
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_the_season_report_spreads_a_name_with_very_many_owners(spark, tmp_path):
     rosters = [{"player": "Ann", "fantasy_team": f"Owner{number}"} for number in range(30_000)]
