@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,11 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def scanned(file_path: str) -> str:
+    """The pattern for exactly the file that a scan has named in ``_metadata.file_path``."""
+    return literal(unquote(file_path))
+
+
 class Journal:
     """Numbered JSON entries in a folder, of which the last says what readers should see.
 

@@ -1,10 +1,11 @@
 """Whole tables as Parquet or CSV: read with a declared schema, written by overwriting."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoreloom.sources import schemas
-from scoreloom.sources.files import literal
+from scoreloom.sources.files import literal, scanned
 from scoreloom.sources.workspace import fresh_folder
 
 _CSV_DIALECT = {
@@ -15,6 +16,10 @@ _CSV_DIALECT = {
 }
 # An empty field is null. Naming a noncharacter as the null text keeps a quoted "" a string.
 _NO_NULL_TEXT = "\uffff"
+# A line that reads the same alone as in its file: no field stays open, and it is not one of those
+# that Spark's line reader would drop as blank or strip of a byte order mark.
+_FIELD = r'(?:(?:"[^"]*+")++|[^",][^,]*+|)'
+_WHOLE_RECORD = rf"\A(?![\x00- ]++\z|\ufeff)(?>{_FIELD})(?:,{_FIELD})*+\z"
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
@@ -29,8 +34,28 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read headed CSV by position, keeping padding, doubled quotes and quoted line breaks."""
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue=_NO_NULL_TEXT)
-    return reader.schema(schema).csv(literal(path))
+    return _csv_reader(spark, schema).csv(literal(path), multiLine=True)
+
+
+def read_csv_in_splits(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows of :func:`read_csv`, with large files shared out among several tasks.
+
+    A file can be cut at any line unless it has a quoted line break. A first scan, itself in splits,
+    names the files that have one, and only those are read in one piece each.
+    """
+    lines, file = spark.read.text(literal(path), recursiveFileLookup=True), "_metadata.file_path"
+    irregular = lines.where(~F.col("value").rlike(_WHOLE_RECORD)).select(file).distinct()
+    uncut = [row.file_path for row in irregular.collect()]
+    by_line = _csv_reader(spark, schema).csv(literal(path))
+    if not uncut:
+        return by_line
+    whole = _csv_reader(spark, schema).csv(list(map(scanned, uncut)), multiLine=True)
+    return by_line.where(~F.col(file).isin(uncut)).union(whole)
+
+
+def _csv_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
+    options = {"nullValue": _NO_NULL_TEXT, "recursiveFileLookup": True}
+    return spark.read.options(**_CSV_DIALECT, **options).schema(schema)
 
 
 def save_csv(rows: DataFrame, path: str | None = None) -> DataFrame:

@@ -5,11 +5,12 @@ import json
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from scoreloom import sql
 from scoreloom.plans import competition, ingestion, maintenance, reports, scoring
 from scoreloom.sources import files
-from scoreloom.sources.tables import save_csv
+from scoreloom.sources.tables import read_csv, read_csv_in_splits, save_csv
 from scoreloom.sources.workspace import shared_folder
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.seasons import document, line, response, upload, write_season
@@ -97,6 +98,23 @@ def test_csv_round_trip_is_exact_and_standard(spark, tmp_path):
     assert sorted(row["text"] for row in _csv_rows(tmp_path)) == sorted(t or "" for t in texts)
 
 
+def test_a_large_csv_file_is_split_unless_a_field_spans_lines(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "1"})
+    schema, header = "player string, fantasy_team string", "\ufeffplayer,fantasyTeam\r\n"
+    plain = ['ann,"A, ""B"""', '"",', ' pad ,5" tall', "#1,Жук,extra", "", "player,fantasyTeam"]
+    folder = tmp_path / "100% [new]"
+    folder.mkdir()
+    (tmp_path / "large.csv").write_text(header + "\r\n".join(plain * 2000), newline="")
+    tasks = read_csv_in_splits(spark, str(tmp_path), schema).select(F.spark_partition_id())
+    assert tasks.distinct().count() > 5
+
+    for number, record in enumerate(['bo,"two\r\nlines"', "  ", "\ufeffcy,x", '"a"b,"c']):
+        (folder / f"{number} +.csv").write_text(header + f"x,y\r\n{record}\r\n" * 3, newline="")
+    expected = read_csv(spark, str(tmp_path), schema).collect()
+    assert ("bo", "two\nlines") in expected and len(expected) > 10_015
+    assert_rows(read_csv_in_splits(spark, str(tmp_path), schema), expected)
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_the_leaderboard_is_written_in_order_across_parts(spark, season_dir, tmp_path):
     reports.player_leaderboard(spark, season_dir, str(tmp_path))
