@@ -2,7 +2,6 @@
 
 import argparse
 import inspect
-import sys
 from dataclasses import fields
 
 from pyspark.sql import SparkSession
@@ -11,8 +10,10 @@ from scoreloom.functions.scoring import Weights
 from scoreloom.league import League
 from scoreloom.plans.catalog import JOBS
 from scoreloom.plans.publishing import (
+    MANIFEST,
     REPORTS,
     VALUE_REPORTS,
+    OnFault,
     publish_player_values,
     publish_reports,
 )
@@ -49,10 +50,9 @@ def _list(args: argparse.Namespace) -> None:
 
 
 def _publish(args: argparse.Namespace) -> None:
-    shelf = publish_reports(_session(), args.input, args.output, _weights(args), args.max_broken)
-    if shelf.left_out():
-        print(f"Left out {shelf.left_out()} broken responses; see quarantine.", file=sys.stderr)
-    print(*map(shelf.path, REPORTS), sep="\n")
+    rules = {"max_broken": args.max_broken, "on_fault": args.on_fault}
+    shelf = publish_reports(_session(), args.input, args.output, _weights(args), **rules)
+    print(*map(shelf.path, [*REPORTS, MANIFEST]), sep="\n")
 
 
 def _value(args: argparse.Namespace) -> None:
@@ -67,10 +67,11 @@ def _weights(args: argparse.Namespace) -> Weights:
 def _run(args: argparse.Namespace) -> None:
     job = JOBS[args.job]
     accepted = inspect.signature(job).parameters
-    if args.owner is not None and "owner" not in accepted:
-        raise argparse.ArgumentError(None, f"{args.job} takes no --owner")
-    given = {"output": args.output, "owner": args.owner}
-    options = {name: value for name, value in given.items() if name in accepted and value}
+    given = {name: vars(args)[name] for name in ("owner", "weeks", "output")}
+    given = {name: value for name, value in given.items() if value is not None}
+    if unknown := sorted(given.keys() - accepted - {"output"}):
+        raise argparse.ArgumentError(None, f"{args.job} takes no --{unknown[0]}")
+    options = {name: value for name, value in given.items() if name in accepted}
     result = job(_session(), args.data, **options)
     if args.output and "output" not in accepted:
         result = save_table(result, args.output)
@@ -103,6 +104,13 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument(
         "--max-broken", type=int, default=0, help="broken responses to put up with (%(default)s)"
     )
+    publish.add_argument(
+        "--on-fault",
+        type=OnFault,
+        choices=list(OnFault),
+        default=OnFault.GUARD,
+        help="refuse broken responses, publish despite any fault, or fail on any (%(default)s)",
+    )
     value = commands.add_parser("value", help="publish the player values from landed files")
     value.set_defaults(command=_value)
     value.add_argument("--owner", required=True, help="whose available players to list")
@@ -120,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the season's Parquet tables")
     run.add_argument("--output", help="folder to overwrite with the job's output")
     run.add_argument("--owner", help="the owner, for available_players")
+    run.add_argument("--weeks", type=int, help="the weeks still to come, for owner_title_odds")
 
     follow = commands.add_parser("follow", help="keep a live table current from arriving files")
     follow.set_defaults(command=_follow)

@@ -1,12 +1,14 @@
 """A landing folder: the provider's JSON responses and the hand-kept CSV lists, as files.
 
-Each input is a file or a folder of files, called ``NAME.json`` or ``NAME.csv`` after its table. A
-JSON file holds one response per line, which lets Spark split it, or else a single response in any
-layout. Match and map documents may carry ``fetch_id`` and ``fetched_at`` beside their own fields,
-to tell several downloads apart.
+Each input is a file or a folder, called ``NAME.json`` or ``NAME.csv`` after its table. Every file
+in it is read, at any depth and of any size, unless a name starts with ``_`` or ``.``. A JSON file
+holds one response per line, which lets Spark split it, or else a single response in any layout.
+Match and map documents may carry ``fetch_id`` and ``fetched_at`` beside their own fields, to tell
+several downloads apart.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +17,14 @@ from pyspark.sql import functions as F
 from scoreloom.functions.parsing import is_blank_json, is_one_json_object, parse_json
 from scoreloom.operators.joins import broadcast_if_small
 from scoreloom.sources import files, schemas
-from scoreloom.sources.responses import page_entries
-from scoreloom.sources.tables import read_csv
-from scoreloom.sources.workspace import materialize, materialize_measured
+from scoreloom.sources.framing import MALFORMED, NO_PAYLOAD, is_one_response, survey_files
+from scoreloom.sources.responses import has_payload
+from scoreloom.sources.tables import empty_table, read_csv_in_splits
+from scoreloom.sources.workspace import materialize
 
 INPUTS = [*schemas.FEEDS, *schemas.SHEETS]
-# A response that spans lines is read in one piece. A larger file must have one response per line.
-MAX_RESPONSE_BYTES = 256 << 20
+
+_REJECTED = "feed string, file string, text string, reason string"
 
 
 class UnusableInput(Exception):
@@ -42,6 +45,15 @@ def input_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.{'csv' if name in schemas.SHEETS else 'json'}"
 
 
+@dataclass(frozen=True)
+class _Irregularities:
+    """How a feed departs from one sound response per line, and its ``whole`` files, if any."""
+
+    has_malformed_lines: bool
+    whole: DataFrame | None
+    whole_files: DataFrame | None
+
+
 class Landing:
     """The named inputs of a folder. Opening it raises ``UnusableInput`` if one is missing."""
 
@@ -52,11 +64,11 @@ class Landing:
             raise UnusableInput(f"Missing inputs: {', '.join(missing)}")
 
     def read(self, name: str, schema: str) -> DataFrame:
-        """One input in the shape of its stored table. Look at :meth:`broken` before trusting it."""
+        """One input in the shape of its stored table. It lacks the :meth:`rejected` responses."""
         if name in schemas.SHEETS:
-            return read_csv(self._spark, self._paths[name], schema)
+            return read_csv_in_splits(self._spark, self._paths[name], schema)
         responses = self._responses(name)
-        if name in self._irregular_feeds:
+        if name in self._irregular and self._irregular[name].has_malformed_lines:
             responses = responses.where(is_one_json_object(F.col("text")))
         if name in schemas.DOCUMENT_FEEDS:
             # Unpacking a one-entry list parses each text once, however many fields are used.
@@ -67,13 +79,15 @@ class Landing:
         # The cast gives the provider's fields the table's names, position by position.
         return records.select(F.col("record").cast(f"struct<{schema}>")).select("record.*")
 
-    def broken(self) -> DataFrame:
+    def rejected(self) -> DataFrame:
         """The ``feed``, ``file``, ``text`` and ``reason`` of each response that is of no use.
 
-        The reason is ``malformed``, or ``no_payload`` for a page without its list of records.
+        The reason is ``malformed``, or ``no_payload`` for a page without its list of records and
+        for a document that does not say which match or map it is about.
         """
-        judged = [_faults(self._responses(name), name) for name in self._irregular_feeds]
-        return reduce(DataFrame.unionByName, judged, self._suspects[0].limit(0))
+        judged = [_judged(self._responses(name), name) for name in self._irregular]
+        nothing = empty_table(self._spark, _REJECTED)
+        return reduce(DataFrame.unionByName, judged, nothing).dropna(subset="reason")
 
     def fingerprint(self) -> str:
         """A short text that changes when any input file does. No content is read."""
@@ -85,50 +99,49 @@ class Landing:
 
     def _responses(self, name: str) -> DataFrame:
         """Each file that is one response over several lines, and each line of the other files."""
-        lines = self._texts(name)
-        if name not in self._irregular_feeds:
+        lines, found = self._lines(name), self._irregular.get(name)
+        if found is None or found.whole is None:
             return lines
-        whole, their_files = self._whole_files
-        others = lines.join(their_files, "file", "left_anti")
-        return others.unionByName(whole.where(F.col("feed") == name))
-
-    @property
-    def _irregular_feeds(self) -> list[str]:
-        return self._suspects[1]
+        return lines.join(found.whole_files, "file", "left_anti").unionByName(found.whole)
 
     @cached_property
-    def _suspects(self) -> tuple[DataFrame, list[str]]:
-        """The lines that are no sound response on their own, and the feeds that have such lines."""
-        feeds = [name for name in self._paths if name in schemas.FEEDS]
-        faults = reduce(DataFrame.union, [_faults(self._texts(name), name) for name in feeds])
-        lines, found = materialize_measured(faults, feeds=F.collect_set("feed"))
-        return lines, sorted(found["feeds"])
+    def _irregular(self) -> dict[str, _Irregularities]:
+        """One pass over all lines finds the feeds that need any more care.
 
-    @cached_property
-    def _whole_files(self) -> tuple[DataFrame, DataFrame]:
-        """The responses that span the lines of a file, and those files."""
-        path_bytes = 64 + F.octet_length("file")
-        suspects = broadcast_if_small(self._suspects[0].select("file").distinct(), path_bytes)
-        contents = [self._texts(name, whole=True) for name in self._irregular_feeds]
-        whole = materialize(
-            reduce(DataFrame.union, contents)
-            .join(suspects, "file", "left_semi")
-            .where(is_one_json_object(F.col("text")))
+        The files that may be whole come back by name. They are among those that Spark has listed.
+        """
+        lines = [_judged(self._lines(name), name) for name in self._paths if name in schemas.FEEDS]
+        surveyed = materialize(survey_files(reduce(DataFrame.union, lines)))
+        feeds = surveyed.groupBy("feed").agg(
+            F.sum("malformed") > 0, F.collect_list(F.when(F.col("may_be_whole"), F.col("file")))
         )
+        return {
+            name: _Irregularities(malformed, *self._whole(name, paths, surveyed))
+            for name, malformed, paths in feeds.collect()
+        }
+
+    def _whole(self, name: str, paths: list[str], surveyed: DataFrame) -> tuple:
+        """Of the given files, the texts and the names of those that are one response."""
+        if not paths:
+            return None, None
+        path_bytes = 64 + F.octet_length("file")
+        counts = broadcast_if_small(surveyed.select("file", "sound"), path_bytes)
+        contents = self._spark.read.text(list(map(files.scanned, paths)), wholetext=True)
+        texts = _texts(contents, name).withColumn("text", F.ltrim("text", F.lit("\ufeff")))
+        whole = materialize(texts.join(counts, "file").where(is_one_response()).drop("sound"))
         return whole, broadcast_if_small(whole.select("file"), path_bytes)
 
-    def _texts(self, name: str, whole: bool = False) -> DataFrame:
-        texts = self._spark.read.text(files.literal(self._paths[name]), wholetext=whole)
-        text = F.col("value")
-        if whole:
-            texts = texts.where(F.col("_metadata.file_size") <= MAX_RESPONSE_BYTES)
-            text = F.ltrim(text, F.lit("\ufeff"))
-        filled = texts.where(~is_blank_json(text))
-        return filled.select(F.lit(name), "_metadata.file_path", text).toDF("feed", "file", "text")
-
-
-def _faults(responses: DataFrame, feed: str) -> DataFrame:
-    reason = F.when(~is_one_json_object(F.col("text")), "malformed")
-    if feed in schemas.LIST_FEEDS:
-        reason = reason.when(page_entries(F.col("text"), feed).isNull(), "no_payload")
-    return responses.withColumn("reason", reason).dropna(subset="reason")
+    def _lines(self, name: str) -> DataFrame:
+        path = files.literal(self._paths[name])
+        return _texts(self._spark.read.text(path, recursiveFileLookup=True), name)
+
+
+def _texts(scan: DataFrame, feed: str) -> DataFrame:
+    filled = scan.where(~is_blank_json(F.col("value")))
+    return filled.select(F.lit(feed), "_metadata.file_path", "value").toDF("feed", "file", "text")
+
+
+def _judged(responses: DataFrame, feed: str) -> DataFrame:
+    text = F.col("text")
+    reason = F.when(~is_one_json_object(text), MALFORMED).when(~has_payload(text, feed), NO_PAYLOAD)
+    return responses.withColumn("reason", reason)

@@ -162,6 +162,14 @@ def page_entries(body: Column, feed: str, key_prefix: str = "") -> Column:
     return parse_json(body, f"{envelope} array<string>")[envelope]
 
 
+def has_payload(body: Column, feed: str) -> Column:
+    """Whether a JSON object has its feed's list of records, or its identifying fields."""
+    if feed in LIST_FEEDS:
+        return page_entries(body, feed).isNotNull()
+    schema = ", ".join(f"{name} {kind}" for name, kind in DOCUMENT_FEEDS[feed].identity.items())
+    return F.exists(F.array(parse_json(body, schema)), lambda head: _is_identified(head, feed))
+
+
 def _complete(responses: DataFrame, feeds: list[str]) -> DataFrame:
     """The given feeds' successful responses that are one JSON object, each once.
 
@@ -181,14 +189,10 @@ def _marked_entries(feed: str) -> Column:
 def _payload(entries: Callable[[str], Column], document: Column) -> Column:
     """A page's ``entries`` or a list of the one ``document``, by feed; null without a payload."""
     by_feed = {feed: entries(feed) for feed in LIST_FEEDS}
-    by_feed |= {feed: F.when(_has_identity(feed), F.array(document)) for feed in DOCUMENT_FEEDS}
+    for feed in DOCUMENT_FEEDS:
+        by_feed[feed] = F.when(has_payload(F.col("body"), feed), F.array(document))
     return F.coalesce(*[F.when(F.col("feed") == feed, found) for feed, found in by_feed.items()])
 
 
-def _has_identity(feed: str) -> Column:
-    schema = ", ".join(f"{name} {kind}" for name, kind in DOCUMENT_FEEDS[feed].identity.items())
-    return F.exists(F.array(parse_json("body", schema)), lambda head: _is_identified(head, feed))
-
-
 def _is_identified(document: Column, feed: str) -> Column:
     return reduce(and_, [document[name].isNotNull() for name in DOCUMENT_FEEDS[feed].identity])

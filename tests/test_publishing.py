@@ -10,13 +10,17 @@ from scoreloom import League, sql
 from scoreloom.cli import main
 from scoreloom.plans.catalog import JOBS
 from scoreloom.plans.publishing import (
+    MANIFEST,
     REPORTS,
+    IncompleteReports,
+    OnFault,
     control_totals,
     player_totals,
     publish_from_responses,
     publish_reports,
 )
-from scoreloom.sources.landing import BrokenResponses
+from scoreloom.sources.landing import BrokenResponses, Landing
+from scoreloom.sources.schemas import TABLES
 from scoreloom.sources.shelf import ReportShelf
 from scoreloom.sources.updates import updated_table
 from tests.comparing import assert_matches_sql, assert_rows
@@ -156,6 +160,71 @@ def test_broken_responses_are_quarantined_and_keep_the_old_reports_published(spa
     assert_rows(shelf.read("report_full_stats").select("name"), [("CY",)])
 
 
+def test_files_at_any_depth_are_read_and_a_damaged_response_counts_once(spark, tmp_path):
+    def page(player_id, **layout):
+        return json.dumps({"content": [player(player_id, "Ann", 1, 2)]}, **layout)
+
+    # Damaged on purpose, and the error pages are made up.
+    web_page, error = "<html><body>Bad gateway</body></html>", '{"error": 1}'
+    whole = {
+        "cut.json": (page(0, indent=2)[:-9], "malformed"),
+        "flat.json": ('{"content": [\n{"id": 1},\n{"id": 2},\n{"id', "malformed"),
+        "page.html": ("<!DOCTYPE html>\n" + web_page.replace("><", ">\n<"), "malformed"),
+        "error.json": ('{\n"error": 1\n}', "no_payload"),
+        "two.response": (f"{page(0)}\n{page(0)}", "malformed"),
+    }
+    by_line = {
+        "mostly_broken.json": [page(0)[:23], page(1), page(0)[:13], "Timeout"],
+        "all_broken.json": [page(0)[:30], page(0)[:40], "Timeout", "Timeout"],
+        "outage.json": [web_page] * 3,
+        "named.jsonl": ["[1,", "2,", "3"],
+    }
+    texts = {name: text for name, (text, _) in whole.items()}
+    texts |= {name: "\n".join(lines) for name, lines in by_line.items()}
+    texts |= {"a/b/c.json": f"{page(2)}\n{error}", "day=1/100% [x]/d +.json": page(3, indent=0)}
+    for name, text in texts.items():
+        path = tmp_path / "player_list.json" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+
+    landing = Landing(spark, str(tmp_path), ["player_list"])
+    assert_rows(landing.read("player_list", TABLES["player_list"]).select("id"), [(1,), (2,), (3,)])
+    lines = [(text, "malformed") for each in by_line.values() for text in each if text != page(1)]
+    expected = [*whole.values(), *lines, (error, "no_payload")]
+    assert_rows(landing.rejected().select("text", "reason"), expected)
+
+
+def test_the_manifest_accounts_for_what_the_reports_lack(spark, tmp_path, capsys):
+    season, output = worked_season(), tmp_path / "out"
+    season["map_stats"][3:5] = [document(4, 101, 2)]
+    season["match_details"][3:5] = [detail(4, 103, "PENDING") | {"scores": None}]
+    landing = land(tmp_path / "landing", season)
+    with pytest.raises(SystemExit):
+        main(["publish", "--input", landing, "--output", str(output), "--on-fault", "fail"])
+    assert "map_stats: 1 absent" in capsys.readouterr().err and not output.exists()
+
+    season["map_stats"] += [{"error": "made up"}] * 2
+    land(tmp_path / "landing", season)
+    with pytest.raises(BrokenResponses, match="2 broken"):
+        publish_reports(spark, landing, str(tmp_path / "refused"), on_fault=OnFault.FAIL)
+    with pytest.warns(IncompleteReports, match="map_stats: 2 no_payload"):
+        shelf = publish_reports(spark, landing, str(output), on_fault=OnFault.TOLERATE)
+    assert shelf.read(MANIFEST).count() == 20
+    assert_rows(
+        shelf.read(MANIFEST).where("amount > 0"),
+        [
+            *[(report, "rows", shelf.read(report).count()) for report in REPORTS],
+            ("map_stats", "no_payload", 2),
+            ("map_stats", "absent", 1),
+            ("map_stats", "empty", 1),
+            ("match_details", "absent", 1),
+            ("match_details", "incomplete", 1),
+        ],
+    )
+    quarantined = spark.read.parquet(f"{output}/quarantine/*").drop("file")
+    assert_rows(quarantined, [("map_stats", '{"error": "made up"}', "no_payload")] * 2)
+
+
 def test_player_values_need_only_their_two_inputs_in_any_layout(spark, tmp_path, capsys):
     season, landing, output = worked_season(), tmp_path / "landing", tmp_path / "out"
     tables, landed = write_season(tmp_path / "tables", **season), tmp_path / "all"
