@@ -11,9 +11,9 @@ _PLAYER_COUNTS = ["matches_played", "maps_played"]
 _TEAM_COUNTS = ["matches_played_team", "maps_played_team"]
 
 
-def player_counts(appearances: DataFrame) -> DataFrame:
-    """Matches and maps per upper-cased name."""
-    return _counts(upper_named(appearances), "name", *_PLAYER_COUNTS)
+def player_counts(appearances: DataFrame, *within: str) -> DataFrame:
+    """Matches and maps per upper-cased name, and per value of any columns to count ``within``."""
+    return _counts(upper_named(appearances), "name", *_PLAYER_COUNTS, *within)
 
 
 def team_counts(appearances: DataFrame) -> DataFrame:
@@ -106,12 +106,12 @@ def facts_beside_workloads(facts: DataFrame) -> DataFrame:
     return lines.join(workloads, "player_id")
 
 
-def _counts(appearances: DataFrame, key: str, matches: str, maps: str) -> DataFrame:
+def _counts(appearances: DataFrame, key: str, matches: str, maps: str, *within: str) -> DataFrame:
     return (
         appearances.where(F.col(key).isNotNull())
-        .groupBy("match_id", key)
+        .groupBy("match_id", key, *within)
         .agg(_distinct_games(F.collect_set("games")).alias("maps"))
-        .groupBy(key)
+        .groupBy(key, *within)
         .agg(F.count("*").alias(matches), F.sum("maps").alias(maps))
     )
 

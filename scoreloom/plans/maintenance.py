@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.league import League
-from scoreloom.operators import audits, maps, owners
+from scoreloom.operators import audits, history, maps, owners
 from scoreloom.plans.scoring import stat_readings
 from scoreloom.sources import responses, schemas, sheets
 from scoreloom.sources.tables import append_table, save_table
-from scoreloom.sources.workspace import fresh_folder
+from scoreloom.sources.workspace import fresh_folder, materialize
+from scoreloom.stores.downloads import DownloadArchive
 from scoreloom.stores.facts import FactStore, restated_scores
 from scoreloom.stores.lines import LineStore
 from scoreloom.stores.rosters import RosterStore, with_change
@@ -74,6 +75,32 @@ def backfill_calendar_changes(
     return restated_scores(before, store.read())
 
 
+def refresh_facts_from_responses(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the facts and archive the downloads, then rescore the matches with new responses."""
+    league, output = League.from_tables(spark, data_dir), output or fresh_folder(spark, "season")
+    archive = DownloadArchive(spark, f"{output}/downloads")
+    archive.start(league)
+    store = FactStore(spark, f"{output}/facts")
+    store.rebuild(archive.behind(league))
+
+    raw = league.table("feed_responses")
+    parsed = {feed: materialize(responses.documents(raw, feed)) for feed in schemas.DOCUMENT_FEEDS}
+    arrived = League(lambda name, schema: parsed[name])
+    store.refresh(archive.behind(league, archive.add(arrived)), arrived)
+    return store.read()
+
+
+def replay_season_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the players' season table as it stood every Monday, from the downloads made by then."""
+    league = League.from_tables(spark, data_dir)
+    downloads = league.source("map_stats", schemas.MAP_READINGS), league.table("match_details")
+    return save_table(history.season_history(*downloads, league.fixtures, league.directory), output)
+
+
 def roster_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store who owned each player from when to when."""
     moves = League.from_tables(spark, data_dir).roster_moves

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.league import League
-from scoreloom.models import forecasts, profiles, ratings, trades
-from scoreloom.operators import facts
+from scoreloom.models import forecasts, odds, profiles, ratings, trades
+from scoreloom.operators import facts, owners
 
 LAST_STAGE_START = datetime(2024, 6, 10)
 
@@ -70,3 +70,9 @@ def suggest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swaps that raise both owners' expected line-up scores, and that can all happen together."""
     league = League.from_tables(spark, data_dir)
     return trades.recommended_swaps(league.weekly_scores, league.ownership, league.roles)
+
+
+def owner_title_odds(spark: SparkSession, data_dir: str, weeks: int = odds.WEEKS_LEFT) -> DataFrame:
+    """Each owner's expected wins, and their chances of finishing first or in the top half."""
+    league = League.from_tables(spark, data_dir)
+    return odds.title_odds(owners.weekly_totals(league.weekly_scores, league.ownership), weeks)
