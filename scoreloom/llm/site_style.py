@@ -8,9 +8,9 @@ and its words are spread over the pages. Branches of low importance are removed
 The tree is a table, built by aggregation, so a host with most of the pages spreads over all tasks.
 """
 
+import zlib
 from collections import Counter
 from functools import partial
-from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -39,8 +39,7 @@ _ELEMENT = pa.struct(
     }
 )
 _OUTLINE = pa.struct({"story": pa.int64(), "elements": pa.list_(_ELEMENT)})
-_BLOCK = pa.struct({"place": pa.int32(), "text": pa.string()})
-_CONTENT = pa.struct({"story": pa.int64(), "blocks": pa.list_(_BLOCK)})
+_CONTENT = pa.struct({"story": pa.int64(), "places": pa.list_(pa.int32()), "blocks": pa.binary()})
 _HOST = r"^\s*(?:[a-z][a-z\d+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)"
 
 
@@ -67,13 +66,13 @@ def extract_main_text(
     )
     # Outlines hold hashes only. Parsing a second time costs less than storing all the text.
     content = text_function(pages.sparkSession, partial(_contents, marks=marks), _CONTENT)
-    parsed = pages.select("page_id", "url", _site(), content("html").alias("content")).select(
-        "page_id", "url", F.xxhash64("site", "content.story").alias("story"), "content.blocks"
-    )
-    staying = F.filter("blocks", lambda block: F.col("stays")[block.place]).text
-    return skew_join(parsed, verdicts.hint("merge"), "story").select(
-        "page_id", "url", F.array_join(staying, "\n").alias("text")
+    parsed = (
+        pages.select("page_id", "url", _site(), content("html").alias("content"))
+        .select("page_id", "url", "site", "content.*")
+        .withColumn("story", F.xxhash64("site", "story"))
     )
+    text = F.arrow_udf(_staying_texts, "string")("blocks", "places", "stays").alias("text")
+    return skew_join(parsed, verdicts.hint("merge"), "story").select("page_id", "url", text)
 
 
 def page_outlines(pages: DataFrame, marks: bool = True) -> DataFrame:
@@ -190,10 +189,24 @@ def _outline(element: Element) -> tuple:
         element.link_chars,
         *(getattr(element, mark) for mark in _MARKS),
         [(stable_hash(text), False, len(text)) for text in blocks]
-        + [(crc32(word.encode()), True, len(word) * count) for word, count in words.items()],
+        + [(zlib.crc32(word.encode()), True, len(word) * n) for word, n in words.items()],
     )
 
 
 def _contents(htmls: pa.Array, marks: bool) -> pa.Array:
-    pages = (Page(html, marks) for html in htmls.to_pylist())
-    return pa.array([(page.story, page.blocks) for page in pages], _CONTENT)
+    """Each page's blocks, deflated for their one shuffle, and the places that they stand in."""
+
+    def content(page: Page) -> tuple:
+        lines = "\n".join(text for _, text in page.blocks).encode()
+        return page.story, [place for place, _ in page.blocks], zlib.compress(lines, level=1)
+
+    return pa.array([content(Page(html, marks)) for html in htmls.to_pylist()], _CONTENT)
+
+
+def _staying_texts(blocks: pa.Array, places: pa.Array, verdicts: pa.Array) -> pa.Array:
+    def text(deflated: bytes, places: list[int], stays: list[bool]) -> bytes:
+        lines = zlib.decompress(deflated).split(b"\n")
+        return b"\n".join(line for line, place in zip(lines, places) if stays[place])
+
+    texts = map(text, blocks.to_pylist(), places.to_pylist(), verdicts.to_pylist())
+    return pa.array(texts, pa.string())
