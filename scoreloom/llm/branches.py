@@ -25,6 +25,7 @@ class StyleNode:
     parent: int
     content: float
     chars: float
+    pages: int = 1
     styles: float = 1.0
     presentation: float = 0.0
     link_chars: float = 0.0
@@ -70,13 +71,16 @@ def staying_nodes(
         share = _ATTENUATION**node.styles
         importance = max(below, (1 - share) * node.presentation * weights[place] + share * below)
         if not (in_main[place] or node.in_article):
-            importance *= min(math.sqrt(amount / in_branch[main]), 1.0)
+            importance *= min(math.sqrt(amount / (in_branch[main] or 1)), 1.0)
         return importance >= min_importance
 
-    # Headings and cells within the article stand or fall with what is around them.
+    # Within the article, neither a label nor what only a few of its pages have is template. They
+    # stand or fall with what is around them.
     follows = [
-        node.is_label and not node.is_furniture and (node.in_article or 0 < trunk and within)
-        for node, within in zip(nodes, in_trunk)
+        (node.is_label or 2 * node.pages < nodes[trunk].pages)
+        and (node.in_article or within and trunk > 0)
+        and weight >= min_importance
+        for node, within, weight in zip(nodes, in_trunk, weights)
     ]
     judged = _branch_sums(nodes, [node.chars * (not led) for node, led in zip(nodes, follows)])
     standing: list[bool] = []

@@ -85,7 +85,7 @@ def page_outlines(pages: DataFrame, marks: bool = True) -> DataFrame:
 
 
 def style_tree(outlines: DataFrame) -> DataFrame:
-    """Per ``node``: ``presentation`` and ``content`` importance, and mean text and link lengths.
+    """Per ``node``: ``presentation`` and ``content`` importance, ``pages``, and mean lengths.
 
     The first is the entropy of its styles, to the base of its number of pages plus one. For the
     second, a feature with the entropy ``H`` over the pages is on ``exp(H)`` of them. A block's
@@ -120,6 +120,7 @@ def style_tree(outlines: DataFrame) -> DataFrame:
     content = F.least(F.col("novel") / chars, 1 - F.col("echoes") / chars / pages)
     return styles.join(contents, "node", "left").select(
         "node",
+        "pages",
         F.exp("variety").alias("styles"),
         (F.col("variety") / F.log1p(pages)).alias("presentation"),
         F.zeroifnull(content).alias("content"),

@@ -113,7 +113,7 @@ def plain_style_tree(rows):
         variety = entropy(Counter(tuple(element.style) for element in elements).values())
         links = sum(element.link_chars for element in elements)
         importances = variety / math.log(len(pages) + 1), min(by_block, by_word) / (chars or 1)
-        yield math.exp(variety), *importances, chars / len(pages), links / len(pages)
+        yield len(pages), math.exp(variety), *importances, chars / len(pages), links / len(pages)
 
 
 def story(number, paragraphs=3):
@@ -180,6 +180,14 @@ def test_a_story_that_most_pages_of_a_host_carry_is_still_their_text(frame, wrap
     assert extracted_texts(frame, markups) == expected
 
 
+def test_a_section_that_a_few_edited_versions_of_a_story_share_is_no_template(frame):
+    stories, shared = list(map(story, range(12))), prose(0, 25)
+    for number, (markup, text) in enumerate(stories[:4]):
+        stories[number] = f"{markup}<section id=results>{shared}</section>", f"{text}\n{shared}"
+    markups = [f"<article>{markup}</article>" for markup, _ in stories]
+    assert extracted_texts(frame, markups) == [text for _, text in stories]
+
+
 def test_a_pages_own_prose_stays_at_a_node_where_other_pages_repeat(frame):
     markups = [
         f"<div class=a>{prose(max(number, 18), 60)}</div><div class=b>{prose(100 + number, 90)}"
