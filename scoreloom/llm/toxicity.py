@@ -3,7 +3,7 @@
 The classifier is a noisy-OR over the restored words and their character n-grams. Every occurrence
 of a *cue* adds its weight to a document's hazard, and the score is ``1 - exp(-hazard)``. Other
 words do not dilute an insult. A long document is discounted only as far as harmless text of its
-length would have met cues by chance.
+length would have met cues by chance, and a very long one is as toxic as its worst stretch.
 """
 
 from dataclasses import dataclass
@@ -24,6 +24,8 @@ from scoreloom.llm.tasks import text_function
 
 THRESHOLD = 0.5
 SAMPLE_SIZE = 30_000
+# Over many more words than this, the cues that are met by chance would outweigh one insult.
+STRETCH_WORDS = 20_000
 
 _CUE_ORDERS = (WHOLE_WORD, 5, 7)
 # Each cue is treated as if it had also been seen this often in harmless text.
@@ -95,8 +97,13 @@ class ToxicityModel:
         for owners, buckets in word_grams(phrases.distinct, _CUE_ORDERS):
             hazards += np.bincount(owners, self._weight_of[buckets], len(hazards))
             grams += np.bincount(owners, minlength=len(grams))
-        discount = 1 + _BACKGROUND_DISCOUNT * self.background * phrases.total(grams)
-        return pa.array(-np.expm1(-self.base_hazard - phrases.total(hazards) / discount))
+        owners, worst = phrases.owners, np.zeros(len(texts))
+        places = np.arange(len(owners)) - phrases.bounds[owners]
+        starts = np.flatnonzero(places % STRETCH_WORDS == 0)
+        hazards, grams = (np.add.reduceat(each[phrases.index], starts) for each in (hazards, grams))
+        discount = 1 + _BACKGROUND_DISCOUNT * self.background * grams
+        np.maximum.at(worst, owners[starts], hazards / discount)
+        return pa.array(-np.expm1(-self.base_hazard - worst))
 
     def _score(self, docs: DataFrame) -> Column:
         return text_function(docs.sparkSession, self.score_texts, pa.float64())("text")

@@ -81,7 +81,7 @@ def test_entropy_alone_removes_what_the_pages_of_a_host_share(frame):
 
 
 def test_a_varied_presentation_keeps_a_branch_whose_blocks_recur():
-    nodes = [(-1, 0, 0), (0, 1, 500), (0, 0.1, 50), (0, 0.1, 50, 20, 0.9)]
+    nodes = [(-1, 0, 0), (0, 1, 500), (0, 0.1, 50), (0, 0.1, 50, 1, 20, 0.9)]
     assert staying_nodes([StyleNode(*node) for node in nodes], 0.3, 1.0)[1:] == [True, False, True]
 
 

@@ -131,3 +131,13 @@ def test_held_out_labels_change_no_score(spark, corpus_dir, with_flipped_labels)
     flipped = with_flipped_labels("toxic", lambda checksum: checksum % 5 == 0)
     expected = jobs.toxicity_scores(spark, corpus_dir).collect()
     assert_rows(jobs.toxicity_scores(spark, flipped), expected)
+
+
+def test_a_hundred_thousand_clean_words_of_the_corpus_hide_no_insult(spark, corpus_dir):
+    docs, labels = (jobs.read(spark, corpus_dir, table) for table in ("documents", "labels"))
+    model, table = jobs.fit_toxicity(docs, labels), docs.join(labels, "doc_id").toPandas()
+    table = table.sort_values("doc_id")
+    clean = " ".join(" ".join(table.text[table.toxic == 0]).split()[:100_000])
+    texts = [clean, *(f"{text} {clean}" for text in table.text[table.toxic == 1])]
+    harmless, *toxic = (model.score_texts(pa.array([text]))[0].as_py() for text in texts)
+    assert harmless < 0.5 and sum(score >= 0.5 for score in toxic) >= 0.95 * len(toxic)
