@@ -1,4 +1,4 @@
-"""The command line: ``python -m scoreloom {list,publish,value,run,follow}``."""
+"""The command line: ``python -m scoreloom {list,publish,value,run,refresh,follow}``."""
 
 import argparse
 import inspect
@@ -20,6 +20,7 @@ from scoreloom.plans.publishing import (
 from scoreloom.session import build_session
 from scoreloom.sources.landing import UnusableInput
 from scoreloom.sources.tables import save_table
+from scoreloom.stores.warehouse import Warehouse
 from scoreloom.streaming.monitoring import HourlyFetches, MatchCompleteness, MatchStatus
 from scoreloom.streaming.routing import FeedRouter
 from scoreloom.streaming.scoring import MapPoints, WeeklyBest
@@ -78,6 +79,14 @@ def _run(args: argparse.Namespace) -> None:
     result.show(truncate=False)
 
 
+def _refresh(args: argparse.Namespace) -> None:
+    spark = _session()
+    warehouse = Warehouse(spark, args.store, League.from_tables(spark, args.data))
+    if not warehouse.facts.exists():
+        warehouse.start()
+    warehouse.apply(League.from_tables(spark, args.arrived)).orderBy("tag").show(100)
+
+
 def _follow(args: argparse.Namespace) -> None:
     kind = LIVE_JOBS[args.job]
     if (kind is WeeklyBest) != bool(args.data):
@@ -130,6 +139,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--owner", help="the owner, for available_players")
     run.add_argument("--weeks", type=int, help="the weeks still to come, for owner_title_odds")
 
+    refresh = commands.add_parser("refresh", help="bring the stored facts up to date with a batch")
+    refresh.set_defaults(command=_refresh)
+    refresh.add_argument("--data", required=True, help="folder of the season's Parquet tables")
+    refresh.add_argument("--arrived", required=True, help="folder of new match_details, map_stats")
+    refresh.add_argument("--store", required=True, help="folder for the facts and the downloads")
+
     follow = commands.add_parser("follow", help="keep a live table current from arriving files")
     follow.set_defaults(command=_follow)
     follow.add_argument("job", choices=LIVE_JOBS)

@@ -7,12 +7,12 @@ from scoreloom.operators import audits, history, maps, owners
 from scoreloom.plans.scoring import stat_readings
 from scoreloom.sources import responses, schemas, sheets
 from scoreloom.sources.tables import append_table, save_table
-from scoreloom.sources.workspace import fresh_folder, materialize
-from scoreloom.stores.downloads import DownloadArchive
+from scoreloom.sources.workspace import fresh_folder
 from scoreloom.stores.facts import FactStore, restated_scores
 from scoreloom.stores.lines import LineStore
 from scoreloom.stores.rosters import RosterStore, with_change
 from scoreloom.stores.season import SeasonStore
+from scoreloom.stores.warehouse import Warehouse
 
 
 def union_stat_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -79,17 +79,11 @@ def refresh_facts_from_responses(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the facts and archive the downloads, then rescore the matches with new responses."""
-    league, output = League.from_tables(spark, data_dir), output or fresh_folder(spark, "season")
-    archive = DownloadArchive(spark, f"{output}/downloads")
-    archive.start(league)
-    store = FactStore(spark, f"{output}/facts")
-    store.rebuild(archive.behind(league))
-
-    raw = league.table("feed_responses")
-    parsed = {feed: materialize(responses.documents(raw, feed)) for feed in schemas.DOCUMENT_FEEDS}
-    arrived = League(lambda name, schema: parsed[name])
-    store.refresh(archive.behind(league, archive.add(arrived)), arrived)
-    return store.read()
+    league = League.from_tables(spark, data_dir)
+    warehouse = Warehouse(spark, output or fresh_folder(spark, "warehouse"), league)
+    warehouse.start()
+    warehouse.apply_responses(league.table("feed_responses"))
+    return warehouse.facts.read()
 
 
 def replay_season_history(

@@ -83,6 +83,10 @@ class FactStore:
         """The facts as they are now."""
         return self._table.read()
 
+    def exists(self) -> bool:
+        """Whether the table has been built."""
+        return self._table.exists()
+
     def _rescore(self, league: League, touched: IdSet, partitions: list[str]) -> None:
         counted = of_played_maps(league.lines, league.schedule, "tag")
         facts = skew_join(counted, league.directory, "player_id")

@@ -116,6 +116,10 @@ class StoredTable:
         """Another table with the same partitions, so that each can be derived from its twin."""
         return StoredTable(self._spark, path, schema, self._partitioner, self.layout)
 
+    def exists(self) -> bool:
+        """Whether the table has ever been written, with rows or without."""
+        return bool(self._journal.latest())
+
     def partitions(self) -> list[str]:
         """The partitions that have rows."""
         return list(self._live_copies())

@@ -23,6 +23,7 @@ from scoreloom.sources.landing import BrokenResponses, Landing
 from scoreloom.sources.schemas import TABLES
 from scoreloom.sources.shelf import ReportShelf
 from scoreloom.sources.updates import updated_table
+from scoreloom.stores.facts import FactStore
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.seasons import (
     awkward_season,
@@ -194,6 +195,15 @@ def test_files_at_any_depth_are_read_and_a_damaged_response_counts_once(spark, t
     assert_rows(landing.rejected().select("text", "reason"), expected)
 
 
+def test_a_response_is_whole_however_many_tasks_its_lines_fill(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    page = {"content": [player(number, "Ann", 1, 2) for number in range(50_000)]}
+    (tmp_path / "player_list.json").write_text(json.dumps(page, indent=2))
+    landing = Landing(spark, str(tmp_path), ["player_list"])
+    assert landing.rejected().isEmpty()
+    assert landing.read("player_list", TABLES["player_list"]).count() == 50_000
+
+
 def test_the_manifest_accounts_for_what_the_reports_lack(spark, tmp_path, capsys):
     season, output = worked_season(), tmp_path / "out"
     season["map_stats"][3:5] = [document(4, 101, 2)]
@@ -294,3 +304,20 @@ def test_the_command_line_follows_an_inbox(tmp_path, capsys):
     write_table(details / "1.parquet", "match_details", [detail(1, 7, "PENDING")])
     main(["follow", "match_status", "--inbox", str(tmp_path), "--store", str(tmp_path / "store")])
     assert "pending" in capsys.readouterr().out
+
+
+def test_the_command_line_builds_and_refreshes_the_facts(spark, tmp_path, capsys):
+    season, store = worked_season(), str(tmp_path / "store")
+    data = write_season(tmp_path / "data", **season)
+    batches = {
+        "map_stats": [document(20, 103, 2, line(11, "h3", damage=500), hour=6)],
+        "match_details": [detail(21, 103, "DONE", "DONE", hour=5)],
+    }
+    for table, rows in batches.items():
+        season[table] += rows
+        arrived = write_season(tmp_path / table, **{table: rows})
+        main(["refresh", "--data", data, "--arrived", arrived, "--store", store])
+    assert "28.5" in capsys.readouterr().out
+    whole = write_season(tmp_path / "whole", **season)
+    facts = FactStore(spark, f"{store}/facts").read()
+    assert_matches_sql(facts, whole, sql.statement("scored_facts"))
