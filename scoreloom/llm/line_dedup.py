@@ -50,8 +50,8 @@ class LineDeduplicator(TemplateMiner):
     def rewrite(self, docs: DataFrame, copies: DataFrame | None = None) -> DataFrame:
         """The rows with all their columns and the remaining text.
 
-        A document goes whole if it is left without words, or with mere scraps: if the passages from
-        one source make up ``max_copied`` or more of them and the remaining text together.
+        A document goes whole if it is left without words, or with the mere scraps of a copy: if what
+        it shares with one source is ``max_copied`` or more of both of them.
 
         ``copies`` may list documents that a later step will remove as near copies, each ``key``
         with its ``original``. They count for no template and are never cut. Where the original is
@@ -76,7 +76,7 @@ class LineDeduplicator(TemplateMiner):
         uses = self.mine(lines)
         is_passage = F.col("tokens") > self.passage_tokens
         recurring = materialize(self._shared(uses).where(F.col("is_frequent") | is_passage))
-        members = skew_join(uses, recurring, "template").join(lines, ["key", "at"])
+        members = skew_join(uses, recurring, "template").distinct().join(lines, ["key", "at"])
         tokens = text_function(docs.sparkSession, _token_lists, _TOKENS)("text")
         fixed = F.when(F.min("token") == F.max("token"), F.min("token"))
         spelled = F.array_join(F.sort_array(F.collect_list(F.struct("at", "token"))).token, " ")
@@ -92,8 +92,7 @@ class LineDeduplicator(TemplateMiner):
     def _shared(self, uses: DataFrame) -> DataFrame:
         """The templates that several documents have, each with its ``source``."""
         return (
-            uses.select("template", "tokens", "key")
-            .distinct()
+            _holdings(uses)
             .groupBy("template", "tokens")
             .agg(F.count("*").alias("documents"), F.min("key").alias("source"))
             .withColumn("is_frequent", F.col("documents") >= self.min_documents)
@@ -101,14 +100,14 @@ class LineDeduplicator(TemplateMiner):
         )
 
     def _cuts(self, uses: DataFrame) -> DataFrame:
-        """Per ``key`` that loses lines: those ``dropped``, and the most tokens ``copied``."""
+        """Per ``key`` that loses lines: those ``dropped``, and the tokens of a ``copied`` text."""
 
         def gathered(numbers: Column) -> Column:
             return F.flatten(F.collect_list(numbers))
 
         at, is_passage = F.col("at"), F.sum("tokens") > self.passage_tokens
         frequent = gathered(F.when(F.col("is_frequent"), at))
-        return (
+        by_source = (
             skew_join(uses, self._shared(uses).drop("tokens").hint("merge"), "template")
             .where((F.col("key") != F.col("source")) | (not self.keep_first))
             .groupBy("key", "source", "template", "tokens", "is_frequent")
@@ -119,9 +118,16 @@ class LineDeduplicator(TemplateMiner):
                 F.when(is_passage, F.sum("tokens")).otherwise(0.0).alias("copied"),
             )
             .where(F.size(at) > 0)
-            .groupBy("key")
-            .agg(gathered(at).alias("dropped"), F.max("copied").alias("copied"))
         )
+        sizes = _holdings(uses).groupBy("key").agg(F.sum("tokens")).toDF("source", "size")
+        is_whole = F.col("copied") >= self.max_copied * F.col("size")
+        copied = F.max(F.when(is_whole, F.col("copied")).otherwise(0.0))
+        by_key = skew_join(by_source, sizes, "source").groupBy("key")
+        return by_key.agg(gathered(at).alias("dropped"), copied.alias("copied"))
+
+
+def _holdings(uses: DataFrame) -> DataFrame:
+    return uses.select("template", "tokens", "key").distinct()
 
 
 def _lines(docs: DataFrame) -> DataFrame:

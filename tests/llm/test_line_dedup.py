@@ -161,7 +161,8 @@ def test_a_passage_of_over_fifty_words_recurs_from_two_documents_on(frame):
 def test_a_passage_may_be_many_short_lines_and_a_copy_leaves_no_scraps(frame):
     verse = "\n".join(prose(line, 9) for line in range(6))
     rows = [(1, verse), (2, f"{prose(20, 40)}\n{verse}"), (3, f"{verse}\nEnd"), (4, verse[:150])]
-    kept = [rows[0], (2, prose(20, 40)), rows[3]]
+    rows += [(5, f"{prose(50, 40)}\n{prose(51, 90)}"), (6, f"Its own words\n{prose(51, 90)}")]
+    kept = [rows[0], (2, prose(20, 40)), *rows[3:5], (6, "Its own words")]
     assert_rows(LineDeduplicator().rewrite(frame(rows))["doc_id", "text"], kept)
 
 
