@@ -21,7 +21,7 @@ from scoreloom.llm.page_structure import Element, Page, stable_hash
 from scoreloom.llm.tasks import text_function
 from scoreloom.operators.joins import skew_join
 from scoreloom.operators.selection import latest
-from scoreloom.sources.workspace import materialize
+from scoreloom.sources.workspace import materialize, releasing_shuffles
 
 MIN_IMPORTANCE = 0.5
 # Importance is scaled by this where the markup itself says "not the article".
@@ -60,10 +60,10 @@ def extract_main_text(
     on one host count as one page, and each gets its text. Other columns are ignored.
     """
     marks = furniture_weight < 1
-    outlines = page_outlines(pages, marks)
-    verdicts = materialize(
-        _verdicts(outlines, style_tree(outlines), min_importance, furniture_weight)
-    )
+    with releasing_shuffles(pages.sparkSession):
+        outlines = page_outlines(pages, marks)
+        tree = style_tree(outlines)
+        verdicts = materialize(_verdicts(outlines, tree, min_importance, furniture_weight))
     # Outlines hold hashes only. Parsing a second time costs less than storing all the text.
     content = text_function(pages.sparkSession, partial(_contents, marks=marks), _CONTENT)
     parsed = (
