@@ -116,14 +116,10 @@ class Page:
 
         They may differ in furniture and in short blocks, such as a date or a counter.
         """
-        sentences = [
-            text
-            for number, text in self.blocks
-            if not self.elements[number].is_furniture and text.count(" ") >= _SENTENCE_WORDS - 1
-        ]
+        texts = [text for number, text in self.blocks if not self.elements[number].is_furniture]
+        sentences = [text for text in texts if text.count(" ") >= _SENTENCE_WORDS - 1]
         layout = [(each.path, each.is_furniture) for each in self.elements]
-        telling = sentences or [text for _, text in self.blocks]
-        return stable_hash("\n".join([repr(layout), *self._headlines, *telling]))
+        return stable_hash("\n".join([repr(layout), *self._headlines, *(sentences or texts)]))
 
     def _read(self, html: str) -> None:
         parts = iter([None, None, None, None, *_MARKUP.split(html)])
