@@ -212,7 +212,7 @@ class StoredTable:
         self, rows: DataFrame, layout: Layout, replaced: list[str], batch_id: int | None = None
     ) -> None:
         live, rows = self._live_copies(), self._balanced(rows, layout)
-        in_first_copy = {part for part, copy in live.items() if copy == 0}
+        in_first_copy = {part for part in replaced if live.get(part) == 0}
         untouched = {part: live[part] for part in live.keys() - set(replaced)}
         self._record(untouched | self._write(rows, in_first_copy, "overwrite"), layout, batch_id)
 
