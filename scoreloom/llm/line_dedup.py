@@ -15,7 +15,7 @@ from scoreloom.llm.line_templates import TemplateMiner
 from scoreloom.llm.tasks import readable, text_function
 from scoreloom.llm.template_tree import WILDCARD, tokens_of
 from scoreloom.operators.joins import skew_join
-from scoreloom.sources.workspace import materialize
+from scoreloom.sources.workspace import materialize, releasing_shuffles
 
 _TOKENS = pa.list_(pa.string())
 
@@ -40,8 +40,7 @@ class LineDeduplicator(TemplateMiner):
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, the remaining ``text`` and ``n_dropped`` lines."""
-        cuts = self._cuts(self.mine(_lines(docs)))
-        return _with_cuts(docs.select("doc_id", "text"), cuts).select(
+        return _with_cuts(docs.select("doc_id", "text"), self._stored_cuts(docs)).select(
             "row.doc_id",
             "row.text",
             F.zeroifnull(F.array_size("dropped")).cast("long").alias("n_dropped"),
@@ -50,18 +49,15 @@ class LineDeduplicator(TemplateMiner):
     def rewrite(self, docs: DataFrame, copies: DataFrame | None = None) -> DataFrame:
         """The rows with all their columns and the remaining text.
 
-        A document goes whole if it is left without words, or with the mere scraps of a copy: if what
-        it shares with one source is ``max_copied`` or more of both of them.
+        A document goes whole if it is left without words, or with the mere scraps of a copy: if
+        what it shares with one source is ``max_copied`` or more of both of them.
 
         ``copies`` may list documents that a later step will remove as near copies, each ``key``
         with its ``original``. They count for no template and are never cut. Where the original is
         cut they might no longer be recognised, so they go here.
         """
-        uses = self.mine(_lines(docs))
-        if copies is None:
-            cuts = self._cuts(uses)
-        else:
-            cuts = materialize(self._cuts(uses.join(copies, "key", "left_anti")))
+        cuts = self._stored_cuts(docs, ignored=copies)
+        if copies is not None:
             changed = cuts.select(F.col("key").alias("original"))
             orphans = skew_join(copies, changed, "original", "left_semi")
             all_copied = orphans.select("key", F.lit(float("inf")).alias("copied"))
@@ -89,6 +85,12 @@ class LineDeduplicator(TemplateMiner):
             .select(F.col("spelled").alias("template"), "documents")
         )
 
+    def _stored_cuts(self, docs: DataFrame, ignored: DataFrame | None = None) -> DataFrame:
+        with releasing_shuffles(docs.sparkSession):
+            uses = self.mine(_lines(docs))
+            counted = uses if ignored is None else uses.join(ignored, "key", "left_anti")
+            return materialize(self._cuts(counted))
+
     def _shared(self, uses: DataFrame) -> DataFrame:
         """The templates that several documents have, each with its ``source``."""
         return (

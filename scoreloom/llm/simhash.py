@@ -20,7 +20,7 @@ from scoreloom.llm.hamming_trie import close_pairs, lowest_linked
 from scoreloom.llm.tasks import ship_library, text_function
 from scoreloom.operators.components import connected_components
 from scoreloom.operators.joins import skew_join
-from scoreloom.sources.workspace import materialize, materialize_measured
+from scoreloom.sources.workspace import materialize, materialize_measured, releasing_shuffles
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -56,7 +56,8 @@ def drop_near_duplicates(
 
     It is the one with the smallest ``doc_id``, null last. Of repeated rows one stays.
     """
-    members = _members(docs, shingle_words, max_distance)
+    with releasing_shuffles(docs.sparkSession):
+        members = _members(docs, shingle_words, max_distance)
     firsts = members.groupBy("component").agg(F.min("key").alias("key"))
     # Deduplicating and joining share one shuffle only if no cast of the key comes between them.
     rows = keyed_rows(docs).withColumn("key", F.col("key").cast(firsts.schema["key"].dataType))
@@ -67,10 +68,11 @@ def later_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """The ``key`` of each document that is not the first of its group, with that ``original``."""
-    members = _members(docs, shingle_words, max_distance)
-    firsts = members.groupBy("component").agg(F.min("key").alias("original"))
-    grouped = skew_join(members, firsts, "component").select("key", "original")
-    return materialize(grouped.where(F.col("key") != F.col("original")).distinct())
+    with releasing_shuffles(docs.sparkSession):
+        members = _members(docs, shingle_words, max_distance)
+        firsts = members.groupBy("component").agg(F.min("key").alias("original"))
+        grouped = skew_join(members, firsts, "component").select("key", "original")
+        return materialize(grouped.where(F.col("key") != F.col("original")).distinct())
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
