@@ -2,6 +2,7 @@
 
 import csv
 import json
+import time
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ from scoreloom import sql
 from scoreloom.plans import competition, ingestion, maintenance, reports, scoring
 from scoreloom.sources import files
 from scoreloom.sources.tables import read_csv, read_csv_in_splits, save_csv
-from scoreloom.sources.workspace import shared_folder
+from scoreloom.sources.workspace import materialize, releasing_shuffles, shared_folder
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.seasons import document, line, response, upload, write_season
 
@@ -205,6 +206,21 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_block_can_release_its_shuffle_files_and_leaves_the_session_as_it_was(spark):
+    def shuffle_files():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {path for path in disk.getAllFiles().mkString("\n").split("\n") if ".data" in path}
+
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, deadline = shuffle_files(), time.monotonic() + 30
+    with releasing_shuffles(spark):
+        stored = materialize(spark.range(1000).repartition(5))
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert stored.count() == 1000 and spark.conf.get(setting) == "false"
+
+
 def _csv_rows(folder):
     for part in sorted(folder.glob("part-*")):
         with part.open(encoding="utf-8", newline="") as text:
