@@ -1,4 +1,4 @@
-"""The command line: ``python -m scoreloom {list,publish,value,run,refresh,follow}``."""
+"""The command line: ``python -m scoreloom {list,publish,value,run,refresh,backfill,follow}``."""
 
 import argparse
 import inspect
@@ -80,11 +80,22 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _refresh(args: argparse.Namespace) -> None:
+    arrived = League.from_tables(_session(), args.arrived)
+    _warehouse(args).apply(arrived).orderBy("tag").show(100)
+
+
+def _backfill(args: argparse.Namespace) -> None:
+    uploads = League.from_tables(_session(), args.arrived).table("sheet_uploads")
+    restated = _warehouse(args).apply_uploads(uploads).where("change != 'kept'")
+    restated.groupBy("tag", "change").count().orderBy("tag", "change").show(100)
+
+
+def _warehouse(args: argparse.Namespace) -> Warehouse:
     spark = _session()
     warehouse = Warehouse(spark, args.store, League.from_tables(spark, args.data))
     if not warehouse.facts.exists():
         warehouse.start()
-    warehouse.apply(League.from_tables(spark, args.arrived)).orderBy("tag").show(100)
+    return warehouse
 
 
 def _follow(args: argparse.Namespace) -> None:
@@ -141,9 +152,13 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = commands.add_parser("refresh", help="bring the stored facts up to date with a batch")
     refresh.set_defaults(command=_refresh)
-    refresh.add_argument("--data", required=True, help="folder of the season's Parquet tables")
     refresh.add_argument("--arrived", required=True, help="folder of new match_details, map_stats")
-    refresh.add_argument("--store", required=True, help="folder for the facts and the downloads")
+    backfill = commands.add_parser("backfill", help="carry calendar corrections into stored facts")
+    backfill.set_defaults(command=_backfill)
+    backfill.add_argument("--arrived", required=True, help="folder of new sheet_uploads")
+    for command in (refresh, backfill):
+        command.add_argument("--data", required=True, help="folder of the season's Parquet tables")
+        command.add_argument("--store", required=True, help="folder for the facts and downloads")
 
     follow = commands.add_parser("follow", help="keep a live table current from arriving files")
     follow.set_defaults(command=_follow)

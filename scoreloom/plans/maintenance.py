@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreloom.league import League
 from scoreloom.operators import audits, history, maps, owners
 from scoreloom.plans.scoring import stat_readings
-from scoreloom.sources import responses, schemas, sheets
+from scoreloom.sources import responses, schemas
 from scoreloom.sources.tables import append_table, save_table
 from scoreloom.sources.workspace import fresh_folder
-from scoreloom.stores.facts import FactStore, restated_scores
 from scoreloom.stores.lines import LineStore
 from scoreloom.stores.rosters import RosterStore, with_change
 from scoreloom.stores.season import SeasonStore
@@ -68,11 +67,9 @@ def backfill_calendar_changes(
 ) -> DataFrame:
     """Store the facts, apply the uploaded calendar corrections, and show the restated scores."""
     league = League.from_tables(spark, data_dir)
-    store = FactStore(spark, output or fresh_folder(spark, "facts"))
-    store.rebuild(league)
-    before = store.read()
-    store.correct_calendar(league, sheets.calendar_lines(league.table("sheet_uploads")))
-    return restated_scores(before, store.read())
+    warehouse = Warehouse(spark, output or fresh_folder(spark, "warehouse"), league)
+    warehouse.start()
+    return warehouse.apply_uploads(league.table("sheet_uploads"))
 
 
 def refresh_facts_from_responses(

@@ -51,6 +51,11 @@ class DownloadArchive:
             touched.update(partitions)
         return sorted(touched)
 
+    def partitions_of(self, matches: DataFrame) -> list[str]:
+        """The partitions that hold the downloads of each ``match_id``."""
+        ids = matches.select(F.col("match_id").alias(MATCH_COLUMNS["map_stats"]))
+        return self._tables["map_stats"].partitions_of(ids.dropna())
+
     def behind(self, league: League, partitions: list[str] | None = None) -> League:
         """The league with its downloads taken from the archive, or from some partitions of it."""
 

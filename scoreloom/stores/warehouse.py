@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.league import League
-from scoreloom.sources import responses
+from scoreloom.sources import responses, sheets
 from scoreloom.sources.schemas import DOCUMENT_FEEDS
 from scoreloom.sources.workspace import materialize
 from scoreloom.stores.downloads import DownloadArchive
-from scoreloom.stores.facts import FactStore
+from scoreloom.stores.facts import FactStore, restated_scores
 
 
 class Warehouse:
@@ -39,3 +39,15 @@ class Warehouse:
         """Take in the accepted match and map documents among raw responses."""
         parsed = {feed: materialize(responses.documents(raw, feed)) for feed in DOCUMENT_FEEDS}
         return self.apply(League(lambda name, schema: parsed[name]))
+
+    def apply_uploads(self, uploads: DataFrame) -> DataFrame:
+        """Take in the calendar corrections among uploaded sheets, and return the restated scores.
+
+        Only the corrected matches' part of the archive is opened. Uploads may come late or twice.
+        The result compares two versions of the facts, so read it before the next update.
+        """
+        lines = materialize(sheets.calendar_lines(uploads).where("valid"))
+        league = self._archive.behind(self._league, self._archive.partitions_of(lines))
+        before = self.facts.read()
+        self.facts.correct_calendar(league, lines)
+        return restated_scores(before, self.facts.read())

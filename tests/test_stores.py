@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from scoreloom import League, sql
+from scoreloom.cli import main
 from scoreloom.functions.matches import utc_literal
 from scoreloom.operators.ranges import IdSet
 from scoreloom.sources import responses, sheets
@@ -15,6 +16,7 @@ from scoreloom.stores.lines import LineStore
 from scoreloom.stores.rosters import RosterStore
 from scoreloom.stores.season import SeasonStore
 from scoreloom.stores.table import Layout, StoredTable, by_hash, by_range, by_week
+from scoreloom.stores.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.seasons import (
     at,
@@ -241,6 +243,29 @@ def test_refreshing_one_match_reads_and_rewrites_a_small_share(spark, tmp_path,
     assert_matches_sql(store.read(), corrected, sql.statement("scored_facts"))
 
 
+def test_moving_one_match_opens_only_its_part_of_the_archive(spark, tmp_path, configure, capsys):
+    configure({"spark.scoreloom.rangeWidth": "20"})
+    season, store = busy_week(100), str(tmp_path / "store")
+    data = write_season(tmp_path / "season", **season)
+    warehouse = Warehouse(spark, store, League.from_tables(spark, data))
+    warehouse.start()
+    before = set(warehouse.facts.read().inputFiles())
+
+    # Damaged on purpose, so that opening any other match's downloads fails.
+    others = list(tmp_path.glob("store/downloads/*/copy=0/part=[!0]*/*.parquet"))
+    for path in others:
+        path.write_bytes(b"not Parquet")
+    moved = upload(1, "calendar", "id,stage,week,tag\n7,2,1,S2W1\n90,1,2,x", hour=1)
+    arrived = write_season(tmp_path / "arrived", sheet_uploads=[moved])
+    main(["backfill", "--data", data, "--arrived", arrived, "--store", store])
+
+    assert len(others) == 8 and "|S2W1|added|2|" in capsys.readouterr().out.replace(" ", "")
+    assert len(before) > 5 and len(before - set(warehouse.facts.read().inputFiles())) == 1
+    season["match_calendar"][7] = week(7, 2, 1)
+    corrected = write_season(tmp_path / "corrected", **season)
+    assert_matches_sql(warehouse.facts.read(), corrected, sql.statement("scored_facts"))
+
+
 def test_roster_buckets_grow_with_the_table_and_a_small_upload_rewrites_few(spark, tmp_path):
     def moves(players, upload_id):
         return spark.range(players).selectExpr(
