@@ -24,7 +24,7 @@ from scoreloom.sources.workspace import materialize_measured
 
 WINDOW_WORDS = 10
 # The memory of one worker's automaton. This holds 2.6 million words, some 15 MB of test items.
-AUTOMATON_BYTES = 400 << 20
+AUTOMATON_BYTES = 325 << 20
 
 # A long item is cut into overlapping passages of so many windows.
 _PASSAGE_WINDOWS = 1000

@@ -8,10 +8,12 @@ many words. A text is therefore cut into overlapping *lanes*, which all advance
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-# The memory that one word of a pattern takes, at most: an edge and two links.
-STATE_BYTES = 16
+# The memory that one word of a pattern takes, at most: an edge, a link and a mark.
+STATE_BYTES = 13
 
 _LANE_WORDS = 64
+_STATES_AT_ONCE = 1 << 16
+_IN_SUFFIX, _HERE = 1, 2
 
 
 class WordAutomaton:
@@ -22,45 +24,58 @@ class WordAutomaton:
 
     def __init__(self, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
         capacity = 1 + int(sizes.sum())
-        self.final_states = np.zeros(len(starts), np.int64)
+        self.final_states = np.zeros(len(starts), np.int32)
         self._alphabet = np.int64(words.max(initial=0) + 1)
         self._from_root = np.zeros(self._alphabet, np.int32)
         # The edge into a state is its parent times the alphabet's size, plus its word.
         self._edges = np.zeros(capacity, np.int64)
-        # The state of a state's longest proper suffix, and of its longest suffix that is a pattern.
-        self._fallback, self._match = np.zeros((2, capacity), np.int32)
+        # The state of a state's longest proper suffix.
+        self._fallback = np.zeros(capacity, np.int32)
+        # Whether a pattern ends in a state, or only in one that it falls back to; 0 if in none.
+        self._ending = np.zeros(capacity, np.uint8)
         self._level_starts = [0, 1]
         for depth in range(sizes.max(initial=0)):
-            longer = np.flatnonzero(sizes > depth)
+            longer = sizes > depth
             reached = self._add_level(self.final_states[longer], words[starts[longer] + depth])
             self.final_states[longer] = reached
-            complete = reached[sizes[longer] == depth + 1]
-            self._match[complete] = complete
+            self._ending[reached[sizes[longer] == depth + 1]] = _HERE
 
     def matches(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, the end and the final state of each occurrence, in the order of the ends."""
-        found = self._match[self._states(text)]
-        ends = np.flatnonzero(found)
-        ends, states = [ends + 1], [found[ends]]
-        while len(ends[-1]):
-            shorter = self._match[self._fallback[states[-1]]]
-            ends.append(ends[-1][shorter > 0])
-            states.append(shorter[shorter > 0])
-        order = np.argsort(np.concatenate(ends), kind="stable")
-        ends, states = np.concatenate(ends)[order], np.concatenate(states)[order]
+        states = self._states(text)
+        places = np.flatnonzero(self._ending[states])
+        states, found = states[places], [np.empty((2, 0), np.int64)]
+        while len(places):
+            found.append(np.stack([places + 1, states])[:, self._ending[states] == _HERE])
+            states = self._fallback[states]
+            has_more = self._ending[states] > 0
+            places, states = places[has_more], states[has_more]
+        found = np.hstack(found)
+        ends, states = found[:, np.argsort(found[0], kind="stable")]
         return ends + 1 - np.searchsorted(self._level_starts, states, side="right"), ends, states
 
     def _add_level(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Add the states that the words lead to from the deepest level, and return them."""
-        edges, numbers = np.unique(parents * self._alphabet + words, return_inverse=True)
-        added = self._level_starts[-1] + np.arange(len(edges))
-        parents, words = np.divmod(edges, self._alphabet)
+        edges = parents * self._alphabet + words
+        order = np.argsort(edges)
+        edges = edges[order]
+        is_new = np.append(True, edges[1:] != edges[:-1])
+        first = self._level_starts[-1]
+        end = first + int(is_new.sum())
+        self._edges[first:end] = edges[is_new]
+        for start in range(first, end, _STATES_AT_ONCE):
+            self._link(np.arange(start, min(start + _STATES_AT_ONCE, end)))
+        self._level_starts.append(end)
+        reached = np.empty_like(parents)
+        reached[order] = np.cumsum(is_new, dtype=np.int32) + (first - 1)
+        return reached
+
+    def _link(self, added: np.ndarray) -> None:
+        """Give some states of a new level their fallbacks, which all lie in the levels above."""
+        parents, words = np.divmod(self._edges[added], self._alphabet)
         self._fallback[added] = self._advance(self._fallback[parents], words)
-        self._match[added] = self._match[self._fallback[added]]
-        self._edges[added] = edges
+        self._ending[added] = np.minimum(self._ending[self._fallback[added]], _IN_SUFFIX)
         self._from_root[words[parents == 0]] = added[parents == 0]
-        self._level_starts.append(added[-1] + 1)
-        return added[numbers]
 
     def _advance(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The state that each state goes to on its word, falling back until there is an edge."""

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from scoreloom.llm import jobs
 from scoreloom.llm.decontamination import drop_contaminated, find_contamination
-from scoreloom.llm.word_automaton import WordAutomaton
+from scoreloom.llm.word_automaton import STATE_BYTES, WordAutomaton
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpora import CLASHING, ODD_DOCUMENTS, prose
 
@@ -72,6 +73,18 @@ def test_the_automaton_finds_every_occurrence_across_its_lanes(patterns, text):
     assert sorted(zip(*automaton.matches(np.array(text, int)))) == sorted(expected)
 
 
+def test_building_an_automaton_takes_little_more_memory_than_keeping_it():
+    words, starts = np.random.default_rng(0).integers(1, 5000, 400_009), np.arange(400_000)
+    sizes = np.full(len(starts), 10)
+    tracemalloc.start()
+    automaton = WordAutomaton(words, starts, sizes)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.5 * STATE_BYTES * sizes.sum()
+    found_starts, _, states = automaton.matches(words)
+    assert np.array_equal(found_starts, starts) and np.array_equal(states, automaton.final_states)
+
+
 def test_ten_megabytes_of_items_take_one_scan(spark, frame):
     items = spark.range(1000).selectExpr(
         "id AS item_id",
