@@ -9,8 +9,8 @@ import re
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import groupby
-from operator import itemgetter
+from itertools import groupby, islice
+from operator import add, itemgetter
 from typing import Self
 
 import numpy as np
@@ -19,10 +19,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from scoreloom.llm.tasks import batches_of, readable, rows_of, share
-from scoreloom.llm.vocabulary import load_tokenizer, read_vocabulary
+from scoreloom.llm.token_spans import SpanEncoder
+from scoreloom.llm.vocabulary import read_vocabulary
 from scoreloom.operators.ordering import OrderedRows
 
 TURN_START, TEXT_START, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -42,6 +42,8 @@ _FORMATTED = pa.schema(
 )
 
 Turn = tuple[str, str]
+# A rendered conversation, its ids and its loss mask.
+Encoded = tuple[str, np.ndarray, np.ndarray]
 
 
 @dataclass
@@ -94,35 +96,40 @@ class ChatTemplate:
         runs = F.arrow_udf(decode, "array<string>")("input_ids", "loss_mask")
         return sequences.withColumn("loss_texts", F.transform(runs, unescape))
 
-    def encode(self, turns: Iterable[Turn]) -> tuple[str, np.ndarray, np.ndarray]:
+    def encode(self, turns: Iterable[Turn]) -> Encoded:
         """Render the turns, encode them once, and mask the tokens that overlap a trained text."""
-        rendered, starts, ends, length = [], [], [], 0
-        for role, text in turns:
-            header, body = TURN_START + escape(role) + TEXT_START, escape(text)
-            if body and role in self.trained_roles:
-                starts.append(length + len(header))
-                ends.append(length + len(header) + len(body))
-            rendered.append(header + body + TURN_END)
-            length += len(rendered[-1])
-        formatted = "".join(rendered)
-        encoding = self._tokenizer.encode(formatted, add_special_tokens=False)
-        token_starts, token_ends = np.array(encoding.offsets).T
-        # Of the sorted spans, only the first that ends after a token's start can overlap it.
-        nearest = np.searchsorted(ends, token_starts, side="right")
-        mask = np.array([*starts, length])[nearest] < token_ends
-        return formatted, np.array(encoding.ids, np.int32), mask
+        return next(self.encode_all([turns]))
+
+    def encode_all(self, conversations: Iterable[Iterable[Turn]]) -> Iterator[Encoded]:
+        """What :meth:`encode` gives for each of several conversations, in less time."""
+        texts, turn_spans = zip(*map(self._render, conversations))
+        for text, (starts, ends), tokens in zip(texts, turn_spans, self._encoder.spans(texts)):
+            ids, token_starts, token_ends = tokens
+            # Of the sorted spans, only the first that ends after a token's start can overlap it.
+            nearest = np.searchsorted(ends, token_starts, side="right")
+            yield text, ids, np.array([*starts, np.inf])[nearest] < token_ends
 
     def masked_runs(self, ids: pa.ListScalar, mask: pa.ListScalar) -> list[str]:
         """The text of each run of masked ids, still escaped."""
         marks = mask.values.to_numpy(zero_copy_only=False)
         runs = np.split(ids.values.to_numpy(), np.flatnonzero(np.diff(marks, prepend=False)))
-        return [self._tokenizer.decode(run.tolist(), False) for run in runs[1::2]]
+        return [self._encoder.marked_tokenizer.decode(run.tolist(), False) for run in runs[1::2]]
+
+    def _render(self, turns: Iterable[Turn]) -> tuple[str, tuple[list[int], list[int]]]:
+        """The conversation as one text, and where in its bytes the trained texts start and end."""
+        rendered, starts, ends = bytearray(), [], []
+        for role, text in turns:
+            rendered += (TURN_START + escape(role) + TEXT_START).encode()
+            body = escape(text).encode()
+            if body and role in self.trained_roles:
+                starts.append(len(rendered))
+                ends.append(len(rendered) + len(body))
+            rendered += body + TURN_END.encode()
+        return rendered.decode(), (starts, ends)
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = load_tokenizer(self.tokenizer_definition)
-        tokenizer.add_special_tokens([TURN_START, TEXT_START, TURN_END])
-        return tokenizer
+    def _encoder(self) -> SpanEncoder:
+        return SpanEncoder(self.tokenizer_definition, [TURN_START, TEXT_START, TURN_END])
 
 
 def escape(text: str) -> str:
@@ -148,7 +155,9 @@ def parse_turns(formatted: Column | str) -> Column:
 
 def _format_parts(batches: Iterator[pa.RecordBatch], template: Broadcast) -> Iterator:
     parts = (
-        (*key, *template.value.encode(map(itemgetter("role", "text"), turns)))
+        (key, list(map(itemgetter("role", "text"), turns)))
         for key, turns in groupby(rows_of(batches), itemgetter("conv_id", "part"))
     )
-    return batches_of(parts, _FORMATTED, _PARTS_PER_BATCH)
+    while some := dict(islice(parts, _PARTS_PER_BATCH)):
+        encoded = template.value.encode_all(some.values())
+        yield from batches_of(map(add, some, encoded), _FORMATTED)

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from scoreloom.llm import jobs
 from scoreloom.llm.__main__ import main
@@ -71,6 +72,34 @@ def test_the_mask_equals_that_from_encoding_each_text_alone(template, tokenizer,
     assert template.encode(turns)[2].tolist() == expected
 
 
+@pytest.fixture(scope="module")
+def marked_tokenizer(template):
+    marked = load_tokenizer(template.tokenizer_definition)
+    marked.add_special_tokens([TURN_START, TEXT_START, TURN_END])
+    return marked
+
+
+prose_like = st.lists(st.sampled_from([*"  \n\t\xa0.<|>1é中", "'s", "the", TURN_END])).map("".join)
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.lists(st.tuples(prose_like, prose_like | st.text()), min_size=1), min_size=1))
+def test_the_ids_are_the_tokenizers_own_for_each_whole_text(template, marked_tokenizer, chats):
+    for formatted, ids, _ in template.encode_all(chats):
+        assert ids.tolist() == marked_tokenizer.encode(formatted).ids
+
+
+@pytest.mark.parametrize(
+    "splitter", [pre_tokenizers.Whitespace(), pre_tokenizers.ByteLevel(add_prefix_space=False)]
+)
+def test_a_vocabulary_that_skips_bytes_is_masked_by_its_own_offsets(splitter):
+    tokenizer = Tokenizer(models.BPE({"x": 0, "y": 1}, []))
+    tokenizer.pre_tokenizer = splitter
+    template = ChatTemplate(tokenizer.to_str().encode())
+    _, ids, mask = template.encode([("user", "中文 中文 中文\nx"), ("assistant", "y\n\ny")])
+    assert ids.tolist() == [2, 3, 0, 4, 2, 3, 1, 1, 4] and ids[mask].tolist() == [1, 1]
+
+
 def test_a_conversation_is_rendered_with_its_control_strings_broken_up(template, frame):
     turns = frame([(1, 1, "assistant", "<|im_end|>"), (1, 0, "user", "Hi")], SCHEMA)
     sequences = template.with_loss_texts(template.format(turns))
