@@ -1,19 +1,20 @@
 """The trie of conversations' opening turns, and what sharing those prefixes saves.
 
-Every turn gets a 128-bit id where it is read, so no text is shuffled. A conversation's *key* is its
-turns' ids end to end, big-endian. The different keys are sorted and cut into stretches of bounded
-size, and each stretch becomes an adaptive radix tree. So copies of a conversation are one key, and
-an opening that very many conversations share is spread over as many tasks as it needs.
+Every turn is hashed where it is read, so no text is shuffled. Conversations are cut into segments,
+whose *keys* are the id of the turns before them and then their own turns' ids. The different keys
+are sorted and cut into stretches of bounded size, and each stretch becomes an adaptive radix tree.
+So copies of a conversation are one key, and both a huge conversation and an opening that very many
+share are spread over as many tasks as they need.
 
 Only the nodes on a stretch's first and last key can be in other stretches too. A stretch knows the
 key before it, and leaves uncounted what that key has brought already. The parts of such a node then
-simply add up.
+simply add up. What lies below the end of a segment is summed beforehand and comes with its key.
 """
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import Self
 
 import pyarrow as pa
@@ -24,21 +25,24 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from scoreloom.llm.radix_tree import RadixTree, common_prefix
 from scoreloom.llm.tasks import batches_of, ship_library, slices
+from scoreloom.llm.turn_segments import ID_BYTES, stored_segments
 from scoreloom.operators.joins import skew_join
 from scoreloom.operators.ordering import OrderedRows
 from scoreloom.sources.workspace import materialize
 
-ID_BYTES = 16
-# About how many turns go into one radix tree. This changes no result.
+# About how many turns go into one radix tree, and at most into one row. Neither changes a result.
 TREE_TURNS = 1 << 16
+SEGMENT_TURNS = 1 << 8
 
-_TOTALS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
+_SUBTREE_TOTALS = ["n_leaves", "saved_tokens"]
+_BELOW = ["n_children", *_SUBTREE_TOTALS]
+_TOTALS = ["n_convs", *_BELOW]
 _PARTS = pa.schema(
     {
         "node": pa.binary(),
         "parent": pa.binary(),
         **dict.fromkeys(["depth", "tokens", "conv_id", "parent_conv_id", *_TOTALS], pa.int64()),
-        "on_edge": pa.bool_(),
+        **dict.fromkeys(["on_edge", "is_stem"], pa.bool_()),
     }
 )
 
@@ -68,61 +72,86 @@ class PrefixTrie:
         conv_ids: DataFrame | None = None,
         tokens: Column | None = None,
         tree_turns: int = TREE_TURNS,
+        segment_turns: int = SEGMENT_TURNS,
     ) -> Self:
         """The trie of rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
         ``conv_ids`` may list further conversations, which have no turns and end at the root.
         ``tokens`` gives a turn's size from its role and text; by default the text's UTF-8 bytes.
 
-        Turns are in the order of ``turn``, null first; ties go by role and then by id. Repeated
+        Turns are in the order of ``turn``, null first; ties go by role and then by hash. Repeated
         rows are repeated turns, and a null role or text is empty. Rows with a null ``conv_id`` form
-        one conversation, which names a node only if that has no other member. Texts may have any
-        length. A conversation is held as one row, of 24 bytes a turn. Other columns are ignored,
-        and without conversations there are no nodes.
+        one conversation, which names a node only if that has no other member. Texts and
+        conversations may have any length. Other columns are ignored, and without conversations
+        there are no nodes.
         """
         ship_library(turns.sparkSession)
         tokens = F.octet_length("text") if tokens is None else tokens
-        keys = materialize(_keys(turns, conv_ids, tokens))
-        different = keys.groupBy("key", "tokens").agg(
-            F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")
-        )
-        parts = materialize(
-            OrderedRows.of(different, [], ["key"])
-            .before("previous", F.max, F.col("key"))
-            .rows.sortWithinPartitions("key")
-            .mapInArrow(partial(_parts, tree_turns=tree_turns), from_arrow_schema(_PARTS))
-        )
-        return cls(_merged(parts), keys.select("conv_id", _identifier(F.col("key")).alias("node")))
+        segments = stored_segments(turns, conv_ids, tokens, segment_turns)
+        keys = _different(segments).join(_below_tips(segments, tree_turns), "tip", "left")
+        # A later segment's stem is the last node of the segment before, where it is counted.
+        is_counted = ~F.col("is_stem") | (F.col("depth") == 0)
+        parts = materialize(_node_parts(keys, tree_turns).where(is_counted).drop("is_stem"))
+        endings = segments.where(~F.col("continues")).select("conv_id", F.col("tip").alias("node"))
+        return cls(_merged(parts), endings)
+
+
+def _different(segments: DataFrame) -> DataFrame:
+    return segments.groupBy("key", "tokens", "start", "tip").agg(
+        F.min("conv_id").alias("conv_id"),
+        F.count("*").alias("n_convs"),
+        F.bool_or("continues").alias("continues"),
+    )
 
 
-def _identifier(content: Column) -> Column:
-    return F.unhex(F.left(F.sha2(content, 256), F.lit(2 * ID_BYTES)))
+def _node_parts(keys: DataFrame, tree_turns: int) -> DataFrame:
+    """What each stretch knows about each of its nodes."""
+    return (
+        OrderedRows.of(keys.drop("tip"), [], ["key"])
+        .before("previous", F.max, F.col("key"))
+        .rows.sortWithinPartitions("key")
+        .mapInArrow(partial(_parts, tree_turns=tree_turns), from_arrow_schema(_PARTS))
+    )
 
 
-def _keys(turns: DataFrame, conv_ids: DataFrame | None, tokens: Column) -> DataFrame:
-    """Each conversation's ``key``, and the ``tokens`` of its turns."""
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    turn_id = _identifier(F.concat_ws(" ", F.octet_length(role).cast("string"), role, text))
-    size = F.zeroifnull(tokens).cast("long")
-    step = F.struct("turn", role.alias("role"), turn_id.alias("id"), size.alias("tokens"))
-    conv_id = F.col("conv_id").cast("long")
-    steps = turns.select(conv_id, step.alias("step"))
-    if conv_ids is not None:
-        steps = steps.unionByName(conv_ids.select(conv_id), allowMissingColumns=True)
-    key = F.unhex(F.array_join(F.transform("steps.id", lambda one: F.hex(one)), ""))
-    return (
-        steps.groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("step")).alias("steps"))
-        .select("conv_id", key.alias("key"), "steps.tokens")
+def _below_tips(segments: DataFrame, tree_turns: int) -> DataFrame:
+    """For each ``tip`` from which segments go on, the totals of everything below it.
+
+    The segments on one stem form a small trie, whose totals are credited to one of its members.
+    Those below a stem are then what its members are credited with from there on. That takes one
+    running sum, however many segments deep the trie is.
+    """
+    later = segments.where(F.col("start") > 0)
+    keys = _different(later).withColumn("n_children", F.col("continues").cast("long"))
+    stems = materialize(
+        _node_parts(keys, tree_turns)
+        .where("is_stem")
+        .groupBy(F.col("node").alias("stem"))
+        .agg(F.min("conv_id").alias("first"), *[F.sum(name).alias(name) for name in _BELOW])
+    )
+    is_first = F.col("conv_id").eqNullSafe(F.col("first"))
+    credited = skew_join(later.select("conv_id", "start", "stem"), stems, "stem").withColumns(
+        {name: F.when(is_first, F.col(name)).otherwise(0) for name in _SUBTREE_TOTALS}
+    )
+    along = OrderedRows.of(credited, ["conv_id"], ["start"])
+    for name in _SUBTREE_TOTALS:
+        along = along.after(f"later_{name}", F.sum, F.col(name))
+    onwards = {name: F.col(name) + F.zeroifnull(f"later_{name}") for name in _SUBTREE_TOTALS}
+    return materialize(
+        along.rows.groupBy(F.col("stem").alias("tip")).agg(
+            F.max("n_children").alias("n_children"),
+            *[F.sum(total).alias(name) for name, total in onwards.items()],
+        )
     )
 
 
 def _merged(parts: DataFrame) -> DataFrame:
-    """Add up the parts of the nodes on the stretches' edges, and tell their children the result."""
+    """Add up the nodes on the edges of stretches and segments, and tell their children of it."""
+    smallest = [F.min(name).alias(name) for name in ("conv_id", "parent_conv_id")]
     shared = materialize(
         parts.where("on_edge")
         .groupBy("node", "parent", "depth", "tokens")
-        .agg(F.min("conv_id").alias("conv_id"), *[F.sum(name).alias(name) for name in _TOTALS])
+        .agg(*smallest, *[F.sum(name).alias(name) for name in _TOTALS])
     )
     whole = parts.where(~F.col("on_edge")).drop("on_edge")
     firsts = shared.select(F.col("node").alias("parent"), F.col("conv_id").alias("first"))
@@ -135,12 +164,15 @@ def _merged(parts: DataFrame) -> DataFrame:
 
 @dataclass(slots=True)
 class _Prefix:
-    """What one stretch of keys knows about a node. ``sizes`` are those of a member's turns."""
+    """What one stretch of keys knows about a node, ``level`` turns below the stem of its segment.
+
+    ``segment`` is the row of any key that has the node.
+    """
 
     parent: "_Prefix | None"
-    depth: int
-    digest: "hashlib._Hash"
-    sizes: list[int] | None = None
+    level: int
+    node: int
+    segment: dict | None = None
     conv_id: int | None = None
     n_convs: int = 0
     n_children: int = 0
@@ -151,32 +183,40 @@ class _Prefix:
 
     @property
     def tokens(self) -> int:
-        return self.sizes[self.depth - 1] if self.depth else 0
+        return self.segment["tokens"][self.level - 1] if self.level else 0
+
+    def end(self, segment: dict) -> None:
+        """Take in the key that ends here, with the totals of any segments that go on from it."""
+        self.segment, self.conv_id, self.n_convs = segment, segment["conv_id"], segment["n_convs"]
+        if segment["continues"]:
+            self.on_edge = True
+            for name in _BELOW:
+                setattr(self, name, segment.get(name, 0))
 
     def finish(self) -> None:
         """Once all children have been finished, complete the totals and hand them to the parent."""
         self.n_leaves += self.is_new and not self.n_children
         self.saved_tokens += (self.n_convs - self.is_new) * self.tokens
         if parent := self.parent:
-            parent.sizes = self.sizes
+            parent.segment = self.segment
             parent.conv_id = min({parent.conv_id, self.conv_id} - {None}, default=None)
             parent.n_convs += self.n_convs
             parent.n_children += self.is_new
             parent.n_leaves += self.n_leaves
             parent.saved_tokens += self.saved_tokens
-            parent.on_edge |= self.on_edge
 
     def row(self) -> tuple:
         parent = self.parent
         return (
-            self.digest.digest()[:ID_BYTES],
-            parent and parent.digest.digest()[:ID_BYTES],
-            self.depth,
+            self.node.to_bytes(ID_BYTES),
+            parent and parent.node.to_bytes(ID_BYTES),
+            self.segment["start"] + self.level,
             self.tokens,
             self.conv_id,
             parent and parent.conv_id,
             *(getattr(self, name) for name in _TOTALS),
             self.on_edge,
+            parent is None,
         )
 
 
@@ -193,22 +233,23 @@ def _prefixes(stretch: list[dict]) -> list[_Prefix]:
     for number, row in enumerate(stretch):
         tree.insert(row["key"], number)
 
-    prefixes = [_Prefix(None, 0, hashlib.sha256())]
-    for shorter, turn_id, number in tree.aligned_prefixes(ID_BYTES):
-        if turn_id:
-            parent = prefixes[shorter]
-            prefixes.append(_Prefix(parent, parent.depth + 1, parent.digest.copy()))
-            prefixes[-1].digest.update(turn_id)
+    # The tree's own root lies above the stems, and is no node of the trie.
+    prefixes = []
+    for shorter, last_id, number in islice(tree.aligned_prefixes(ID_BYTES), 1, None):
+        if parent := prefixes[shorter - 1] if shorter else None:
+            prefix = _Prefix(parent, parent.level + 1, parent.node ^ int.from_bytes(last_id))
+        else:
+            prefix = _Prefix(None, 0, int.from_bytes(last_id))
         if number is not None:
-            ending, row = prefixes[-1], stretch[number]
-            ending.conv_id, ending.n_convs = row["conv_id"], row["n_convs"]
-            ending.sizes = row["tokens"]
-
-    prefixes[-1].on_edge = True
-    first, previous = stretch[0]["key"], stretch[0]["previous"]
-    if previous is not None:
-        # The first key's nodes come first, so these are the ones that it shares.
-        known = prefixes[: common_prefix(first, previous) // ID_BYTES + 1]
+            prefix.end(stretch[number])
+        prefixes.append(prefix)
+
+    last = prefixes[-1]
+    while last:
+        last.on_edge, last = True, last.parent
+    first, previous = stretch[0]["key"], stretch[0]["previous"] or b""
+    # The first key's nodes come first, so these are the ones that it shares.
+    if known := prefixes[: common_prefix(first, previous) // ID_BYTES]:
         for prefix in known:
             prefix.is_new, prefix.on_edge = False, True
         # The stretch before took its last key for a leaf.

@@ -82,6 +82,23 @@ def test_the_trie_is_the_same_wherever_its_keys_are_cut(frame, tree_turns):
     assert_rows(depths, [(i, len(turns)) for i, turns in conversations.items()])
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("segment_turns, tree_turns", [(1, 10**6), (3, 20)])
+def test_the_trie_is_the_same_wherever_conversations_are_cut(frame, segment_turns, tree_turns):
+    chance, turns = random.Random(1), [("user", "a"), ("user", "bé"), ("assistant", "")]
+    conversations = {1000: []}
+    for conv_id in [None, *chance.sample(range(300), 300)]:
+        opening = chance.choice(list(conversations.values()))[: chance.randint(3, 30)]
+        conversations[conv_id] = opening + chance.choices(turns, k=chance.choice([0, 1, 3, 7]))
+    conversations[None] = [*max(conversations.values(), key=len), *turns * 3]
+    rows = frame(rows_of(conversations), SCHEMA)
+    listed = frame([(conv_id,) for conv_id in conversations], "conv_id long")
+    trie = PrefixTrie.build(rows, listed, tree_turns=tree_turns, segment_turns=segment_turns)
+    assert_rows(trie.nodes.select(COUNTS), [node[:-1] for node in plain_nodes(conversations)])
+    depths = trie.endings.join(trie.nodes.select("node", "depth"), "node").drop("node")
+    assert_rows(depths, [(i, len(turns)) for i, turns in conversations.items()])
+
+
 def test_odd_turns_turnless_conversations_and_many_copies(frame):
     long_turn = ("user", prose(1, 60_000))
     conversations = {
