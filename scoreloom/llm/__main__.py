@@ -19,6 +19,7 @@ JOBS = {
     "stored_tokens": jobs.stored_tokens,
     "chat_sequences": jobs.chat_sequences,
     "collapsed_runs": jobs.collapsed_runs,
+    "documents_without_loops": jobs.documents_without_loops,
     "conversation_prefixes": jobs.conversation_prefixes,
     "shard_places": jobs.shard_places,
 }

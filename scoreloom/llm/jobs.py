@@ -20,7 +20,7 @@ from scoreloom.llm.bpe import BytePairCodec
 from scoreloom.llm.chat import ChatTemplate, parse_turns
 from scoreloom.llm.decontamination import find_contamination
 from scoreloom.llm.line_dedup import LineDeduplicator
-from scoreloom.llm.periodic_runs import collapse_runs
+from scoreloom.llm.periodic_runs import collapse_runs, cut_loops
 from scoreloom.llm.prefix_trie import PrefixTrie
 from scoreloom.llm.quality_classifier import QualityClassifier
 from scoreloom.llm.quality_rules import QualityRules
@@ -194,6 +194,12 @@ def collapsed_runs(spark: SparkSession, folder: str) -> DataFrame:
     return collapse_runs(read(spark, folder, "documents"))
 
 
+def documents_without_loops(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents with their loops cut out and their layout kept, ``n_chars`` recounted."""
+    docs = cut_loops(read(spark, folder, "documents"))
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def run_digests(docs: DataFrame) -> DataFrame:
     """Each document's number of runs and its longest one, with digests of all and of what stays.
 

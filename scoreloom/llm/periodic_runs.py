@@ -4,12 +4,15 @@ A *run* is a stretch of words that repeats with some period, and that no neighbo
 Each text is searched where it is read, so nothing is shuffled.
 """
 
+import re
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scoreloom.llm.minimizers import periodic_runs
 from scoreloom.llm.pieces import bounds_of, list_array, word_lists
@@ -20,6 +23,7 @@ MIN_REPEATS = 4
 
 _RUN = pa.struct({"start": pa.int64(), "length": pa.int64(), "period": pa.int64()})
 _COLLAPSED = pa.struct({"n_words": pa.int64(), "runs": pa.list_(_RUN), "text": pa.string()})
+_SPACED_WORD = re.compile(rb"\s*+\S+|\s+")
 
 
 def collapse_runs(
@@ -36,13 +40,27 @@ def collapse_runs(
     A null or empty text has no words and no runs, and comes out empty. Repeated rows are repeated,
     a null id is carried along, and other columns are ignored.
     """
-    if min_repeats < 3:
-        raise ValueError("Minimizers find a run only if it has three periods or more.")
+    _check_repeats(min_repeats)
     collapse = partial(collapse_texts, min_words=min_words, min_repeats=min_repeats)
     collapsed = text_function(docs.sparkSession, collapse, _COLLAPSED)("text")
     return docs.select("doc_id", collapsed.alias("collapsed")).select("doc_id", "collapsed.*")
 
 
+def cut_loops(
+    docs: DataFrame, min_words: int = MIN_WORDS, min_repeats: int = MIN_REPEATS
+) -> DataFrame:
+    """The rows with all their columns, and each ``text`` without the repeats of its runs.
+
+    The same words go as in :func:`collapse_runs`, each with the white space before it. All other
+    bytes stay, so paragraphs and indentation survive, and a text without a run is unchanged, be it
+    null or empty. Repeated rows are repeated.
+    """
+    _check_repeats(min_repeats)
+    shorten = partial(_shortened_texts, min_words=min_words, min_repeats=min_repeats)
+    shortened = text_function(docs.sparkSession, shorten, pa.string())("text")
+    return docs.withColumn("text", F.coalesce(shortened, "text"))
+
+
 def collapse_texts(texts: pa.Array, min_words: int, min_repeats: int) -> pa.Array:
     """What :func:`collapse_runs` gives for the texts in one slice of a task."""
     lists = word_lists(texts)
@@ -66,3 +84,22 @@ def collapse_texts(texts: pa.Array, min_words: int, min_repeats: int) -> pa.Arra
         pc.binary_join(list_array(words.take(kept), np.searchsorted(kept, word_bounds)), " "),
     ]
     return pa.StructArray.from_arrays(fields, type=_COLLAPSED).take(np.argsort(longest_first))
+
+
+def _check_repeats(min_repeats: int) -> None:
+    if min_repeats < 3:
+        raise ValueError("Minimizers find a run only if it has three periods or more.")
+
+
+def _shortened_texts(texts: pa.Array, min_words: int, min_repeats: int) -> pa.Array:
+    """Each text without its repeats; null if it has none."""
+
+    def shortened(text: pa.StringScalar, runs: list[dict]) -> bytes:
+        words = _SPACED_WORD.findall(text.as_py().encode())
+        stays = np.ones(len(words), bool)
+        for run in runs:
+            stays[run["start"] + run["period"] : run["start"] + run["length"]] = False
+        return b"".join(compress(words, stays))
+
+    found = zip(texts, collapse_texts(texts, min_words, min_repeats).field("runs").to_pylist())
+    return pa.array([shortened(text, runs) if runs else None for text, runs in found], pa.string())

@@ -14,9 +14,9 @@ from hypothesis import strategies as st
 
 from scoreloom.llm import jobs
 from scoreloom.llm.minimizers import minimizers
-from scoreloom.llm.periodic_runs import collapse_runs, collapse_texts
+from scoreloom.llm.periodic_runs import collapse_runs, collapse_texts, cut_loops
 from tests.comparing import assert_rows
-from tests.llm.corpora import ODD_DOCUMENTS, prose
+from tests.llm.corpora import CLASHING, ODD_DOCUMENTS, prose
 
 
 def words_of(text):
@@ -118,3 +118,19 @@ def test_the_job_collapses_a_corpus(spark, corpus_dir, corpus):
     expected = [(doc_id, *plain_collapse(text)) for doc_id, text in corpus]
     assert any(runs for _, _, runs, _ in expected)
     assert_rows(jobs.collapsed_runs(spark, corpus_dir), expected)
+
+
+def test_cutting_loops_keeps_the_layout_and_every_clean_row(frame, no_docs):
+    clean = [row for row in ODD_DOCUMENTS if not collapsed([row[1] or ""])[0][1]]
+    looping = " Title\n\n" + "\tBuy  é\xa0now\r\n" * 5 + "\nThe end \n"
+    cut = " Title\n\n\tBuy  é\xa0now\r\n\nThe end \n"
+    expected = [(*row, *CLASHING) for row in [*clean, (20, cut), (20, cut), (None, "a")]]
+    rows = [*clean, (20, looping), (20, looping), (None, "a" + " a" * 200_000)]
+    assert_rows(cut_loops(frame(rows)), expected)
+    assert cut_loops(no_docs).isEmpty()
+
+
+def test_a_corpus_loses_the_same_words_with_its_layout_kept(spark, corpus_dir, corpus):
+    cut = dict(jobs.documents_without_loops(spark, corpus_dir)["doc_id", "text"].collect())
+    for (doc_id, text), (_, runs, kept) in zip(corpus, collapsed([text for _, text in corpus])):
+        assert words_of(cut[doc_id]) == words_of(kept) and (runs or cut[doc_id] == text)
