@@ -112,9 +112,8 @@ class ShardedCorpus:
 
         Only the parts that the manifest allows are listed and opened. Null is in no range.
         """
-        schema, folder = self._schema(), f"{literal(self._path)}/parts"
         if not ranges:
-            return self._reader(schema).parquet(folder)
+            return self._reader(self._schema()).parquet(f"{literal(self._path)}/parts")
         overlaps, within = zip(
             *[
                 (
@@ -124,11 +123,26 @@ class ShardedCorpus:
                 for name, (low, high) in ranges.items()
             ]
         )
-        parts = self.manifest().where(reduce(and_, overlaps)).select("shard", "part").collect()
-        if not parts:
+        overlapping = self.manifest().where(reduce(and_, overlaps))
+        return self._read_parts(overlapping).where(reduce(and_, within))
+
+    def resume(self, shard: int, first_slot: int = 0) -> DataFrame:
+        """A shard's rows from one slot on, for a reader that was stopped there; none past its end.
+
+        The parts that lie wholly before that slot are not opened.
+        """
+        so_far = Window.partitionBy("shard").orderBy("part")
+        parts = self.manifest().where(F.col("shard") == shard)
+        ends = parts.withColumn("end_slot", F.sum("rows").over(so_far))
+        unfinished = self._read_parts(ends.where(F.col("end_slot") > first_slot))
+        return unfinished.where(F.col("slot") >= first_slot)
+
+    def _read_parts(self, listed: DataFrame) -> DataFrame:
+        schema, folder = self._schema(), f"{literal(self._path)}/parts"
+        if not (parts := listed.select("shard", "part").collect()):
             return empty_table(self._spark, schema.toDDL())
         paths = [f"{folder}/shard={shard}/part={part}" for shard, part in parts]
-        return self._reader(schema).parquet(*paths).where(reduce(and_, within))
+        return self._reader(schema).parquet(*paths)
 
     def _schema(self) -> StructType:
         if not (entry := self._journal.latest()):
