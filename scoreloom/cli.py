@@ -1,4 +1,4 @@
-"""The command line: ``python -m scoreloom {list,publish,value,run,refresh,backfill,follow}``."""
+"""The command line: ``python -m scoreloom COMMAND``."""
 
 import argparse
 import inspect
@@ -90,6 +90,11 @@ def _backfill(args: argparse.Namespace) -> None:
     restated.groupBy("tag", "change").count().orderBy("tag", "change").show(100)
 
 
+def _relist(args: argparse.Namespace) -> None:
+    responses = League.from_tables(_session(), args.arrived).table("feed_responses")
+    _warehouse(args).apply_lists(responses).orderBy("tag").show(100)
+
+
 def _warehouse(args: argparse.Namespace) -> Warehouse:
     spark = _session()
     warehouse = Warehouse(spark, args.store, League.from_tables(spark, args.data))
@@ -156,7 +161,10 @@ def _parser() -> argparse.ArgumentParser:
     backfill = commands.add_parser("backfill", help="carry calendar corrections into stored facts")
     backfill.set_defaults(command=_backfill)
     backfill.add_argument("--arrived", required=True, help="folder of new sheet_uploads")
-    for command in (refresh, backfill):
+    relist = commands.add_parser("relist", help="carry changed lists into the stored facts")
+    relist.set_defaults(command=_relist)
+    relist.add_argument("--arrived", required=True, help="folder of new feed_responses")
+    for command in (refresh, backfill, relist):
         command.add_argument("--data", required=True, help="folder of the season's Parquet tables")
         command.add_argument("--store", required=True, help="folder for the facts and downloads")
 

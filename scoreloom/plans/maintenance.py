@@ -83,6 +83,17 @@ def refresh_facts_from_responses(
     return warehouse.facts.read()
 
 
+def refresh_facts_from_lists(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the facts, then carry in the transfers, new names and new listings in the responses."""
+    league = League.from_tables(spark, data_dir)
+    warehouse = Warehouse(spark, output or fresh_folder(spark, "warehouse"), league)
+    warehouse.start()
+    warehouse.apply_lists(league.table("feed_responses"))
+    return warehouse.facts.read()
+
+
 def replay_season_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

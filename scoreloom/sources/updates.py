@@ -9,6 +9,9 @@ from scoreloom.sources import responses
 from scoreloom.sources.schemas import DELIVERY_ORDER, DOCUMENT_FEEDS, TABLES
 from scoreloom.sources.workspace import materialize
 
+# Of two records with one id, the greater in this order is the newer.
+RECORD_ORDER = [*DELIVERY_ORDER, "pos"]
+
 # The field that identifies a record of each list feed, as its table names it.
 _RECORD_IDS = {
     "season_stats": "player_id",
@@ -28,16 +31,28 @@ def updated_table(stored: DataFrame, raw_responses: DataFrame, feed: str) -> Dat
     return apply(stored, raw_responses, feed).select(stored.columns)
 
 
-def _with_records(stored: DataFrame, raw_responses: DataFrame, feed: str) -> DataFrame:
-    order = [*DELIVERY_ORDER, "pos"]
-    parsed = responses.list_records(raw_responses, feed)
+def newest_records(raw_responses: DataFrame, feed: str) -> DataFrame:
+    """The last record of a list feed for each ``record_id``, with its table's columns, stored."""
+    parsed, order = responses.list_records(raw_responses, feed), RECORD_ORDER
     # The cast gives the provider's fields the table's names, position by position.
     record = F.struct(*parsed.drop(*order).columns).cast(f"struct<{TABLES[feed]}>").alias("record")
-    record_id = F.col(_RECORD_IDS[feed]).alias("record_id")
-    identified = parsed.select(*order, record).select(*order, "record.*").select("*", record_id)
-    newest = materialize(latest(identified.dropna(subset="record_id"), ["record_id"], order))
-    kept = stored.select("*", record_id).join(newest, "record_id", "left_anti")
-    return kept.unionByName(newest.drop(*order))
+    records = parsed.select(*order, record).select(*order, "record.*")
+    identified = _identified(records, feed).dropna(subset="record_id")
+    return materialize(latest(identified, ["record_id"], order))
+
+
+def overridden(stored: DataFrame, newest: DataFrame, feed: str) -> DataFrame:
+    """A list feed's table with each of the :func:`newest_records` in place of its id's rows."""
+    kept = _identified(stored, feed).join(newest, "record_id", "left_anti")
+    return kept.select(stored.columns).union(newest.select(stored.columns))
+
+
+def _identified(records: DataFrame, feed: str) -> DataFrame:
+    return records.withColumn("record_id", F.col(_RECORD_IDS[feed]))
+
+
+def _with_records(stored: DataFrame, raw_responses: DataFrame, feed: str) -> DataFrame:
+    return overridden(stored, newest_records(raw_responses, feed), feed)
 
 
 def _with_documents(stored: DataFrame, raw_responses: DataFrame, feed: str) -> DataFrame:

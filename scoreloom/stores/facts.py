@@ -31,7 +31,7 @@ class FactStore:
     its matches, and only their buckets of their weeks are rewritten.
 
     Corrections are kept beside the facts and override the league's calendar from then on. Any other
-    change to the calendar, or a new player list, needs a rebuild.
+    change to the calendar needs a rebuild.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -57,9 +57,13 @@ class FactStore:
         details, maps = (
             arrived.table(name).select(MATCH_COLUMNS[name]) for name in schemas.DOCUMENT_FEEDS
         )
-        touched = IdSet.of(details.union(maps).toDF("match_id"))
+        return self.refresh_matches(league, details.union(maps).toDF("match_id"))
+
+    def refresh_matches(self, league: League, matches: DataFrame) -> DataFrame:
+        """Rescore each ``match_id`` as :meth:`refresh` does. One that no longer counts goes."""
+        touched = IdSet.of(matches)
         league = _narrowed(self._corrected(league), touched)
-        partitions = self._table.partitions_of(league.fixtures)
+        partitions = self._table.partitions_of(league.calendar_weeks)
         before = touched.select(self._table.read(partitions), "match_id")
         self._rescore(league, touched, partitions)
         after = touched.select(self._table.read(partitions), "match_id")

@@ -8,32 +8,39 @@ from scoreloom.sources.schemas import DOCUMENT_FEEDS
 from scoreloom.sources.workspace import materialize
 from scoreloom.stores.downloads import DownloadArchive
 from scoreloom.stores.facts import FactStore, restated_scores
+from scoreloom.stores.lists import AppearanceIndex, ListArchive, affected_matches, list_batch
 
 
 class Warehouse:
     """An archive of downloads and a fact table in one folder.
 
     The league's own downloads are read only at the start. After that it gives the calendar, the
-    matches, the players and the teams, and a batch opens only its own matches' part of the archive.
+    matches, the players and the teams, as amended by the batches so far. A batch opens only its own
+    matches' part of the archive.
     """
 
     def __init__(self, spark: SparkSession, folder: str, league: League):
         self.facts = FactStore(spark, f"{folder}/facts")
         self._archive = DownloadArchive(spark, f"{folder}/downloads")
+        self._lists = ListArchive(spark, f"{folder}/lists")
+        self._appearances = AppearanceIndex(spark, f"{folder}/appearances")
         self._league = league
 
     def start(self) -> None:
         """Replace both with what the league has downloaded so far."""
+        if self._appearances.exists():
+            self._appearances.add(self._league)
         self._archive.start(self._league)
-        self.facts.rebuild(self._archive.behind(self._league))
+        self.facts.rebuild(self._archived())
 
     def apply(self, arrived: League) -> DataFrame:
         """Take in a batch of downloads, and return what :meth:`FactStore.refresh` does.
 
         A batch that was cut short, or was applied already, can simply be applied again.
         """
-        partitions = self._archive.add(arrived)
-        return self.facts.refresh(self._archive.behind(self._league, partitions), arrived)
+        if self._appearances.exists():
+            self._appearances.add(arrived)
+        return self.facts.refresh(self._archived(self._archive.add(arrived)), arrived)
 
     def apply_responses(self, raw: DataFrame) -> DataFrame:
         """Take in the accepted match and map documents among raw responses."""
@@ -47,7 +54,27 @@ class Warehouse:
         The result compares two versions of the facts, so read it before the next update.
         """
         lines = materialize(sheets.calendar_lines(uploads).where("valid"))
-        league = self._archive.behind(self._league, self._archive.partitions_of(lines))
+        league = self._archived(self._archive.partitions_of(lines))
         before = self.facts.read()
         self.facts.correct_calendar(league, lines)
         return restated_scores(before, self.facts.read())
+
+    def apply_lists(self, raw: DataFrame) -> DataFrame:
+        """Take in the match, player and team lists among raw responses, as :meth:`apply` does.
+
+        A transfer, a new name or a newly listed player or match rescores only the matches that it
+        affects. The first such batch reads the archive once, to index who played in which match.
+        """
+        if not self._appearances.exists():
+            self._appearances.start(self._archived())
+        batch = list_batch(raw)
+        before, after = self._lists.over(self._league), self._lists.over(self._league, batch)
+        matches = affected_matches(before, after, self._appearances)
+        league = self._archive.behind(after, self._archive.partitions_of(matches))
+        summary = self.facts.refresh_matches(league, matches)
+        # Kept last, so that a batch which was cut short still looks new when it is applied again.
+        self._lists.add(batch)
+        return summary
+
+    def _archived(self, partitions: list[str] | None = None) -> League:
+        return self._archive.behind(self._lists.over(self._league), partitions)
