@@ -79,7 +79,7 @@ def marked_tokenizer(template):
     return marked
 
 
-prose_like = st.lists(st.sampled_from([*"  \n\t\xa0.<|>1é中", "'s", "the", TURN_END])).map("".join)
+prose_like = st.lists(st.sampled_from([*"  \n\t\xa0.<|>1é中", "'s", "to", TURN_END])).map("".join)
 
 
 @settings(max_examples=300, deadline=None, database=None)
