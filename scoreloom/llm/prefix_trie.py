@@ -88,7 +88,9 @@ class PrefixTrie:
         ship_library(turns.sparkSession)
         tokens = F.octet_length("text") if tokens is None else tokens
         segments = stored_segments(turns, conv_ids, tokens, segment_turns)
-        keys = _different(segments).join(_below_tips(segments, tree_turns), "tip", "left")
+        keys = _different(segments)
+        if not segments.where("continues").isEmpty():
+            keys = keys.join(_below_tips(segments, tree_turns), "tip", "left")
         # A later segment's stem is the last node of the segment before, where it is counted.
         is_counted = ~F.col("is_stem") | (F.col("depth") == 0)
         parts = materialize(_node_parts(keys, tree_turns).where(is_counted).drop("is_stem"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.ordering import OrderedRows
-from scoreloom.sources.workspace import materialize
+from scoreloom.sources.workspace import materialize, materialize_measured
 
 ID_BYTES = 16
 
@@ -36,7 +36,7 @@ def stored_segments(
     starts = F.when(opens, F.array(start, start - segment_turns)).otherwise(F.array(start))
     step = F.when(is_own & high.isNotNull(), F.struct("at", *_HALVES, "tokens"))
     ids = F.array_join(F.transform("steps", lambda turn: _hex(turn.high, turn.low)), "")
-    segments = materialize(
+    segments, found = materialize_measured(
         numbered.select("*", F.posexplode(starts).alias("place", "start"))
         .groupBy("conv_id", "start")
         .agg(
@@ -45,9 +45,12 @@ def stored_segments(
             *[F.zeroifnull(F.bit_xor(step[half])).alias(half) for half in _HALVES],
         )
         .withColumns({"ids": F.unhex(ids), "tokens": F.col("steps.tokens")})
-        .drop("steps")
+        .drop("steps"),
+        continuing=F.count_if("continues"),
     )
-    return materialize(_with_stems(segments))
+    if found["continuing"]:
+        return materialize(_keyed(_with_earlier(segments)))
+    return _keyed(segments.withColumns({f"earlier_{half}": F.lit(0) for half in _HALVES}))
 
 
 def _numbered(turns: DataFrame, tokens: Column) -> DataFrame:
@@ -77,20 +80,21 @@ def _numbered(turns: DataFrame, tokens: Column) -> DataFrame:
     )
 
 
-def _with_stems(segments: DataFrame) -> DataFrame:
+def _with_earlier(segments: DataFrame) -> DataFrame:
+    """Add the halves of the id of all turns before each segment; null if there are none."""
     has_company = F.col("continues") | (F.col("start") > 0)
     chained = OrderedRows.of(segments.where(has_company), ["conv_id"], ["start"])
     for half in _HALVES:
         chained = chained.before(f"earlier_{half}", F.bit_xor, F.col(half))
-    earlier = {half: F.zeroifnull(f"earlier_{half}") for half in _HALVES}
+    return segments.where(~has_company).unionByName(chained.rows, allowMissingColumns=True)
+
+
+def _keyed(segments: DataFrame) -> DataFrame:
+    earlier = {half: F.zeroifnull(f"earlier_{half}").cast("long") for half in _HALVES}
     stem = F.unhex(_hex(*earlier.values()))
     tip = F.unhex(_hex(*[earlier[half].bitwiseXOR(F.col(half)) for half in _HALVES]))
-    return (
-        segments.where(~has_company)
-        .unionByName(chained.rows, allowMissingColumns=True)
-        .withColumns({"stem": stem, "key": F.concat(stem, "ids"), "tip": tip})
-        .select("conv_id", "start", "stem", "key", "tokens", "tip", "continues")
-    )
+    keyed = segments.withColumns({"stem": stem, "key": F.concat(stem, "ids"), "tip": tip})
+    return keyed.select("conv_id", "start", "stem", "key", "tokens", "tip", "continues")
 
 
 def _hex(high: Column, low: Column) -> Column:
