@@ -12,6 +12,10 @@ from dataclasses import dataclass
 
 # The more styles a node has, the less its descendants say about its importance.
 _ATTENUATION = 0.9
+# A node varies if its different texts come to this many times what one page has there.
+_MIN_VARIANTS = 1.25
+# A node with more text than this is not just a headline and its subtitle.
+_HEADLINE_CHARS = 300
 
 
 @dataclass(slots=True)
@@ -33,9 +37,20 @@ class StyleNode:
     family: int | None = None
     has_headline: bool = False
     is_label: bool = False
+    is_listing: bool = False
     is_furniture: bool = False
     in_article: bool = False
 
+    @property
+    def varies(self) -> bool:
+        """Whether the site's pages are seen to differ here. On a lone page nothing is."""
+        return self.content * self.pages >= _MIN_VARIANTS
+
+    @property
+    def recurs_by_nature(self) -> bool:
+        """Whether it is a label, or a listing that is neither fixed nor a menu."""
+        return self.is_label or self.is_listing and self.varies and 2 * self.link_chars < self.chars
+
     def weight(self, furniture_weight: float) -> float:
         """Lower for furniture, and outside an article the more of its text is links."""
         share = float(self.is_furniture)
@@ -56,15 +71,19 @@ def staying_nodes(
     contents = [max(node.content, min(node.own_chars / (node.chars or 1), 1.0)) for node in nodes]
     trunk = _trunk(nodes, contents, weights)
     # Where all pages tell one story, even the trunk is on all of them. So it sets the scale.
-    own = [min(one / (contents[trunk] or 1), 1.0) * other for one, other in zip(contents, weights)]
+    contents = [min(content / (contents[trunk] or 1), 1.0) for content in contents]
+    weights = _with_headline_restored(nodes, contents, weights, min_importance)
+    own = [content * weight for content, weight in zip(contents, weights)]
     information = [node.chars * importance for node, importance in zip(nodes, own)]
     in_branch = _branch_sums(nodes, information)
     chars = _branch_sums(nodes, [node.chars for node in nodes])
 
     anchors = [node.has_headline and each >= min_importance for node, each in zip(nodes, own)]
     main = _main_branch(nodes, trunk, anchors)
-    above_trunk = _branch_sums(nodes, [place == trunk for place in range(len(nodes))])
-    in_main, in_trunk = _descendants(nodes, main), _descendants(nodes, trunk)
+    on_spine = _branch_sums(nodes, [each or place == trunk for place, each in enumerate(anchors)])
+    in_main, in_story = _descendants(nodes, main), _descendants(nodes, main or trunk)
+    # The cells beside one that holds the article are the page's columns.
+    columns = {(node.parent, node.family) for node, held in zip(nodes, on_spine) if held}
 
     def is_important(place: int, below: float, amount: float) -> bool:
         node = nodes[place]
@@ -74,20 +93,20 @@ def staying_nodes(
             importance *= min(math.sqrt(amount / (in_branch[main] or 1)), 1.0)
         return importance >= min_importance
 
-    # Within the article, neither a label nor what only a few of its pages have is template. They
-    # stand or fall with what is around them.
+    # Within the article, neither what recurs by nature nor what only a few of its pages have is
+    # template. They stand or fall with what is around them.
     follows = [
-        (node.is_label or 2 * node.pages < nodes[trunk].pages)
-        and (node.in_article or within and trunk > 0)
+        (node.recurs_by_nature or 2 * node.pages < nodes[trunk].pages)
+        and (node.in_article or within and trunk > 0 and (node.parent, node.family) not in columns)
         and weight >= min_importance
-        for node, within, weight in zip(nodes, in_trunk, weights)
+        for node, within, weight in zip(nodes, in_story, weights)
     ]
     judged = _branch_sums(nodes, [node.chars * (not led) for node, led in zip(nodes, follows)])
     standing: list[bool] = []
     for place, node in enumerate(nodes):
         amount = in_branch[place]
         holds = not judged[place] or is_important(place, amount / chars[place], amount)
-        standing.append(bool(above_trunk[place]) or standing[node.parent] and holds)
+        standing.append(bool(on_spine[place]) or standing[node.parent] and holds)
     return [
         stands and (follows[place] or is_important(place, own[place], information[place]))
         for place, stands in enumerate(standing)
@@ -103,6 +122,19 @@ def _trunk(nodes: list[StyleNode], contents: list[float], weights: list[float])
     return claims.index(max(claims))
 
 
+def _with_headline_restored(
+    nodes: list[StyleNode], contents: list[float], weights: list[float], min_importance: float
+) -> list[float]:
+    """If the weights leave a page no headline, one that varies is believed wherever it stands."""
+    importances = (content * weight for content, weight in zip(contents, weights))
+    if any(node.has_headline and each >= min_importance for node, each in zip(nodes, importances)):
+        return weights
+    return [
+        1.0 if node.has_headline and node.varies and node.chars <= _HEADLINE_CHARS else weight
+        for node, weight in zip(nodes, weights)
+    ]
+
+
 def _main_branch(nodes: list[StyleNode], trunk: int, headlines: list[bool]) -> int:
     """The top of the main branch, which takes in its family; the root if there is no headline."""
     if not any(headlines):

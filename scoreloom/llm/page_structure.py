@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -32,6 +33,10 @@ _CLOSES = {
 }
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_LABELS = _HEADINGS | {"caption", "td", "th"}
+_ENTRIES = frozenset("dd dt li pre".split())
+# Elements that are never a mere wrapper around the article.
+_LANDMARKS = frozenset("aside dialog footer header menu nav".split())
 
 # Words in tags, roles, classes and ids by which markup says that an element is not the article.
 # The first kind hardly means anything else. The second may as well be what a section is about.
@@ -61,7 +66,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names that describe a state or a topic, such as has-sidebar, not the element's purpose.
-_MODIFIER = re.compile(r"(?<!\S)(?:has|is|no|with|category|tag)-\S*")
+_MODIFIER = re.compile(
+    r"(?<!\S)(?:(?:has|is|no|with|category|tag)-\S*|\S*-(?:enabled|disabled|free)(?!\S))"
+)
 _SENTENCE_WORDS = 8
 _OVERLONG_REFERENCE = re.compile(r"&#(\d{9,})")
 
@@ -80,12 +87,25 @@ class Element:
     # The kinds of its children in order, and the blocks of text that are in no child element.
     style: list[str] = field(default_factory=list)
     blocks: list[str] = field(default_factory=list)
+    block_tags: set[str] = field(default_factory=set)
     link_chars: int = 0
 
     @property
     def is_label(self) -> bool:
-        """Whether it is a heading or a table cell, whose few words recur in unrelated articles."""
-        return self.tag in _HEADINGS or self.tag in ("td", "th")
+        """Whether it is a cell or heads other text. Such few words recur in unrelated articles."""
+        heads_children = len(self.style) > len(self.blocks) > 0 and self.block_tags <= _LABELS
+        return self.tag in _LABELS or heads_children
+
+    @property
+    def is_listing(self) -> bool:
+        """Whether it is a list or code, whose entries recur in other selections elsewhere."""
+        return bool(self.block_tags & _ENTRIES) and self.block_tags <= _ENTRIES | _LABELS
+
+    @property
+    def may_be_wrapper(self) -> bool:
+        """Whether its tag and names leave room for it to be something besides furniture."""
+        words = set(self.kind.split()) - {self.tag}
+        return self.tag not in _LANDMARKS and not _says_only(words, _FURNITURE | _LANDMARKS)
 
 
 class Page:
@@ -105,10 +125,14 @@ class Page:
         self._pending: list[str] = []
         self._in_link = False
         self._headlines: list[str] = []
+        self._heading_blocks: set[int] = set()
         self._marks = marks
         self._read(html.removeprefix("\ufeff"))
+        content = self._marked_content()
+        self._promote_headings()
         if marks:
-            self._spread_furniture()
+            self._unmark_wrappers()
+            self._spread_furniture(content)
 
     @property
     def story(self) -> int:
@@ -117,7 +141,7 @@ class Page:
         They may differ in furniture and in short blocks, such as a date or a counter.
         """
         texts = [text for number, text in self.blocks if not self.elements[number].is_furniture]
-        sentences = [text for text in texts if text.count(" ") >= _SENTENCE_WORDS - 1]
+        sentences = list(filter(_is_sentence, texts))
         layout = [(each.path, each.is_furniture) for each in self.elements]
         return stable_hash("\n".join([repr(layout), *self._headlines, *(sentences or texts)]))
 
@@ -132,13 +156,49 @@ class Page:
                     self.elements[self._open[-1][1]].link_chars += len(self._pending[-1].strip())
         self._finish_block()
 
-    def _spread_furniture(self) -> None:
+    def _sentences(self) -> Iterator[tuple[int, int, str]]:
+        """The place among the blocks, the element and the text of each block of running prose."""
+        for place, (number, text) in enumerate(self.blocks):
+            if place not in self._heading_blocks and _is_sentence(text):
+                yield place, number, text
+
+    def _promote_headings(self) -> None:
+        """If no ``h1`` is as free of furniture as the prose, the headings before that stand in."""
+        marks = [0]
+        for element in self.elements[1:]:
+            marks.append(marks[element.parent] + element.is_furniture)
+        openings = ((marks[number], place) for place, number, _ in self._sentences())
+        fewest, first = min(openings, default=(0, 0))
+        if any(each.has_headline and mark <= fewest for each, mark in zip(self.elements, marks)):
+            return
+        for place, (number, _) in enumerate(self.blocks[:first]):
+            if place in self._heading_blocks and marks[number] <= fewest:
+                self.elements[number].has_headline = True
+
+    def _unmark_wrappers(self) -> None:
+        """Believe no doubtful name on what holds the headline and most of the prose."""
+        doubted = {
+            number
+            for number in self._headlined()
+            if self.elements[number].is_furniture and self.elements[number].may_be_wrapper
+        }
+        if not doubted:
+            return
+        prose = [0] * len(self.elements)
+        for _, number, text in self._sentences():
+            prose[number] += len(text)
+        for number in range(len(self.elements) - 1, 0, -1):
+            if number in doubted or not self.elements[number].is_furniture:
+                prose[self.elements[number].parent] += prose[number]
+        for number in doubted:
+            self.elements[number].is_furniture = 2 * prose[number] <= prose[0]
+
+    def _spread_furniture(self, content: int) -> None:
         """Mark what lies in furniture, and what lies beside the main content if that is marked.
 
         A wrapper of the main content is no furniture, although it may be a form or name a sidebar.
         """
-        content, wrappers = self._marked_content(), set()
-        number = content
+        number, wrappers = content, set()
         while number > 0:
             wrappers.add(number := self.elements[number].parent)
         for number, element in enumerate(self.elements[1:], 1):
@@ -146,14 +206,18 @@ class Page:
             holds_content = number == content or number in wrappers
             element.is_furniture = (element.is_furniture or inherited) and not holds_content
 
-    def _marked_content(self) -> int:
-        """The one article with a headline, or else the one main element, or else the whole page."""
+    def _headlined(self) -> set[int]:
+        """The elements that have a headline in them, at any depth."""
         headlined = {number for number, each in enumerate(self.elements) if each.has_headline}
         for number in range(len(self.elements) - 1, 0, -1):
             if number in headlined:
                 headlined.add(self.elements[number].parent)
-        for tag, candidates in [("article", headlined), ("main", range(len(self.elements)))]:
-            found = [number for number in candidates if self.elements[number].tag == tag]
+        return headlined
+
+    def _marked_content(self) -> int:
+        """The one article with a headline, or else the one main element, or else the whole page."""
+        for tag, numbers in [("article", self._headlined()), ("main", range(len(self.elements)))]:
+            found = [number for number in numbers if self.elements[number].tag == tag]
             if len(found) == 1:
                 return found[0]
         return 0
@@ -210,12 +274,15 @@ class Page:
     def _finish_block(self) -> None:
         if self._pending:
             if text := " ".join("".join(self._pending).split()):
-                owner = self._open[-1][1]
+                tag, owner, _ = self._open[-1]
+                if tag in _HEADINGS:
+                    self._heading_blocks.add(len(self.blocks))
+                if tag == "h1":
+                    self._headlines.append(text)
                 self.blocks.append((owner, text))
                 self.elements[owner].blocks.append(text)
+                self.elements[owner].block_tags.add(tag)
                 self._in_link = False
-                if self._open[-1][0] == "h1":
-                    self._headlines.append(text)
             self._pending.clear()
 
 
@@ -258,6 +325,10 @@ def _says_only(words: set[str], meanings: frozenset[str]) -> bool:
     return bool(words & meanings) and words <= meanings | _PLACING
 
 
+def _is_sentence(text: str) -> bool:
+    return text.count(" ") >= _SENTENCE_WORDS - 1
+
+
 def _decoded(text: str) -> str:
     # A number with thousands of digits would be too long for Python to convert.
     return unescape(_OVERLONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))

@@ -30,7 +30,7 @@ FURNITURE_WEIGHT = 0.2
 PHRASE_CHARS = 200
 
 _FEATURE = pa.struct({"feature": pa.int64(), "is_word": pa.bool_(), "chars": pa.int64()})
-_MARKS = ["has_headline", "is_label", "is_furniture", "in_article"]
+_MARKS = ["has_headline", "is_label", "is_listing", "is_furniture", "in_article"]
 _ELEMENT = pa.struct(
     {
         **dict.fromkeys(["path", "parent", "family", "style", "link_chars"], pa.int64()),
