@@ -1,5 +1,7 @@
 """Joins that hold up when one key has a large share of the rows."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,11 @@ from scoreloom.sources.workspace import materialize, materialize_measured
 
 ROWS_PER_SALT = 1000
 BROADCAST_BYTES = 64 << 20
+# A word of a key filter is broadcast with its number, in 16 bytes.
+FILTER_WORDS = 1 << 21
+
+# Where in a key's hash the places of its bits are read, above the part that chooses the word.
+_BIT_SHIFTS = (40, 46, 52, 58)
 
 
 def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
@@ -73,3 +80,37 @@ def salted_join(
         .where(number.isNotNull() | (salts == 1))
         .drop("_number", "_salt", "_salts")
     )
+
+
+class KeyFilter:
+    """A Bloom filter of a table's keys, which tells without a shuffle which rows cannot match.
+
+    A key sets a few bits of one 64-bit word, and only words in use are stored. So no more than
+    ``FILTER_WORDS`` rows are ever broadcast. With ten million keys about one other row in fifty
+    passes by chance. With many more the filter saves less, but it never rules out a match.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, words: int = FILTER_WORDS):
+        hashed = F.xxhash64(key)
+        places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in _BIT_SHIFTS]
+        bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+        self._word, self._bits = F.pmod(hashed, F.lit(words)), reduce(_either, bits)
+        by_word = rows.groupBy(self._word.alias("_word"))
+        self._words = materialize(by_word.agg(F.bit_or(self._bits).alias("_bits")))
+
+    def possible(self, rows: DataFrame) -> DataFrame:
+        """Every row with one of the keys, in a column of that name and type, and a few more."""
+        return self._having(rows, True)
+
+    def ruled_out(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not :meth:`possible`."""
+        return self._having(rows, False)
+
+    def _having(self, rows: DataFrame, all_bits: bool) -> DataFrame:
+        probed = rows.join(F.broadcast(self._words), self._word == F.col("_word"), "left")
+        has_all = F.zeroifnull("_bits").bitwiseAND(self._bits) == self._bits
+        return probed.where(has_all == all_bits).drop("_word", "_bits")
+
+
+def _either(one: Column, other: Column) -> Column:
+    return one.bitwiseOR(other)

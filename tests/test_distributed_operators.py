@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scoreloom import sql
 from scoreloom.operators import audits, form, names
 from scoreloom.operators.components import connected_components
-from scoreloom.operators.joins import salted_join
+from scoreloom.operators.joins import KeyFilter, salted_join
 from scoreloom.operators.ordering import OrderedRows, with_place, with_standing
 from scoreloom.operators.quantiles import exact_quantiles
 from scoreloom.plans.catalog import JOBS
@@ -140,3 +140,17 @@ def test_suggestions_are_all_names_one_edit_away(spark):
 )
 def test_ordered_jobs_hold_when_groups_straddle_slices(spark, awkward_dir, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, sql.statement(name))
+
+
+@pytest.mark.parametrize("words, by_chance", [(1 << 21, 0), (512, 500), (1, 17_500)])
+def test_a_key_filter_rules_out_no_match_however_full_it_is(spark, words, by_chance):
+    rows = spark.range(20_000).selectExpr("id", "if(id = 0, NULL, id) AS key")
+    wanted = KeyFilter(rows.where("id % 8 = 0"), "key", words)
+    possible, ruled_out = wanted.possible(rows), wanted.ruled_out(rows)
+    assert_rows(possible.union(ruled_out), rows.collect())
+    assert ruled_out.where("id % 8 = 0").isEmpty() and possible.count() <= 2500 + by_chance
+
+
+def test_a_filter_without_keys_rules_out_every_row(spark):
+    rows = spark.range(100)
+    assert_rows(KeyFilter(rows.limit(0), "id").ruled_out(rows), rows.collect())
