@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.corpus import keyed_rows, row_key
+from scoreloom.llm.edited_copies import edited_copies
 from scoreloom.llm.line_templates import TemplateMiner
 from scoreloom.llm.tasks import readable, text_function
 from scoreloom.llm.template_tree import WILDCARD, tokens_of
@@ -50,18 +51,24 @@ class LineDeduplicator(TemplateMiner):
         """The rows with all their columns and the remaining text.
 
         A document goes whole if it is left without words, or with the mere scraps of a copy: if
-        what it shares with one source is ``max_copied`` or more of both of them.
+        what it shares with one source is ``max_copied`` or more of both of them. That is measured
+        in whole lines first. Where a passage is over ``1 - max_copied`` of its source, the longest
+        such, the two whole texts are also compared in words, which finds a copy with edited lines.
 
         ``copies`` may list documents that a later step will remove as near copies, each ``key``
         with its ``original``. They count for no template and are never cut. Where the original is
         cut they might no longer be recognised, so they go here.
         """
         cuts = self._stored_cuts(docs, ignored=copies)
+        suspects = cuts.where(F.col("source").isNotNull()).select("key", "source")
+        with releasing_shuffles(docs.sparkSession):
+            going = edited = materialize(edited_copies(docs, suspects, self.max_copied))
         if copies is not None:
             changed = cuts.select(F.col("key").alias("original"))
-            orphans = skew_join(copies, changed, "original", "left_semi")
-            all_copied = orphans.select("key", F.lit(float("inf")).alias("copied"))
-            cuts = cuts.unionByName(all_copied, allowMissingColumns=True)
+            going = edited.union(skew_join(copies, changed, "original", "left_semi").select("key"))
+        cuts = cuts.join(edited, "key", "left_anti").unionByName(
+            going.withColumn("copied", F.lit(float("inf"))), allowMissingColumns=True
+        )
         left, copied = F.regexp_count("row.text", F.lit(r"\S+")), F.col("copied")
         worth_keeping = (left > 0) & (copied < self.max_copied * (copied + left))
         return _with_cuts(docs, cuts).where(copied.isNull() | worth_keeping).select("row.*")
@@ -102,7 +109,10 @@ class LineDeduplicator(TemplateMiner):
         )
 
     def _cuts(self, uses: DataFrame) -> DataFrame:
-        """Per ``key`` that loses lines: those ``dropped``, and the tokens of a ``copied`` text."""
+        """Per ``key`` that loses lines: those ``dropped``, and the tokens of a ``copied`` text.
+
+        ``source`` is the document of which it may be an edited copy, if there is one.
+        """
 
         def gathered(numbers: Column) -> Column:
             return F.flatten(F.collect_list(numbers))
@@ -124,8 +134,12 @@ class LineDeduplicator(TemplateMiner):
         sizes = _holdings(uses).groupBy("key").agg(F.sum("tokens")).toDF("source", "size")
         is_whole = F.col("copied") >= self.max_copied * F.col("size")
         copied = F.max(F.when(is_whole, F.col("copied")).otherwise(0.0))
+        is_much = F.col("copied") > (1 - self.max_copied) * F.col("size")
+        is_other = F.col("key") != F.col("source")
+        suspected = F.when(is_much & is_other, F.struct("copied", "source"))
         by_key = skew_join(by_source, sizes, "source").groupBy("key")
-        return by_key.agg(gathered(at).alias("dropped"), copied.alias("copied"))
+        cuts = by_key.agg(gathered(at), copied, F.max(suspected)["source"])
+        return cuts.toDF("key", "dropped", "copied", "source")
 
 
 def _holdings(uses: DataFrame) -> DataFrame:
