@@ -21,6 +21,8 @@ JOBS = {
     "collapsed_runs": jobs.collapsed_runs,
     "documents_without_loops": jobs.documents_without_loops,
     "conversation_prefixes": jobs.conversation_prefixes,
+    "conversation_reuse": jobs.conversation_reuse,
+    "longest_conversations": jobs.longest_conversations,
     "shard_places": jobs.shard_places,
 }
 

@@ -21,7 +21,7 @@ from scoreloom.llm.chat import ChatTemplate, parse_turns
 from scoreloom.llm.decontamination import find_contamination
 from scoreloom.llm.line_dedup import LineDeduplicator
 from scoreloom.llm.periodic_runs import collapse_runs, cut_loops
-from scoreloom.llm.prefix_trie import PrefixTrie
+from scoreloom.llm.prefix_trie import PrefixTrie, drop_contained
 from scoreloom.llm.quality_classifier import QualityClassifier
 from scoreloom.llm.quality_rules import QualityRules
 from scoreloom.llm.sharding import ShardedCorpus, stored_size
@@ -228,6 +228,16 @@ def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     return PrefixTrie.build(read(spark, folder, "conversations")).nodes
 
 
+def conversation_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    """How many opening turns each conversation shares with an earlier one, and what it adds."""
+    return PrefixTrie.build(read(spark, folder, "conversations")).reuse()
+
+
+def longest_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversations without those that are a copy or the opening of another."""
+    return drop_contained(read(spark, folder, "conversations"))
+
+
 def prefix_digests(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
     """The nodes of the conversations' trie, each named by its smallest member and its depth.
 

@@ -97,6 +97,36 @@ class PrefixTrie:
         endings = segments.where(~F.col("continues")).select("conv_id", F.col("tip").alias("node"))
         return cls(_merged(parts), endings)
 
+    def reuse(self) -> DataFrame:
+        """What each ``conv_id`` adds to the conversations with smaller ids, null being the largest.
+
+        Of its ``n_turns``, the first ``reused_turns`` open one of those too, so a prefix cache
+        serves them and a loss need not count them again. The others come to ``new_tokens``.
+        """
+        added = self.nodes.groupBy(F.col("conv_id").alias("first")).agg(
+            F.count_if(F.col("depth") > 0).alias("new_turns"), F.sum("tokens").alias("new_tokens")
+        )
+        lengths = skew_join(self.endings, self.nodes.select("node", "depth"), "node")
+        return lengths.join(added, F.col("conv_id").eqNullSafe(F.col("first")), "left").select(
+            "conv_id",
+            F.col("depth").alias("n_turns"),
+            (F.col("depth") - F.zeroifnull("new_turns")).alias("reused_turns"),
+            F.zeroifnull("new_tokens").alias("new_tokens"),
+        )
+
+
+def drop_contained(turns: DataFrame) -> DataFrame:
+    """The rows, with all their columns, of one conversation for each leaf of the trie.
+
+    A log that stores a conversation again after every turn holds all its openings as well. Those
+    go, and so do copies but for the one with the smallest id, so no sequence of turns is lost. Odd
+    rows are treated as in :meth:`PrefixTrie.build`.
+    """
+    leaves = PrefixTrie.build(turns).nodes.where(F.col("n_children") == 0)
+    firsts = materialize(leaves.select(F.col("conv_id").alias("first")))
+    rows = turns.select(F.col("conv_id").cast("long"), F.struct("*").alias("row"))
+    return rows.join(firsts, F.col("conv_id").eqNullSafe(F.col("first")), "semi").select("row.*")
+
 
 def _different(segments: DataFrame) -> DataFrame:
     return segments.groupBy("key", "tokens", "start", "tip").agg(

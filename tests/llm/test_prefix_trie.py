@@ -11,10 +11,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scoreloom.llm import jobs
-from scoreloom.llm.prefix_trie import PrefixTrie
+from scoreloom.llm.prefix_trie import PrefixTrie, drop_contained
 from scoreloom.llm.radix_tree import RadixTree
 from tests.comparing import assert_rows
-from tests.llm.corpora import prose
+from tests.llm.corpora import CLASHING, prose
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 COUNTS = "conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens".split()
@@ -144,3 +144,32 @@ def test_the_job_covers_a_table_of_conversations(spark, corpus_dir):
         conversations[conv_id].append((role, text))
     nodes = jobs.conversation_prefixes(spark, corpus_dir).select(COUNTS)
     assert_rows(nodes, [node[:-1] for node in plain_nodes(conversations)])
+
+
+@pytest.fixture
+def logged():
+    """Conversations in the order of their ids, many of them copies or openings of others."""
+    chance, turns = random.Random(2), [("user", "a"), ("user", "bé"), ("assistant", "")]
+    conversations = {i: chance.choices(turns, k=chance.randint(1, 5)) for i in range(-5, 120)}
+    return conversations | {None: [*conversations[3], ("user", "No id")]}
+
+
+def test_a_conversation_reuses_the_turns_that_open_an_earlier_one(frame, logged):
+    seen, expected = set(), [(1000, 0, 0, 0)]
+    for conv_id, turns in logged.items():
+        new = {tuple(turns[: depth + 1]) for depth in range(len(turns))} - seen
+        new_tokens = sum(len(node[-1][1].encode()) for node in new)
+        expected.append((conv_id, len(turns), len(turns) - len(new), new_tokens))
+        seen |= new
+    trie = PrefixTrie.build(frame(rows_of(logged), SCHEMA), frame([(1000,)], "conv_id long"))
+    assert_rows(trie.reuse(), expected)
+
+
+def test_copies_and_openings_of_other_conversations_are_dropped(frame, logged):
+    openings = {tuple(turns[:depth]) for turns in logged.values() for depth in range(len(turns))}
+    firsts = {tuple(turns): conv_id for conv_id, turns in reversed(logged.items())}
+    kept = {conv_id: turns for turns, conv_id in firsts.items() if turns not in openings}
+    assert None in kept and len(kept) < len(firsts) < len(logged)
+    remaining = drop_contained(frame(rows_of(logged), SCHEMA))
+    assert_rows(remaining, [(*row, *CLASHING) for row in rows_of(kept)])
+    assert drop_contained(frame([], SCHEMA)).isEmpty()
