@@ -38,9 +38,12 @@ def edited_copies(docs: DataFrame, suspects: DataFrame, similarity: float) -> Da
 
 def _jaccard(one: str, other: str) -> Column:
     def shingles(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
-        hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, SHINGLE_WORDS)))
-        return F.array_distinct(hashes)
+        def hashed(start: Column) -> Column:
+            # Within a function, taking a slice would copy all words for each shingle.
+            return F.xxhash64(*[F.get(words, start + step) for step in range(SHINGLE_WORDS)])
+
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0)))
+        return F.array_distinct(F.transform(starts, hashed))
 
     def ratio(sets: Column) -> Column:
         shared = F.size(F.array_intersect(sets[0], sets[1]))
