@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from scoreloom.llm.corpus import row_key
 from scoreloom.llm.tasks import readable
-from scoreloom.operators.joins import KeyFilter, skew_join
+from scoreloom.operators.joins import KeyFilter, salted_join
+from scoreloom.sources.workspace import materialize
 
 SHINGLE_WORDS = 5
 # An edit changes a text's length by no more than this factor. It also keeps the work in proportion
 # to the copies, however long a much-quoted source is.
 MAX_GROWTH = 2
+# A much-copied source is sent to a further task for each so many of its suspects.
+SUSPECTS_PER_SALT = 64
 
 
 def edited_copies(docs: DataFrame, suspects: DataFrame, similarity: float) -> DataFrame:
@@ -29,11 +32,12 @@ def edited_copies(docs: DataFrame, suspects: DataFrame, similarity: float) -> Da
         keyed = docs.select(key.alias(name), readable("text").alias(f"{name}_text"))
         return KeyFilter(suspects, name).possible(keyed).dropDuplicates([name])
 
-    pairs = skew_join(texts("key").join(suspects, "key"), texts("source").hint("merge"), "source")
+    suspected = materialize(texts("key").join(suspects, "key"))
+    pairs = salted_join(texts("source"), suspected, "source", SUSPECTS_PER_SALT)
     sizes = [F.octet_length(name).cast("long") for name in ("key_text", "source_text")]
     comparable = F.greatest(*sizes) <= MAX_GROWTH * F.least(*sizes)
     resemblance = F.when(comparable, _jaccard("key_text", "source_text"))
-    return pairs.where(resemblance >= similarity).select("key")
+    return pairs.where(F.col("key").isNotNull() & (resemblance >= similarity)).select("key")
 
 
 def _jaccard(one: str, other: str) -> Column:
