@@ -19,7 +19,7 @@ from scoreloom.llm.corpus import keyed_rows, row_key
 from scoreloom.llm.hamming_trie import close_pairs, lowest_linked
 from scoreloom.llm.tasks import ship_library, text_function
 from scoreloom.operators.components import connected_components
-from scoreloom.operators.joins import skew_join
+from scoreloom.operators.joins import KeyFilter, skew_join
 from scoreloom.sources.workspace import materialize, materialize_measured, releasing_shuffles
 
 SHINGLE_WORDS = 3
@@ -54,25 +54,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with all its columns, of each of the :func:`near_duplicate_groups`.
 
-    It is the one with the smallest ``doc_id``, null last. Of repeated rows one stays.
+    It is the one with the smallest ``doc_id``, null last. Of repeated rows one stays. Only the
+    rows that may have company in their group are shuffled. The rest pass straight through.
     """
-    with releasing_shuffles(docs.sparkSession):
-        members = _members(docs, shingle_words, max_distance)
-    firsts = members.groupBy("component").agg(F.min("key").alias("key"))
+    grouped = _in_company(docs, shingle_words, max_distance)
+    involved, later = KeyFilter(grouped, "key"), grouped.where(F.col("key") != F.col("original"))
     # Deduplicating and joining share one shuffle only if no cast of the key comes between them.
-    rows = keyed_rows(docs).withColumn("key", F.col("key").cast(firsts.schema["key"].dataType))
-    return rows.dropDuplicates(["key"]).join(firsts, "key").select("row.*")
+    rows = keyed_rows(docs).withColumn("key", F.col("key").cast(later.schema["key"].dataType))
+    firsts = involved.possible(rows).dropDuplicates(["key"]).join(later, "key", "anti")
+    return involved.ruled_out(rows).union(firsts).select("row.*")
 
 
 def later_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """The ``key`` of each document that is not the first of its group, with that ``original``."""
-    with releasing_shuffles(docs.sparkSession):
-        members = _members(docs, shingle_words, max_distance)
-        firsts = members.groupBy("component").agg(F.min("key").alias("original"))
-        grouped = skew_join(members, firsts, "component").select("key", "original")
-        return materialize(grouped.where(F.col("key") != F.col("original")).distinct())
+    return _in_company(docs, shingle_words, max_distance).where(F.col("key") != F.col("original"))
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -112,6 +109,17 @@ def fingerprint_links(
     )
 
 
+def _in_company(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each ``key`` in a group of several rows, with the group's first key as its ``original``."""
+    with releasing_shuffles(docs.sparkSession):
+        members = _members(docs, shingle_words, max_distance)
+        groups = members.groupBy("component").agg(
+            F.min("key").alias("original"), F.count("*").alias("rows")
+        )
+        grouped = skew_join(members, groups.where(F.col("rows") > 1), "component")
+        return materialize(grouped.select("key", "original").distinct())
+
+
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and as ``component`` one fingerprint of its group."""
     compute = partial(_fingerprints, width=shingle_words)

@@ -54,6 +54,12 @@ def wandering_values(seed, count):
     return sorted(set(values))
 
 
+def shuffled_rows(plan):
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(number)) for number in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
 def signed(value):
     return value - (value >> 63 << 64)
 
@@ -111,3 +117,11 @@ def test_the_job_groups_a_corpus(spark, corpus_dir, corpus):
     expected = [(i, f"{value:016x}", first) for i, value, first in plain_result(corpus)]
     assert len({first for _, _, first in expected}) < len(expected)
     assert_rows(jobs.simhash_groups(spark, corpus_dir), expected)
+
+
+def test_texts_without_company_in_their_group_are_not_shuffled(frame, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = [(i, prose(i, 40)) for i in range(300)]
+    kept = simhash.drop_near_duplicates(frame([*rows, (300, rows[7][1]), rows[8]]))
+    assert_rows(kept, [(*row, *CLASHING) for row in rows])
+    assert 0 < shuffled_rows(kept._jdf.queryExecution().executedPlan()) <= 4
