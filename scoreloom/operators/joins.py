@@ -86,8 +86,8 @@ class KeyFilter:
     """A Bloom filter of a table's keys, which tells without a shuffle which rows cannot match.
 
     A key sets a few bits of one 64-bit word, and only words in use are stored. So no more than
-    ``FILTER_WORDS`` rows are ever broadcast. With ten million keys about one other row in fifty
-    passes by chance. With many more the filter saves less, but it never rules out a match.
+    ``FILTER_WORDS`` rows are ever broadcast. With ten million keys, under 3% of the other rows
+    pass by chance. With many more the filter saves less, but it never rules out a match.
     """
 
     def __init__(self, rows: DataFrame, key: str, words: int = FILTER_WORDS):
