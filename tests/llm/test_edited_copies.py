@@ -43,3 +43,15 @@ def test_a_copy_with_edited_lines_goes_whole_and_a_quoting_document_only_loses_t
     rows = [(1, "\n".join(lines)), (2, edited), (2, edited), (3, "\n".join([*lines[:2], own]))]
     kept = LineDeduplicator().rewrite(frame(rows))
     assert_rows(kept, [(*rows[0], *CLASHING), (3, own, *CLASHING)])
+
+
+def test_all_edited_copies_of_a_much_copied_source_go(frame):
+    opening, ending = prose(1, 80), prose(2, 80)
+    rows = [(i, f"{opening}\n{prose(-i, 1 + i % 3)} {ending}") for i in range(300)]
+    docs = frame([*rows, (300, f"{opening}\n{prose(3, 80)}")])
+    keys = docs.select(row_key().alias("key"))
+    source, *others = sorted(row.key for row in keys.collect())
+    schema = keys.withColumn("source", F.col("key")).schema
+    suspects = docs.sparkSession.createDataFrame([(key, source) for key in others], schema)
+    found = edited_copies(docs, suspects, 0.8).select("key.doc_id")
+    assert_rows(found, [(i,) for i in range(1, 300)])
