@@ -1,12 +1,14 @@
 """Each owner's chances in the fantasy table, over the weeks that are still to come."""
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.scoring import comparable
-from scoreloom.operators.joins import spread
 from scoreloom.operators.owners import standings
 from scoreloom.sources.workspace import materialize, materialize_measured
 
@@ -14,6 +16,8 @@ WEEKS_LEFT = 5
 TOLERANCE = 0.03
 # The chance that any estimate in a result is further off than the tolerance.
 _RISK = 1e-3
+_TALLY = "fantasy_team string, wins bigint, final_wins bigint, titles bigint, top_halves bigint"
+_XXH64_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)
 
 
 def title_odds(
@@ -26,7 +30,8 @@ def title_odds(
     bound asks for the ``tolerance``, which is some thousands of times for a league of any size.
 
     A draw is a hash of owner, trial and week, so a repeated task repeats it. Meetings are counted
-    from ranks and never formed. The trials are shuffled once, and none is more than a small share.
+    from ranks and never formed. Nor are trials rows: each task gets one short row per owner, plays
+    its share of the trials on arrays, one at a time, and returns one tally per owner.
     """
     totals = materialize(weekly_totals.select("fantasy_team", "tag", "points"))
     past = F.sort_array(F.collect_list(comparable("points"))).alias("past")
@@ -35,33 +40,59 @@ def title_odds(
         owners=F.count("*"),
     )
     trials = math.ceil(math.log(4 * max(measured["owners"], 1) / _RISK) / (2 * tolerance**2))
-
-    def draw(week: int) -> Column:
-        lot = F.xxhash64("fantasy_team", "trial", F.lit(week), F.lit(seed))
-        return F.col("past")[F.pmod(lot, F.size("past")).cast("int")]
-
-    beaten = F.rank().over(Window.partitionBy("trial", "week").orderBy("points")) - 1
-    place = F.rank().over(Window.partitionBy("trial").orderBy(F.desc("final_wins")))
-    seasons = (
-        spread(owners, "fantasy_team")
-        .withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
-        .select("trial", "fantasy_team", "wins", F.array(*map(draw, range(weeks))).alias("drawn"))
-    )
+    shares = min(trials, 2 * owners.sparkSession.sparkContext.defaultParallelism)
     return (
-        spread(seasons, "trial")
-        .select("*", F.posexplode_outer("drawn").alias("week", "points"))
-        .withColumn("beaten", beaten)
-        .groupBy("trial", "fantasy_team", "wins")
-        .agg((F.col("wins") + F.sum("beaten")).alias("final_wins"))
-        .withColumn("place", place)
+        owners.select("fantasy_team", "wins", "past", F.xxhash64("fantasy_team").alias("lot"))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+        .repartitionById(shares, "share")
+        .groupBy("share")
+        .applyInArrow(_simulation(trials, shares, weeks, seed), _TALLY)
         .groupBy("fantasy_team", "wins")
         .agg(
-            F.avg("final_wins").alias("expected_wins"),
-            _share_placed(1).alias("title_chance"),
-            _share_placed(math.ceil(measured["owners"] / 2)).alias("top_half_chance"),
+            (F.sum("final_wins") / trials).alias("expected_wins"),
+            (F.sum("titles") / trials).alias("title_chance"),
+            (F.sum("top_halves") / trials).alias("top_half_chance"),
         )
     )
 
 
-def _share_placed(worst: int) -> Column:
-    return F.avg((F.col("place") <= worst).cast("int"))
+def _simulation(trials: int, shares: int, weeks: int, seed: int) -> Callable[[pa.Table], pa.Table]:
+    """What plays one share of the trials. It is self-contained, so executors need no import."""
+
+    def hashed(lots: np.ndarray, number: int) -> np.ndarray:
+        """XXH64 of a 32-bit number, with each of the lots as its seed."""
+        first, second, third, fifth = _XXH64_PRIMES
+        mixed = (lots + np.uint64(fifth + 4)) ^ np.uint64(number % 2**32 * first % 2**64)
+        mixed = (mixed << 23 | mixed >> 41) * np.uint64(second) + np.uint64(third)
+        mixed = (mixed ^ mixed >> 33) * np.uint64(second)
+        mixed = (mixed ^ mixed >> 29) * np.uint64(third)
+        return mixed ^ mixed >> 32
+
+    def beaten(ranks: np.ndarray) -> np.ndarray:
+        """How many of the ranks are below each. Its position rides along in the low bits."""
+        positions = np.arange(len(ranks))
+        ordered = np.sort(ranks << 32 | positions)
+        is_new = np.diff(ordered >> 32, prepend=-1) > 0
+        below = np.empty_like(positions)
+        below[ordered & 0xFFFFFFFF] = np.maximum.accumulate(positions * is_new)
+        return below
+
+    def play(owners: pa.Table) -> pa.Table:
+        past, wins = owners["past"].combine_chunks(), owners["wins"].to_numpy()
+        sizes = past.value_lengths().to_numpy().astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        ranks = np.unique(past.flatten().to_numpy(), return_inverse=True)[1]
+        lots, middle = owners["lot"].to_numpy().view(np.uint64), len(wins) // 2
+        final_wins, titles, top_halves = np.zeros((3, len(wins)), np.int64)
+        for trial in range(owners["share"][0].as_py() + 1, trials + 1, shares):
+            final, trial_lots = wins.copy(), hashed(lots, trial)
+            for week in range(weeks):
+                drawn = hashed(hashed(trial_lots, week), seed).view(np.int64) % sizes
+                final += beaten(ranks[starts + drawn])
+            final_wins += final
+            titles += final == final.max()
+            top_halves += final >= np.partition(final, middle)[middle]
+        tallies = {"final_wins": final_wins, "titles": titles, "top_halves": top_halves}
+        return pa.table({"fantasy_team": owners["fantasy_team"], "wins": wins, **tallies})
+
+    return play
