@@ -22,7 +22,7 @@ def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def stat_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current documents of played maps, flattened to one row per stat reading."""
     league = League.from_tables(spark, data_dir)
-    return maps.readings(maps.on_maps(league.map_documents(), league.counting_maps()))
+    return maps.readings(maps.current_documents(league.map_deliveries(), league.counting_maps()))
 
 
 def map_hero_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,15 +27,19 @@ def as_if_every_table_were_large(configure):
 
 
 def test_lines_take_one_shuffle_of_current_documents_without_stat_ids(spark, awkward_dir):
-    above, below = plan_of(scoring.map_hero_lines(spark, awkward_dir)).split("Exchange")
+    # The one shuffle is of the stamps. It is over by now, and has left the bits of the winners.
+    plan = plan_of(scoring.map_hero_lines(spark, awkward_dir))
+    above, below = plan.split("Exchange")
     assert "Generate" in above and "Generate" not in below
-    assert "row_number(), 1, Partial" in below
-    assert "stats:array<struct<name:string,value:double>>" in below
+    assert above.endswith("Broadcast") and "teams" not in below
+    assert not re.search("Sort|Window|Aggregate", plan)
+    assert "stats:array<struct<name:string,value:double>>" in above
 
 
 def test_joining_the_schedule_does_not_move_the_documents_again(spark, awkward_dir):
     plan = plan_of(scoring.stat_readings(spark, awkward_dir))
-    assert plan.index("ShuffledHashJoin") < plan.index("1, Final") < plan.index("Exchange")
+    assert plan.index("BroadcastHashJoin") < plan.index("map_stats") < plan.index("Exchange")
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1 and "Sort" not in plan
 
 
 def test_line_up_jobs_do_not_read_the_stats(spark, awkward_dir):
