@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.league import League
-from scoreloom.operators.selection import latest
+from scoreloom.operators.selection import latest_in_place
 from scoreloom.sources.schemas import DELIVERY, DOCUMENT_FEEDS, MATCH_COLUMNS
-from scoreloom.sources.workspace import cached
 from scoreloom.stores.table import StoredTable, by_range
 
 _RECENCY = ["fetched_at", "is_added", "fetch_id"]
@@ -36,7 +35,8 @@ class DownloadArchive:
     def start(self, league: League) -> None:
         """Replace the archive with the league's current downloads."""
         for name, table in self._tables.items():
-            table.overwrite(_current(league, name, is_added=False))
+            downloads = _identified(league, name, is_added=False)
+            table.overwrite(latest_in_place([downloads], _key(name), _RECENCY))
 
     def add(self, arrived: League) -> list[str]:
         """Keep the downloads that are newer, and name the partitions of all that arrived.
@@ -45,9 +45,9 @@ class DownloadArchive:
         """
         touched = set()
         for name, table in self._tables.items():
-            with cached(_current(arrived, name, is_added=True)) as offered:
-                partitions = table.partitions_of(offered)
-                table.keep_newest(partitions, offered, _key(name), _RECENCY)
+            offered = _identified(arrived, name, is_added=True)
+            partitions = table.partitions_of(offered)
+            table.keep_newest_wide(partitions, offered, _key(name), _RECENCY)
             touched.update(partitions)
         return sorted(touched)
 
@@ -71,7 +71,6 @@ def _key(name: str) -> list[str]:
     return list(DOCUMENT_FEEDS[name].identity)
 
 
-def _current(league: League, name: str, is_added: bool) -> DataFrame:
+def _identified(league: League, name: str, is_added: bool) -> DataFrame:
     downloads = league.source(name, f"{DELIVERY}, {DOCUMENT_FEEDS[name].record}")
-    identified = downloads.dropna(subset=_key(name)).withColumn("is_added", F.lit(is_added))
-    return latest(identified, _key(name), _RECENCY)
+    return downloads.dropna(subset=_key(name)).withColumn("is_added", F.lit(is_added))

@@ -14,7 +14,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.operators.selection import latest
+from scoreloom.operators.selection import latest, latest_in_place
 from scoreloom.sources.files import Journal, literal
 from scoreloom.sources.tables import empty_table
 
@@ -186,6 +186,16 @@ class StoredTable:
         both = self._fitted(self.read(partitions)).union(self._fitted(rows))
         self.replace_partitions(partitions, latest(both, key, order))
 
+    def keep_newest_wide(
+        self, partitions: list[str], rows: DataFrame, key: list[str], order: list[str]
+    ) -> None:
+        """As :meth:`keep_newest`, for wide rows with all columns. Only the winners are moved."""
+        if partitions:
+            parts = [rows.select(self._empty.columns)]
+            if self._live_copies().keys() & partitions:
+                parts.append(self.read(partitions))
+            self.replace_partitions(partitions, latest_in_place(parts, key, order))
+
     def append(self, partitions: list[str], rows: DataFrame) -> None:
         """Add rows to their partitions, rewriting none. If this fails, some may have been added."""
         live, rows = self._live_copies(), self._balanced(rows, self.layout)
