@@ -1,14 +1,15 @@
 """Turning a table of ids into a filter that a scan can use to skip files, row groups and pages."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.operators.joins import skew_join
+from scoreloom.functions.bits import bit_of, is_set, word_of
+from scoreloom.operators.joins import broadcast_if_small
 from scoreloom.operators.ordering import OrderedRows
 from scoreloom.sources.workspace import materialize_measured
 
@@ -20,7 +21,8 @@ class IdSet:
     """Any number of ``ids``, and a few inclusive ``ranges`` that cover them.
 
     A join tells a scan nothing about the ids that it wants. The ranges are literals, which Spark
-    pushes into the scan, and the join then removes whatever else they let through.
+    pushes into the scan, and the join then removes whatever else they let through. It is a join
+    with one bit per id, which is broadcast if it is small enough, so that the rows need not move.
     """
 
     ids: DataFrame
@@ -43,7 +45,21 @@ class IdSet:
 
     def select(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose column has one of the ids."""
-        return skew_join(rows.where(self._covers(column)), self.ids.toDF(column), column, "semi")
+        return rows.where(self._covers(column)).join(self._words, self._has(column), "semi")
+
+    def exclude(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose column has none of the ids."""
+        return rows.join(self._words, self._has(column), "anti")
+
+    @cached_property
+    def _words(self) -> DataFrame:
+        number = F.col(self.ids.columns[0])
+        by_word = self.ids.groupBy(word_of(number).alias("_id_word"))
+        return broadcast_if_small(by_word.agg(F.bit_or(bit_of(number)).alias("_id_bits")))
+
+    def _has(self, column: str) -> Column:
+        number = F.col(column)
+        return (word_of(number) == F.col("_id_word")) & is_set(F.col("_id_bits"), number)
 
     def _covers(self, column: str) -> Column:
         return reduce(or_, [F.col(column).between(*ends) for ends in self.ranges], F.lit(False))

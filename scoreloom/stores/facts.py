@@ -94,7 +94,8 @@ class FactStore:
     def _rescore(self, league: League, touched: IdSet, partitions: list[str]) -> None:
         counted = of_played_maps(league.lines, league.schedule, "tag")
         facts = skew_join(counted, league.directory, "player_id")
-        self._table.replace_keys(touched.ids, facts, partitions)
+        kept = touched.exclude(self._table.read(partitions), "match_id")
+        self._table.replace_partitions(partitions, kept.union(facts.select(kept.columns)))
 
     def _corrected(self, league: League) -> League:
         corrections = self._corrections.read().drop(*UPLOAD_ORDER)
