@@ -2,7 +2,8 @@
 
 The season is not scored again for each Monday. A download is current from the first Monday after it
 until the first Monday after the next, so each is flattened and scored once and carries that period.
-Only a player's few scores per match are then repeated for the Mondays that they cover.
+Only a player's few scores per match are then repeated for the Mondays that they cover. They
+are dealt out by name before that, so the repeats are summed where they arise and never shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 from scoreloom.functions.matches import games_played
 from scoreloom.functions.scoring import STANDARD, Weights, comparable
 from scoreloom.operators import facts, maps, matches, participation
-from scoreloom.operators.joins import skew_join
+from scoreloom.operators.joins import skew_join, spread
 from scoreloom.operators.maps import MAP_KEY
 from scoreloom.operators.ordering import with_place
-from scoreloom.operators.selection import latest, top_scoring
+from scoreloom.operators.selection import latest, latest_in_place, top_scoring
 from scoreloom.sources.schemas import DELIVERY_ORDER
-from scoreloom.sources.workspace import materialize
+from scoreloom.sources.workspace import materialize_measured
+
+# How many pairs of an appearance and a Monday one task is given, on average.
+_PAIRS_PER_TASK = 2_000_000
 
 
 def season_history(
@@ -34,15 +38,21 @@ def season_history(
     since = F.unix_date(F.next_day(F.col("fetched_at").cast("date"), "Mon"))
     downloads = [rows.withColumn("since", since) for rows in (map_stats, match_details)]
     weeks = downloads[0].select("since").union(downloads[1].select("since")).dropna().distinct()
-    mondays = F.lit(sorted(row.since for row in weeks.collect())).cast("array<int>")
+    days = sorted(row.since for row in weeks.collect())
+    mondays = F.lit(days).cast("array<int>")
 
     tags = fixtures.select("match_id", "tag").distinct()
     versions = _score_versions(*downloads, weights).join(tags, "match_id")
-    played = _each_monday(materialize(skew_join(versions, directory, "player_id")), mondays)
+    named, measured = materialize_measured(
+        skew_join(versions, directory.dropna(subset="name"), "player_id"), count=F.count("*")
+    )
+    tasks = measured["count"] * len(days) // _PAIRS_PER_TASK + 1
+    played = _each_monday(spread(named, F.upper("name"), at_least=tasks), mondays)
     points = F.sum("points").alias("points")
-    week = ["monday", *facts.PLAYER_WEEK]
-    totals = facts.reportable(played).groupBy(*week, "team_name", "match_id").agg(points)
-    seasons = facts.upper_named(top_scoring(totals, week)).groupBy("monday", "name").agg(points)
+    week = ["monday", "player", *facts.PLAYER_WEEK]
+    credited = facts.reportable(played).withColumn("player", F.upper("name"))
+    totals = credited.groupBy(*week, "team_name", "match_id").agg(points)
+    seasons = top_scoring(totals, week).groupBy("monday", F.col("player").alias("name")).agg(points)
     tables = seasons.join(participation.player_counts(played, "monday"), ["monday", "name"])
 
     in_time = Window.partitionBy("name").orderBy("monday")
@@ -65,8 +75,8 @@ def _score_versions(map_stats: DataFrame, match_details: DataFrame, weights: Wei
         return F.lead("since").over(Window.partitionBy(*key).orderBy("since"))
 
     deliveries, version = maps.map_deliveries(map_stats), [*MAP_KEY, "since"]
-    lines = maps.hero_lines(latest(deliveries, version, DELIVERY_ORDER), "since", weights=weights)
-    scores = lines.groupBy(*version, "player_id").agg(F.sum("points").alias("points"))
+    documents = latest_in_place([deliveries], version, DELIVERY_ORDER)
+    lines = maps.hero_lines(documents, "since", weights=weights)
 
     details = matches.detail_deliveries(match_details)
     states = latest(details, ["match_id", "since"], DELIVERY_ORDER).select(
@@ -85,7 +95,9 @@ def _score_versions(map_stats: DataFrame, match_details: DataFrame, weights: Wei
         .where(F.col("end").isNull() | (F.col("first") < F.col("end")))
     )
     return (
-        scores.join(counting, version)
+        lines.join(counting.hint("shuffle_hash"), version)
+        .groupBy(*version, "player_id", "first", "end")
+        .agg(F.sum("points").alias("points"))
         .groupBy("match_id", "player_id")
         .agg(F.collect_list(F.struct("game", "points", "first", "end")).alias("versions"))
     )
