@@ -7,7 +7,7 @@ from scoreloom.functions.scoring import STANDARD, Weights
 from scoreloom.operators import maps
 from scoreloom.operators.maps import MAP_KEY
 from scoreloom.sources import schemas
-from scoreloom.sources.workspace import cached
+from scoreloom.sources.workspace import materialize
 from scoreloom.stores.table import StoredTable, by_range
 
 _RECENCY = ["fetched_at", "is_merged", "fetch_id"]
@@ -43,10 +43,9 @@ class LineStore:
 
         A merged download beats a starting one of the same instant.
         """
-        with cached(maps.current_documents(deliveries)) as offered:
-            partitions = self.table.partitions_of(offered)
-            scored = self._scored(offered, is_merged=True)
-            self.table.keep_newest(partitions, scored, MAP_KEY, _RECENCY)
+        offered = materialize(self._scored(deliveries, is_merged=True))
+        partitions = self.table.partitions_of(offered)
+        self.table.keep_newest_wide(partitions, offered, MAP_KEY, _RECENCY)
         return partitions
 
     def read(self) -> DataFrame:
@@ -54,13 +53,11 @@ class LineStore:
         origin = F.when(F.col("is_merged"), "merged").otherwise("stored")
         return self.table.read().select(*MAP_KEY, F.inline("lines"), origin.alias("origin"))
 
-    def read_matches(self, matches: DataFrame, partitions: list[str]) -> DataFrame:
-        """The lines of each ``match_id`` in ``matches``, which lie in the given partitions."""
-        return self.table.read_keys(matches, partitions).select(*MAP_KEY, F.inline("lines"))
+    def read_partitions(self, partitions: list[str]) -> DataFrame:
+        """The lines of all matches in the given partitions."""
+        return self.table.read(partitions).select(*MAP_KEY, F.inline("lines"))
 
     def _scored(self, documents: DataFrame, is_merged: bool) -> DataFrame:
-        lines = maps.hero_lines(documents, weights=self._weights)
-        folded = lines.groupBy(*MAP_KEY).agg(F.collect_list(F.struct(*_LINE_FIELDS)).alias("lines"))
-        stamps = documents.select(*MAP_KEY, *schemas.DELIVERY_ORDER)
-        scored = stamps.join(folded.hint("merge"), MAP_KEY, "left")
+        lines = maps.listed_lines(self._weights).alias("lines")
+        scored = documents.select(*MAP_KEY, *schemas.DELIVERY_ORDER, lines)
         return scored.withColumn("is_merged", F.lit(is_merged))

@@ -41,14 +41,12 @@ class MapPoints(LiveJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         partitions = self._lines.merge(batch)
-        touched = batch.select("match_id").distinct()
-        by_player = self._lines.read_matches(touched, partitions).groupBy("match_id", "player_id")
+        by_player = self._lines.read_partitions(partitions).groupBy("match_id", "player_id")
         scores = by_player.agg(
-            F.count_distinct("game").alias("maps"),
+            F.size(F.collect_set("game")).cast("bigint").alias("maps"),
             *[F.sum(measure).alias(measure) for measure in facts.MEASURES],
         )
-        with cached(touched):
-            self._scores.replace_keys(touched, scores, partitions)
+        self._scores.replace_partitions(partitions, scores)
 
     def read(self) -> DataFrame:
         return self._scores.read()
@@ -106,7 +104,7 @@ class WeeklyBest(LiveJob):
         """Sum the touched matches again, and pick the bests of the players in them again."""
         fixtures = self._match_weeks.join(touched, "match_id", "left_semi")
         schedule = fixtures.join(self._details.read(partitions), "match_id")
-        lines = self._lines.read_matches(touched, partitions)
+        lines = self._lines.read_partitions(partitions)
         counted = matches.of_played_maps(lines, schedule, "tag")
         by_player = facts.sum_measures(counted, "match_id", "player_id", "tag")
         named = skew_join(by_player, self._directory, "player_id")
