@@ -13,10 +13,10 @@ from scoreloom.functions.matches import games_played
 from scoreloom.functions.scoring import comparable
 from scoreloom.league import League
 from scoreloom.operators import facts, maps, matches
-from scoreloom.operators.joins import skew_join
+from scoreloom.operators.joins import broadcast_if_small, skew_join
 from scoreloom.sources import schemas
 from scoreloom.sources.schemas import DELIVERY_ORDER
-from scoreloom.sources.workspace import cached, materialize
+from scoreloom.sources.workspace import materialize
 from scoreloom.stores.lines import LineStore
 from scoreloom.stores.table import Layout, StoredTable, by_week_and_hash
 from scoreloom.streaming.job import LiveJob
@@ -88,14 +88,12 @@ class WeeklyBest(LiveJob):
         return details.unionByName(maps.map_deliveries(map_stats), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Details have no game, so this keeps the newest details as well as the newest maps.
-        with cached(maps.current_documents(batch)) as arrived:
-            is_detail = F.col("game").isNull()
-            partitions = self._details.partitions_of(arrived)
-            self._lines.merge(arrived.where(~is_detail).drop("games"))
-            details = arrived.where(is_detail)
-            self._details.keep_newest(partitions, details, ["match_id"], DELIVERY_ORDER)
-            self._rescore(arrived.select("match_id").distinct(), partitions)
+        is_detail = F.col("game").isNull()
+        stamps = materialize(batch.drop("teams"))
+        partitions = self._details.partitions_of(stamps)
+        self._lines.merge(batch.where(~is_detail))
+        self._details.keep_newest(partitions, stamps.where(is_detail), ["match_id"], DELIVERY_ORDER)
+        self._rescore(broadcast_if_small(stamps.select("match_id").distinct()), partitions)
 
     def read(self) -> DataFrame:
         return self._ranked.read().where("is_best").drop("home", "is_best")
@@ -104,22 +102,23 @@ class WeeklyBest(LiveJob):
         """Sum the touched matches again, and pick the bests of the players in them again."""
         fixtures = self._match_weeks.join(touched, "match_id", "left_semi")
         schedule = fixtures.join(self._details.read(partitions), "match_id")
-        lines = self._lines.read_partitions(partitions)
-        counted = matches.of_played_maps(lines, schedule, "tag")
+        counted = matches.of_played_maps(self._lines.read_partitions(partitions), schedule, "tag")
         by_player = facts.sum_measures(counted, "match_id", "player_id", "tag")
         named = skew_join(by_player, self._directory, "player_id")
         new = materialize(facts.match_totals(named, "home"))
 
-        changed = self._totals.read_keys(touched, partitions).unionByName(new)
-        with cached(changed.select(*facts.PLAYER_WEEK, "home").distinct()) as players:
-            buckets = self._ranked.partitions_of(players)
-            others = self._ranked.read_keys(players, buckets).join(touched, "match_id", "anti")
-            best_first = Window.partitionBy(facts.PLAYER_WEEK).orderBy(comparable("points").desc())
-            contenders = others.drop("is_best").unionByName(new)
-            ranked = contenders.withColumn("is_best", F.rank().over(best_first) == 1)
-            # The ranks go first: once the old totals are gone, a repeat could not tell whose fell.
-            self._ranked.replace_keys(players, ranked, buckets)
-        self._totals.replace_keys(touched, new, partitions)
+        stored = self._totals.read(partitions)
+        changed = stored.join(touched, "match_id", "semi").unionByName(new)
+        buckets = self._ranked.partitions_of(changed)
+        # A bucket is rewritten whole, so ranking all of it costs less than singling players out.
+        others = self._ranked.read(buckets).join(touched, "match_id", "anti")
+        best_first = Window.partitionBy(facts.PLAYER_WEEK).orderBy(comparable("points").desc())
+        contenders = others.drop("is_best").unionByName(new)
+        ranked = contenders.withColumn("is_best", F.rank().over(best_first) == 1)
+        # The ranks go first: once the old totals are gone, a repeat could not tell whose fell.
+        self._ranked.replace_partitions(buckets, ranked)
+        kept = stored.join(touched, "match_id", "anti")
+        self._totals.replace_partitions(partitions, kept.unionByName(new))
 
     @cached_property
     def _match_weeks(self) -> DataFrame:
