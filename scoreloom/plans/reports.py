@@ -42,7 +42,7 @@ def report_full_stats(spark: SparkSession, data_dir: str, output: str | None = N
     league = League.from_tables(spark, data_dir)
     played = materialize(league.appearances(*LINE_FIELDS))
     context = reports.week_context(played, league.table("season_stats"), league.table("rosters"))
-    return save_csv(reports.full_stats(played, context), output)
+    return save_csv(reports.full_stats(played, context), output, gzip=True)
 
 
 def report_season_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
