@@ -2,13 +2,13 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.models.descent import minimise
-from scoreloom.operators.joins import skew_join
+from scoreloom.operators.joins import BROADCAST_BYTES, skew_join, spread
 from scoreloom.sources.tables import empty_table
-from scoreloom.sources.workspace import materialize, materialize_measured
+from scoreloom.sources.workspace import cached, materialize, materialize_measured
 
 # Elo: the starting rating, the most that a match can change it, and the gap for odds of 10 to 1.
 ELO_START = 1500.0
@@ -98,26 +98,29 @@ def adjusted_points(opposed_points: DataFrame, penalty: float = 20.0) -> DataFra
     )
     maps, mean = F.col("maps"), measured["mean"]
     weight = F.sum(maps) + penalty
+    unexplained = F.col("points") - maps * (mean + F.col("value"))
+    teams, sized = materialize_measured(
+        cells.select("opponent").distinct(),
+        size=F.zeroifnull(F.sum(64 + F.octet_length("opponent"))),
+    )
+    # The cells stay with their player through all steps, as long as the effects can be broadcast.
+    by_player = spread(cells, "player_id").sortWithinPartitions("player_id")
 
-    def players_given(opponents: DataFrame) -> DataFrame:
-        unexplained = F.col("points") - maps * (mean + F.col("value"))
-        return (
-            skew_join(cells, opponents, "opponent")
-            .groupBy("player_id")
-            .agg(
-                F.sum(maps).alias("maps"),
-                (F.sum("points") / F.sum(maps)).alias("mean_points"),
-                (mean + F.sum(unexplained) / weight).alias("adjusted_points"),
-            )
-        )
+    def with_effects(rows: DataFrame, opponents: DataFrame) -> DataFrame:
+        effects = opponents.select("opponent", "value")
+        if sized["size"] <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(effects), "opponent")
+        return skew_join(rows, effects, "opponent")
 
     def slopes(trial: DataFrame) -> DataFrame:
-        levels = players_given(trial).select("player_id", "adjusted_points")
+        player = Window.partitionBy("player_id")
+        effect = F.sum(unexplained).over(player) / (F.sum(maps).over(player) + penalty)
         fitted = maps * F.col("adjusted_points")
         excess = F.sum(fitted - F.col("points"))
         noise = _SUM_PRECISION * F.sum(F.abs(fitted) + F.abs("points"))
         return (
-            skew_join(cells, levels, "player_id")
+            with_effects(by_player, trial)
+            .withColumn("adjusted_points", mean + effect)
             .groupBy("opponent")
             .agg(excess.alias("excess"), noise.alias("noise"), weight.alias("curvature"))
             .join(trial, "opponent")
@@ -125,8 +128,17 @@ def adjusted_points(opposed_points: DataFrame, penalty: float = 20.0) -> DataFra
             .withColumn("error", (F.abs("gradient") - F.col("noise")) / penalty)
         )
 
-    opponents = minimise(cells.select("opponent").distinct(), slopes, tolerance=1e-4)
-    return players_given(opponents)
+    with cached(by_player):
+        opponents = minimise(teams, slopes, tolerance=1e-4)
+    return (
+        with_effects(cells, opponents)
+        .groupBy("player_id")
+        .agg(
+            F.sum(maps).alias("maps"),
+            (F.sum("points") / F.sum(maps)).alias("mean_points"),
+            (mean + F.sum(unexplained) / weight).alias("adjusted_points"),
+        )
+    )
 
 
 def _pairings(team_results: DataFrame, *period: str) -> DataFrame:

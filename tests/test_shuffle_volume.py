@@ -11,6 +11,7 @@ from tests.measuring import shuffled
 BYTES_PER_DOWNLOAD = {
     "stat_readings": 200,
     "replay_season_history": 3000,
+    "opponent_adjusted_points": 1400,
 }
 
 
