@@ -62,10 +62,13 @@ def points_rollup(facts: DataFrame) -> DataFrame:
     """
     columns = [*_DRILL_DOWN, "player_id", "match_id", "game", "points"]
     named = materialize(facts.where(F.col("team_name").isNotNull()).select(columns))
-    by_player = named.groupBy("player_id", *_DRILL_DOWN).agg(
-        F.count("*").alias("facts"), F.sum("points").alias("points")
+    # Dealt out by the key that is credited, the rows are summed and credited after one shuffle.
+    by_player = (
+        named.repartition("player_id")
+        .groupBy("player_id", *_DRILL_DOWN)
+        .agg(F.count("*").alias("facts"), F.sum("points").alias("points"))
     )
-    by_map = named.drop("player_id", "points").distinct()
+    by_map = named.drop("player_id", "points").repartition("match_id").distinct()
     credits = _credited(by_player, ["player_id"], "players").unionByName(
         _credited(by_map, ["match_id", "game"], "maps"), allowMissingColumns=True
     )
@@ -88,9 +91,8 @@ def points_rollup(facts: DataFrame) -> DataFrame:
 def _credited(rows: DataFrame, key: list[str], name: str) -> DataFrame:
     """Replace the key with a column per level: 1 on the key's first row in each of its groups."""
     in_order = Window.partitionBy(*key).orderBy(*_DRILL_DOWN)
-    groups = [F.struct(*key, *_DRILL_DOWN[:depth]) for depth in range(len(_LEVELS))]
-    firsts = {
-        f"{name}_{level}": (~group.eqNullSafe(F.lag(group).over(in_order))).cast("int")
-        for level, group in zip(_LEVELS, groups)
-    }
+    is_first = [F.row_number().over(in_order) == 1]
+    for column in _DRILL_DOWN:
+        is_first.append(is_first[-1] | ~F.col(column).eqNullSafe(F.lag(column).over(in_order)))
+    firsts = {f"{name}_{level}": first.cast("int") for level, first in zip(_LEVELS, is_first)}
     return rows.withColumns(firsts).drop(*key)

@@ -12,6 +12,7 @@ BYTES_PER_DOWNLOAD = {
     "stat_readings": 200,
     "replay_season_history": 3000,
     "opponent_adjusted_points": 1400,
+    "points_rollup": 2400,
 }
 
 
