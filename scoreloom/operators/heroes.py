@@ -2,12 +2,13 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.operators.itemsets import frequent_itemsets
 from scoreloom.operators.joins import skew_join
 from scoreloom.operators.maps import MAP_KEY
+from scoreloom.sources.workspace import materialize
 
 # 2^14 registers give a distinct count to about 0.8% in at most 16 kB.
 _REACH_PRECISION = 14
@@ -116,20 +117,29 @@ def composition_results(sides: DataFrame, results: DataFrame, directory: DataFra
     A side belongs to whichever of its match's two teams lists more of its distinct players, and is
     left out if they list equally many. ``map_share`` is the teams' part of the matches' scores.
     """
-    side = [*MAP_KEY, "side", "heroes", "home", "away", "home_score", "away_score"]
-    player_id = F.explode(F.array_distinct("players.esports_player_id")).alias("player_id")
-    members = _with_composition(sides).join(results, "match_id").select(*side, player_id)
+    ids = F.array_distinct("players.esports_player_id").alias("ids")
+    composed = _with_composition(sides).select("match_id", "heroes", ids)
+    scores = results.select("match_id", "home", "away", "home_score", "away_score")
+    fielded = materialize(composed.join(scores.hint("shuffle_hash"), "match_id"))
+    # A player is looked up once per match and without the heroes, which stay with their side.
+    members = fielded.select("match_id", F.explode("ids").alias("player_id"))
     listed = directory.select("player_id", "team_name").distinct()
-    home_players = F.count_if(F.col("team_name") == F.col("home"))
-    away_players = F.count_if(F.col("team_name") == F.col("away"))
+    squads = (
+        skew_join(members.distinct(), listed, "player_id")
+        .groupBy("match_id")
+        .agg(F.collect_list(F.struct("player_id", "team_name")).alias("squads"))
+    )
+
+    def listed_by(team: str) -> Column:
+        squad = F.filter("squads", lambda member: member["team_name"] == F.col(team))
+        return F.size(F.array_intersect("ids", squad["player_id"]))
 
     is_home = F.col("home_lead") > 0
     own = F.when(is_home, F.col("home_score")).otherwise(F.col("away_score"))
     other = F.when(is_home, F.col("away_score")).otherwise(F.col("home_score"))
     return (
-        skew_join(members, listed, "player_id")
-        .groupBy(*side)
-        .agg((home_players - away_players).alias("home_lead"))
+        fielded.join(squads.hint("merge"), "match_id")
+        .withColumn("home_lead", listed_by("home") - listed_by("away"))
         .where(F.col("home_lead") != 0)
         .withColumn("team", F.when(is_home, F.col("home")).otherwise(F.col("away")))
         .groupBy("heroes")

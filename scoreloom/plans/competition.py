@@ -75,7 +75,8 @@ def composition_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the teams that started each composition fared, in matches and in maps won."""
     league = League.from_tables(spark, data_dir)
     played = league.details.select("match_id", games_played("games").alias("games"))
-    sides = matches.of_played_maps(_sides(spark, data_dir, schemas.MAP_LINEUPS), played)
+    lineups = league.map_deliveries(schemas.MAP_LINEUPS)
+    sides = maps.sides(maps.current_documents(lineups, matches.counting_maps(lineups, played)))
     return heroes.composition_results(sides, league.results, league.directory)
 
 

@@ -13,6 +13,7 @@ BYTES_PER_DOWNLOAD = {
     "replay_season_history": 3000,
     "opponent_adjusted_points": 1400,
     "points_rollup": 2400,
+    "composition_results": 1000,
 }
 
 
