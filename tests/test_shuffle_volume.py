@@ -14,6 +14,7 @@ BYTES_PER_DOWNLOAD = {
     "opponent_adjusted_points": 1400,
     "points_rollup": 2400,
     "composition_results": 1000,
+    "report_fantasy_weekly": 2800,
 }
 
 
