@@ -13,7 +13,8 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.operators.maps import LINE_KEY, usable_readings
+from scoreloom.functions.lists import grouped, has_repeats, mean_or_zero
+from scoreloom.operators.maps import LINE_KEY, is_usable, picks
 from scoreloom.sources.workspace import materialize
 
 # Beyond some hundreds of columns, planning a query takes longer than running it.
@@ -28,9 +29,8 @@ def wide_lines(documents: DataFrame) -> Iterator[DataFrame]:
 
     There is always a first group. None is wider than ``spark.sql.pivotMaxValues``.
     """
-    means = usable_readings(documents).groupBy(*LINE_KEY, "stat").agg(F.avg("value").alias("mean"))
-    cells = F.map_from_entries(F.collect_list(F.struct("stat", "mean"))).alias("cells")
-    lines = materialize(means.groupBy(*LINE_KEY).agg(cells))
+    picked = picks(documents).withColumn("stats", F.filter("stats", is_usable))
+    lines = materialize(picked.select(*LINE_KEY, _cells(F.col("stats")).alias("cells")))
 
     def column(number: int, stat: str) -> Column:
         label = f"s{number}_{re.sub('[^a-z0-9]+', '_', stat.lower())}"
@@ -59,3 +59,17 @@ def describe_stats(wide: DataFrame) -> DataFrame:
     ]
     listed = F.array(*descriptions).cast(f"array<struct<{_DESCRIPTION}>>")
     return wide.agg(listed.alias("stats")).select(F.inline("stats"))
+
+
+def _cells(stats: Column) -> Column:
+    """From a pick's usable readings, the mean of each stat by name."""
+
+    def entry(reading: Column) -> Column:
+        return F.struct(reading["name"].alias("key"), (reading["value"] + 0.0).alias("value"))
+
+    def cell(group: Column) -> Column:
+        return F.struct(group["key"].alias("key"), mean_or_zero(group["values"]).alias("value"))
+
+    entries = F.transform(stats, entry)
+    averaged = F.transform(grouped(entries), cell)
+    return F.map_from_entries(F.when(has_repeats(stats["name"]), averaged).otherwise(entries))

@@ -10,6 +10,7 @@ from tests.measuring import shuffled
 # A map's document alone takes about 800 bytes in a shuffle.
 BYTES_PER_DOWNLOAD = {
     "stat_readings": 200,
+    "wide_stats_table": 200,
     "replay_season_history": 3000,
     "opponent_adjusted_points": 1400,
     "points_rollup": 2400,
