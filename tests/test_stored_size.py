@@ -7,10 +7,11 @@ from urllib.parse import urlparse
 import pytest
 
 from scoreloom import League
+from scoreloom.plans.publishing import publish_from_responses
 from scoreloom.sources.landing import Landing
 from scoreloom.sources.schemas import TABLES
 from scoreloom.sources.workspace import materialize
-from tests.seasons import busy_week, document, line
+from tests.seasons import busy_week, document, line, write_season
 from tests.test_publishing import land
 
 
@@ -34,3 +35,11 @@ def test_parsed_documents_are_stored_tightly(spark, season, tmp_path):
     current = league.map_documents()
     assert current.count() == 100
     assert size(current) < 0.9 * size(materialize(league.map_deliveries()))
+
+
+def test_updated_documents_are_published_whole_and_tightly(spark, season, tmp_path):
+    league = League.from_tables(spark, write_season(tmp_path / "season", **season))
+    shelf = publish_from_responses(league.table("feed_responses"), league, str(tmp_path / "out"))
+    published = League.from_tables(spark, shelf.tables()).table("map_stats")
+    assert sorted(published.collect()) == sorted(league.table("map_stats").collect())
+    assert size(published) < 0.9 * size(materialize(published))
