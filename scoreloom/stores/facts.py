@@ -11,6 +11,7 @@ from scoreloom.operators.joins import skew_join
 from scoreloom.operators.matches import of_played_maps
 from scoreloom.operators.ranges import IdSet
 from scoreloom.sources import schemas
+from scoreloom.sources.buckets import joining_in_place
 from scoreloom.sources.schemas import MATCH_COLUMNS, STATS, TABLES, UPLOAD_LINE, UPLOAD_ORDER
 from scoreloom.sources.workspace import materialize
 from scoreloom.stores.table import Layout, StoredTable, bucket_of, by_range, by_week_and_hash
@@ -45,7 +46,9 @@ class FactStore:
         league = self._corrected(league)
         weeks = league.calendar_weeks.groupBy("tag").count()
         (busiest,) = weeks.agg(F.zeroifnull(F.max("count"))).first()
-        self._table.overwrite(league.facts, Layout.configured(self._spark, busiest))
+        layout = Layout.configured(self._spark, busiest)
+        with joining_in_place(self._spark):
+            self._table.overwrite(league.facts_by_match(layout.buckets), layout, gathered=True)
 
     def refresh(self, league: League, arrived: League) -> DataFrame:
         """Rescore the matches that the ``arrived`` downloads are about, however old their stamps.

@@ -7,6 +7,7 @@ become empty, and the table never takes more than twice its size.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from typing import Self
@@ -17,6 +18,10 @@ from pyspark.sql import functions as F
 from scoreloom.operators.selection import latest, latest_in_place
 from scoreloom.sources.files import Journal, literal
 from scoreloom.sources.tables import empty_table
+from scoreloom.sources.workspace import ZSTD
+
+# An amendment adds a file to a partition. At this many, the next one merges them instead.
+MAX_FILES = 8
 
 
 @dataclass(frozen=True)
@@ -149,16 +154,37 @@ class StoredTable:
         applied = self._journal.latest().get("batch_id")
         return applied is not None and applied >= batch_id
 
-    def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> None:
-        """Replace the whole table, and its layout if one is given."""
-        self._commit(rows, layout or self.layout, self.partitions())
+    def overwrite(
+        self, rows: DataFrame, layout: Layout | None = None, gathered: bool = False
+    ) -> None:
+        """Replace the whole table, and its layout if one is given.
+
+        Rows that are ``gathered``, each partition's in a task or a few, are written where they are.
+        """
+        layout = layout or self.layout
+        self._commit(self._balanced(rows, layout, gathered), layout, self.partitions())
 
     def replace_partitions(
         self, partitions: list[str], rows: DataFrame, batch_id: int | None = None
     ) -> None:
         """Make the rows the whole content of the partitions, leaving all others unwritten."""
         if partitions:
-            self._commit(rows, self.layout, partitions, batch_id)
+            self._commit(self._balanced(rows, self.layout), self.layout, partitions, batch_id)
+
+    def amend(
+        self, partitions: list[str], kept: DataFrame, added: DataFrame, gathered: bool = False
+    ) -> None:
+        """Replace the partitions with rows ``kept`` from them and ``added``, maybe gathered, ones.
+
+        Kept rows go from the old files to the new without a shuffle.
+        """
+        folders = Counter(path.rpartition("/")[0] for path in kept.inputFiles() if "/part=" in path)
+        if max(folders.values(), default=0) >= MAX_FILES:
+            self.replace_partitions(partitions, self._fitted(kept).union(self._fitted(added)))
+        elif partitions:
+            layout = self.layout
+            kept = self._balanced(kept, layout, gathered=True)
+            self._commit(kept.union(self._balanced(added, layout, gathered)), layout, partitions)
 
     def replace_keys(
         self,
@@ -189,12 +215,13 @@ class StoredTable:
     def keep_newest_wide(
         self, partitions: list[str], rows: DataFrame, key: list[str], order: list[str]
     ) -> None:
-        """As :meth:`keep_newest`, for wide rows with all columns. Only the winners are moved."""
+        """As :meth:`keep_newest`, for wide rows with all columns. Only new winners are moved."""
         if partitions:
-            parts = [rows.select(self._empty.columns)]
+            parts = [rows.select(*self._empty.columns, F.lit(True).alias("_is_new"))]
             if self._live_copies().keys() & partitions:
-                parts.append(self.read(partitions))
-            self.replace_partitions(partitions, latest_in_place(parts, key, order))
+                parts.append(self.read(partitions).withColumn("_is_new", F.lit(False)))
+            winners, is_new = latest_in_place(parts, key, order), F.col("_is_new")
+            self.amend(partitions, winners.where(~is_new), winners.where(is_new))
 
     def append(self, partitions: list[str], rows: DataFrame) -> None:
         """Add rows to their partitions, rewriting none. If this fails, some may have been added."""
@@ -210,10 +237,10 @@ class StoredTable:
     def _fitted(self, rows: DataFrame) -> DataFrame:
         return self._empty.unionByName(rows, allowMissingColumns=True).select(self._empty.columns)
 
-    def _balanced(self, rows: DataFrame, layout: Layout) -> DataFrame:
+    def _balanced(self, rows: DataFrame, layout: Layout, gathered: bool = False) -> DataFrame:
         """Gather each partition's rows, splitting one that is too large for a task."""
         placed = self._fitted(rows).withColumn("part", self._partitioner(layout))
-        return placed.hint("rebalance", "part")
+        return placed if gathered else placed.hint("rebalance", "part")
 
     def _live_copies(self) -> dict[str, int]:
         return self._journal.latest().get("live", {})
@@ -221,7 +248,7 @@ class StoredTable:
     def _commit(
         self, rows: DataFrame, layout: Layout, replaced: list[str], batch_id: int | None = None
     ) -> None:
-        live, rows = self._live_copies(), self._balanced(rows, layout)
+        live = self._live_copies()
         in_first_copy = {part for part in replaced if live.get(part) == 0}
         untouched = {part: live[part] for part in live.keys() - set(replaced)}
         self._record(untouched | self._write(rows, in_first_copy, "overwrite"), layout, batch_id)
@@ -233,7 +260,7 @@ class StoredTable:
             rows.withColumn("copy", F.col("part").isin(to_second_copy).cast("int"))
             .observe(written, F.concat_ws(" ", F.collect_set("part")).alias("parts"))
             .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
+            .options(partitionOverwriteMode="dynamic", **ZSTD)
             .partitionBy("copy", "part")
             .parquet(self._path)
         )
