@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from scoreloom.league import League
 from scoreloom.operators.facts import FACT_KEY, PLAYER_WEEK, match_totals, weekly_scores
-from scoreloom.operators.joins import skew_join
-from scoreloom.operators.matches import of_played_maps
 from scoreloom.operators.ranges import IdSet
 from scoreloom.sources import schemas
 from scoreloom.sources.buckets import joining_in_place
@@ -95,10 +93,10 @@ class FactStore:
         return self._table.exists()
 
     def _rescore(self, league: League, touched: IdSet, partitions: list[str]) -> None:
-        counted = of_played_maps(league.lines, league.schedule, "tag")
-        facts = skew_join(counted, league.directory, "player_id")
+        facts = league.facts_by_match(self._table.layout.buckets)
         kept = touched.exclude(self._table.read(partitions), "match_id")
-        self._table.replace_partitions(partitions, kept.union(facts.select(kept.columns)))
+        with joining_in_place(self._spark):
+            self._table.amend(partitions, kept, facts, gathered=True)
 
     def _corrected(self, league: League) -> League:
         corrections = self._corrections.read().drop(*UPLOAD_ORDER)
