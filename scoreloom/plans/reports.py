@@ -6,6 +6,7 @@ from scoreloom.league import League
 from scoreloom.operators import players, reports
 from scoreloom.operators.facts import LINE_FIELDS
 from scoreloom.plans.publishing import player_totals, publish_from_responses
+from scoreloom.sources.buckets import joining_in_place, materialize_in
 from scoreloom.sources.tables import save_csv
 from scoreloom.sources.workspace import fresh_folder, materialize
 
@@ -22,9 +23,11 @@ def report_fantasy_weekly(
 ) -> DataFrame:
     """Write each player's best match of each week, with role, owner, playing time and main."""
     league = League.from_tables(spark, data_dir)
-    played = materialize(league.appearances("hero", "points"))
-    context = reports.week_context(played, league.table("season_stats"), league.table("rosters"))
-    return save_csv(reports.fantasy_weekly(played, context), output)
+    buckets, lookups = league.name_buckets, [league.table("season_stats"), league.table("rosters")]
+    with joining_in_place(spark):
+        played = materialize_in(buckets, league.appearances("hero", "points", buckets=buckets))
+        context = reports.week_context(played, *lookups)
+        return save_csv(reports.fantasy_weekly(played, context), output)
 
 
 def report_fantasy_season(
@@ -40,9 +43,11 @@ def report_fantasy_season(
 def report_full_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every scored player, map and hero, with role, owner, playing time and main."""
     league = League.from_tables(spark, data_dir)
-    played = materialize(league.appearances(*LINE_FIELDS))
-    context = reports.week_context(played, league.table("season_stats"), league.table("rosters"))
-    return save_csv(reports.full_stats(played, context), output, gzip=True)
+    buckets, lookups = league.name_buckets, [league.table("season_stats"), league.table("rosters")]
+    with joining_in_place(spark):
+        played = materialize_in(buckets, league.appearances(*LINE_FIELDS, buckets=buckets))
+        context = reports.week_context(played, *lookups)
+        return save_csv(reports.full_stats(played, context), output, gzip=True)
 
 
 def report_season_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
